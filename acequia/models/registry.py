@@ -1,6 +1,6 @@
 """Tables of models, and loading them for scoring within a size limit."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -19,7 +19,8 @@ from acequia.sources.readers import read_parquet
 # The stored size of the models that are sent to the executors together.
 MAX_SHIPPED_BYTES = 128 * 2**20
 
-HEADER = ("model_id", "features", "scaler_means", "scaler_scales", "status_base", "volume_base")
+SCALER = ("scaler_means", "scaler_scales")
+HEADER = ("model_id", "features", *SCALER, "status_base", "volume_base")
 NODE = ("task", "tree_index", "node_id", "is_leaf", "feature", "threshold", "leaf_value", "left_id", "right_id")
 
 
@@ -99,7 +100,7 @@ def exported_models(headers: DataFrame, nodes: DataFrame) -> Registry:
     return _inventory(headers.select(*HEADER).join(by_model, "model_id", "left"), has_trees, Model.from_export)
 
 
-def _require_parts(records: DataFrame, parts: list[str] | tuple[str, ...]) -> None:
+def _require_parts(records: DataFrame, parts: Sequence[str]) -> None:
     if missing := missing_columns(records, parts):
         raise ModelError(f"the models lack {', '.join(missing)}")
 
@@ -107,7 +108,7 @@ def _require_parts(records: DataFrame, parts: list[str] | tuple[str, ...]) -> No
 def _inventory(records: DataFrame, has_trees: Column, build: Callable[[Record], Model]) -> Registry:
     parts = {
         "the feature list": F.col("features") == F.lit(list(FEATURES)),
-        "the scaler": (F.array_size("scaler_means") == len(FEATURES)) & (F.array_size("scaler_scales") == len(FEATURES)),
+        "the scaler": reduce(and_, (F.array_size(name) == len(FEATURES) for name in SCALER)),
         "an ensemble": has_trees & all_known("status_base", "volume_base"),
     }
     size = F.octet_length(F.to_json(F.struct(*records.columns)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acequia.domain import FEATURES
 from acequia.functions import decisions
+from acequia.functions.numeric import holds
 from acequia.models.registry import Registry
 from acequia.models.trees import TASKS, Model, as_matrix
 from acequia.operators.frames import union_all
@@ -30,11 +31,14 @@ def with_model_values(rows: DataFrame, registry: Registry, name: str, model_id:
     Both are null for a row that lacks a feature or names no model of the registry. If the models
     are too large to ship at once, the rows of each shipment are scored in a pass of their own.
     """
-    *earlier, last = [(list(models), _evaluator(models)) for models in registry.shipments()]
-    passes = [(rows.where(model_id.isin(ids)), evaluate) for ids, evaluate in earlier]
-    taken = [taken_id for ids, _ in earlier for taken_id in ids]
-    passes.append((rows.where(model_id.isNull() | ~model_id.isin(taken)) if taken else rows, last[1]))
-    return union_all(part.withColumn(name, evaluate(model_id, *FEATURES)) for part, evaluate in passes)
+    passes = []
+    for models in registry.shipments():
+        part = rows
+        if registry.newest_id not in models:
+            shipped = holds(model_id.isin(*models))
+            part, rows = rows.where(shipped), rows.where(~shipped)
+        passes.append(part.withColumn(name, _evaluator(models)(model_id, *FEATURES)))
+    return union_all(passes)
 
 
 def with_decision(rows: DataFrame, p_on: Column, volume_raw: Column) -> DataFrame:
@@ -53,7 +57,8 @@ def with_decision(rows: DataFrame, p_on: Column, volume_raw: Column) -> DataFram
 def score(rows: DataFrame, registry: Registry) -> DataFrame:
     """Decide each row with the model that its `model_id` names."""
     valued = with_model_values(rows, registry, "_values", F.col("model_id"))
-    return with_decision(valued, decisions.probability(F.col("_values.status")), F.col("_values.volume")).drop("_values")
+    p_on = decisions.probability(F.col("_values.status"))
+    return with_decision(valued, p_on, F.col("_values.volume")).drop("_values")
 
 
 def score_with_newest(rows: DataFrame, registry: Registry) -> DataFrame:

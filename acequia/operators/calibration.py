@@ -33,23 +33,17 @@ def calibrate_probes(ticks: DataFrame, logs: DataFrame) -> DataFrame:
         .when(F.col("offset_rmse") < F.col("rmse_before"), "offset")
         .otherwise("none")
     )
-
-    def chosen(linear: str, offset: Column, otherwise: Column) -> Column:
-        return F.when(F.col("method") == "linear", F.col(linear)).when(F.col("method") == "offset", offset).otherwise(otherwise)
-
+    linear, offset = F.col("method") == "linear", F.col("method") == "offset"
+    chosen = {
+        "gain": F.when(linear, gain).otherwise(1.0),
+        "offset_pct": F.when(linear, F.col("line_offset")).when(offset, F.col("mean_gap")).otherwise(0.0),
+        "rmse_after": F.coalesce(F.when(linear, F.col("line_rmse")).when(offset, F.col("offset_rmse")), "rmse_before"),
+    }
     return (
         _candidates(_paired_days(ticks, logs))
         .withColumn("method", method)
-        .select(
-            "device_id",
-            "n_readings",
-            "n_days",
-            "method",
-            chosen("line_gain", F.lit(1.0), F.lit(1.0)).alias("gain"),
-            chosen("line_offset", F.col("mean_gap"), F.lit(0.0)).alias("offset_pct"),
-            "rmse_before",
-            chosen("line_rmse", F.col("offset_rmse"), F.col("rmse_before")).alias("rmse_after"),
-        )
+        .withColumns(chosen)
+        .select("device_id", "n_readings", "n_days", "method", "gain", "offset_pct", "rmse_before", "rmse_after")
     )
 
 

@@ -114,7 +114,9 @@ def refetch_ranges(weather: DataFrame, sites: DataFrame) -> DataFrame:
 def agreement(weather: DataFrame, stations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per site and column, how far two sources of one row per day differ on the days they share."""
     pairs = [
-        F.struct(F.lit(name).alias("column_name"), F.col(f"w.{name}").alias("weather"), F.col(f"s.{name}").alias("station"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.col(f"w.{name}").alias("weather"), F.col(f"s.{name}").alias("station")
+        )
         for name in columns
     ]
     difference = F.col("weather") - F.col("station")

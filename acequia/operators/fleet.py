@@ -29,8 +29,8 @@ def daily_features(ticks: DataFrame, polls: DataFrame, sites: DataFrame) -> Data
         .agg(last_site.alias("site_id"), *(F.avg(name).alias(name) for name in SOIL_VALUES))
     )
     air = (
-        parse_polls(polls)
-        .drop("outcome", "description")
+        parse_polls(polls, ["air_temp", "air_humidity"])
+        .drop("outcome")
         .distinct()
         .groupBy("device_id", day)
         .agg(
@@ -90,7 +90,11 @@ def activity_spans(readings: DataFrame) -> DataFrame:
     """
     return (
         readings.groupBy("device_id", slot_start(F.col("event_time"), SESSION_GAP_SECONDS).alias("slot"))
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("n_ticks"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("n_ticks"),
+        )
         .drop("slot")
     )
 

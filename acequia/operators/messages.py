@@ -28,7 +28,8 @@ SOIL_VALUES = ("soil_moisture", "soil_temp")
 def message_series(*tables: DataFrame) -> Series:
     """Each device's messages from one or more tables, by the device's clock and then by id."""
     messages = union_all(tables)
-    return Series.plan(messages, ["device_id"], ["event_time", *(name for name in MESSAGE_IDS if name in messages.columns)])
+    ids = [name for name in MESSAGE_IDS if name in messages.columns]
+    return Series.plan(messages, ["device_id"], ["event_time", *ids])
 
 
 def soil_readings(ticks: DataFrame) -> DataFrame:

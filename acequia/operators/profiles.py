@@ -85,22 +85,21 @@ def soil_type_profile(logs: DataFrame, columns: Sequence[str]) -> DataFrame:
 def category_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each category's share of each named table; category 0 collects nulls and unknown codes."""
     code = F.col("code")
+    codes = (table.select(F.lit(name).alias("table_name"), "categorie") for name, table in tables.items())
     counts = (
-        union_all(
-            table.select(F.lit(name).alias("table_name"), F.col("categorie").alias("code")) for name, table in tables.items()
-        )
-        .groupBy("table_name", "code")
+        union_all(codes)
+        .groupBy("table_name", F.col("categorie").alias("code"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("categorie", F.when(code.isin(*CROP_CATEGORIES), code).otherwise(UNKNOWN_CATEGORY))
     )
     groups = [(name, category, 0) for name in tables for category in (*CROP_CATEGORIES, UNKNOWN_CATEGORY)]
     blanks = literal_table(counts.sparkSession, groups, "table_name string, categorie int, n_rows bigint")
-    table_rows = F.sum("n_rows").over(Window.partitionBy("table_name"))
+    share = F.try_divide(100 * F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy("table_name")))
     return (
         union_all([counts, blanks])
         .groupBy("table_name", "categorie")
         .agg(F.sum("n_rows").alias("n_rows"), F.array_sort(F.collect_list(code)).alias("codes"))
-        .select("table_name", "categorie", "n_rows", F.try_divide(100 * F.col("n_rows"), table_rows).alias("share_pct"), "codes")
+        .select("table_name", "categorie", "n_rows", share.alias("share_pct"), "codes")
     )
 
 

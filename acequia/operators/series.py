@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType
 MIN_SLICE_ROWS_SETTING = "spark.acequia.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
-SLICES_PER_PARTITION = 4
+# Slices are hashed to shuffle partitions, so it takes several for each to even out.
+SLICES_PER_PARTITION = 16
 # Together these bound the sample at about a million points, however large the table is.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20

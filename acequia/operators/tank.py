@@ -39,14 +39,12 @@ def continuous_runs(ticks: DataFrame) -> DataFrame:
         tank_readings(ticks).drop("distance_cm").distinct(),
         {"to_come": total_after(F.lit(1)), **{f"{pump}_before": previous(state) for pump, state in sets.items()}},
     )
-    switches = F.array_compact(
-        F.array(
-            *(
-                F.when(state != holds(F.col(f"{pump}_before")), F.struct(F.lit(pump).alias("pump"), state.alias("is_on")))
-                for pump, state in sets.items()
-            )
-        )
-    )
+
+    def switch(pump: str) -> Column:
+        changed = sets[pump] != holds(F.col(f"{pump}_before"))
+        return F.when(changed, F.struct(F.lit(pump).alias("pump"), sets[pump].alias("is_on")))
+
+    switches = F.array_compact(F.array(*map(switch, sets)))
     stop = following(F.struct("event_time", "reason", "to_come"))
     return (
         series.scan(scanned.select(*TICK, "reason", "to_come", F.inline(switches)), {"stop": stop}, within=["pump"])

@@ -23,7 +23,13 @@ def record_settings(spark: SparkSession, events: str, output: str) -> JobResult:
 
 
 def roll_up_days(
-    spark: SparkSession, ticks: str, polls: str, sites: str, output: str, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    ticks: str,
+    polls: str,
+    sites: str,
+    output: str,
+    start: date | None = None,
+    end: date | None = None,
 ) -> JobResult:
     """Roll device messages up into daily dataset rows. Days in the period replace those stored."""
     days = daily_features(
@@ -38,7 +44,8 @@ def calibrate_sensors(spark: SparkSession, ticks: str, soil: str, output: str) -
     """Learn a correction for each device's moisture probe from the soil logs of its site."""
     logs = read_days(spark, soil, schemas.SOIL_DAYS)
     require_columns(logs, ["obs_date", "soil_moisture"])
-    corrections = calibrate_probes(read_parquet(spark, ticks, schemas.SENSOR_TICKS), daily.latest_per_day(daily.dated(logs)))
+    logged_days = daily.latest_per_day(daily.dated(logs))
+    corrections = calibrate_probes(read_parquet(spark, ticks, schemas.SENSOR_TICKS), logged_days)
     figures = {
         "corrected": F.count_if(F.col("method").isin("offset", "linear")),
         "stuck": F.count_if(F.col("method") == "stuck_probe"),

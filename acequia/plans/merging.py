@@ -54,7 +54,7 @@ def _read_sources(spark: SparkSession, weather: str, soil: str | None, stations:
     """The sources in order of priority. An expected column that none of them has is added, empty."""
     sources = {
         "weather": read_days(spark, weather, schemas.COLLECTED_WEATHER),
-        "soil": read_optional_days(spark, soil, schemas.SOIL_DAYS, when_absent=schemas.SOIL_DAYS),
+        "soil": read_optional_days(spark, soil, schemas.COLLECTED_SOIL, when_absent=schemas.SOIL_DAYS),
         "station": read_optional_days(spark, stations, schemas.COLLECTED_STATIONS, when_absent=schemas.STATION_DAYS),
     }
     if sources["weather"].isEmpty():

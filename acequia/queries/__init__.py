@@ -4,3 +4,20 @@
 does so in a new folder under `spark.checkpoint.dir`, and returns the table as read back from there.
 Where plain SQL can state a query's result, `sql/<query>.sql` does, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from acequia.queries import datasets, devices, landing, scoring, sources, streams, training
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (landing, sources, datasets, training, scoring, devices, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from acequia.domain import INPUTS, LABELS, MEASURES, SITE_DAY
 from acequia.operators import daily, gaps, labels, moisture, profiles, repair, sampling, water
 from acequia.plans import chain, datasets
-from acequia.sources.readers import locations, table
-from acequia.sources.storage import new_folder
+from acequia.queries.jobs import run
+from acequia.sources.readers import table
 
-RAW_TABLES = ("landed_files", "sites", "soil_days", "station_days")
+RAW_TABLES = {"files": "landed_files", "sites": "sites", "soil": "soil_days", "stations": "station_days"}
 
 
 def final_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field records converted, repaired, labelled and validated."""
-    return datasets.build_dataset(spark, *locations(data_dir, "field_days"), new_folder(spark, "dataset")).table
+    return run(datasets.build_dataset, spark, data_dir, records="field_days")
 
 
 def raw_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled dataset built all the way from landed responses and raw sources."""
-    return chain.build_from_raw(spark, *locations(data_dir, *RAW_TABLES), new_folder(spark, "dataset")).table
+    return run(chain.build_from_raw, spark, data_dir, **RAW_TABLES)
 
 
 def inputs_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field records with their ten inputs in valid units and ranges, and without gaps."""
-    return datasets.convert_records(spark, *locations(data_dir, "field_days"), new_folder(spark, "converted")).table
+    return run(datasets.convert_records, spark, data_dir, records="field_days")
 
 
 def moisture_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def moisture_regenerate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def physical_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four repairable measures of each field record, and which of them were repaired."""
-    repaired = datasets.repair_records(spark, *locations(data_dir, "field_days"), new_folder(spark, "repaired")).table
+    repaired = run(datasets.repair_records, spark, data_dir, records="field_days")
     return repaired.select("row_id", *repair.REPAIRED, *(f"{name}_repaired" for name in repair.REPAIRED))
 
 
@@ -75,12 +75,12 @@ def category_quota_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the labelled records, and whether they may be published."""
-    return datasets.validate_dataset(spark, *locations(data_dir, "labelled_days"), new_folder(spark, "validation")).table
+    return run(datasets.validate_dataset, spark, data_dir, dataset="labelled_days")
 
 
 def dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled records as read back from their CSV export."""
-    return datasets.export_dataset(spark, *locations(data_dir, "labelled_days"), new_folder(spark, "csv-export")).table
+    return run(datasets.export_dataset, spark, data_dir, dataset="labelled_days")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of the crop categories in each table that has them."""
-    return profiles.category_shares({name: table(spark, data_dir, name) for name in ("soil_days", "field_days", "labelled_days")})
+    names = ("soil_days", "field_days", "labelled_days")
+    return profiles.category_shares({name: table(spark, data_dir, name) for name in names})
 
 
 def category_status_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from acequia.models.registry import read_models
 from acequia.operators import fleet, messages, tank
 from acequia.plans import devices
-from acequia.sources.readers import locations, table
-from acequia.sources.storage import new_folder
+from acequia.queries.jobs import run
+from acequia.sources.readers import location, table
 
 
 def sensor_state_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """What its device knew at each sensor tick."""
-    return messages.device_state(*(table(spark, data_dir, name) for name in ("sensor_ticks", "control_events", "weather_polls")))
+    names = ("sensor_ticks", "control_events", "weather_polls")
+    return messages.device_state(*(table(spark, data_dir, name) for name in names))
 
 
 def device_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each device's settings."""
-    return devices.record_settings(spark, *locations(data_dir, "control_events"), new_folder(spark, "settings")).table
+    return run(devices.record_settings, spark, data_dir, events="control_events")
 
 
 def pump_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,12 @@ def tank_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device messages as daily rows in the dataset layout."""
-    inputs = locations(data_dir, "sensor_ticks", "weather_polls", "sites")
-    return devices.roll_up_days(spark, *inputs, new_folder(spark, "device-days")).table
+    return run(devices.roll_up_days, spark, data_dir, ticks="sensor_ticks", polls="weather_polls", sites="sites")
 
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's readings against the valid ranges and the newest model's training data."""
-    means, scales = read_models(spark, *locations(data_dir, "model_bundles")).newest_scaler()
+    means, scales = read_models(spark, location(data_dir, "model_bundles")).newest_scaler()
     return fleet.feature_drift(table(spark, data_dir, "sensor_ticks"), means, scales)
 
 
@@ -48,5 +48,4 @@ def fleet_moisture_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_auto_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for each device's moisture probe, learnt from the soil logs of its site."""
-    inputs = locations(data_dir, "sensor_ticks", "soil_days")
-    return devices.calibrate_sensors(spark, *inputs, new_folder(spark, "calibration")).table
+    return run(devices.calibrate_sensors, spark, data_dir, ticks="sensor_ticks", soil="soil_days")

@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acequia.plans import landing
+from acequia.queries.jobs import run
 from acequia.sources.polls import parse_polls
-from acequia.sources.readers import locations, table
-from acequia.sources.storage import new_folder
+from acequia.sources.readers import table
 
 
 def weather_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather as one gap-filled row per site and day, with `ra`, `eto` and `vpd`."""
-    return landing.collect_weather(spark, *locations(data_dir, "landed_files", "sites"), new_folder(spark, "weather")).table
+    return run(landing.collect_weather, spark, data_dir, files="landed_files", sites="sites")
 
 
 def station_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated station readings with `vpd` and `ra` added."""
-    return landing.collect_stations(spark, *locations(data_dir, "station_days", "sites"), new_folder(spark, "stations")).table
+    return run(landing.collect_stations, spark, data_dir, readings="station_days", sites="sites")
+
+
+def soil_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated soil logs with `kc` added and their crop and irrigation entries completed."""
+    return run(landing.collect_soil, spark, data_dir, logs="soil_days")
 
 
 def weather_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each accepted weather file and day in it."""
-    return landing.unpack_weather(spark, *locations(data_dir, "landed_files"), new_folder(spark, "weather-responses")).table
+    return run(landing.unpack_weather, spark, data_dir, files="landed_files")
 
 
 def station_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each record of the first provider in each station file."""
-    return landing.unpack_stations(spark, *locations(data_dir, "landed_files"), new_folder(spark, "station-responses")).table
+    return run(landing.unpack_stations, spark, data_dir, files="landed_files")
 
 
 def current_weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +40,14 @@ def current_weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed training rows of all uploaded CSV datasets."""
-    return landing.ingest_uploads(spark, *locations(data_dir, "landed_files"), new_folder(spark, "uploads")).table
+    return run(landing.ingest_uploads, spark, data_dir, files="landed_files")
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and a row count for every landed file."""
-    return landing.audit_files(spark, *locations(data_dir, "landed_files"), new_folder(spark, "audit")).table
+    return run(landing.audit_files, spark, data_dir, files="landed_files")
 
 
 def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather history after landed responses have revised and extended it."""
-    inputs = locations(data_dir, "weather_days", "landed_files")
-    return landing.upsert_weather_history(spark, *inputs, new_folder(spark, "weather-history")).table
+    return run(landing.upsert_weather_history, spark, data_dir, history="weather_days", files="landed_files")

@@ -7,23 +7,25 @@ from acequia.models import evaluation, nodes
 from acequia.models.registry import Registry, exported_models, read_models
 from acequia.models.scoring import explain_decisions, scorable, score_with_newest, summarise_decisions
 from acequia.plans import scoring
-from acequia.sources.readers import locations, table
-from acequia.sources.storage import new_folder, stage
+from acequia.queries.jobs import run
+from acequia.sources.readers import location, table
+from acequia.sources.storage import stage
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's decision for every labelled record."""
-    return scoring.score_table(spark, *locations(data_dir, "model_bundles", "labelled_days"), new_folder(spark, "scored")).table
+    return run(scoring.score_table, spark, data_dir, models="model_bundles", records="labelled_days")
 
 
 def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's decision and advice in the standard field scenarios."""
-    return scoring.try_scenarios(spark, *locations(data_dir, "model_bundles")).table
+    return scoring.try_scenarios(spark, location(data_dir, "model_bundles")).table
 
 
 def dataset_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random records with their labels beside the newest model's decision."""
-    return scoring.spot_check(spark, *locations(data_dir, "model_bundles", "labelled_days"), seed=DEFAULT_SEED).table
+    models, dataset = location(data_dir, "model_bundles"), location(data_dir, "labelled_days")
+    return scoring.spot_check(spark, models, dataset, seed=DEFAULT_SEED).table
 
 
 def decision_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table of every model as devices run it."""
-    return scoring.export_models(spark, *locations(data_dir, "model_bundles"), new_folder(spark, "export")).table
+    return run(scoring.export_models, spark, data_dir, models="model_bundles")
 
 
 def export_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +92,4 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str) -> Registry:
-    return read_models(spark, *locations(data_dir, "model_bundles"))
+    return read_models(spark, location(data_dir, "model_bundles"))

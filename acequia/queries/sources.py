@@ -9,23 +9,22 @@ from acequia.domain import SITE_DAY, WEATHER_MEASURES
 from acequia.functions import agronomy
 from acequia.operators import coverage, daily, gaps, imputation, profiles
 from acequia.plans import merging
-from acequia.sources.readers import locations, table
-from acequia.sources.schemas import SOIL_MEASURES
-from acequia.sources.storage import new_folder
+from acequia.queries.jobs import run
+from acequia.sources.readers import location, read_as_stored, table
+from acequia.sources.schemas import SITES, SOIL_MEASURES
 
 SOURCES = {"weather": "weather_days", "soil": "soil_days", "station": "station_days"}
+MERGED_TABLES = {"weather": "weather_days", "soil": "soil_days", "stations": "station_days"}
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the sources merged by priority, with quota categories and median-filled gaps."""
-    weather, soil, stations = locations(data_dir, *SOURCES.values())
-    return merging.merge_by_priority(spark, weather, new_folder(spark, "merged"), soil, stations).table
+    return run(merging.merge_by_priority, spark, data_dir, **MERGED_TABLES)
 
 
 def merge_latest_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged row per site and day, with moisture in percent and the source of key values."""
-    weather, soil, stations = locations(data_dir, *SOURCES.values())
-    return merging.merge_harmonised(spark, weather, new_folder(spark, "harmonised"), soil, stations).table
+    return run(merging.merge_harmonised, spark, data_dir, **MERGED_TABLES)
 
 
 def source_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,8 @@ def source_coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges to fetch again to complete each site's weather history."""
-    return coverage.refetch_ranges(_dated(spark, data_dir, "weather"), table(spark, data_dir, "sites"))
+    sites = read_as_stored(spark, location(data_dir, "sites"), SITES)
+    return coverage.refetch_ranges(_dated(spark, data_dir, "weather"), sites)
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def station_eto_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_carry_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather history with each gap filled from the site's nearest earlier, else later, value."""
-    history = _dated(spark, data_dir, "weather")
-    return gaps.carry_fill(history, gaps.site_series(history), WEATHER_MEASURES)
+    history = table(spark, data_dir, "weather_days")
+    return gaps.carry_fill(daily.dated(history), gaps.site_series(daily.with_dates(history)), WEATHER_MEASURES)
 
 
 def crop_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ def crop_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def irrigation_history_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soil logs with missing irrigation history drawn to suit their moisture."""
     filled = imputation.fill_irrigation_history(table(spark, data_dir, "soil_days"))
-    return filled.select("row_id", "band", "days_since_irrigation", "last_irrigation_volume_mm", "irrigation_method", "n_filled")
+    history = ("days_since_irrigation", "last_irrigation_volume_mm", "irrigation_method")
+    return filled.select("row_id", "band", *history, "n_filled")
 
 
 def soil_profile(spark: SparkSession, data_dir: str) -> DataFrame:

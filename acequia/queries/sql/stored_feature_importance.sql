@@ -12,5 +12,7 @@ WITH listed AS (
     FROM listed LEFT JOIN (FROM $tree_nodes WHERE NOT is_leaf) USING (model_id, task, feature)
     GROUP BY model_id, task, name
 )
-SELECT *, (row_number() OVER (PARTITION BY model_id, task ORDER BY importance DESC, feature))::INTEGER AS importance_rank
+SELECT
+    *,
+    (row_number() OVER (PARTITION BY model_id, task ORDER BY importance DESC, feature))::INTEGER AS importance_rank
 FROM gains

@@ -8,24 +8,33 @@ SELECT
     site_id,
     obs_date,
     file_id,
-    coalesce(last_value(tmean IGNORE NULLS) OVER earlier, first_value(tmean IGNORE NULLS) OVER later)
-        AS tmean,
-    coalesce(last_value(tmin IGNORE NULLS) OVER earlier, first_value(tmin IGNORE NULLS) OVER later)
-        AS tmin,
-    coalesce(last_value(tmax IGNORE NULLS) OVER earlier, first_value(tmax IGNORE NULLS) OVER later)
-        AS tmax,
-    coalesce(last_value(humidite IGNORE NULLS) OVER earlier, first_value(humidite IGNORE NULLS) OVER later)
-        AS humidite,
-    coalesce(last_value(ra IGNORE NULLS) OVER earlier, first_value(ra IGNORE NULLS) OVER later)
-        AS ra,
-    coalesce(last_value(eto IGNORE NULLS) OVER earlier, first_value(eto IGNORE NULLS) OVER later)
-        AS eto,
-    coalesce(last_value(vpd IGNORE NULLS) OVER earlier, first_value(vpd IGNORE NULLS) OVER later)
-        AS vpd,
-    coalesce(last_value(soil_temp IGNORE NULLS) OVER earlier, first_value(soil_temp IGNORE NULLS) OVER later)
-        AS soil_temp,
-    coalesce(last_value(soil_moisture IGNORE NULLS) OVER earlier, first_value(soil_moisture IGNORE NULLS) OVER later)
-        AS soil_moisture
+    coalesce(
+        last_value(tmean IGNORE NULLS) OVER earlier, first_value(tmean IGNORE NULLS) OVER later
+    ) AS tmean,
+    coalesce(
+        last_value(tmin IGNORE NULLS) OVER earlier, first_value(tmin IGNORE NULLS) OVER later
+    ) AS tmin,
+    coalesce(
+        last_value(tmax IGNORE NULLS) OVER earlier, first_value(tmax IGNORE NULLS) OVER later
+    ) AS tmax,
+    coalesce(
+        last_value(humidite IGNORE NULLS) OVER earlier, first_value(humidite IGNORE NULLS) OVER later
+    ) AS humidite,
+    coalesce(
+        last_value(ra IGNORE NULLS) OVER earlier, first_value(ra IGNORE NULLS) OVER later
+    ) AS ra,
+    coalesce(
+        last_value(eto IGNORE NULLS) OVER earlier, first_value(eto IGNORE NULLS) OVER later
+    ) AS eto,
+    coalesce(
+        last_value(vpd IGNORE NULLS) OVER earlier, first_value(vpd IGNORE NULLS) OVER later
+    ) AS vpd,
+    coalesce(
+        last_value(soil_temp IGNORE NULLS) OVER earlier, first_value(soil_temp IGNORE NULLS) OVER later
+    ) AS soil_temp,
+    coalesce(
+        last_value(soil_moisture IGNORE NULLS) OVER earlier, first_value(soil_moisture IGNORE NULLS) OVER later
+    ) AS soil_moisture
 FROM derived
 WINDOW
     earlier AS (PARTITION BY file_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING),

@@ -1,74 +1,68 @@
 """The streaming jobs, each run until it has read all there is, with the table that it leaves."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from acequia.sources.readers import locations
-from acequia.sources.storage import new_folder
+from acequia.queries.jobs import drain
 from acequia.streaming import alerts, dashboard, live, readings, stations, tank
-from acequia.streaming.runner import Pace, StreamJob
+
+DECISION_TABLES = {"ticks": "sensor_ticks", "events": "control_events", "models": "model_bundles"}
 
 
 def live_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision log of the whole live loop, which also keeps commands, dashboard and alerts."""
-    inputs = locations(data_dir, "sensor_ticks", "control_events", "weather_polls", "model_bundles")
-    return _drain(spark, live.run_live_loop, inputs, "decisions")
+    return drain(live.run_live_loop, spark, data_dir, **DECISION_TABLES, polls="weather_polls").read("decisions")
 
 
 def irrigation_commands_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every switch of each device's model-driven and manual line."""
-    inputs = locations(data_dir, "sensor_ticks", "control_events", "model_bundles")
-    return _drain(spark, live.issue_commands, inputs, "commands")
+    return drain(live.issue_commands, spark, data_dir, **DECISION_TABLES).read("commands")
 
 
 def water_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's decisions, depth of water and litres by day."""
-    return _drain(spark, live.total_usage, locations(data_dir, "sensor_ticks", "control_events", "model_bundles"), "usage")
+    return drain(live.total_usage, spark, data_dir, **DECISION_TABLES).read("usage")
 
 
 def weather_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick decided with the day's real weather and its site's model, or why it was not."""
-    inputs = locations(data_dir, "sensor_ticks", "control_events", "weather_days", "sites", "model_bundles")
-    return _drain(spark, live.decide_with_weather, inputs, "decisions").drop("site_id", "soil_moisture", "soil_temp", "categorie")
+    job = drain(live.decide_with_weather, spark, data_dir, **DECISION_TABLES, weather="weather_days", sites="sites")
+    return job.read("decisions").drop("site_id", "soil_moisture", "soil_temp", "categorie")
 
 
 def tank_pump_control_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of both tank pumps at every level tick."""
-    return _drain(spark, tank.control_pumps, locations(data_dir, "level_ticks"), "pump_states")
+    return drain(tank.control_pumps, spark, data_dir, levels="level_ticks").read("pump_states")
 
 
 def sensor_convert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor tick once, in physical units."""
-    return _drain(spark, readings.convert_readings, locations(data_dir, "sensor_ticks"), "readings").drop("received_at")
+    return drain(readings.convert_readings, spark, data_dir, ticks="sensor_ticks").read("readings").drop("received_at")
 
 
 def sensor_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's soil readings, faults and late ticks by hour."""
-    return _drain(spark, readings.chart_hours, locations(data_dir, "sensor_ticks"), "hours").drop("n_moisture", "n_soil_temp")
+    job = drain(readings.chart_hours, spark, data_dir, ticks="sensor_ticks")
+    return job.read("hours").drop("n_moisture", "n_soil_temp")
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each device was reporting."""
-    return _drain(spark, readings.track_sessions, locations(data_dir, "sensor_ticks"), "sessions")
+    return drain(readings.track_sessions, spark, data_dir, ticks="sensor_ticks").read("sessions")
 
 
 def dashboard_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of each dashboard pin of each device."""
-    return _drain(spark, dashboard.keep_dashboard, locations(data_dir, "sensor_ticks", "weather_polls"), "dashboard")
+    job = drain(dashboard.keep_dashboard, spark, data_dir, ticks="sensor_ticks", polls="weather_polls")
+    return job.read("dashboard")
 
 
 def alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every probe, tank sensor, WiFi and weather service failure, once."""
-    *inputs, levels = locations(data_dir, "sensor_ticks", "weather_polls", "level_ticks")
-    return _drain(spark, alerts.raise_alerts, inputs, "alerts", levels=levels)
+    job = drain(alerts.raise_alerts, spark, data_dir, ticks="sensor_ticks", polls="weather_polls", levels="level_ticks")
+    return job.read("alerts")
 
 
 def station_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed station record of each site and day, enriched."""
-    inputs = locations(data_dir, "landed_files", "sites")
-    return _drain(spark, stations.ingest_stations, inputs, "station_days").drop("landed_at", "record_index")
-
-
-def _drain(spark: SparkSession, job: Callable[..., StreamJob], inputs: list[str], table: str, **options: str) -> DataFrame:
-    return job(spark, *inputs, new_folder(spark, table), pace=Pace(drain=True), **options).wait().read(table)
+    job = drain(stations.ingest_stations, spark, data_dir, files="landed_files", sites="sites")
+    return job.read("station_days").drop("landed_at", "record_index")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split the partitions of a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JIT compiler skips larger methods, so wide rows run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A repeated key is valid JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this encoding has statistics, so time filters can skip row groups.

@@ -19,7 +19,6 @@ from acequia.operators.frames import latest_per_key, literal_table
 from acequia.sources import schemas, storage
 
 FOLD = 16
-FOLDER = "commit"
 PERIOD = "period"
 
 Scope = Callable[[DataFrame], DataFrame]
@@ -52,7 +51,7 @@ class KeyedTable:
 
     def last_commit(self) -> int:
         """The number of the latest complete commit, -1 if there is none."""
-        return storage.last_complete(self.spark, self.path, FOLDER)
+        return storage.last_version(self.spark, self.path)
 
     def read(self, as_of: int | None = None, scope: Scope | None = None) -> DataFrame:
         """The table after a commit, by default the latest.
@@ -136,7 +135,7 @@ class KeyedTable:
         return latest_per_key(versions, self.layout.keys, [*self.layout.precedence, "_commit"])
 
     def _folder(self, commit: int) -> str:
-        return storage.inside(self.path, f"{FOLDER}={commit}")
+        return storage.version(self.path, commit)
 
 
 def _span(commit: int) -> int:

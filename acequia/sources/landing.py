@@ -14,6 +14,7 @@ from acequia.functions.parsing import json_object
 OK = "ok"
 HTTP_OK = 200
 FILE_COLUMNS = ("file_id", "site_id", "kind", "landed_at", "http_status")
+VERDICT_COLUMNS = (*FILE_COLUMNS, "verdict", "detail", "body")
 QUARANTINE_SCHEMA = (
     "file_id bigint, site_id bigint, kind string, landed_at timestamp, http_status int, "
     "verdict string, detail string, body string"
@@ -63,4 +64,4 @@ def unpack(parsed: DataFrame, content: str, *kept: str) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The files that must be fetched or uploaded again, in the layout of the quarantine."""
-    return parsed.where(F.col("verdict") != OK).select(*FILE_COLUMNS, "verdict", "detail", "body")
+    return parsed.where(F.col("verdict") != OK).select(*VERDICT_COLUMNS)

@@ -1,5 +1,7 @@
 """Current-weather polls: each device's requests to the weather service and their answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,20 @@ from acequia.sources.landing import HTTP_OK, OK
 WEATHER_VALUES = ("air_temp", "air_humidity", "description")
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """Each poll's outcome and, if it is ok, the weather in it. Works on tables and on streams.
+def parse_polls(polls: DataFrame, values: Sequence[str] = WEATHER_VALUES) -> DataFrame:
+    """Each poll's outcome and, if it is ok, the wanted values. Works on tables and on streams.
 
     A value that is absent or of another JSON type is null by itself; the poll stays ok.
     """
     failure = F.when(~F.col("wifi_ok"), "wifi_down").when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
     document = F.col("document")
-    reading = F.struct(
-        F.coalesce(failure, F.when(document.isNull(), "json_error"), F.lit(OK)).alias("outcome"),
-        json_number(document, "$.main.temp").alias("air_temp"),
-        json_number(document, "$.main.humidity").try_cast("int").alias("air_humidity"),
-        json_text(document, "$.weather[0].description").alias("description"),
-    )
+    outcome = F.coalesce(failure, F.when(document.isNull(), "json_error"), F.lit(OK))
+    weather = {
+        "air_temp": json_number(document, "$.main.temp"),
+        "air_humidity": json_number(document, "$.main.humidity").try_cast("int"),
+        "description": json_text(document, "$.weather[0].description"),
+    }
+    reading = F.struct(outcome.alias("outcome"), *(weather[name].alias(name) for name in values))
     # A filter pushed below a plain projection would parse the body again; it stops at `inline`.
     return polls.withColumn("document", F.when(failure.isNull(), json_object(F.col("body")))).select(
         "poll_id", "device_id", "event_time", F.inline(F.array(reading))

@@ -11,7 +11,6 @@ from acequia.operators.frames import literal_table, nullify_non_finite, require_
 from acequia.session import apply_defaults
 from acequia.sources import schemas, storage
 
-VERSION = "version"
 SINGLE_SITE_ID = 0
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -19,20 +18,25 @@ MAX_BATCH_BYTES = 256 * 2**30
 _FROM_TEXT = {"double": decimal_number, "int": truncated_number, "bigint": integer_number, "date": iso_date}
 
 
-def locations(data_dir: str, *names: str) -> list[str]:
-    """Where a data folder keeps the tables of these names."""
-    return [storage.inside(data_dir, f"{name}.parquet") for name in names]
+def location(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table of that name."""
+    return storage.inside(data_dir, f"{name}.parquet")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables of a data folder."""
-    return read_parquet(spark, *locations(data_dir, name), schemas.TABLES[name])
+    return read_parquet(spark, location(data_dir, name), schemas.TABLES[name])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table that is known to have the declared layout."""
+    return nullify_non_finite(read_as_stored(spark, path, schema))
+
+
+def read_as_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """`read_parquet` with NaN left as it is, for values that are only passed on."""
     _require_path(spark, path)
-    return nullify_non_finite(apply_defaults(spark).read.schema(schema).parquet(path))
+    return apply_defaults(spark).read.schema(schema).parquet(path)
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -54,11 +58,11 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     read as its column's type becomes null. Of a published table, the newest version is read.
     """
     _require_path(spark, path)
-    if (version := storage.last_complete(spark, path, VERSION)) >= 0:
-        path = storage.inside(path, f"{VERSION}={version}")
+    if (newest := storage.last_version(spark, path)) >= 0:
+        path = storage.version(path, newest)
     reader = apply_defaults(spark).read
     if is_csv(path) or storage.matching_names(spark, path, "*.csv"):
-        stored = reader.csv(path, header=True, enforceSchema=False, escape='"')
+        stored = reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=spans_lines(spark, path))
         names = {header: name for name, header in schemas.CSV_HEADERS.items()}
         stored = stored.toDF(*(names.get(header, header) for header in stored.columns))
     else:
@@ -102,6 +106,11 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted CSV field holds a line break. Only then must files be read unsplit."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _conform(field: StructField, stored_kind: str) -> Column:
     value = F.col(field.name)
     parse = _FROM_TEXT.get(field.dataType.simpleString()) if stored_kind == "string" else None

@@ -34,6 +34,7 @@ STATION_DAYS = f"{_SOURCE_ROW}, station_id bigint, {doubles(*STATION_MEASURES)}"
 
 # The same sources after their collectors have added derived measures.
 COLLECTED_WEATHER = f"{WEATHER_DAYS}, {doubles('ra', 'eto', 'vpd')}"
+COLLECTED_SOIL = f"{SOIL_DAYS}, kc double"
 COLLECTED_STATIONS = f"{STATION_DAYS}, {doubles('vpd', 'ra')}"
 
 FIELD_DAYS = f"row_id bigint, site_id bigint, obs_date date, {doubles(*MEASURES)}, categorie int"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acequia.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+VERSION_PREFIX = "version="
 COMPLETE_MARKER = "_SUCCESS"
 # Clusters may turn the marker off, but resuming and atomic publishing rely on it.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -53,10 +54,16 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def last_complete(spark: SparkSession, folder: str, prefix: str) -> int:
-    """The greatest n for which the subfolder `<prefix>=<n>` is complete, or -1."""
-    numbers = sorted((int(name.partition("=")[2]) for name in matching_names(spark, folder, f"{prefix}=*")))
-    return next((n for n in reversed(numbers) if is_complete(spark, inside(folder, f"{prefix}={n}"))), -1)
+def version(folder: str, number: int) -> str:
+    """The path of a numbered version in a folder."""
+    return inside(folder, f"{VERSION_PREFIX}{number}")
+
+
+def last_version(spark: SparkSession, folder: str) -> int:
+    """The number of the newest complete version in a folder, or -1."""
+    names = matching_names(spark, folder, f"{VERSION_PREFIX}*")
+    numbers = sorted((int(name.removeprefix(VERSION_PREFIX)) for name in names), reverse=True)
+    return next((number for number in numbers if is_complete(spark, version(folder, number))), -1)
 
 
 def fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:

@@ -21,7 +21,9 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     non-empty lines that fit the header, and `overlong` those with more fields than it.
     """
     headers = {name: CSV_HEADERS.get(name, name) for name in ("obs_date", *REQUIRED)}
-    places = (F.nullif(F.array_position("header", text), F.lit(0)).cast("int").alias(name) for name, text in headers.items())
+    places = (
+        F.nullif(F.array_position("header", text), F.lit(0)).cast("int").alias(name) for name, text in headers.items()
+    )
     numbered = F.transform(
         F.split("body", LINE_END), lambda line, index: F.struct((index + 1).alias("line_number"), line.alias("line"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acequia.errors import OccupiedOutputError
 from acequia.sources import schemas, storage
-from acequia.sources.readers import VERSION, is_csv
+from acequia.sources.readers import is_csv, spans_lines
 
 CSV_OPTIONS = {
     "header": True,
@@ -58,8 +58,7 @@ def replace_days(frame: DataFrame, path: str) -> DataFrame:
 
 def publish(frame: DataFrame, path: str, columns: Sequence[str] | None = None) -> Written:
     """Write the next version of a table. Readers see the earlier one until this one is complete."""
-    version = storage.last_complete(frame.sparkSession, path, VERSION) + 1
-    return write_table(frame, storage.inside(path, f"{VERSION}={version}"), columns)
+    return write_table(frame, storage.version(path, storage.last_version(frame.sparkSession, path) + 1), columns)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -84,7 +83,8 @@ def _write(
     frame = frame if figures else frame.select(*columns)
     counts = {"rows_written": F.count(F.lit(1)), **(figures or {})}
     observation = Observation()
-    stored = save(frame.observe(observation, *(value.alias(name) for name, value in counts.items())).select(*columns), path)
+    observed = frame.observe(observation, *(value.alias(name) for name, value in counts.items()))
+    stored = save(observed.select(*columns), path)
     return Written(stored, observation.get)
 
 
@@ -96,4 +96,6 @@ def _save_parquet(rows: DataFrame, path: str) -> DataFrame:
 def _save_csv(rows: DataFrame, path: str) -> DataFrame:
     headed = rows.withColumnsRenamed(schemas.CSV_HEADERS)
     headed.write.options(**storage.MARK_COMPLETE, **CSV_OPTIONS).csv(path, mode="overwrite")
-    return rows.sparkSession.read.schema(headed.schema).options(**CSV_OPTIONS).csv(path).toDF(*rows.columns)
+    spark = rows.sparkSession
+    multi_line = any(kind == "string" for _, kind in rows.dtypes) and spans_lines(spark, path)
+    return spark.read.schema(headed.schema).options(**CSV_OPTIONS).csv(path, multiLine=multi_line).toDF(*rows.columns)

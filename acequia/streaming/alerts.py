@@ -28,13 +28,11 @@ def raise_alerts(
     spark: SparkSession, ticks: str, polls: str, output: str, levels: str | None = None, pace: Pace = Pace()
 ) -> StreamJob:
     """Append each probe, WiFi, weather service and tank sensor failure once to the table `alerts`."""
+    sensor_ticks = pace.read(spark, ticks, schemas.SENSOR_TICKS)
+    outcomes = parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS), values=())
     feeds = [
-        _alerts(
-            pace.read(spark, ticks, schemas.SENSOR_TICKS),
-            "tick_id",
-            F.when(probe_fault(F.col("probe_temp")), "probe_disconnected"),
-        ),
-        _alerts(parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)), "poll_id", F.nullif("outcome", F.lit(OK))),
+        _alerts(sensor_ticks, "tick_id", F.when(probe_fault(F.col("probe_temp")), "probe_disconnected")),
+        _alerts(outcomes, "poll_id", F.nullif("outcome", F.lit(OK))),
     ]
     if levels is not None:
         fault = lookup(tank_state(echo_distance(F.col("echo_us"))), TANK_ALERTS)

@@ -20,12 +20,12 @@ _ORDER = ("event_time", "message_id")
 
 
 def update_commands(commands: KeyedTable, log: DecisionLog, commit: int) -> None:
-    """Replay the days that a commit of the log touched, and keep the messages that switch a line.
+    """Replay each line from the first signal that a commit changed, and keep those that switch it.
 
-    A line begins these days as its last earlier command left it, or off. A late message may add
-    commands and withdraw others.
+    A line starts as its last earlier command left it, or off. A late message may add commands and
+    withdraw others.
     """
-    reach = Reach(_signals(log.decisions.changes(commit), log.settings.changes(commit)), commit)
+    reach = Reach(commit, _signals(log.decisions.changes(commit), log.settings.changes(commit)))
     signals = _signals(log.decisions.read(commit, reach.within), log.settings.read(commit, reach.within))
     opening = latest_per_key(commands.read(commit - 1, reach.before), _LINE, _ORDER)
     timeline = union_all([signals, opening.withColumn("is_opening", F.lit(True))])

@@ -14,7 +14,8 @@ from acequia.sources.storage import inside
 from acequia.streaming.runner import Pace, StreamJob, start
 
 DASHBOARD = Layout(
-    "device_id bigint, pin string, event_time timestamp, number_value double, text_value string", keys=["device_id", "pin"]
+    "device_id bigint, pin string, event_time timestamp, number_value double, text_value string",
+    keys=["device_id", "pin"],
 )
 
 
@@ -38,10 +39,18 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     )
     newest = latest_per_key(soil.unionByName(weather), DASHBOARD.keys, ["event_time", "message_id"])
     dashboard = KeyedTable(spark, inside(output, "dashboard"), DASHBOARD)
-    return StreamJob([start("dashboard", [newest], dashboard.upsert, output, pace, "update")], {"dashboard": dashboard})
 
+    def handle(commit: int, updates: DataFrame) -> None:
+        # The state advances only if the batch is evaluated, which a repeated commit would skip.
+        updates.count()
+        dashboard.upsert(commit, updates)
 
-def _offers(messages: DataFrame, message_id: str, numbers: Mapping[str, Column], texts: Mapping[str, Column]) -> DataFrame:
+    return StreamJob([start("dashboard", [newest], handle, output, pace, "update")], {"dashboard": dashboard})
+
+
+def _offers(
+    messages: DataFrame, message_id: str, numbers: Mapping[str, Column], texts: Mapping[str, Column]
+) -> DataFrame:
     offers = (
         F.struct(
             F.lit(pin).alias("pin"),

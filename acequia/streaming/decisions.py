@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acequia.domain import SITE_DAY, UNKNOWN_CATEGORY
 from acequia.functions import sensors
+from acequia.functions.dates import utc_day
 from acequia.functions.numeric import all_known
 from acequia.models.registry import Registry
 from acequia.models.scoring import score, score_with_newest
@@ -97,7 +98,7 @@ class WeatherPolicy:
         sites = read_parquet(spark, self._sites, schemas.SITES)
         history = read_parquet(spark, self._weather, schemas.WEATHER_DAYS)
         # Real dates sort like their text, and a filter on the stored text reaches the scan.
-        recent = history.where(F.col("obs_date") >= F.lit(reach.first_day).cast("string"))
+        recent = history.where(F.col("obs_date") >= utc_day(reach.start).cast("string"))
         weather = daily.with_evapotranspiration(daily.latest_per_day(daily.dated(recent)), sites)
 
         outcome = (
@@ -128,10 +129,10 @@ class DecisionLog:
         """Decide the new readings, and again the stored ones whose category a new event changes."""
         self.settings.append(commit, settings)
         new_categories = _categories(self.settings.changes(commit))
-        recalled = self.decisions.read(commit - 1, Reach(new_categories, commit).within)
+        recalled = self.decisions.read(commit - 1, Reach(commit, new_categories).within)
         ticks = union_all([readings, recalled.select(*readings.columns, F.col("categorie").alias("decided_as"))])
 
-        reach = Reach(union_all([readings, new_categories]), commit)
+        reach = Reach(commit, readings, new_categories)
         categories = _categories(self.settings.read(commit, reach.of_devices))
         distinct = ticks.groupBy(*readings.columns).agg(F.max("decided_as").alias("decided_as"))
         undecided = (

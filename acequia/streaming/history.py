@@ -1,12 +1,12 @@
 """Finding the part of a stored history that new messages can change."""
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acequia.functions.dates import utc_day
+from acequia.functions.dates import SECONDS_PER_DAY, slot_start, utc_day
+from acequia.operators.frames import union_all
 from acequia.operators.joins import attach
 from acequia.sources.keyed import PERIOD
 
@@ -17,35 +17,44 @@ def event_day() -> Column:
 
 
 class Reach:
-    """For each device with new messages, the days from that of its earliest one onwards.
+    """For each device that has new messages, the time from its earliest one onwards.
 
-    The methods are scopes for reading keyed tables.
+    The methods narrow a table of messages, and serve as scopes for reading keyed tables.
     """
 
-    def __init__(self, messages: DataFrame, commit: int) -> None:
-        self._devices = messages.groupBy("device_id").agg(F.min(event_day()).alias("_first_day"))
+    def __init__(self, commit: int, *messages: DataFrame) -> None:
+        self._devices = union_all(messages).groupBy("device_id").agg(F.min("event_time").alias("_since"))
         # All that a table holds after the first commit came with these messages.
         self._is_everything = commit == 0
 
     @cached_property
-    def first_day(self) -> date | None:
-        """The earliest day reached for any device; None without messages."""
-        return self._devices.agg(F.min("_first_day")).first()[0]
+    def start(self) -> Column:
+        """The earliest time reached for any device, as a constant; null without messages."""
+        micros = self._devices.agg(F.unix_micros(F.min("_since"))).first()[0]
+        return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
     def within(self, stored: DataFrame) -> DataFrame:
-        """The rows of the days reached. Files of earlier days are not opened."""
+        """`since` for a table's stored rows. Files of earlier days and times are skipped."""
         if self._is_everything:
             return stored
-        recent = stored.where(F.col(PERIOD) >= F.lit(self.first_day))
-        return self._where(recent, F.col(PERIOD) >= F.col("_first_day"))
+        return self.since(stored.where((F.col(PERIOD) >= utc_day(self.start)) & (F.col("event_time") >= self.start)))
 
-    def before(self, stored: DataFrame) -> DataFrame:
-        """The rows of the same devices from before the days reached."""
-        return self._where(stored, F.col(PERIOD) < F.col("_first_day"))
+    def since(self, rows: DataFrame) -> DataFrame:
+        """The rows that are reached."""
+        return self._where(rows, F.col("event_time") >= F.col("_since"))
 
-    def of_devices(self, stored: DataFrame) -> DataFrame:
+    def before(self, rows: DataFrame) -> DataFrame:
+        """The earlier rows of the same devices."""
+        return self._where(rows, F.col("event_time") < F.col("_since"))
+
+    def of_devices(self, rows: DataFrame) -> DataFrame:
         """All rows of the same devices."""
-        return stored if self._is_everything else self._where(stored, F.isnotnull("_first_day"))
+        return rows if self._is_everything else self._where(rows, F.isnotnull("_since"))
+
+    def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return attach(rows, self._devices, ["device_id"]).where(condition).drop("_since")
+
 
-    def _where(self, stored: DataFrame, condition: Column) -> DataFrame:
-        return attach(stored, self._devices, ["device_id"]).where(condition).drop("_first_day")
+def from_midnight(messages: DataFrame) -> DataFrame:
+    """Messages moved to the beginning of their UTC day, so that they reach all of it."""
+    return messages.withColumn("event_time", slot_start(F.col("event_time"), SECONDS_PER_DAY))

@@ -40,18 +40,29 @@ def run_live_loop(
     return loop
 
 
-def issue_commands(spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()) -> StreamJob:
+def issue_commands(
+    spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
+) -> StreamJob:
     """Keep the table `commands`: every switch of a device's model-driven or manual line."""
     return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), ["commands"], output, pace)
 
 
-def total_usage(spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()) -> StreamJob:
+def total_usage(
+    spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
+) -> StreamJob:
     """Keep the table `usage`: each device's decisions, depth and litres by day."""
     return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), ["usage"], output, pace)
 
 
 def decide_with_weather(
-    spark: SparkSession, ticks: str, events: str, weather: str, sites: str, models: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    ticks: str,
+    events: str,
+    weather: str,
+    sites: str,
+    models: str,
+    output: str,
+    pace: Pace = Pace(),
 ) -> StreamJob:
     """Keep the table `decisions`, made with real weather and each site's deployed model."""
     return _decide(spark, ticks, events, WeatherPolicy(read_models(spark, models), weather, sites), [], output, pace)

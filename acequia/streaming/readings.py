@@ -109,5 +109,5 @@ def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:
 
 def _add_to_sessions(sessions: KeyedTable, commit: int, fresh: DataFrame) -> None:
     """New ticks open, extend or unite sessions; the ticks of stored sessions are not read again."""
-    stored = sessions.read(commit - 1, Reach(fresh, commit).of_devices)
+    stored = sessions.read(commit - 1, Reach(commit, fresh).of_devices)
     sessions.replace(commit, stored, merge_sessions(activity_spans(fresh).unionByName(stored)))

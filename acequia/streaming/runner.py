@@ -64,8 +64,9 @@ def start(
 
     def on_batch(batch: DataFrame, commit: int) -> None:
         batch.persist()
+        parts = [batch.where(F.col("_stream") == index).select(*columns) for index, columns in enumerate(layouts)]
         try:
-            handle(commit, *(batch.where(F.col("_stream") == index).select(*columns) for index, columns in enumerate(layouts)))
+            handle(commit, *parts)
         finally:
             batch.unpersist()
 

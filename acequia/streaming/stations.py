@@ -36,9 +36,10 @@ def ingest_stations(spark: SparkSession, files: str, sites: str, output: str, pa
 
     def handle(commit: int, parsed: DataFrame) -> None:
         records, dated = station_rows(parsed), F.isnotnull("obs_date")
+        enriched = enrich_stations(records.where(dated), read_sites(spark, sites))
         run_together(
             spark,
-            lambda: tables["station_days"].upsert(commit, enrich_stations(records.where(dated), read_sites(spark, sites))),
+            lambda: tables["station_days"].upsert(commit, enriched),
             lambda: tables["rejected_files"].upsert(commit, landing.rejected(parsed)),
             lambda: tables["undated_records"].upsert(commit, records.where(~dated)),
         )

@@ -10,16 +10,16 @@ from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
-from acequia.streaming.history import Reach, event_day
+from acequia.streaming.history import Reach, event_day, from_midnight
 from acequia.streaming.runner import Pace, StreamJob, start
 
 _READING = "tick_id bigint, device_id bigint, event_time timestamp, distance_cm double, reason string"
 _TICK_ORDER = ("event_time", "tick_id")
 
 PUMP_STATES = Layout(f"{_READING}, m1_on boolean, m2_on boolean", keys=["tick_id"], period=event_day)
-# Each day's last tick that set m1. It tells the state in which a later day begins, however long
+# Each day's last tick that set m1. It tells the state from which later ticks go on, however long
 # the device was silent or commanded since, without reading that history.
-DAY_ENDS = Layout(f"{_READING}, obs_date date", keys=["device_id", "obs_date"], period=event_day, precedence=_TICK_ORDER)
+DAY_ENDS = Layout(f"{_READING}, obs_date date", keys=["device_id", "obs_date"], precedence=_TICK_ORDER)
 
 
 def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -28,10 +28,13 @@ def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pa
     day_ends = KeyedTable(spark, inside(output, "day_ends"), DAY_ENDS)
 
     def replay(commit: int, readings: DataFrame) -> None:
-        reach = Reach(readings, commit)
+        arrived = Reach(commit, readings)
+        ends = day_ends.read(commit - 1, arrived.of_devices)
+        # The state in the middle of a day is not kept, so a tick that lands there replays the day.
+        reach = Reach(commit, readings, from_midnight(arrived.since(ends)))
+        opening = latest_per_key(reach.before(ends), ["device_id"], _TICK_ORDER)
         stored = states.read(commit - 1, reach.within)
         ticks = readings.unionByName(stored.select(*readings.columns))
-        opening = latest_per_key(day_ends.read(commit - 1, reach.before), ["device_id"], _TICK_ORDER)
         timeline = union_all([ticks.distinct(), opening.withColumn("is_opening", F.lit(True))])
         states.replace(commit, stored, pump_states(timeline, message_series(ticks)).where(F.isnull("is_opening")))
 

@@ -7,10 +7,11 @@ from acequia.operators.frames import latest_per_key
 from acequia.operators.series import Series, latest
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.streaming.decisions import DecisionLog, one_setting
-from acequia.streaming.history import Reach, event_day
+from acequia.streaming.history import Reach, event_day, from_midnight
 
 USAGE = Layout(
-    "device_id bigint, usage_date date, n_decisions bigint, n_on bigint, depth_mm double, surface_m2 int, litres double",
+    "device_id bigint, usage_date date, n_decisions bigint, n_on bigint, "
+    "depth_mm double, surface_m2 int, litres double",
     keys=["device_id", "usage_date"],
     period=lambda: F.col("usage_date"),
 )
@@ -18,8 +19,8 @@ USAGE = Layout(
 
 def update_usage(usage: KeyedTable, log: DecisionLog, commit: int) -> None:
     """Total again the days whose decisions or surface a commit of the log may have changed."""
-    changes = [log.decisions.changes(commit), one_setting(log.settings.changes(commit), "surface", "surface_m2")]
-    reach = Reach(changes[0].unionByName(changes[1], allowMissingColumns=True), commit)
+    new_surfaces = one_setting(log.settings.changes(commit), "surface", "surface_m2")
+    reach = Reach(commit, from_midnight(log.decisions.changes(commit)), from_midnight(new_surfaces))
     surfaces = one_setting(log.settings.read(commit, reach.of_devices), "surface", "surface_m2")
     usage.upsert(commit, daily_usage(log.decisions.read(commit, reach.within), surfaces))
 
