@@ -26,7 +26,7 @@ def integer_number(text: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """The text as a variant if it is one valid JSON object and nothing more.
+    """A document for the functions below if the text is one valid JSON object and nothing more.
 
     Spark's parser stops after the first value and would overlook anything behind it. So the text
     is parsed as the first of two list elements. The second is a checksum of the text, which the
@@ -34,22 +34,27 @@ def json_object(text: Column) -> Column:
     """
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
+    # Passing the pair to a lambda lets it be checked and returned while it is parsed once.
+    complete = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == checksum)
+    return F.when(text.rlike(r"\A\s*\{"), F.get(complete, 0))
 
-    def unwrap(parsed: Column) -> Column:
-        reached_end = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(reached_end, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    # Passing the parsed pair to a lambda lets it be used twice while it is parsed once.
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(pair), unwrap)[0])
+def json_value(document: Column, path: str, kind: str) -> Column:
+    """The value at a path such as `$.main.temp`, converted to a type; null where it cannot be."""
+    return F.try_variant_get(document, path.replace("$", "$[0]", 1), kind)
 
 
-def json_number(document: Column, path: str = "$") -> Column:
+def json_number(document: Column, path: str) -> Column:
     """The finite JSON number at `path`. Texts and booleans are not converted."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(~kind.isin("STRING", "BOOLEAN"), finite(F.try_variant_get(document, path, "double")))
+    return F.when(is_number(json_value(document, path, "variant")), finite(json_value(document, path, "double")))
 
 
 def json_text(document: Column, path: str) -> Column:
     """The JSON string at `path`, with its escapes decoded. Other types are not converted."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(document, path, "string"))
+    kind = F.schema_of_variant(json_value(document, path, "variant"))
+    return F.when(kind == "STRING", json_value(document, path, "string"))
+
+
+def is_number(value: Column) -> Column:
+    """For a variant that Spark converts to a number, whether it was one and not a text or boolean."""
+    return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")

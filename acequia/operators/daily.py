@@ -1,5 +1,6 @@
 """Preparing the daily sources: readable dates, one row per day, and derived weather measures."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -35,10 +36,10 @@ def latest_per_day(days: DataFrame) -> DataFrame:
     return latest_per_key(days, SITE_DAY, ["row_id"])
 
 
-def moisture_in_percent(days: DataFrame) -> DataFrame:
+def moisture_in_percent(days: DataFrame, columns: Sequence[str] = ("soil_moisture",)) -> DataFrame:
     """Convert the moisture of sites that record it as a fraction; one row per site and day."""
-    site_maximum = F.max("soil_moisture").over(Window.partitionBy("site_id"))
-    return days.withColumn("soil_moisture", as_percent(F.col("soil_moisture"), is_fraction(site_maximum)))
+    site = Window.partitionBy("site_id")
+    return days.withColumns({name: as_percent(F.col(name), is_fraction(F.max(name).over(site))) for name in columns})
 
 
 def with_radiation(days: DataFrame, sites: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acequia.operators.frames import union_all
-from acequia.operators.series import MAX_SLICES, min_slice_rows
+from acequia.operators.skew import MAX_SLICES, min_slice_rows
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:

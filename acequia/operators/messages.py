@@ -62,11 +62,11 @@ def setting_events(events: DataFrame) -> DataFrame:
 
 
 def as_of(ticks: DataFrame, others: Sequence[DataFrame], series: Series, columns: Sequence[str]) -> DataFrame:
-    """Give each tick the device's latest non-null value of each column, its own included.
+    """Give each distinct tick the device's latest non-null value of each column, its own included.
 
     All messages are laid on one timeline and scanned once, so no tick is paired with any event.
     """
-    known = series.scan(union_all([ticks, *others]), {name: latest(F.col(name)) for name in columns})
+    known = series.scan(union_all([ticks, *others]), {name: latest(F.col(name)) for name in columns}, distinct=True)
     return known.where(F.isnotnull("tick_id")).select(*dict.fromkeys([*ticks.columns, *columns]))
 
 
@@ -77,9 +77,10 @@ def device_state(ticks: DataFrame, events: DataFrame, polls: DataFrame) -> DataF
         return F.when(F.col("setting") == name, F.col("setting_value"))
 
     state = {"categorie": setting("categorie"), "surface_m2": setting("surface"), "manual_on": setting("manual") == 1}
+    settings = setting_events(events).withColumns(state).drop("setting", "setting_value")
     return as_of(
-        soil_readings(ticks).select(*TICK, *SOIL_VALUES).distinct(),
-        [setting_events(events).distinct().withColumns(state), parse_polls(polls).drop("outcome").distinct()],
+        soil_readings(ticks).select(*TICK, *SOIL_VALUES),
+        [settings, parse_polls(polls).drop("outcome")],
         message_series(ticks, events, polls),
         [*SOIL_VALUES, *state, *WEATHER_VALUES],
     )
@@ -87,9 +88,13 @@ def device_state(ticks: DataFrame, events: DataFrame, polls: DataFrame) -> DataF
 
 def setting_periods(events: DataFrame) -> DataFrame:
     """The period for which each value of a device's setting held; the current one has no end."""
-    series, value = message_series(events), F.col("setting_value")
-    compared = series.scan(setting_events(events).distinct(), {"before": previous(value)}, within=["setting"])
-    changes = compared.where(~value.eqNullSafe(F.col("before")))
-    return series.scan(changes, {"valid_to": following(F.col("event_time"))}, within=["setting"]).select(
-        "event_id", "device_id", "setting", "setting_value", F.col("event_time").alias("valid_from"), "valid_to"
+    periods = message_series(events).scan(
+        setting_events(events),
+        {"before": previous(F.col("setting_value"))},
+        ~F.col("setting_value").eqNullSafe(F.col("before")),
+        {"valid_to": following(F.col("event_time"))},
+        within=["setting"],
+        distinct=True,
     )
+    valid_from = F.col("event_time").alias("valid_from")
+    return periods.select("event_id", "device_id", "setting", "setting_value", valid_from, "valid_to")

@@ -4,11 +4,13 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acequia.operators.frames import to_long
 from acequia.operators.series import Series, total_after, total_before
+from acequia.operators.skew import oversized_keys, set_apart
+from acequia.sources.storage import stage
 
 # The first histogram is logarithmic, so it needs no bounds: all doubles fit into 364,000 buckets.
 LOG_RESOLUTION = 256
@@ -67,26 +69,42 @@ def values_at_ranks(
 
 def table_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column over the whole table; None for a column without values."""
-    middles = values_at_ranks(
-        to_long(frame, [], columns), F.col("column_name"), F.col("value"), lambda n: {(n + 1) // 2, n // 2 + 1}
-    )
-    medians = {name: sum(ranked.at.values()) / len(ranked.at) for name, ranked in middles.items()}
-    return {name: medians.get(name) for name in columns}
+    values = frame.select(F.posexplode(F.array(*columns).cast("array<double>")))
+    middles = values_at_ranks(values, F.col("pos"), F.col("col"), lambda n: {(n + 1) // 2, n // 2 + 1})
+    medians = {place: sum(ranked.at.values()) / len(ranked.at) for place, ranked in middles.items()}
+    return {name: medians.get(place) for place, name in enumerate(columns)}
+
+
+def with_group_medians(frame: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Add to each row of a stored table the exact `median_<column>` over the rows of its key.
+
+    An ordinary key ends up in one partition. An oversized one stays spread out: if an `order` is
+    given, over consecutive partitions in that order.
+    """
+    of_key = {f"median_{name}": F.median(name).over(Window.partitionBy(key)) for name in columns}
+    oversized = oversized_keys(frame, key)
+    if not oversized:
+        return frame.withColumns(of_key)
+    ordinary, crowded = set_apart(frame, key, oversized)
+    # One row for each oversized key, and the sample that found them bounds their number.
+    medians = F.broadcast(group_medians(crowded, [key], columns))
+    crowded = crowded.repartitionByRange(key, *order) if order else crowded
+    return ordinary.withColumns(of_key).unionByName(crowded.join(medians, key, "left"))
 
 
 def group_medians(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The exact `median_<column>` for each of any number of keys that have a value at all.
+    """The exact `median_<column>` for each key that has a value at all, however many rows it has.
 
     Equal values are counted first. A value is in the middle if the counts below and above it
     differ by no more than its own count; one or two values are.
     """
     groups = [*keys, "column_name"]
     values = to_long(frame, keys, columns).where(F.isnotnull("value"))
-    counts = values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
-    middles = (
-        Series.plan(values, groups, ["value"])
-        .scan(counts, {"below": total_before(F.col("n")), "above": total_after(F.col("n"))})
-        .where(F.abs(F.col("below") - F.col("above")) <= F.col("n"))
+    counts = stage(values.groupBy(*groups, "value").agg(F.count("*").alias("n")), "value-counts")
+    middles = Series.plan(counts, groups, ["value"]).scan(
+        counts,
+        {"below": total_before(F.col("n")), "above": total_after(F.col("n"))},
+        F.abs(F.col("below") - F.col("above")) <= F.col("n"),
     )
     return middles.groupBy(*keys).agg(
         *(F.avg(F.when(F.col("column_name") == name, F.col("value"))).alias(f"median_{name}") for name in columns)

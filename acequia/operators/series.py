@@ -1,37 +1,23 @@
 """Running values over ordered rows that stay parallel when one key holds much of the table.
 
-A window sends all rows of a key to one task. A `Series` cuts each oversized key into slices of
-neighbouring rows instead. The window runs within each slice, and what a slice inherits from the
-others is worked out on one summary row per slice. The cuts come from a sample and only decide
-how work is spread: any cuts give the same result, and with none this is a plain window.
+A window sends all rows of a key to one task. That suits ordinary keys, and they get just that. An
+oversized key is cut into slices of neighbouring rows instead: the window runs within each slice,
+and what a slice inherits from the others is worked out on one summary row per slice.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.acequia.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-
-# Slices are hashed to shuffle partitions, so it takes several for each to even out.
-SLICES_PER_PARTITION = 16
-# Together these bound the sample at about a million points, however large the table is.
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 20
+from acequia.operators.skew import cut_points, set_apart
 
 SLICE = "_slice"
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which a group is not worth splitting."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
 @dataclass(frozen=True, eq=False)
 class Running:
     """A value accumulated along a series: the nearest non-null value, or a sum."""
@@ -41,28 +27,20 @@ class Running:
     backward: bool = False
     inclusive: bool = True
 
-    def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
-        """The running value within each group."""
-        direction = F.desc if self.backward else F.asc
-        window = (
-            Window.partitionBy(*groups)
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
-        )
-        if self.summed:
-            return F.coalesce(F.sum(self.value).over(window), F.lit(0))
-        return F.last(self.value, ignorenulls=True).over(window)
-
-    def summary(self, order: Sequence[str]) -> Column:
-        """The aggregate that a whole slice hands on to the next."""
+    def summary(self, place: Column) -> Column:
+        """The aggregate that a whole slice hands on to the next, given each row's place in it."""
         if self.summed:
             return F.sum(self.value)
         pick = F.min_by if self.backward else F.max_by
-        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return pick(self.value, F.when(self.value.isNotNull(), place))
 
     def combine(self, own: Column, inherited: Column) -> Column:
         """The running value from its part within a slice and what the slice inherits."""
-        return own + F.coalesce(inherited, F.lit(0)) if self.summed else F.coalesce(own, inherited)
+        return own + F.zeroifnull(inherited) if self.summed else F.coalesce(own, inherited)
+
+
+# A step of a scan adds running values by name, or keeps the rows that meet a condition.
+Step = Mapping[str, Running] | Column
 
 
 def latest(value: Column) -> Running:
@@ -92,7 +70,7 @@ def total_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that share non-null `keys`, in ascending `order`, which must not tie.
+    """Rows that share non-null `keys`, in ascending `order`, in which only copies of a row tie.
 
     Build one directly where a key's rows are bounded, as with one row per day; otherwise use
     `Series.plan`.
@@ -104,78 +82,56 @@ class Series:
 
     @classmethod
     def plan(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Find the oversized keys of `frame` and where to cut them.
+        """Find where to cut the oversized keys of `frame`, which need only resemble the rows to scan."""
+        return cls(keys, order, cut_points(frame, keys, _as_numbers(frame, order)))
 
-        Only the key and order columns are read. `frame` need only resemble the rows that are
-        scanned later, so pass the raw table rather than something costly derived from it.
-        """
-        spark = frame.sparkSession
-        uncut = cls(keys, order)
-        n_rows = frame.count()
-        n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(min_slice_rows(spark), n_rows // n_slices)
-        if n_rows <= slice_rows:
-            return uncut
-
-        step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = frame.select(*uncut._coordinates(frame)).sample(step / slice_rows, seed=0).collect()
-        points = sorted(map(tuple, sample), key=lambda point: [(x is not None, x) for x in point])
-        cuts = []
-        for _, of_key in groupby(points, key=lambda point: point[0]):
-            cuts += list(of_key)[step::step]
-        return cls(keys, order, tuple(cuts))
-
-    def scan(self, frame: DataFrame, *steps: Mapping[str, Running], within: Sequence[str] = ()) -> DataFrame:
-        """Add or replace a column for each running value. A step may use those of earlier steps.
+    def scan(self, frame: DataFrame, *steps: Step, within: Sequence[str] = (), distinct: bool = False) -> DataFrame:
+        """Apply the steps in turn, all behind one shuffle. A step may use the columns of earlier ones.
 
         `within` names further non-null columns that divide a key's rows into separate series.
+        With `distinct`, copies of a row count once.
         """
         groups = [*self.keys, *within]
         if not self.cuts:
-            for step in steps:
-                frame = frame.withColumns({name: running.over(groups, self.order) for name, running in step.items()})
-            return frame
-
-        # Explicit, because rows already partitioned by key alone would satisfy the windows.
-        frame = frame.withColumn(SLICE, self._slice_number(frame)).repartition(*groups, SLICE)
+            return self._scan_whole(frame, steps, groups, distinct)
+        ordinary, oversized = set_apart(frame, self.keys[0], sorted({cut[0] for cut in self.cuts}))
+        # Here the copies of a single row may be too many for a task, so they go before the shuffle.
+        oversized = oversized.distinct() if distinct else oversized
+        sliced = oversized.withColumn(SLICE, self._slice_number(frame)).repartition(*groups, SLICE)
         for step in steps:
-            frame = self._scan_slices(frame, step, groups)
-        return frame.drop(SLICE)
+            sliced = self._scan_slices(sliced, step, groups) if isinstance(step, Mapping) else sliced.where(step)
+        return self._scan_whole(ordinary, steps, groups, distinct).unionByName(sliced.drop(SLICE))
+
+    def _scan_whole(self, frame: DataFrame, steps: Sequence[Step], groups: Sequence[str], distinct: bool) -> DataFrame:
+        if distinct:
+            window = Window.partitionBy(*groups).orderBy(*self.order)
+            is_first_copy = F.row_number().over(window) == F.rank().over(window)
+            frame = frame.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
+        for step in steps:
+            is_running = isinstance(step, Mapping)
+            frame = frame.withColumns(_windowed(step, groups, self.order)) if is_running else frame.where(step)
+        return frame
 
     def _scan_slices(self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str]) -> DataFrame:
         slices = [*groups, SLICE]
         carried = {name: f"_inherited_{name}" for name in step}
         summaries = (
-            frame.where(self._is_cut())
+            frame.withColumn("_place", F.row_number().over(Window.partitionBy(*slices).orderBy(*self.order)))
             .groupBy(*slices)
-            .agg(*(running.summary(self.order).alias(carried[name]) for name, running in step.items()))
-        )
-        inherited = summaries.withColumns(
-            {
-                carried[name]: replace(running, value=F.col(carried[name]), inclusive=False).over(groups, [SLICE])
-                for name, running in step.items()
-            }
+            .agg(*(running.summary(F.col("_place")).alias(carried[name]) for name, running in step.items()))
         )
-        own = frame.withColumns({name: running.over(slices, self.order) for name, running in step.items()})
+        across = {carried[name]: replace(step[name], value=F.col(carried[name]), inclusive=False) for name in step}
+        inherited = summaries.withColumns(_windowed(across, groups, [SLICE]))
+        own = frame.withColumns(_windowed(step, slices, self.order))
         return (
-            own.join(inherited, slices, "left")
+            own.join(inherited, slices)
             .withColumns({name: running.combine(F.col(name), F.col(carried[name])) for name, running in step.items()})
             .select(*own.columns)
         )
 
-    def _coordinates(self, frame: DataFrame) -> list[Column]:
-        """A row's place as plain numbers, which sort alike in Spark and in Python."""
-        as_number = {"date": F.unix_date, "timestamp": F.unix_micros}
-        kinds = dict(frame.dtypes)
-        places = [as_number.get(kinds[name], F.col)(name).alias(name) for name in self.order]
-        return [F.xxhash64(*self.keys).alias("_key"), *places]
-
-    def _is_cut(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self.cuts}))
-
     def _slice_number(self, frame: DataFrame) -> Column:
-        """The number of cuts at or before a row, by binary search; 0 for keys that are not cut."""
-        coordinates = self._coordinates(frame)
+        """The number of cuts at or before a row, by binary search."""
+        coordinates = [*map(F.col, self.keys), *_as_numbers(frame, self.order)]
         schema = frame.select(*coordinates).schema
         cuts = F.from_json(F.lit(json.dumps([dict(zip(schema.names, cut)) for cut in self.cuts])), ArrayType(schema))
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
@@ -184,4 +140,30 @@ class Series:
             reached = F.try_element_at(cuts, passed + stride) <= F.struct(*coordinates)
             return F.when(reached, passed + stride).otherwise(passed)
 
-        return F.when(self._is_cut(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        # Declared non-null, or the join on it would add a filter that repeats the search.
+        return F.zeroifnull(F.aggregate(F.lit(strides), F.lit(0), advance))
+
+
+def _windowed(step: Mapping[str, Running], groups: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    """Each running value within its group. Looking ahead in a reversed order keeps it linear in time."""
+    frames = {
+        (backward, inclusive): Window.partitionBy(*groups)
+        .orderBy(*map(F.desc if backward else F.asc, order))
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        for backward, inclusive in {(running.backward, running.inclusive) for running in step.values()}
+    }
+
+    def windowed(running: Running) -> Column:
+        window = frames[running.backward, running.inclusive]
+        if running.summed:
+            return F.zeroifnull(F.sum(running.value).over(window))
+        return F.last(running.value, ignorenulls=True).over(window)
+
+    return {name: windowed(running) for name, running in step.items()}
+
+
+def _as_numbers(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Dates and times as plain numbers, which mean the same in Spark and in Python."""
+    as_number = {"date": F.unix_date, "timestamp": F.unix_micros}
+    kinds = dict(frame.dtypes)
+    return [as_number.get(kinds[name], F.col)(name).alias(name) for name in columns]

@@ -21,10 +21,9 @@ def tank_readings(ticks: DataFrame) -> DataFrame:
 
 
 def pump_states(readings: DataFrame, series: Series) -> DataFrame:
-    """Add `m1_on` and `m2_on` to distinct readings. A command runs m2 and leaves m1 as it was."""
-    return series.scan(readings, {"m1_on": latest(_sets_m1())}).withColumns(
-        {"m1_on": holds(F.col("m1_on")), "m2_on": _sets_m2()}
-    )
+    """Each distinct reading with `m1_on` and `m2_on`. A command runs m2 and leaves m1 as it was."""
+    carried = series.scan(readings, {"m1_on": latest(_sets_m1())}, distinct=True)
+    return carried.withColumns({"m1_on": holds(F.col("m1_on")), "m2_on": _sets_m2()})
 
 
 def continuous_runs(ticks: DataFrame) -> DataFrame:
@@ -33,22 +32,23 @@ def continuous_runs(ticks: DataFrame) -> DataFrame:
     Only the ticks that switch a pump are kept. They alternate between on and off, so the switch
     after a start is its stop, and the numbers of ticks still to come at both give the length.
     """
-    series = message_series(ticks)
     sets = {"m1": _sets_m1(), "m2": _sets_m2()}
-    scanned = series.scan(
-        tank_readings(ticks).drop("distance_cm").distinct(),
+    switches = {pump: holds(state != holds(F.col(f"{pump}_before"))) for pump, state in sets.items()}
+    tick = F.struct("event_time", "reason", "to_come")
+    scanned = message_series(ticks).scan(
+        tank_readings(ticks).drop("distance_cm"),
         {"to_come": total_after(F.lit(1)), **{f"{pump}_before": previous(state) for pump, state in sets.items()}},
+        switches["m1"] | switches["m2"],
+        {f"{pump}_stop": following(F.when(switched, tick)) for pump, switched in switches.items()},
+        distinct=True,
+    )
+    runs = (
+        F.when(switches[pump] & state, F.struct(F.lit(pump).alias("pump"), F.col(f"{pump}_stop").alias("stop")))
+        for pump, state in sets.items()
     )
-
-    def switch(pump: str) -> Column:
-        changed = sets[pump] != holds(F.col(f"{pump}_before"))
-        return F.when(changed, F.struct(F.lit(pump).alias("pump"), sets[pump].alias("is_on")))
-
-    switches = F.array_compact(F.array(*map(switch, sets)))
-    stop = following(F.struct("event_time", "reason", "to_come"))
     return (
-        series.scan(scanned.select(*TICK, "reason", "to_come", F.inline(switches)), {"stop": stop}, within=["pump"])
-        .where("is_on")
+        scanned.select(*TICK, "to_come", F.inline(F.array(*runs)))
+        .where(F.isnotnull("pump"))
         .select(
             "device_id",
             "pump",

@@ -29,8 +29,7 @@ def merge_by_priority(
     sources = {name: daily.with_dates(rows) for name, rows in _read_sources(spark, weather, soil, stations).items()}
     row_ids = [f"{name}_row_id" for name in sources]
     combined = stage(merge.combine_rows(sources), "combined-sources")
-    # The row ids let the sort divide even a single crowded day between tasks.
-    merged = merge.complete_merge(combined, Draws(row_ids, seed)).orderBy(*SITE_DAY, *row_ids)
+    merged = merge.complete_merge(combined, Draws(row_ids, seed))
     figures = {
         "first_date": F.min("obs_date").cast("string"),
         "last_date": F.max("obs_date").cast("string"),
@@ -45,7 +44,7 @@ def merge_harmonised(
 ) -> JobResult:
     """Merge the latest rows to one per site and day, in common units and with nothing invented."""
     sources = _read_sources(spark, weather, soil, stations)
-    merged = merge.combine_days({name: daily.latest_per_day(daily.dated(rows)) for name, rows in sources.items()})
+    merged = merge.combine_days({name: daily.dated(rows) for name, rows in sources.items()})
     written = write_table(merged, output, [*SITE_DAY, *EXPECTED_MEASURES, "categorie", *merge.PROVENANCE])
     return finish("merge_harmonised", written.table, **written.figures)
 

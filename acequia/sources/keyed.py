@@ -117,11 +117,11 @@ class KeyedTable:
         versions = versions.withColumn("_commit", F.lit(commit).cast("bigint"))
         if taken_in := _covering(commit - 1, commit + 1 - _span(commit)):
             versions = self._winners(versions.unionByName(self._stored(taken_in).select(*versions.columns)))
-        partitions = []
-        if self.layout.period:
-            versions = versions.withColumn(PERIOD, self.layout.period()).hint("rebalance", PERIOD)
-            partitions = [PERIOD]
-        versions.write.options(**storage.MARK_COMPLETE).parquet(folder, mode="overwrite", partitionBy=partitions)
+        partitions = {PERIOD: self.layout.period()} if self.layout.period else {}
+        versions = versions.withColumns(partitions)
+        # Only a folder that takes in others is read for long, and so worth a shuffle for fuller files.
+        writer = (versions.hint("rebalance", *partitions) if taken_in else versions).write
+        writer.options(**storage.MARK_COMPLETE).parquet(folder, mode="overwrite", partitionBy=list(partitions))
 
     def _stored(self, commits: Sequence[int]) -> DataFrame:
         period = f", {PERIOD} date" if self.layout.period else ""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.dates import iso_date
-from acequia.functions.parsing import decimal_number, integer_number
+from acequia.functions.parsing import decimal_number, integer_number, json_value
 from acequia.sources import landing
 
 # Where a response keeps its records, and the items of a record with the measures they give.
@@ -18,11 +18,12 @@ ITEMS = {
     "DaySolRadAvg": "solar_radiation",
     "DayWindSpdAvg": "wind_speed",
 }
+_RECORD = ", ".join(["Date: string", "Station: string", *(f"{item}: struct<Value: string>" for item in ITEMS)])
 
 
 def parse_station_files(files: DataFrame) -> DataFrame:
     """Judge each station file and type the records of its first provider."""
-    records = F.try_variant_get("document", f"$.{RECORDS_PATH}", "array<variant>")
+    records = json_value(F.col("document"), f"$.{RECORDS_PATH}", f"array<struct<{_RECORD}>>")
     parsed = landing.responses(files, "station").withColumn("records", records)
     verdict = F.coalesce("failure", F.when(F.isnull("records"), "missing_fields"))
     return landing.judged(parsed, verdict, F.lit(RECORDS_PATH), rows=F.transform("records", _record))
@@ -34,12 +35,9 @@ def station_rows(parsed: DataFrame) -> DataFrame:
 
 
 def _record(record: Column, index: Column) -> Column:
-    def text(path: str) -> Column:
-        return F.try_variant_get(record, f"$.{path}", "string")
-
     return F.struct(
         index.alias("record_index"),
-        iso_date(text("Date")).alias("obs_date"),
-        integer_number(text("Station")).alias("station_id"),
-        *(decimal_number(text(f"{item}.Value")).alias(name) for item, name in ITEMS.items()),
+        iso_date(record["Date"]).alias("obs_date"),
+        integer_number(record["Station"]).alias("station_id"),
+        *(decimal_number(record[item]["Value"]).alias(name) for item, name in ITEMS.items()),
     )

@@ -1,12 +1,10 @@
 """The latest value of each channel of the grower's dashboard."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.functions.sensors import displayed_temperature, moisture_percent
-from acequia.operators.frames import latest_per_key
+from acequia.operators.frames import union_all
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.polls import parse_polls
@@ -17,6 +15,9 @@ DASHBOARD = Layout(
     "device_id bigint, pin string, event_time timestamp, number_value double, text_value string",
     keys=["device_id", "pin"],
 )
+# The app's pins and the values they show.
+PINS = {"V0": "soil_moisture", "V1": "soil_temp", "V2": "air_temp", "V5": "description", "V6": "air_humidity"}
+TEXT_PINS = ("V5",)
 
 
 def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -25,19 +26,15 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     Five values per device are little enough for Spark's own state. A late or repeated message
     loses against the value held there, and a failed poll offers none.
     """
-    soil = _offers(
-        pace.read(spark, ticks, schemas.SENSOR_TICKS),
-        "tick_id",
-        numbers={"V0": moisture_percent(F.col("moisture_adc")), "V1": displayed_temperature(F.col("probe_temp"))},
-        texts={},
-    )
-    weather = _offers(
-        parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)),
-        "poll_id",
-        numbers={"V2": F.col("air_temp"), "V6": F.col("air_humidity")},
-        texts={"V5": F.col("description")},
+    soil = pace.read(spark, ticks, schemas.SENSOR_TICKS).select(
+        "device_id",
+        "event_time",
+        F.col("tick_id").alias("message_id"),
+        moisture_percent(F.col("moisture_adc")).alias("soil_moisture"),
+        displayed_temperature(F.col("probe_temp")).alias("soil_temp"),
     )
-    newest = latest_per_key(soil.unionByName(weather), DASHBOARD.keys, ["event_time", "message_id"])
+    weather = parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)).withColumnRenamed("poll_id", "message_id")
+    newest = _newest_values(union_all([soil, weather]))
     dashboard = KeyedTable(spark, inside(output, "dashboard"), DASHBOARD)
 
     def handle(commit: int, updates: DataFrame) -> None:
@@ -48,16 +45,19 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     return StreamJob([start("dashboard", [newest], handle, output, pace, "update")], {"dashboard": dashboard})
 
 
-def _offers(
-    messages: DataFrame, message_id: str, numbers: Mapping[str, Column], texts: Mapping[str, Column]
-) -> DataFrame:
-    offers = (
-        F.struct(
+def _newest_values(messages: DataFrame) -> DataFrame:
+    """Reduce messages to one row per device first, and only then to a row per pin."""
+
+    def newest(pin: str) -> Column:
+        value = F.col(PINS[pin])
+        offer = F.max(F.when(value.isNotNull(), F.struct("event_time", "message_id", value.alias("value"))))
+        number, text = (F.lit(None), offer["value"]) if pin in TEXT_PINS else (offer["value"], F.lit(None))
+        return F.struct(
             F.lit(pin).alias("pin"),
-            numbers.get(pin, F.lit(None)).cast("double").alias("number_value"),
-            texts.get(pin, F.lit(None)).cast("string").alias("text_value"),
+            offer["event_time"].alias("event_time"),
+            number.cast("double").alias("number_value"),
+            text.cast("string").alias("text_value"),
         )
-        for pin in (*numbers, *texts)
-    )
-    rows = messages.select("device_id", "event_time", F.col(message_id).alias("message_id"), F.inline(F.array(*offers)))
-    return rows.dropna("all", subset=["number_value", "text_value"])
+
+    by_device = messages.groupBy("device_id").agg(F.array(*map(newest, PINS)).alias("pins"))
+    return by_device.select("device_id", F.inline("pins")).where(F.isnotnull("event_time"))

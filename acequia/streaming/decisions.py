@@ -12,7 +12,6 @@ from acequia.functions.numeric import all_known
 from acequia.models.registry import Registry
 from acequia.models.scoring import score, score_with_newest
 from acequia.operators import daily
-from acequia.operators.frames import union_all
 from acequia.operators.joins import attach
 from acequia.operators.messages import SOIL_VALUES, TICK, as_of, message_series, soil_readings
 from acequia.sources import schemas
@@ -130,15 +129,14 @@ class DecisionLog:
         self.settings.append(commit, settings)
         new_categories = _categories(self.settings.changes(commit))
         recalled = self.decisions.read(commit - 1, Reach(commit, new_categories).within)
-        ticks = union_all([readings, recalled.select(*readings.columns, F.col("categorie").alias("decided_as"))])
+        ticks = readings.unionByName(recalled.select(*readings.columns))
 
         reach = Reach(commit, readings, new_categories)
         categories = _categories(self.settings.read(commit, reach.of_devices))
-        distinct = ticks.groupBy(*readings.columns).agg(F.max("decided_as").alias("decided_as"))
         undecided = (
-            as_of(distinct, [categories], message_series(ticks, categories), ["categorie"])
+            as_of(ticks, [categories], message_series(ticks, categories), ["categorie"])
             .fillna(UNKNOWN_CATEGORY, ["categorie"])
-            .where(~F.col("categorie").eqNullSafe(F.col("decided_as")))
+            .join(recalled, ["tick_id", "categorie"], "left_anti")
         )
         self.decisions.upsert(commit, self.policy.decide(undecided, reach))
 

@@ -35,7 +35,7 @@ def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pa
         opening = latest_per_key(reach.before(ends), ["device_id"], _TICK_ORDER)
         stored = states.read(commit - 1, reach.within)
         ticks = readings.unionByName(stored.select(*readings.columns))
-        timeline = union_all([ticks.distinct(), opening.withColumn("is_opening", F.lit(True))])
+        timeline = union_all([ticks, opening.drop("obs_date").withColumn("is_opening", F.lit(True))])
         states.replace(commit, stored, pump_states(timeline, message_series(ticks)).where(F.isnull("is_opening")))
 
     def handle(commit: int, readings: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from acequia.operators.series import MIN_SLICE_ROWS_SETTING
+from acequia.operators.skew import MIN_SLICE_ROWS_SETTING
 from acequia.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import settings, write_tables

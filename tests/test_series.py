@@ -29,8 +29,7 @@ def by_hand(rows):
 def test_any_cuts_give_the_same_running_values(spark, keyed_values, places):
     rows = [(key, place, value) for place, (key, value) in enumerate(keyed_values)]
     frame = literal_table(spark, rows, "key bigint, place bigint, value bigint")
-    hot_key = spark.range(1, 2).select(F.xxhash64("id")).first()[0]
-    series = Series(["key"], ["place"], [(hot_key, place) for place in sorted(places)])
+    series = Series(["key"], ["place"], [(1, place) for place in sorted(places)])
     step = {kind.__name__: kind(F.col("value")) for kind in (latest, previous, following, total_before, total_after)}
     assert tuples(series.scan(frame, step), "key", "place", *step) == sorted(by_hand(rows), key=lambda row: row[:2])
 
