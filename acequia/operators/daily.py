@@ -60,6 +60,11 @@ def with_evapotranspiration(days: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def derived_weather(history: DataFrame, sites: DataFrame) -> DataFrame:
+    """The `eto` and `vpd` of each site and day, from the row of the weather history loaded last."""
+    return with_evapotranspiration(latest_per_day(dated(history)), sites).select(*SITE_DAY, "eto", "vpd")
+
+
 def enrich_stations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Add `vpd` and `ra` to station readings, which bring their own evapotranspiration."""
     vpd = agronomy.pressure_deficit(F.col("tmean"), F.col("humidite"))

@@ -1,4 +1,4 @@
-"""Roll-ups of the fleet's soil readings: by day, by hour, and against the model's training data."""
+"""Roll-ups of the fleet's soil readings: by day and hour, against training data, and into sessions."""
 
 from collections.abc import Mapping
 
@@ -10,8 +10,10 @@ from acequia.functions.dates import seconds_between, slot_start, utc_day, utc_ho
 from acequia.functions.numeric import lookup
 from acequia.functions.sensors import near_constant
 from acequia.operators.daily import with_evapotranspiration
-from acequia.operators.messages import SOIL_VALUES, TICK, soil_readings
+from acequia.operators.frames import union_all
+from acequia.operators.messages import SOIL_VALUES, TICK, message_series, soil_readings
 from acequia.operators.profiles import approximate_distinct, approximate_quantiles
+from acequia.operators.series import latest
 from acequia.sources.polls import parse_polls
 
 SESSION_GAP_SECONDS = 1800
@@ -110,3 +112,37 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
         .groupBy("device_id", F.col("opened").alias("first_time"))
         .agg(F.max("last_time").alias("last_time"), F.sum("n_ticks").alias("n_ticks"))
     )
+
+
+def outages(ticks: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each silence between two sessions of a device, with the `cause` that its weather polls suggest.
+
+    The cause is wifi_down if a poll in that time found no network, sensor_silent if there were
+    polls and all found one, and no_contact without any. Silences and polls are laid on one
+    timeline, so that no poll is paired with any silence.
+    """
+    resumed = F.lead("first_time").over(Window.partitionBy("device_id").orderBy("first_time"))
+    period = F.struct(F.col("last_time").alias("silent_from"), F.col("resumed").alias("silent_until"))
+    silences = (
+        activity_spans(ticks)
+        .withColumn("resumed", resumed)
+        .where(seconds_between(F.col("last_time"), F.col("resumed")) > SESSION_GAP_SECONDS)
+        .select("device_id", F.col("last_time").alias("event_time"), period.alias("silence"))
+    )
+    start, end, time = F.col("silent_from"), F.col("silent_until"), F.col("event_time")
+    n_polls, n_wifi_down = F.count("poll_id"), F.count_if(~F.col("wifi_ok"))
+    cause = F.when(n_wifi_down > 0, "wifi_down").when(n_polls > 0, "sensor_silent").otherwise("no_contact")
+    timeline = union_all([silences, polls.select("poll_id", "device_id", "event_time", "wifi_ok")])
+    return (
+        message_series(polls)
+        .scan(timeline, {"silence": latest(F.col("silence"))}, distinct=True)
+        .select("*", "silence.*")
+        .where(F.isnull("poll_id") | ((start < time) & (time < end)))
+        .groupBy("device_id", start, end)
+        .agg(
+            seconds_between(start, end).alias("duration_seconds"),
+            n_polls.alias("n_polls"),
+            n_wifi_down.alias("n_wifi_down"),
+            cause.alias("cause"),
+        )
+    )

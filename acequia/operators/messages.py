@@ -1,16 +1,15 @@
 """Device messages: their physical meaning, their order, and what a device knew at each moment.
 
-A redelivered message equals the original in every column, so `distinct` drops the copies, and
-drops most of them before the shuffle.
+A redelivered message equals the original in every column, and counts once in every result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions import sensors
-from acequia.functions.numeric import lookup
+from acequia.functions.numeric import all_known, lookup
 from acequia.operators.frames import union_all
 from acequia.operators.series import Series, following, latest, previous
 from acequia.sources.polls import WEATHER_VALUES, parse_polls
@@ -46,6 +45,15 @@ def soil_readings(ticks: DataFrame) -> DataFrame:
     )
 
 
+def controller_readings(ticks: DataFrame) -> DataFrame:
+    """The ticks that a controller scores: those with both readings, a disconnected probe as its marker."""
+    return ticks.where(all_known("moisture_adc", "probe_temp")).select(
+        *TICK,
+        sensors.moisture_percent(F.col("moisture_adc")).alias("soil_moisture"),
+        sensors.displayed_temperature(F.col("probe_temp")).alias("soil_temp"),
+    )
+
+
 def setting_events(events: DataFrame) -> DataFrame:
     """The app events that set something, as `setting` and `setting_value`."""
     setting, sent = F.col("setting"), F.col("int_value")
@@ -61,6 +69,11 @@ def setting_events(events: DataFrame) -> DataFrame:
     )
 
 
+def one_setting(settings: DataFrame, name: str, column: str) -> DataFrame:
+    """The events of one setting, with its value as `column`."""
+    return settings.where(F.col("setting") == name).drop("setting").withColumnRenamed("setting_value", column)
+
+
 def as_of(ticks: DataFrame, others: Sequence[DataFrame], series: Series, columns: Sequence[str]) -> DataFrame:
     """Give each distinct tick the device's latest non-null value of each column, its own included.
 
@@ -70,20 +83,23 @@ def as_of(ticks: DataFrame, others: Sequence[DataFrame], series: Series, columns
     return known.where(F.isnotnull("tick_id")).select(*dict.fromkeys([*ticks.columns, *columns]))
 
 
-def device_state(ticks: DataFrame, events: DataFrame, polls: DataFrame) -> DataFrame:
-    """For every sensor tick, the last good readings, settings and weather of its device."""
+def with_settings(readings: DataFrame, events: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each distinct reading with a column for each named setting as it stood then; null if unset."""
+    settings = _setting_columns(events, names)
+    return as_of(readings, [settings], message_series(readings, settings), names)
 
-    def setting(name: str) -> Column:
-        return F.when(F.col("setting") == name, F.col("setting_value"))
 
-    state = {"categorie": setting("categorie"), "surface_m2": setting("surface"), "manual_on": setting("manual") == 1}
-    settings = setting_events(events).withColumns(state).drop("setting", "setting_value")
-    return as_of(
+def device_state(ticks: DataFrame, events: DataFrame, polls: DataFrame) -> DataFrame:
+    """For every sensor tick, the last good readings, settings and weather of its device."""
+    settings = list(SETTING_PINS.values())
+    known = as_of(
         soil_readings(ticks).select(*TICK, *SOIL_VALUES),
-        [settings, parse_polls(polls).drop("outcome")],
+        [_setting_columns(events, settings), parse_polls(polls).drop("outcome")],
         message_series(ticks, events, polls),
-        [*SOIL_VALUES, *state, *WEATHER_VALUES],
+        [*SOIL_VALUES, *settings, *WEATHER_VALUES],
     )
+    renamed = known.withColumnsRenamed({"surface": "surface_m2", "manual": "manual_on"})
+    return renamed.withColumn("manual_on", F.col("manual_on") == 1)
 
 
 def setting_periods(events: DataFrame) -> DataFrame:
@@ -98,3 +114,10 @@ def setting_periods(events: DataFrame) -> DataFrame:
     )
     valid_from = F.col("event_time").alias("valid_from")
     return periods.select("event_id", "device_id", "setting", "setting_value", valid_from, "valid_to")
+
+
+def _setting_columns(events: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The events of the named settings, each with its value in the column of its setting."""
+    values = (F.when(F.col("setting") == name, F.col("setting_value")).alias(name) for name in names)
+    wanted = setting_events(events).where(F.col("setting").isin(*names))
+    return wanted.select("event_id", "device_id", "event_time", *values)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from acequia.domain import CROP_CATEGORIES, UNKNOWN_CATEGORY
 from acequia.functions.numeric import lookup
 from acequia.operators.frames import literal_table, to_long, union_all
-from acequia.operators.ranks import table_medians
+from acequia.operators.ranks import medians_of
+from acequia.sources.storage import stage
 
 # Sketch sizes: quantiles are within 0.01% of their rank, and distinct counts have a standard
 # error of 0.6%.
@@ -28,26 +29,32 @@ def approximate_distinct(value: Column) -> Column:
 
 
 def exact_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts, extremes, mean, deviation and median of each column."""
+    """Exact counts, extremes, mean, deviation and median of each column.
+
+    The table is read once, to count how often each value occurs; all else follows from the counts.
+    """
+    column, value, n = F.col("column_name"), F.col("value"), F.col("n")
+    counts = stage(to_long(frame, [], columns).groupBy(column, value).agg(F.count("*").alias("n")), "value-counts")
+    median = lookup(column, medians_of(counts, column, value, n)).cast("double")
+    # Sums of distances from the median lose no digits to cancellation, unlike sums of raw squares.
+    distance = value - F.col("median")
+    n_values, total, squares = F.sum(F.when(value.isNotNull(), n)), F.sum(n * distance), F.sum(n * distance**2)
     statistics = (
-        to_long(frame, [], columns)
-        .groupBy("column_name")
+        counts.withColumn("median", median)
+        .groupBy(column)
         .agg(
-            F.count("value").alias("n_values"),
-            F.count_if(F.isnull("value")).alias("n_missing"),
-            F.count_distinct("value").alias("n_distinct"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("sample_deviation"),
+            n_values.alias("n_values"),
+            F.sum(F.when(value.isNull(), n)).alias("n_missing"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            (F.sum(n * value) / n_values).alias("mean_value"),
+            F.sqrt(F.try_divide(squares - total * total / n_values, n_values - 1)).alias("sample_deviation"),
+            F.max("median").alias("median_value"),
         )
     )
-    return (
-        literal_table(frame.sparkSession, [[name] for name in columns], "column_name string")
-        .join(statistics, "column_name", "left")
-        .fillna(0, ["n_values", "n_missing", "n_distinct"])
-        .withColumn("median_value", lookup(F.col("column_name"), table_medians(frame, columns)).cast("double"))
-    )
+    names = literal_table(frame.sparkSession, [[name] for name in columns], "column_name string")
+    return names.join(statistics, "column_name", "left").fillna(0, ["n_values", "n_missing", "n_distinct"])
 
 
 def yearly_profile(days: DataFrame, columns: Sequence[str]) -> DataFrame:

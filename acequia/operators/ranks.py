@@ -44,15 +44,16 @@ class Ranked(NamedTuple):
 
 
 def values_at_ranks(
-    frame: DataFrame, group: Column, value: Column, ranks: Callable[[int], Iterable[int]]
+    frame: DataFrame, group: Column, value: Column, ranks: Callable[[int], Iterable[int]], times: Column | int = 1
 ) -> dict[Hashable, Ranked]:
     """The values at given ranks, from 1, in each of a few groups of any size.
 
-    `ranks` gives the wanted ranks for a group's number of non-null values. Each pass counts the
-    values into a bounded histogram, and the next zooms into the buckets that hold a wanted rank.
-    Only histograms are shuffled. Measured values take two passes, a trillion distinct ones four.
+    `ranks` gives the wanted ranks for a group's number of non-null values, each row counting
+    `times` times. A pass counts the values into a bounded histogram, and the next zooms into the
+    buckets that hold a wanted rank. Only histograms are shuffled. Measured values take two passes,
+    a trillion distinct ones four.
     """
-    values = frame.select(group.alias("group"), value.cast("double").alias("value")).dropna()
+    values = frame.select(group.alias("group"), value.cast("double").alias("value"), F.lit(times).alias("n")).dropna()
     magnitude = F.signum("value") * F.log1p(F.abs("value"))
     histograms = _histograms(values, F.floor(magnitude * LOG_RESOLUTION))
     sizes = {key: sum(bucket.size for bucket in buckets) for key, buckets in histograms.items()}
@@ -67,11 +68,16 @@ def values_at_ranks(
     return {key: Ranked(size, {rank: places[key, rank].value for rank in ranks(size)}) for key, size in sizes.items()}
 
 
+def medians_of(frame: DataFrame, group: Column, value: Column, times: Column | int = 1) -> dict[Hashable, float]:
+    """The exact median of each of a few groups that have values, as in `values_at_ranks`."""
+    middles = values_at_ranks(frame, group, value, lambda n: {(n + 1) // 2, n // 2 + 1}, times)
+    return {key: sum(ranked.at.values()) / len(ranked.at) for key, ranked in middles.items()}
+
+
 def table_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column over the whole table; None for a column without values."""
     values = frame.select(F.posexplode(F.array(*columns).cast("array<double>")))
-    middles = values_at_ranks(values, F.col("pos"), F.col("col"), lambda n: {(n + 1) // 2, n // 2 + 1})
-    medians = {place: sum(ranked.at.values()) / len(ranked.at) for place, ranked in middles.items()}
+    medians = medians_of(values, F.col("pos"), F.col("col"))
     return {name: medians.get(place) for place, name in enumerate(columns)}
 
 
@@ -117,7 +123,7 @@ def _histograms(values: DataFrame, bucket: Column) -> dict[Hashable, list[_Bucke
         values.withColumn("bucket", bucket)
         .where(F.isnotnull("bucket"))
         .groupBy("group", "bucket")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .agg(F.min("value"), F.max("value"), F.sum("n"))
     )
     histograms = defaultdict(list)
     for key, _, low, high, size in counted.collect():

@@ -6,7 +6,7 @@ and what a slice inherits from the others is worked out on one summary row per s
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,25 +92,26 @@ class Series:
         With `distinct`, copies of a row count once.
         """
         groups = [*self.keys, *within]
+
+        def apply_steps(rows: DataFrame, partition: Sequence[str], add_running: Callable) -> DataFrame:
+            rows = _without_copies(rows, partition, self.order) if distinct else rows
+            for step in steps:
+                rows = add_running(rows, step, groups) if isinstance(step, Mapping) else rows.where(step)
+            return rows
+
         if not self.cuts:
-            return self._scan_whole(frame, steps, groups, distinct)
+            return apply_steps(frame, groups, self._scan_whole)
         ordinary, oversized = set_apart(frame, self.keys[0], sorted({cut[0] for cut in self.cuts}))
-        # Here the copies of a single row may be too many for a task, so they go before the shuffle.
-        oversized = oversized.distinct() if distinct else oversized
+        # Equal cuts mean that the copies of one row fill whole slices; those must go before the shuffle.
+        if distinct and len(set(self.cuts)) < len(self.cuts):
+            oversized = oversized.distinct()
         sliced = oversized.withColumn(SLICE, self._slice_number(frame)).repartition(*groups, SLICE)
-        for step in steps:
-            sliced = self._scan_slices(sliced, step, groups) if isinstance(step, Mapping) else sliced.where(step)
-        return self._scan_whole(ordinary, steps, groups, distinct).unionByName(sliced.drop(SLICE))
-
-    def _scan_whole(self, frame: DataFrame, steps: Sequence[Step], groups: Sequence[str], distinct: bool) -> DataFrame:
-        if distinct:
-            window = Window.partitionBy(*groups).orderBy(*self.order)
-            is_first_copy = F.row_number().over(window) == F.rank().over(window)
-            frame = frame.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
-        for step in steps:
-            is_running = isinstance(step, Mapping)
-            frame = frame.withColumns(_windowed(step, groups, self.order)) if is_running else frame.where(step)
-        return frame
+        return apply_steps(ordinary, groups, self._scan_whole).unionByName(
+            apply_steps(sliced, [*groups, SLICE], self._scan_slices).drop(SLICE)
+        )
+
+    def _scan_whole(self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str]) -> DataFrame:
+        return frame.withColumns(_windowed(step, groups, self.order))
 
     def _scan_slices(self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str]) -> DataFrame:
         slices = [*groups, SLICE]
@@ -162,6 +163,13 @@ def _windowed(step: Mapping[str, Running], groups: Sequence[str], order: Sequenc
     return {name: windowed(running) for name, running in step.items()}
 
 
+def _without_copies(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copies are neighbours in the order, so dropping them here takes no shuffle or sort of its own."""
+    window = Window.partitionBy(*groups).orderBy(*order)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return frame.withColumn("_first_copy", is_first).where("_first_copy").drop("_first_copy")
+
+
 def _as_numbers(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Dates and times as plain numbers, which mean the same in Spark and in Python."""
     as_number = {"date": F.unix_date, "timestamp": F.unix_micros}

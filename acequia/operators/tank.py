@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from acequia.functions.dates import seconds_between, utc_day
 from acequia.functions.numeric import holds
 from acequia.functions.sensors import echo_distance, tank_state
+from acequia.operators.frames import union_all
 from acequia.operators.messages import TICK, message_series
-from acequia.operators.series import Series, following, latest, previous, total_after
+from acequia.operators.series import Series, following, previous, total_after
 
 COMMAND = "command"
 
@@ -20,10 +21,24 @@ def tank_readings(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK, distance.alias("distance_cm"), reason.alias("reason"))
 
 
-def pump_states(readings: DataFrame, series: Series) -> DataFrame:
-    """Each distinct reading with `m1_on` and `m2_on`. A command runs m2 and leaves m1 as it was."""
-    carried = series.scan(readings, {"m1_on": latest(_sets_m1())}, distinct=True)
-    return carried.withColumns({"m1_on": holds(F.col("m1_on")), "m2_on": _sets_m2()})
+def refill_demand() -> Column:
+    """The state that a reading gives m1; null for a command, which does not touch it."""
+    return F.when(~_is_command(), F.col("reason") == "refill")
+
+
+def pump_states(readings: DataFrame, series: Series, opening: DataFrame) -> DataFrame:
+    """Each distinct reading with `m1_on`, `m2_on` and, for the moment before it, `m1_was_on`.
+
+    A command runs m2 and leaves m1 as it was. `opening` tells by device whether m1 `is_on` before
+    the first of these readings; for other devices it is off.
+    """
+    timeline = union_all([readings.withColumn("is_on", refill_demand()), opening])
+    was_on = holds(F.col("m1_was_on"))
+    return (
+        series.scan(timeline, {"m1_was_on": previous(F.col("is_on"))}, F.isnotnull("tick_id"), distinct=True)
+        .withColumns({"m1_on": F.coalesce("is_on", was_on), "m2_on": _is_command(), "m1_was_on": was_on})
+        .drop("is_on")
+    )
 
 
 def continuous_runs(ticks: DataFrame) -> DataFrame:
@@ -32,7 +47,7 @@ def continuous_runs(ticks: DataFrame) -> DataFrame:
     Only the ticks that switch a pump are kept. They alternate between on and off, so the switch
     after a start is its stop, and the numbers of ticks still to come at both give the length.
     """
-    sets = {"m1": _sets_m1(), "m2": _sets_m2()}
+    sets = {"m1": refill_demand(), "m2": _is_command()}
     switches = {pump: holds(state != holds(F.col(f"{pump}_before"))) for pump, state in sets.items()}
     tick = F.struct("event_time", "reason", "to_come")
     scanned = message_series(ticks).scan(
@@ -86,10 +101,5 @@ def daily_levels(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _sets_m1() -> Column:
-    """The state that a reading gives m1; null for a command, which does not touch it."""
-    return F.when(F.col("reason") != COMMAND, F.col("reason") == "refill")
-
-
-def _sets_m2() -> Column:
+def _is_command() -> Column:
     return F.col("reason") == COMMAND

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acequia.domain import SITE_DAY
+from acequia.domain import SITE_DAY, Range
 from acequia.functions.agronomy import crop_coefficient, water_need
 
 # Totals are compared at this many decimals, so that the order of summing cannot decide a tie.
-RANKING_DECIMALS = 6
+COMPARED_DECIMALS = 6
+# The share of its need that a site may be given in a month and still count as well watered.
+ADEQUATE_SHARE = Range(0.8, 1.2)
 
 
 def monthly_need(days: DataFrame) -> DataFrame:
@@ -22,20 +24,52 @@ def monthly_need(days: DataFrame) -> DataFrame:
     )
 
 
+def monthly_adequacy(records: DataFrame) -> DataFrame:
+    """The water that each site was given against what its crops needed, by month.
+
+    Only days with both figures count. The `verdict` is short, adequate or excessive.
+    """
+    given, need = F.sum("depth"), F.sum("need")
+    low, high = ADEQUATE_SHARE
+    lacking, spare = (F.round(gap, COMPARED_DECIMALS) > 0 for gap in (low * need - given, given - high * need))
+    verdict = F.when(lacking, "short").when(spare, "excessive").otherwise("adequate")
+    return (
+        _daily_depths(records)
+        .where(F.isnotnull("need"))
+        .groupBy("site_id", F.trunc("obs_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_days"),
+            given.alias("given_mm"),
+            need.alias("need_mm"),
+            F.try_divide(given, need).alias("share_of_need"),
+            verdict.alias("verdict"),
+        )
+    )
+
+
 def heaviest_users(records: DataFrame, top: int = 10) -> DataFrame:
     """The sites with the greatest recorded depth of water in each year.
 
-    A day's depth is the mean of its records, so a site does not rise by logging more often. Spark
-    applies the limit on the rank in each task before the shuffle.
+    Spark applies the limit on the rank in each task before the shuffle.
     """
-    status, volume = F.col("pump_status"), F.col("irrigation_volume")
-    ranking = Window.partitionBy("obs_year").orderBy(F.round("total_mm", RANKING_DECIMALS).desc(), "site_id")
+    ranking = Window.partitionBy("obs_year").orderBy(F.round("total_mm", COMPARED_DECIMALS).desc(), "site_id")
     return (
-        records.where(status.isin(0, 1) & volume.isNotNull())
-        .groupBy(*SITE_DAY)
-        .agg(F.avg(F.when(status == 1, volume).otherwise(0.0)).alias("depth"))
+        _daily_depths(records)
         .groupBy("site_id", F.year("obs_date").alias("obs_year"))
         .agg(F.count("*").alias("n_days"), F.sum("depth").alias("total_mm"))
         .select("obs_year", F.row_number().over(ranking).alias("site_rank"), "site_id", "n_days", "total_mm")
         .where(F.col("site_rank") <= top)
     )
+
+
+def _daily_depths(records: DataFrame) -> DataFrame:
+    """The `depth` given and the `need` on each day: means, so that logging more often adds nothing."""
+    status, volume = F.col("pump_status"), F.col("irrigation_volume")
+    return (
+        records.where(status.isin(0, 1) & volume.isNotNull())
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.avg(F.when(status == 1, volume).otherwise(0.0)).alias("depth"),
+            F.avg(water_need(F.col("eto"), F.col("categorie"))).alias("need"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acequia.domain import INPUTS, LABELS, MEASURES, SITE_DAY
+from acequia.models.evaluation import judge_labelling_rule
 from acequia.operators import daily, gaps, labels, moisture, profiles, repair, sampling, water
 from acequia.plans import chain, datasets
 from acequia.queries.jobs import run
@@ -12,103 +13,197 @@ RAW_TABLES = {"files": "landed_files", "sites": "sites", "soil": "soil_days", "s
 
 
 def final_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field records converted, repaired, labelled and validated."""
+    """The field records converted, repaired, labelled and validated.
+
+    This is the table that models are trained on. It is written only if it passes validation, so a
+    bad load cannot replace a good dataset.
+    """
     return run(datasets.build_dataset, spark, data_dir, records="field_days")
 
 
 def raw_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled dataset built all the way from landed responses and raw sources."""
+    """The labelled dataset built all the way from landed responses and raw sources.
+
+    It runs the three collectors, the merge and the dataset build as one job that resumes after a
+    stop.
+    """
     return run(chain.build_from_raw, spark, data_dir, **RAW_TABLES)
 
 
 def inputs_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field records with their ten inputs in valid units and ranges, and without gaps."""
+    """The field records with their ten inputs in valid units and ranges, and without gaps.
+
+    It is the first step of the dataset build. Units and stuck probes differ from site to site, so
+    each site is treated on its own.
+    """
     return run(datasets.convert_records, spark, data_dir, records="field_days")
 
 
 def moisture_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each site, whether moisture is a fraction and whether its probe seems stuck."""
+    """For each site, whether moisture is a fraction and whether its probe seems stuck.
+
+    These two findings decide whether the dataset build rescales a site's moisture or replaces it.
+    """
     return moisture.check_moisture(table(spark, data_dir, "field_days")).drop("mean_eto")
 
 
 def moisture_regenerate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replacement moisture for the records of sites with a stuck probe."""
+    """Replacement moisture for the records of sites with a stuck probe.
+
+    A flat series would teach a model nothing about moisture. The replacement follows the seasons
+    and the day's evaporation, with repeatable noise.
+    """
     replaced = moisture.regenerate_moisture(table(spark, data_dir, "field_days"))
     return replaced.select("row_id", *SITE_DAY, "baseline", "noise", "soil_moisture")
 
 
 def physical_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four repairable measures of each field record, and which of them were repaired."""
+    """The four repairable measures of each field record, and which of them were repaired.
+
+    Temperatures, evapotranspiration and vapour pressure deficit imply each other; a value far from
+    what the others imply is taken for an equipment error.
+    """
     repaired = run(datasets.repair_records, spark, data_dir, records="field_days")
     return repaired.select("row_id", *repair.REPAIRED, *(f"{name}_repaired" for name in repair.REPAIRED))
 
 
 def incoherence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many physically incoherent records each site has."""
+    """How many physically incoherent records each site has.
+
+    Repairs hide faulty equipment from the models, not from the field. The rule that fires most
+    points to the sensor to look at.
+    """
     return repair.incoherence_by_site(table(spark, data_dir, "field_days"))
 
 
 def irrigation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The need score, pump status and water volume of each field record."""
+    """The need score, pump status and water volume of each field record.
+
+    Field records say nothing of what the grower did, so labels are derived: the needier half of all
+    days gets as much water as its crop needs.
+    """
     return labels.label_days(table(spark, data_dir, "field_days")).select("row_id", "need_score", *LABELS)
 
 
 def site_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's own irrigation threshold, and how its labels would differ under it."""
+    """Each site's own irrigation threshold, and how its labels would differ under it.
+
+    One threshold for all waters dry regions nearly always and wet ones hardly ever. `n_differing`
+    shows where that matters.
+    """
     return labels.site_thresholds(table(spark, data_dir, "field_days"))
 
 
+def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the labelling rule, applied to the labelled records, matches what growers did.
+
+    High accuracy on a built dataset shows only that a model learnt the rule. This shows whether
+    the rule waters as people do.
+    """
+    return judge_labelling_rule(table(spark, data_dir, "labelled_days"))
+
+
 def label_coherence_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded labels with each volume made to agree with its pump status."""
+    """The recorded labels with each volume made to agree with its pump status.
+
+    A pump that is off delivers nothing, and one that is on delivers something; records that say
+    otherwise would mislead both models.
+    """
     return repair.repair_labels(table(spark, data_dir, "labelled_days")).select("row_id", *LABELS, "correction")
 
 
 def daily_series_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's field records as an unbroken daily series."""
+    """Each site's field records as an unbroken daily series.
+
+    Charts and sums over time need every day. `observed` tells recorded days from interpolated ones.
+    """
     return gaps.daily_series(daily.latest_per_day(table(spark, data_dir, "field_days")), MEASURES)
 
 
 def category_quota_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random crop category for each field record, in exact overall proportions."""
+    """A random crop category for each field record, in exact overall proportions.
+
+    It gives a dataset without crop information a known mix of 30, 50 and 20 percent, the same on
+    every run.
+    """
     return sampling.assign_categories(table(spark, data_dir, "field_days").select("row_id", *SITE_DAY))
 
 
 def dataset_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks of the labelled records, and whether they may be published."""
+    """The checks of the labelled records, and whether they may be published.
+
+    Each row is one check of a range, of both statuses being present, or of volumes agreeing with
+    statuses. Warnings do not block publishing.
+    """
     return run(datasets.validate_dataset, spark, data_dir, dataset="labelled_days")
 
 
 def dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled records as read back from their CSV export."""
+    """The labelled records as read back from their CSV export.
+
+    The files have the headers and column order that tools outside Spark expect, and lose no
+    precision.
+    """
     return run(datasets.export_dataset, spark, data_dir, dataset="labelled_days")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact statistics of each input of the field records."""
+    """Exact statistics of each input of the field records.
+
+    Run it before choosing ranges or fill values; `column_profile_approx` is the cheaper look.
+    """
     return profiles.exact_profile(table(spark, data_dir, "field_days"), INPUTS)
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles and distinct counts of each measure of the field records, by year."""
+    """Approximate quantiles and distinct counts of each measure of the field records, by year.
+
+    It takes one pass and moves only sketches, so it can be run after every load to spot a shift in
+    the data.
+    """
     return profiles.yearly_profile(table(spark, data_dir, "field_days"), MEASURES)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of the crop categories in each table that has them."""
+    """The shares of the crop categories in each table that has them.
+
+    Category 0 collects nulls and unknown codes, and `codes` names them, so that their origin can be
+    traced.
+    """
     names = ("soil_days", "field_days", "labelled_days")
     return profiles.category_shares({name: table(spark, data_dir, name) for name in names})
 
 
 def category_status_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pump statuses and mean volumes of the labelled records by crop category."""
+    """Pump statuses and mean volumes of the labelled records by crop category.
+
+    A model cannot learn when to water a category that shows only one status; such a category is
+    marked `unbalanced`.
+    """
     return profiles.status_balance(table(spark, data_dir, "labelled_days"))
 
 
 def crop_water_need_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The water that each site's crops need, by month and category."""
+    """The water that each site's crops need, by month and category.
+
+    The total sizes a month's water supply, and the peak the pump.
+    """
     return water.monthly_need(daily.latest_per_day(table(spark, data_dir, "field_days")))
 
 
+def irrigation_adequacy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The water recorded at each site against the need of its crops, by month.
+
+    Using much water is no fault in a hot month. The verdict finds the sites that gave clearly more
+    or less than the weather called for.
+    """
+    return water.monthly_adequacy(table(spark, data_dir, "labelled_days"))
+
+
 def top_water_use_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sites that were given most water in each year."""
+    """The ten sites that were given most water in each year.
+
+    These are the sites where better decisions save most. A day counts once, however often it was
+    logged.
+    """
     return water.heaviest_users(table(spark, data_dir, "labelled_days"))

@@ -2,50 +2,104 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acequia.models.registry import read_models
-from acequia.operators import fleet, messages, tank
+from acequia.models import replay
+from acequia.operators import daily, fleet, messages, tank
 from acequia.plans import devices
-from acequia.queries.jobs import run
-from acequia.sources.readers import location, table
+from acequia.queries.jobs import models_in, run
+from acequia.sources.readers import table
 
 
 def sensor_state_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What its device knew at each sensor tick."""
+    """What its device knew at each sensor tick.
+
+    It explains past decisions: each value is the last good one up to that moment, never a later
+    one.
+    """
     names = ("sensor_ticks", "control_events", "weather_polls")
     return messages.device_state(*(table(spark, data_dir, name) for name in names))
 
 
 def device_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validity periods of each device's settings."""
+    """The validity periods of each device's settings.
+
+    Taps that change nothing are dropped, so each row is a period in which one value held.
+    """
     return run(devices.record_settings, spark, data_dir, events="control_events")
 
 
 def pump_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every continuous run of a tank pump, with its duration and why it stopped."""
+    """Every continuous run of a tank pump, with its duration and why it stopped.
+
+    Many short runs wear a pump out, and runs that end in a timeout point to a failing level sensor.
+    """
     return tank.continuous_runs(table(spark, data_dir, "level_ticks"))
 
 
 def tank_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tank level and level sensor health by device and day."""
+    """Tank level and level sensor health by device and day.
+
+    Distances are from the sensor down to the water, so a greater one means an emptier tank.
+    """
     return tank.daily_levels(table(spark, data_dir, "level_ticks"))
 
 
 def device_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device messages as daily rows in the dataset layout."""
+    """Device messages as daily rows in the dataset layout.
+
+    With them, what the fleet measures can be labelled and trained on like the daily sources.
+    """
     return run(devices.roll_up_days, spark, data_dir, ticks="sensor_ticks", polls="weather_polls", sites="sites")
 
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's readings against the valid ranges and the newest model's training data."""
-    means, scales = read_models(spark, location(data_dir, "model_bundles")).newest_scaler()
+    """Each device's readings against the valid ranges and the newest model's training data.
+
+    A model is unreliable far from what it was trained on, and useless behind a stuck probe.
+    """
+    means, scales = models_in(spark, data_dir).newest_scaler()
     return fleet.feature_drift(table(spark, data_dir, "sensor_ticks"), means, scales)
 
 
 def fleet_moisture_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly overview of the whole fleet's soil moisture."""
+    """An hourly overview of the whole fleet's soil moisture.
+
+    Quantiles and device counts come from sketches, so an hour's readings never meet in one task.
+    """
     return fleet.hourly_overview(table(spark, data_dir, "sensor_ticks"))
 
 
 def sensor_auto_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A correction for each device's moisture probe, learnt from the soil logs of its site."""
+    """A correction for each device's moisture probe, learnt from the soil logs of its site.
+
+    Cheap probes differ from each other. A correction is offered only if it predicts days that it
+    was not fitted to better than no correction does.
+    """
     return run(devices.calibrate_sensors, spark, data_dir, ticks="sensor_ticks", soil="soil_days")
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of more than half an hour between a device's sensor ticks, with its likely cause.
+
+    The weather polls of that time tell whether to look at the WiFi, the sensors or the power.
+    """
+    return fleet.outages(table(spark, data_dir, "sensor_ticks"), table(spark, data_dir, "weather_polls"))
+
+
+def manual_override_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each device's grower watered by hand against the model, or on top of it.
+
+    Growers who keep overruling the model know something about their field that it does not.
+    """
+    ticks, events = table(spark, data_dir, "sensor_ticks"), table(spark, data_dir, "control_events")
+    return replay.manual_overrides(ticks, events, models_in(spark, data_dir))
+
+
+def assumed_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site's live decisions would change if controllers knew the day's real weather.
+
+    Controllers assume the same weather all year. This shows where sending them the real figures
+    would save most water, or spare a crop.
+    """
+    ticks, events = table(spark, data_dir, "sensor_ticks"), table(spark, data_dir, "control_events")
+    weather = daily.derived_weather(table(spark, data_dir, "weather_days"), table(spark, data_dir, "sites"))
+    return replay.assumed_weather_cost(ticks, events, weather, models_in(spark, data_dir))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acequia.models.registry import Registry, read_models
 from acequia.plans.result import JobResult
 from acequia.sources.readers import location
 from acequia.sources.storage import new_folder
@@ -20,6 +21,11 @@ def drain(job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, **t
     return job(spark, **_locations(job, spark, data_dir, tables), pace=Pace(drain=True)).wait()
 
 
+def models_in(spark: SparkSession, data_dir: str) -> Registry:
+    """The stored models of a data folder."""
+    return read_models(spark, location(data_dir, "model_bundles"))
+
+
 def _locations(job: Callable, spark: SparkSession, data_dir: str, tables: dict[str, str]) -> dict[str, str]:
     inputs = {parameter: location(data_dir, name) for parameter, name in tables.items()}
     return {**inputs, "output": new_folder(spark, job.__name__)}

@@ -9,45 +9,81 @@ from acequia.sources.readers import table
 
 
 def weather_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed weather as one gap-filled row per site and day, with `ra`, `eto` and `vpd`."""
+    """Landed weather as one gap-filled row per site and day, with `ra`, `eto` and `vpd`.
+
+    This is the first source of the merge. Gaps are filled within a file, and where fetches overlap
+    the newest gives the whole day, so revised values are never mixed with older ones.
+    """
     return run(landing.collect_weather, spark, data_dir, files="landed_files", sites="sites")
 
 
 def station_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated station readings with `vpd` and `ra` added."""
+    """Dated station readings with `vpd` and `ra` added.
+
+    Stations measure neither, but the merge wants the same columns from every source. What a station
+    did measure is passed on untouched.
+    """
     return run(landing.collect_stations, spark, data_dir, readings="station_days", sites="sites")
 
 
 def soil_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated soil logs with `kc` added and their crop and irrigation entries completed."""
+    """Dated soil logs with `kc` added and their crop and irrigation entries completed.
+
+    Growers often leave these entries out. The drawn ones suit the row's category and moisture, and
+    are the same on every run.
+    """
     return run(landing.collect_soil, spark, data_dir, logs="soil_days")
 
 
 def weather_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each accepted weather file and day in it."""
+    """One row for each accepted weather file and day in it.
+
+    It shows what the service delivered, before anything is derived or filled. The fill value -999
+    and values that are not numbers are null.
+    """
     return run(landing.unpack_weather, spark, data_dir, files="landed_files")
 
 
 def station_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each record of the first provider in each station file."""
+    """One row for each record of the first provider in each station file.
+
+    Repeats stay and unreadable fields are null, so that one bad value does not cost the whole
+    response.
+    """
     return run(landing.unpack_stations, spark, data_dir, files="landed_files")
 
 
 def current_weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct current-weather poll with its outcome and values."""
+    """Each distinct current-weather poll with its outcome and values.
+
+    The outcome tells a lost WiFi link from a failing service and from a garbled answer; only polls
+    that are ok have values.
+    """
     return parse_polls(table(spark, data_dir, "weather_polls")).distinct()
 
 
 def dataset_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed training rows of all uploaded CSV datasets."""
+    """The typed training rows of all uploaded CSV datasets.
+
+    Each file is read by its own header, as growers order their columns as they like. A file that
+    lacks a feature or label column gives no rows.
+    """
     return run(landing.ingest_uploads, spark, data_dir, files="landed_files")
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict and a row count for every landed file."""
+    """A verdict and a row count for every landed file.
+
+    It is the work list for fetching and uploading again: the verdict says what is wrong with a
+    file, and the count what a good one yields.
+    """
     return run(landing.audit_files, spark, data_dir, files="landed_files")
 
 
 def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather history after landed responses have revised and extended it."""
+    """The weather history after landed responses have revised and extended it.
+
+    `row_origin` tells whether a day was kept, inserted or updated. Only a newer file replaces a
+    day, so files can be applied again and in any order.
+    """
     return run(landing.upsert_weather_history, spark, data_dir, history="weather_days", files="landed_files")

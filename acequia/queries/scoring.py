@@ -4,92 +4,138 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acequia.domain import DEFAULT_SEED
 from acequia.models import evaluation, nodes
-from acequia.models.registry import Registry, exported_models, read_models
+from acequia.models.registry import exported_models
 from acequia.models.scoring import explain_decisions, scorable, score_with_newest, summarise_decisions
 from acequia.plans import scoring
-from acequia.queries.jobs import run
+from acequia.queries.jobs import models_in, run
 from acequia.sources.readers import location, table
 from acequia.sources.storage import stage
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's decision for every labelled record."""
+    """The newest model's decision for every labelled record.
+
+    The volume is 0 wherever the pump stays off. A record that lacks a feature is kept, but not
+    scored.
+    """
     return run(scoring.score_table, spark, data_dir, models="model_bundles", records="labelled_days")
 
 
 def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's decision and advice in the standard field scenarios."""
+    """Every model's decision and advice in the standard field scenarios.
+
+    The scenarios run from a cold winter day to a drought, so an agronomist can tell at a glance
+    whether a model behaves sensibly.
+    """
     return scoring.try_scenarios(spark, location(data_dir, "model_bundles")).table
 
 
 def dataset_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five random records with their labels beside the newest model's decision."""
+    """Five random records with their labels beside the newest model's decision.
+
+    A quick look by eye that model and dataset belong together.
+    """
     models, dataset = location(data_dir, "model_bundles"), location(data_dir, "labelled_days")
     return scoring.spot_check(spark, models, dataset, seed=DEFAULT_SEED).table
 
 
 def decision_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each decision of the newest model explained to the grower."""
-    scored = score_with_newest(scorable(table(spark, data_dir, "labelled_days")), _models(spark, data_dir))
+    """Each decision of the newest model explained to the grower.
+
+    The codes name what is remarkable about the day's weather and soil, and end with the size of the
+    watering.
+    """
+    scored = score_with_newest(scorable(table(spark, data_dir, "labelled_days")), models_in(spark, data_dir))
     return explain_decisions(scored).select(
         "row_id", "category_name", "predicted_status", "predicted_volume", "duration_minutes", "advice"
     )
 
 
 def decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how much the newest model waters each site."""
-    scored = score_with_newest(table(spark, data_dir, "labelled_days"), _models(spark, data_dir))
+    """How often and how much the newest model waters each site.
+
+    Sites that are always or never watered, or mostly unscored, deserve a look before the model goes
+    live.
+    """
+    scored = score_with_newest(table(spark, data_dir, "labelled_days"), models_in(spark, data_dir))
     return summarise_decisions(scored, "site_id").drop("off_pct")
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's pump decisions against the recorded ones."""
-    return evaluation.judge_classifiers(table(spark, data_dir, "labelled_days"), _models(spark, data_dir))
+    """Each model's pump decisions against the recorded ones.
+
+    A false positive wastes water, and a false negative leaves a crop dry.
+    """
+    return evaluation.judge_classifiers(table(spark, data_dir, "labelled_days"), models_in(spark, data_dir))
 
 
 def volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's water volumes against the recorded ones."""
-    return evaluation.judge_volumes(table(spark, data_dir, "labelled_days"), _models(spark, data_dir))
+    """Each model's water volumes against the recorded ones.
+
+    The volume judged is the one a device would give: none if the pump stays off, and no more than
+    it can deliver.
+    """
+    return evaluation.judge_volumes(table(spark, data_dir, "labelled_days"), models_in(spark, data_dir))
 
 
 def model_rollout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What would change at each site if the newest model replaced its deployed one."""
+    """What would change at each site if the newest model replaced its deployed one.
+
+    It shows which growers will notice an update, and what it does to their water use.
+    """
     records, sites = table(spark, data_dir, "labelled_days"), table(spark, data_dir, "sites")
-    return evaluation.rollout_impact(records, sites, _models(spark, data_dir))
+    return evaluation.rollout_impact(records, sites, models_in(spark, data_dir))
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's loss for each number of trees that a device might keep."""
-    return evaluation.loss_by_tree_count(table(spark, data_dir, "labelled_days"), _models(spark, data_dir))
+    """The newest model's loss for each number of trees that a device might keep.
+
+    Trees cost flash memory. Where the curve flattens, the rest can be left off the device.
+    """
+    return evaluation.loss_by_tree_count(table(spark, data_dir, "labelled_days"), models_in(spark, data_dir))
 
 
 def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The node table of every model as devices run it."""
+    """The node table of every model as devices run it.
+
+    Nodes are numbered in preorder and numbers kept in single precision, so a controller can walk a
+    tree as a plain array.
+    """
     return run(scoring.export_models, spark, data_dir, models="model_bundles")
 
 
 def export_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the device form of each model departs from it over all labelled records."""
-    stored = _models(spark, data_dir)
+    """How far the device form of each model departs from it over all labelled records.
+
+    Rounding should change next to nothing. The variant `without_base` shows the damage done by
+    firmware that starts its sums at 0.
+    """
+    stored = models_in(spark, data_dir)
     device_nodes = stage(nodes.device_nodes(nodes.node_table(stored.records)), "device-nodes")
     exported = exported_models(nodes.device_headers(stored.records), device_nodes)
     return evaluation.compare_exports(table(spark, data_dir, "labelled_days"), stored, exported)
 
 
 def stored_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every stored ensemble ranked by the mean gain of their splits."""
+    """The features of every stored ensemble ranked by the mean gain of their splits.
+
+    It needs no training data, so it also explains models that were trained elsewhere.
+    """
     return nodes.gain_importance(nodes.node_table(table(spark, data_dir, "model_bundles")))
 
 
 def ensemble_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every stored ensemble."""
+    """The size of every stored ensemble.
+
+    It tells whether a model will fit a controller's flash memory.
+    """
     return nodes.ensemble_sizes(nodes.node_table(table(spark, data_dir, "model_bundles")))
 
 
 def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model as readable rules, with the number of labelled records that each covers."""
-    return nodes.leaf_conditions(table(spark, data_dir, "labelled_days"), _models(spark, data_dir))
-
+    """The newest model as readable rules, with the number of labelled records that each covers.
 
-def _models(spark: SparkSession, data_dir: str) -> Registry:
-    return read_models(spark, location(data_dir, "model_bundles"))
+    Bounds are in physical units, so rules can be checked against experience. One that covers few
+    records rests on little evidence.
+    """
+    return nodes.leaf_conditions(table(spark, data_dir, "labelled_days"), models_in(spark, data_dir))

@@ -18,40 +18,66 @@ MERGED_TABLES = {"weather": "weather_days", "soil": "soil_days", "stations": "st
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the sources merged by priority, with quota categories and median-filled gaps."""
+    """All rows of the sources merged by priority, with quota categories and median-filled gaps.
+
+    Weather wins over soil logs, and these over stations. Days that repeat in a source multiply;
+    `merge_latest_harmonised` is the variant that invents and repeats nothing.
+    """
     return run(merging.merge_by_priority, spark, data_dir, **MERGED_TABLES)
 
 
 def merge_latest_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per site and day, with moisture in percent and the source of key values."""
+    """One merged row per site and day, with moisture in percent and the source of key values.
+
+    Use it for analysis rather than training: the category is the grower's own, and a gap stays a
+    gap.
+    """
     return run(merging.merge_harmonised, spark, data_dir, **MERGED_TABLES)
 
 
 def source_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, period and date quality of each daily table."""
+    """The size, period and date quality of each daily table.
+
+    A first check after loading, which shows missing months and unreadable dates before any job
+    trips over them.
+    """
     sources = {name: daily.with_dates(table(spark, data_dir, name)) for name in SOURCES.values()}
     datasets = {name: table(spark, data_dir, name) for name in ("field_days", "labelled_days")}
     return coverage.period_summary({**sources, **datasets})
 
 
 def source_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site-days that repeat in a source, and whether the repeats conflict."""
+    """The site-days that repeat in a source, and whether the repeats conflict.
+
+    `n_merged` is the number of rows that `merge_sources` would make of the day, so this warns of a
+    merge that is about to grow.
+    """
     return coverage.repeated_days({source: _dated(spark, data_dir, source) for source in SOURCES})
 
 
 def source_coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources cover each calendar day of each site."""
+    """Which sources cover each calendar day of each site.
+
+    Days that no source covers are listed too, since these are the holes that a merge cannot fill.
+    """
     return coverage.coverage_calendar({source: _dated(spark, data_dir, source) for source in SOURCES})
 
 
 def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date ranges to fetch again to complete each site's weather history."""
+    """The date ranges to fetch again to complete each site's weather history.
+
+    Each row holds the dates and the position that one request to the weather service needs.
+    """
     sites = read_as_stored(spark, location(data_dir, "sites"), SITES)
     return coverage.refetch_ranges(_dated(spark, data_dir, "weather"), sites)
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the weather source and the stations agree, by site and measure."""
+    """How closely the weather source and the stations agree, by site and measure.
+
+    The merge lets a station stand in for missing weather. Large errors here mean that this would
+    put jumps into a site's series.
+    """
     weather, stations = (daily.latest_per_day(_dated(spark, data_dir, source)) for source in ("weather", "station"))
     return coverage.agreement(weather, stations, ["tmean", "tmin", "tmax", "humidite", "soil_temp"])
 
@@ -59,12 +85,20 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def radiation_calendar(
     spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1), end: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Extraterrestrial radiation for every site and every day of a period."""
+    """Extraterrestrial radiation for every site and every day of a period.
+
+    It depends only on latitude and date, so it can be looked up ahead of the season, polar day and
+    night included.
+    """
     return daily.radiation_by_day(table(spark, data_dir, "sites"), start, end)
 
 
 def evapotranspiration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Radiation, evapotranspiration and vapour pressures for each dated row of the weather history."""
+    """Radiation, evapotranspiration and vapour pressures for each dated row of the weather history.
+
+    These say how strongly the air draws water from a field. A result whose input is missing is null
+    rather than 0, which would read as a humid day.
+    """
     tmean, humidity = F.col("tmean"), F.col("humidite")
     return daily.with_evapotranspiration(_dated(spark, data_dir, "weather"), table(spark, data_dir, "sites")).select(
         "row_id",
@@ -78,32 +112,52 @@ def evapotranspiration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_eto_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's own evapotranspiration against the estimate from its temperatures."""
+    """Each station's own evapotranspiration against the estimate from its temperatures.
+
+    `factor` scales the estimate onto the station's figures, for sites nearby that have only
+    temperatures.
+    """
     readings = daily.latest_per_day(_dated(spark, data_dir, "station"))
     return coverage.eto_comparison(daily.with_radiation(readings, table(spark, data_dir, "sites")))
 
 
 def gap_carry_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather history with each gap filled from the site's nearest earlier, else later, value."""
+    """The weather history with each gap filled from the site's nearest earlier, else later, value.
+
+    Weather changes little from day to day, so a neighbouring value is a fair stand-in. `n_filled`
+    shows how much of a row is borrowed.
+    """
     history = table(spark, data_dir, "weather_days")
     return gaps.carry_fill(daily.dated(history), gaps.site_series(daily.with_dates(history)), WEATHER_MEASURES)
 
 
 def crop_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soil logs with their crop coefficient, and a plausible crop and root depth where missing."""
+    """Soil logs with their crop coefficient, and a plausible crop and root depth where missing.
+
+    Recorded entries never change, and flags mark the drawn ones so that they can be left out of an
+    analysis.
+    """
     filled = imputation.fill_crop_attributes(table(spark, data_dir, "soil_days"))
     return filled.select("row_id", "categorie", "kc", "crop_name", "root_depth_cm", "crop_filled", "depth_filled")
 
 
 def irrigation_history_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soil logs with missing irrigation history drawn to suit their moisture."""
+    """Soil logs with missing irrigation history drawn to suit their moisture.
+
+    Dry soil gets recent, large waterings and wet soil old, small ones. Recorded entries never
+    change.
+    """
     filled = imputation.fill_irrigation_history(table(spark, data_dir, "soil_days"))
     history = ("days_since_irrigation", "last_irrigation_volume_mm", "irrigation_method")
     return filled.select("row_id", "band", *history, "n_filled")
 
 
 def soil_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature, moisture, acidity, salinity and nutrients by soil type."""
+    """Temperature, moisture, acidity, salinity and nutrients by soil type.
+
+    Soil types are typed in by hand, so spellings that differ only in case or outer spaces count as
+    one.
+    """
     return profiles.soil_type_profile(table(spark, data_dir, "soil_days"), SOIL_MEASURES)
 
 

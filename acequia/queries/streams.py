@@ -9,60 +9,100 @@ DECISION_TABLES = {"ticks": "sensor_ticks", "events": "control_events", "models"
 
 
 def live_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision log of the whole live loop, which also keeps commands, dashboard and alerts."""
+    """The decision log of the whole live loop, which also keeps commands, dashboard and alerts.
+
+    Ticks are decided as a controller decides them: with assumed weather, and even on faulty input,
+    which is marked `suspect`.
+    """
     return drain(live.run_live_loop, spark, data_dir, **DECISION_TABLES, polls="weather_polls").read("decisions")
 
 
 def irrigation_commands_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every switch of each device's model-driven and manual line."""
+    """Every switch of each device's model-driven and manual line.
+
+    Only changes are commands, so a line's rows alternate between on and off. A late message may add
+    or withdraw some.
+    """
     return drain(live.issue_commands, spark, data_dir, **DECISION_TABLES).read("commands")
 
 
 def water_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's decisions, depth of water and litres by day."""
+    """Each device's decisions, depth of water and litres by day.
+
+    This is the history that the grower sees in the app. Litres need the surface that the grower
+    entered.
+    """
     return drain(live.total_usage, spark, data_dir, **DECISION_TABLES).read("usage")
 
 
 def weather_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick decided with the day's real weather and its site's model, or why it was not."""
+    """Each tick decided with the day's real weather and its site's model, or why it was not.
+
+    Unlike a controller, it withholds a decision rather than water on a faulty reading, an unknown
+    crop or missing weather.
+    """
     job = drain(live.decide_with_weather, spark, data_dir, **DECISION_TABLES, weather="weather_days", sites="sites")
     return job.read("decisions").drop("site_id", "soil_moisture", "soil_temp", "categorie")
 
 
 def tank_pump_control_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of both tank pumps at every level tick."""
-    return drain(tank.control_pumps, spark, data_dir, levels="level_ticks").read("pump_states")
+    """The state of both tank pumps at every level tick.
+
+    Pump m1 refills a low tank and stops when the level cannot be measured; pump m2 runs on command.
+    """
+    return drain(tank.control_pumps, spark, data_dir, levels="level_ticks").read("pump_states").drop("m1_was_on")
 
 
 def sensor_convert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor tick once, in physical units."""
+    """Each sensor tick once, in physical units.
+
+    A disconnected probe gives a flag instead of a temperature, and a redelivered tick is recognised
+    however late it comes.
+    """
     return drain(readings.convert_readings, spark, data_dir, ticks="sensor_ticks").read("readings").drop("received_at")
 
 
 def sensor_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's soil readings, faults and late ticks by hour."""
+    """Each device's soil readings, faults and late ticks by hour.
+
+    It feeds the dashboard's charts. A late tick corrects the hour in which it was measured.
+    """
     job = drain(readings.chart_hours, spark, data_dir, ticks="sensor_ticks")
     return job.read("hours").drop("n_moisture", "n_soil_temp")
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each device was reporting."""
+    """The periods in which each device was reporting.
+
+    Half an hour of silence ends a period, so outages are the gaps between them. A late tick may
+    close such a gap again.
+    """
     return drain(readings.track_sessions, spark, data_dir, ticks="sensor_ticks").read("sessions")
 
 
 def dashboard_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest value of each dashboard pin of each device."""
+    """The latest value of each dashboard pin of each device.
+
+    A failed poll or a late message leaves the shown value as it is.
+    """
     job = drain(dashboard.keep_dashboard, spark, data_dir, ticks="sensor_ticks", polls="weather_polls")
     return job.read("dashboard")
 
 
 def alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every probe, tank sensor, WiFi and weather service failure, once."""
+    """Every probe, tank sensor, WiFi and weather service failure, once.
+
+    One feed for whoever looks after the fleet; a redelivered message does not alert again.
+    """
     job = drain(alerts.raise_alerts, spark, data_dir, ticks="sensor_ticks", polls="weather_polls", levels="level_ticks")
     return job.read("alerts")
 
 
 def station_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest landed station record of each site and day, enriched."""
+    """The newest landed station record of each site and day, enriched.
+
+    It keeps the station source current as responses land, without running the collector over all of
+    them again.
+    """
     job = drain(stations.ingest_stations, spark, data_dir, files="landed_files", sites="sites")
     return job.read("station_days").drop("landed_at", "record_index")

@@ -22,6 +22,20 @@ SQL_DEFAULTS = {
     ),
 }
 
+# Launch settings that suit a single machine and small tables, where fresh memory costs more than
+# the rows: Spark's default pages would have every sort and aggregation clear up to 64 MB.
+SINGLE_MACHINE = {
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g -Xmn2g "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.driver.memory": "12g",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set each of `SQL_DEFAULTS` that the owner of the session has left unset."""

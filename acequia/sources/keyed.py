@@ -56,8 +56,8 @@ class KeyedTable:
     def read(self, as_of: int | None = None, scope: Scope | None = None) -> DataFrame:
         """The table after a commit, by default the latest.
 
-        `scope` narrows the stored rows before versions are compared, so it must keep or drop all
-        versions of a key alike. It may filter on the `period` column to skip files.
+        `scope` narrows the stored rows before versions are compared, so if it keeps any version
+        of a key, it must keep the winning one. It may filter on the `period` column to skip files.
         """
         as_of = self.last_commit() if as_of is None else as_of
         if as_of < 0:
@@ -91,7 +91,7 @@ class KeyedTable:
         arrived = rows.select(*self.columns).distinct()
         stored = self.read(commit - 1, self.periods_of(rows))
         # Finding the copies first keeps the stored side unshuffled while the arrivals are few.
-        seen = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+        seen = stored.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
         self.upsert(commit, arrived.join(seen, keys, "left_anti"))
 
     def upsert(self, commit: int, rows: DataFrame) -> None:

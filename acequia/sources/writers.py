@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.errors import OccupiedOutputError
@@ -56,9 +56,12 @@ def replace_days(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def publish(frame: DataFrame, path: str, columns: Sequence[str] | None = None) -> Written:
+def publish(
+    frame: DataFrame, path: str, columns: Sequence[str] | None = None, figures: Mapping[str, Column] | None = None
+) -> Written:
     """Write the next version of a table. Readers see the earlier one until this one is complete."""
-    return write_table(frame, storage.version(path, storage.last_version(frame.sparkSession, path) + 1), columns)
+    next_version = storage.version(path, storage.last_version(frame.sparkSession, path) + 1)
+    return write_table(frame, next_version, columns, figures)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -85,7 +88,7 @@ def _write(
     observation = Observation()
     observed = frame.observe(observation, *(value.alias(name) for name, value in counts.items()))
     stored = save(observed.select(*columns), path)
-    return Written(stored, observation.get)
+    return Written(stored, Row(**observation.get).asDict(recursive=True))
 
 
 def _save_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from acequia.sources.landing import OK
 from acequia.sources.polls import parse_polls
 from acequia.sources.storage import inside
 from acequia.streaming.history import event_day
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Pace, StreamJob, cached, start
 
 TANK_ALERTS = {"timeout": "echo_timeout", "out_of_range": "distance_out_of_range"}
 
@@ -38,7 +38,7 @@ def raise_alerts(
         fault = lookup(tank_state(echo_distance(F.col("echo_us"))), TANK_ALERTS)
         feeds.append(_alerts(pace.read(spark, levels, schemas.LEVEL_TICKS), "tick_id", fault))
     alerts = KeyedTable(spark, inside(output, "alerts"), ALERTS)
-    return StreamJob([start("alerts", [union_all(feeds)], alerts.append, output, pace)], {"alerts": alerts})
+    return StreamJob([start("alerts", [union_all(feeds)], cached(alerts.append), output, pace)], {"alerts": alerts})
 
 
 def _alerts(messages: DataFrame, message_id: str, fault: Column) -> DataFrame:

@@ -1,40 +1,54 @@
 """The on and off commands of each device's model-driven and manual irrigation lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.functions.numeric import holds
 from acequia.operators.frames import latest_per_key, union_all
+from acequia.operators.messages import one_setting
 from acequia.operators.series import Series, previous
 from acequia.sources.keyed import KeyedTable, Layout
-from acequia.streaming.decisions import DecisionLog, one_setting
-from acequia.streaming.history import Reach, event_day
+from acequia.sources.storage import inside
+from acequia.streaming.decisions import DecisionLog
+from acequia.streaming.history import Reach, event_day, opening_states
+
+_LINE = ("device_id", "actuator")
+_ORDER = ("event_time", "message_id")
 
 COMMANDS = Layout(
     "device_id bigint, actuator string, message_id bigint, event_time timestamp, is_on boolean",
     keys=["actuator", "message_id"],
     period=event_day,
 )
-_LINE = ("device_id", "actuator")
-_ORDER = ("event_time", "message_id")
+LINES = Layout("device_id bigint, actuator string, is_on boolean", keys=_LINE)
 
 
-def update_commands(commands: KeyedTable, log: DecisionLog, commit: int) -> None:
-    """Replay each line from the first signal that a commit changed, and keep those that switch it.
-
-    A line starts as its last earlier command left it, or off. A late message may add commands and
-    withdraw others.
-    """
-    reach = Reach(commit, _signals(log.decisions.changes(commit), log.settings.changes(commit)))
-    signals = _signals(log.decisions.read(commit, reach.within), log.settings.read(commit, reach.within))
-    opening = latest_per_key(commands.read(commit - 1, reach.before), _LINE, _ORDER)
-    timeline = union_all([signals, opening.withColumn("is_opening", F.lit(True))])
-    switches = (
-        Series.plan(signals, _LINE, _ORDER)
-        .scan(timeline, {"was_on": previous(F.col("is_on"))})
-        .where(F.isnull("is_opening") & (F.col("is_on") != holds(F.col("was_on"))))
-    )
-    commands.replace(commit, commands.read(commit - 1, reach.within), switches)
+class CommandLog:
+    """The tables `commands`, with every switch of a line, and `lines`, with how each stands now."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.commands = KeyedTable(spark, inside(output, "commands"), COMMANDS)
+        self.lines = KeyedTable(spark, inside(output, "lines"), LINES)
+        self.tables = {"commands": self.commands, "lines": self.lines}
+
+    def follow(self, log: DecisionLog, commit: int) -> None:
+        """Replay each line from the first signal that a commit changed, and keep those that switch it.
+
+        A line is off at first. A late message may add commands and withdraw others.
+        """
+        reach = Reach(commit, _signals(log.decisions.changes(commit), log.settings.changes(commit)))
+        signals = _signals(log.decisions.read(commit, reach.within), log.settings.read(commit, reach.within))
+        stored = self.commands.read(commit - 1, reach.within)
+        # Every command is a switch, so before it the line stood the other way.
+        opening = opening_states(stored, ~F.col("is_on"), self.lines.read(commit - 1, reach.of_devices), _LINE, _ORDER)
+        switches = Series.plan(signals, _LINE, _ORDER).scan(
+            union_all([signals, opening]),
+            {"was_on": previous(F.col("is_on"))},
+            F.isnotnull("message_id") & (F.col("is_on") != holds(F.col("was_on"))),
+        )
+        self.commands.replace(commit, stored, switches)
+        replayed = union_all([self.commands.read(commit, reach.within), opening])
+        self.lines.upsert(commit, latest_per_key(replayed, _LINE, _ORDER))
 
 
 def _signals(decisions: DataFrame, settings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.polls import parse_polls
 from acequia.sources.storage import inside
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Pace, StreamJob, cached, start
 
 DASHBOARD = Layout(
     "device_id bigint, pin string, event_time timestamp, number_value double, text_value string",
@@ -36,13 +36,8 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     weather = parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)).withColumnRenamed("poll_id", "message_id")
     newest = _newest_values(union_all([soil, weather]))
     dashboard = KeyedTable(spark, inside(output, "dashboard"), DASHBOARD)
-
-    def handle(commit: int, updates: DataFrame) -> None:
-        # The state advances only if the batch is evaluated, which a repeated commit would skip.
-        updates.count()
-        dashboard.upsert(commit, updates)
-
-    return StreamJob([start("dashboard", [newest], handle, output, pace, "update")], {"dashboard": dashboard})
+    query = start("dashboard", [newest], cached(dashboard.upsert), output, pace, "update")
+    return StreamJob([query], {"dashboard": dashboard})
 
 
 def _newest_values(messages: DataFrame) -> DataFrame:

@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.domain import SITE_DAY, UNKNOWN_CATEGORY
-from acequia.functions import sensors
 from acequia.functions.dates import utc_day
 from acequia.functions.numeric import all_known
 from acequia.models.registry import Registry
-from acequia.models.scoring import score, score_with_newest
+from acequia.models.replay import decide_as_controller
+from acequia.models.scoring import score
 from acequia.operators import daily
 from acequia.operators.joins import attach
-from acequia.operators.messages import SOIL_VALUES, TICK, as_of, message_series, soil_readings
+from acequia.operators.messages import (
+    SOIL_VALUES,
+    TICK,
+    as_of,
+    controller_readings,
+    message_series,
+    one_setting,
+    soil_readings,
+)
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.readers import read_parquet
 from acequia.sources.storage import inside
 from acequia.streaming.history import Reach, event_day
 
-# The weather that a controller assumes, having no daily figures of its own.
-DEVICE_ETO = 8.84
-DEVICE_VPD = 0.59
-
 SETTINGS = Layout(
     "event_id bigint, device_id bigint, event_time timestamp, setting string, setting_value int",
     keys=["event_id"],
@@ -57,17 +61,11 @@ class DevicePolicy:
 
     def readings(self, ticks: DataFrame) -> DataFrame:
         """The ticks that have both readings; a disconnected probe shows as its marker value."""
-        return ticks.where(all_known("moisture_adc", "probe_temp")).select(
-            *TICK,
-            sensors.moisture_percent(F.col("moisture_adc")).alias("soil_moisture"),
-            sensors.displayed_temperature(F.col("probe_temp")).alias("soil_temp"),
-        )
+        return controller_readings(ticks)
 
     def decide(self, readings: DataFrame, reach: Reach) -> DataFrame:
         """Score every reading with the newest model."""
-        suspect = (F.col("soil_temp") == sensors.PROBE_FAULT_DISPLAY) | (F.col("categorie") == UNKNOWN_CATEGORY)
-        inputs = readings.withColumns({"eto": F.lit(DEVICE_ETO), "vpd": F.lit(DEVICE_VPD), "suspect": suspect})
-        return score_with_newest(inputs, self._registry)
+        return decide_as_controller(readings, self._registry)
 
 
 class WeatherPolicy:
@@ -98,7 +96,7 @@ class WeatherPolicy:
         history = read_parquet(spark, self._weather, schemas.WEATHER_DAYS)
         # Real dates sort like their text, and a filter on the stored text reaches the scan.
         recent = history.where(F.col("obs_date") >= utc_day(reach.start).cast("string"))
-        weather = daily.with_evapotranspiration(daily.latest_per_day(daily.dated(recent)), sites)
+        weather = daily.derived_weather(recent, sites)
 
         outcome = (
             F.when(~all_known(*SOIL_VALUES), "sensor_fault")
@@ -109,7 +107,7 @@ class WeatherPolicy:
         deployed = F.col("model_id")
         model_id = F.when(deployed.isin(self._registry.ids), deployed).otherwise(self._registry.newest_id)
         inputs = (
-            attach(readings.withColumn("obs_date", event_day()), weather.select(*SITE_DAY, "eto", "vpd"), SITE_DAY)
+            attach(readings.withColumn("obs_date", event_day()), weather, SITE_DAY)
             .join(sites.select("site_id", "model_id"), "site_id", "left")
             .withColumns({"outcome": outcome, "model_id": F.when(outcome == "scored", model_id)})
         )
@@ -141,10 +139,5 @@ class DecisionLog:
         self.decisions.upsert(commit, self.policy.decide(undecided, reach))
 
 
-def one_setting(settings: DataFrame, name: str, column: str) -> DataFrame:
-    """The events of one setting, with its value as `column`."""
-    return settings.where(F.col("setting") == name).drop("setting").withColumnRenamed("setting_value", column)
-
-
 def _categories(settings: DataFrame) -> DataFrame:
     return one_setting(settings, "categorie", "categorie")

@@ -1,5 +1,6 @@
 """Finding the part of a stored history that new messages can change."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -34,18 +35,11 @@ class Reach:
         return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
     def within(self, stored: DataFrame) -> DataFrame:
-        """`since` for a table's stored rows. Files of earlier days and times are skipped."""
+        """The stored rows that are reached. Files of earlier days and times are skipped."""
         if self._is_everything:
             return stored
-        return self.since(stored.where((F.col(PERIOD) >= utc_day(self.start)) & (F.col("event_time") >= self.start)))
-
-    def since(self, rows: DataFrame) -> DataFrame:
-        """The rows that are reached."""
-        return self._where(rows, F.col("event_time") >= F.col("_since"))
-
-    def before(self, rows: DataFrame) -> DataFrame:
-        """The earlier rows of the same devices."""
-        return self._where(rows, F.col("event_time") < F.col("_since"))
+        recent = stored.where((F.col(PERIOD) >= utc_day(self.start)) & (F.col("event_time") >= self.start))
+        return self._where(recent, F.col("event_time") >= F.col("_since"))
 
     def of_devices(self, rows: DataFrame) -> DataFrame:
         """All rows of the same devices."""
@@ -55,6 +49,18 @@ class Reach:
         return attach(rows, self._devices, ["device_id"]).where(condition).drop("_since")
 
 
+def opening_states(
+    reached: DataFrame, was_on: Column, standing: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """For each key, whether it `is_on` where a replay begins, found without reading older history.
+
+    If the replay reaches stored rows, `was_on` of the first tells. Otherwise the replay begins
+    after all of them, in the state that the table `standing` holds.
+    """
+    first = reached.groupBy(*keys).agg(F.min_by(was_on, F.struct(*order)).alias("was_on"))
+    return first.join(standing, list(keys), "full").select(*keys, F.coalesce("was_on", "is_on").alias("is_on"))
+
+
 def from_midnight(messages: DataFrame) -> DataFrame:
     """Messages moved to the beginning of their UTC day, so that they reach all of it."""
     return messages.withColumn("event_time", slot_start(F.col("event_time"), SECONDS_PER_DAY))

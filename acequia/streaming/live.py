@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from acequia.models.registry import read_models
 from acequia.operators.messages import setting_events
 from acequia.sources import schemas
-from acequia.sources.keyed import KeyedTable
-from acequia.sources.storage import inside
 from acequia.streaming.alerts import raise_alerts
-from acequia.streaming.commands import COMMANDS, update_commands
+from acequia.streaming.commands import CommandLog
 from acequia.streaming.dashboard import keep_dashboard
 from acequia.streaming.decisions import DecisionLog, DevicePolicy, Policy, WeatherPolicy
 from acequia.streaming.runner import Pace, StreamJob, start
-from acequia.streaming.usage import USAGE, update_usage
+from acequia.streaming.usage import UsageLog
 
-# The tables that can be kept behind the decision log: their layout and how a batch updates them.
-FOLLOWERS = {"commands": (COMMANDS, update_commands), "usage": (USAGE, update_usage)}
+# What can be kept behind the decision log, and is brought up to date after it in every batch.
+Follower = type[CommandLog] | type[UsageLog]
 
 
 def run_live_loop(
@@ -44,14 +42,14 @@ def issue_commands(
     spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
     """Keep the table `commands`: every switch of a device's model-driven or manual line."""
-    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), ["commands"], output, pace)
+    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), [CommandLog], output, pace)
 
 
 def total_usage(
     spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
     """Keep the table `usage`: each device's decisions, depth and litres by day."""
-    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), ["usage"], output, pace)
+    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), [UsageLog], output, pace)
 
 
 def decide_with_weather(
@@ -69,18 +67,19 @@ def decide_with_weather(
 
 
 def _decide(
-    spark: SparkSession, ticks: str, events: str, policy: Policy, followers: Sequence[str], output: str, pace: Pace
+    spark: SparkSession, ticks: str, events: str, policy: Policy, kinds: Sequence[Follower], output: str, pace: Pace
 ) -> StreamJob:
     log = DecisionLog(spark, output, policy)
-    tables = {name: KeyedTable(spark, inside(output, name), FOLLOWERS[name][0]) for name in followers}
+    followers = [kind(spark, output) for kind in kinds]
 
     def handle(commit: int, readings: DataFrame, settings: DataFrame) -> None:
         log.apply(commit, readings, settings)
-        for name, table in tables.items():
-            FOLLOWERS[name][1](table, log, commit)
+        for follower in followers:
+            follower.follow(log, commit)
 
     streams = [
         policy.readings(pace.read(spark, ticks, schemas.SENSOR_TICKS)),
         setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS)),
     ]
+    tables = {name: table for follower in followers for name, table in follower.tables.items()}
     return StreamJob([start("decisions", streams, handle, output, pace)], {"decisions": log.decisions, **tables})

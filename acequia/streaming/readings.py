@@ -1,12 +1,13 @@
 """Soil readings as they arrive: the log of readings, hourly history, and reporting sessions."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.functions.dates import seconds_between, utc_day, utc_hour
-from acequia.operators.fleet import activity_spans, merge_sessions
+from acequia.operators.fleet import SESSION_GAP_SECONDS, activity_spans, merge_sessions
 from acequia.operators.messages import soil_readings
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
@@ -89,7 +90,8 @@ def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:
         *(F.col("soil_moisture").alias(f"{statistic}_moisture") for statistic in ("min", "mean", "max")),
         F.col("soil_temp").alias("mean_soil_temp"),
     )
-    stored = hours.read(commit - 1, lambda rows: hours.periods_of(singles)(rows).join(singles, HOURS.keys, "left_semi"))
+    touched = singles.select(*HOURS.keys).distinct()
+    stored = hours.read(commit - 1, lambda rows: hours.periods_of(singles)(rows).join(touched, HOURS.keys, "left_semi"))
     means = (
         F.try_divide(F.sum(F.col(f"mean_{name}") * F.col(f"n_{name}")), F.sum(f"n_{name}")).alias(f"mean_{name}")
         for name in ("moisture", "soil_temp")
@@ -109,5 +111,12 @@ def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:
 
 def _add_to_sessions(sessions: KeyedTable, commit: int, fresh: DataFrame) -> None:
     """New ticks open, extend or unite sessions; the ticks of stored sessions are not read again."""
-    stored = sessions.read(commit - 1, Reach(commit, fresh).of_devices)
+    reach = Reach(commit, fresh)
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        # A session's end only ever moves on, so this never keeps an old version without the newest.
+        earliest_end = reach.start - F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
+        return reach.of_devices(rows.where(F.col("last_time") >= earliest_end))
+
+    stored = sessions.read(commit - 1, within_reach)
     sessions.replace(commit, stored, merge_sessions(activity_spans(fresh).unionByName(stored)))

@@ -52,6 +52,23 @@ class StreamJob:
         return self.tables[name].read()
 
 
+def cached(handle: Callable[[int, DataFrame], None]) -> Callable[[int, DataFrame], None]:
+    """Make a handler compute its batch exactly once, for streams that parse text or keep state.
+
+    Batches that are plain scans of Parquet files are read again faster than they are cached.
+    """
+
+    def handle_cached(commit: int, batch: DataFrame) -> None:
+        # State advances only if the batch is evaluated, which a repeated commit would skip.
+        batch.persist().count()
+        try:
+            handle(commit, batch)
+        finally:
+            batch.unpersist()
+
+    return handle_cached
+
+
 def start(
     name: str, streams: Sequence[DataFrame], handle: Callable[..., None], output: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
@@ -60,15 +77,10 @@ def start(
     The streams form one query, so they advance together. The checkpoint lies with the tables in
     `output`, since their commits are numbered by its batch ids.
     """
-    layouts = [stream.columns for stream in streams]
+    layouts = dict(enumerate(stream.columns for stream in streams))
 
     def on_batch(batch: DataFrame, commit: int) -> None:
-        batch.persist()
-        parts = [batch.where(F.col("_stream") == index).select(*columns) for index, columns in enumerate(layouts)]
-        try:
-            handle(commit, *parts)
-        finally:
-            batch.unpersist()
+        handle(commit, *(batch.where(F.col("_stream") == index).select(*columns) for index, columns in layouts.items()))
 
     trigger = {"availableNow": True} if pace.drain else {"processingTime": f"{pace.cycle_seconds} seconds"}
     return (

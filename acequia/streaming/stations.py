@@ -11,7 +11,7 @@ from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.readers import read_sites
 from acequia.sources.station_responses import ITEMS, parse_station_files, station_rows
 from acequia.sources.storage import inside
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Pace, StreamJob, cached, start
 
 _RECORD = f"file_id bigint, station_id bigint, {schemas.doubles(*ITEMS.values())}"
 
@@ -45,4 +45,4 @@ def ingest_stations(spark: SparkSession, files: str, sites: str, output: str, pa
         )
 
     stream = parse_station_files(pace.read(spark, files, schemas.LANDED_FILES))
-    return StreamJob([start("station_days", [stream], handle, output, pace)], tables)
+    return StreamJob([start("station_days", [stream], cached(handle), output, pace)], tables)

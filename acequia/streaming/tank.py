@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acequia.operators.frames import latest_per_key, union_all
 from acequia.operators.messages import message_series
-from acequia.operators.tank import COMMAND, pump_states, tank_readings
+from acequia.operators.tank import pump_states, refill_demand, tank_readings
 from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
-from acequia.streaming.history import Reach, event_day, from_midnight
+from acequia.streaming.history import Reach, event_day, opening_states
 from acequia.streaming.runner import Pace, StreamJob, start
 
-_READING = "tick_id bigint, device_id bigint, event_time timestamp, distance_cm double, reason string"
-_TICK_ORDER = ("event_time", "tick_id")
+_TICK = "tick_id bigint, device_id bigint, event_time timestamp"
+_ORDER = ("event_time", "tick_id")
 
-PUMP_STATES = Layout(f"{_READING}, m1_on boolean, m2_on boolean", keys=["tick_id"], period=event_day)
-# Each day's last tick that set m1. It tells the state from which later ticks go on, however long
-# the device was silent or commanded since, without reading that history.
-DAY_ENDS = Layout(f"{_READING}, obs_date date", keys=["device_id", "obs_date"], precedence=_TICK_ORDER)
+PUMP_STATES = Layout(
+    f"{_TICK}, distance_cm double, reason string, m1_on boolean, m2_on boolean, m1_was_on boolean",
+    keys=["tick_id"],
+    period=event_day,
+)
+# How each device's refill pump stands now, and the tick that last set it.
+REFILL_PUMPS = Layout(f"{_TICK}, is_on boolean", keys=["device_id"], precedence=_ORDER)
 
 
 def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the table `pump_states`: both pumps at every level tick, revised when ticks come late."""
     states = KeyedTable(spark, inside(output, "pump_states"), PUMP_STATES)
-    day_ends = KeyedTable(spark, inside(output, "day_ends"), DAY_ENDS)
+    pumps = KeyedTable(spark, inside(output, "refill_pumps"), REFILL_PUMPS)
 
     def replay(commit: int, readings: DataFrame) -> None:
-        arrived = Reach(commit, readings)
-        ends = day_ends.read(commit - 1, arrived.of_devices)
-        # The state in the middle of a day is not kept, so a tick that lands there replays the day.
-        reach = Reach(commit, readings, from_midnight(arrived.since(ends)))
-        opening = latest_per_key(reach.before(ends), ["device_id"], _TICK_ORDER)
+        reach = Reach(commit, readings)
         stored = states.read(commit - 1, reach.within)
+        standing = pumps.read(commit - 1, reach.of_devices)
+        opening = opening_states(stored, F.col("m1_was_on"), standing, ["device_id"], _ORDER)
         ticks = readings.unionByName(stored.select(*readings.columns))
-        timeline = union_all([ticks, opening.drop("obs_date").withColumn("is_opening", F.lit(True))])
-        states.replace(commit, stored, pump_states(timeline, message_series(ticks)).where(F.isnull("is_opening")))
+        states.replace(commit, stored, pump_states(ticks, message_series(ticks), opening))
 
     def handle(commit: int, readings: DataFrame) -> None:
-        decisive = readings.where(F.col("reason") != COMMAND).withColumn("obs_date", event_day())
-        run_together(spark, lambda: replay(commit, readings), lambda: day_ends.upsert(commit, decisive))
+        demands = readings.withColumn("is_on", refill_demand()).where(F.isnotnull("is_on"))
+        run_together(spark, lambda: replay(commit, readings), lambda: pumps.upsert(commit, demands))
 
     stream = tank_readings(pace.read(spark, levels, schemas.LEVEL_TICKS))
-    return StreamJob([start("pump_states", [stream], handle, output, pace)], {"pump_states": states})
+    query = start("pump_states", [stream], handle, output, pace)
+    return StreamJob([query], {"pump_states": states, "refill_pumps": pumps})

@@ -1,12 +1,14 @@
 """The daily irrigation history of each device."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.operators.frames import latest_per_key
+from acequia.operators.messages import one_setting
 from acequia.operators.series import Series, latest
 from acequia.sources.keyed import KeyedTable, Layout
-from acequia.streaming.decisions import DecisionLog, one_setting
+from acequia.sources.storage import inside
+from acequia.streaming.decisions import DecisionLog
 from acequia.streaming.history import Reach, event_day, from_midnight
 
 USAGE = Layout(
@@ -17,12 +19,19 @@ USAGE = Layout(
 )
 
 
-def update_usage(usage: KeyedTable, log: DecisionLog, commit: int) -> None:
-    """Total again the days whose decisions or surface a commit of the log may have changed."""
-    new_surfaces = one_setting(log.settings.changes(commit), "surface", "surface_m2")
-    reach = Reach(commit, from_midnight(log.decisions.changes(commit)), from_midnight(new_surfaces))
-    surfaces = one_setting(log.settings.read(commit, reach.of_devices), "surface", "surface_m2")
-    usage.upsert(commit, daily_usage(log.decisions.read(commit, reach.within), surfaces))
+class UsageLog:
+    """The table `usage`, with the water given by each device on each day."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.usage = KeyedTable(spark, inside(output, "usage"), USAGE)
+        self.tables = {"usage": self.usage}
+
+    def follow(self, log: DecisionLog, commit: int) -> None:
+        """Total again the days whose decisions or surface a commit of the log may have changed."""
+        new_surfaces = one_setting(log.settings.changes(commit), "surface", "surface_m2")
+        reach = Reach(commit, from_midnight(log.decisions.changes(commit)), from_midnight(new_surfaces))
+        surfaces = one_setting(log.settings.read(commit, reach.of_devices), "surface", "surface_m2")
+        self.usage.upsert(commit, daily_usage(log.decisions.read(commit, reach.within), surfaces))
 
 
 def daily_usage(decisions: DataFrame, surfaces: DataFrame) -> DataFrame:

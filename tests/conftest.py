@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from acequia.operators.skew import MIN_SLICE_ROWS_SETTING
-from acequia.session import build_session
+from acequia.session import SINGLE_MACHINE, build_session
 from tests.awkward import awkward_tables
 from tests.tables import settings, write_tables
 
@@ -18,13 +18,7 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A zone whose days and hours both differ from UTC's shows any dependence on the session's.
-    config = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-    }
-    session = build_session("local[*]", config)
+    session = build_session("local[*]", {**SINGLE_MACHINE, "spark.sql.session.timeZone": "Asia/Kathmandu"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
