@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from acequia.functions.numeric import all_known
 from acequia.operators.skew import cut_points, set_apart
 
 SLICE = "_slice"
@@ -105,7 +106,9 @@ class Series:
         # Equal cuts mean that the copies of one row fill whole slices; those must go before the shuffle.
         if distinct and len(set(self.cuts)) < len(self.cuts):
             oversized = oversized.distinct()
-        sliced = oversized.withColumn(SLICE, self._slice_number(frame)).repartition(*groups, SLICE)
+        # Spark would infer this filter for the summaries alone, which could then not share the shuffle.
+        numbered = oversized.where(all_known(*groups)).withColumn(SLICE, self._slice_number(frame))
+        sliced = numbered.repartition(*groups, SLICE)
         return apply_steps(ordinary, groups, self._scan_whole).unionByName(
             apply_steps(sliced, [*groups, SLICE], self._scan_slices).drop(SLICE)
         )
@@ -124,8 +127,9 @@ class Series:
         across = {carried[name]: replace(step[name], value=F.col(carried[name]), inclusive=False) for name in step}
         inherited = summaries.withColumns(_windowed(across, groups, [SLICE]))
         own = frame.withColumns(_windowed(step, slices, self.order))
+        # A left join, or Spark might send the rows to the summaries, and so into one task after all.
         return (
-            own.join(inherited, slices)
+            own.join(inherited, slices, "left")
             .withColumns({name: running.combine(F.col(name), F.col(carried[name])) for name, running in step.items()})
             .select(*own.columns)
         )

@@ -60,14 +60,9 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     _require_path(spark, path)
     if (newest := storage.last_version(spark, path)) >= 0:
         path = storage.version(path, newest)
-    reader = apply_defaults(spark).read
-    if is_csv(path) or storage.matching_names(spark, path, "*.csv"):
-        stored = reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=spans_lines(spark, path))
-        names = {header: name for name, header in schemas.CSV_HEADERS.items()}
-        stored = stored.toDF(*(names.get(header, header) for header in stored.columns))
-    else:
-        stored = reader.parquet(path)
-
+    apply_defaults(spark)
+    holds_csv = is_csv(path) or storage.matching_names(spark, path, "*.csv")
+    stored = _read_csv(spark, path) if holds_csv else spark.read.parquet(path)
     kinds = dict(stored.dtypes)
     declared = [field for field in StructType.fromDDL(schema) if field.name in kinds]
     return nullify_non_finite(stored.select(*(_conform(field, kinds[field.name]) for field in declared)))
@@ -111,6 +106,16 @@ def spans_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as text columns under the tables' names. Of equally headed columns, the first counts."""
+    reader = spark.read.options(escape='"', multiLine=spans_lines(spark, path))
+    names = {header: name for name, header in schemas.CSV_HEADERS.items()}
+    headers = [names.get(header, header) for header in reader.csv(path).first() or []]
+    unique = (name if name and headers.index(name) == place else f"_{place}" for place, name in enumerate(headers))
+    # Spark can check that all files have the same header only if no name in it is repeated.
+    return reader.csv(path, header=True, enforceSchema=len(set(headers)) < len(headers)).toDF(*unique)
+
+
 def _conform(field: StructField, stored_kind: str) -> Column:
     value = F.col(field.name)
     parse = _FROM_TEXT.get(field.dataType.simpleString()) if stored_kind == "string" else None

@@ -84,12 +84,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise JobError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="acequia-"))
-    return context.getCheckpointDir()
+    folder = folder or tempfile.mkdtemp(prefix="acequia-")
+    # MLlib cuts the long lineage of boosting only if the context knows the folder too.
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

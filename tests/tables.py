@@ -57,6 +57,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def message(id_name: str, message_id: int, minute: int, **content: object) -> dict:
+    """A message of device 1 that arrived at once."""
+    sent = at(minutes=minute)
+    return {id_name: message_id, "device_id": 1, "event_time": sent, "received_at": sent, **content}
+
+
 def landed(
     file_id: int, kind: str, body: str | None, site_id: int = 1, hour: int = 0, status: int | None = 200
 ) -> dict:

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from acequia.queries.sql import statement
 from acequia.sources.readers import location, table
 from acequia.sources.writers import write_table
 from tests.comparison import assert_matches_sql, run_sql
-from tests.tables import tuples
+from tests.tables import settings, tuples
 
 DATASET_HEADER = (
     "site_id,date,tmean,tmin,tmax,humidite,Ra,ETo,VPD,soil_temp,soil_moisture,categorie,pump_status,irrigation_volume"
@@ -66,6 +67,15 @@ def test_csv_sources_merge_like_tables_and_files_are_in_date_order(spark, awkwar
     assert days == sorted(days)
 
 
+def test_a_site_that_fills_several_files_is_in_date_order_across_them(spark, awkward_dir, sliced, output):
+    weather, soil = location(awkward_dir, "weather_days"), location(awkward_dir, "soil_days")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merging.merge_by_priority(spark, weather, output, soil)
+    files = [pd.read_parquet(file, columns=["site_id", "obs_date"]) for file in sorted(Path(output).glob("*.parquet"))]
+    assert sum((rows.site_id == 1).any() for rows in files) > 1
+    assert pd.concat(files).groupby("site_id").obs_date.is_monotonic_increasing.all()
+
+
 def test_the_dataset_obeys_its_laws_also_with_noise(spark, awkward_dir, output):
     built = datasets.build_dataset(spark, location(awkward_dir, "field_days"), output, Finishing(5.0, 2.0))
     rows = built.table.toPandas()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acequia.operators.frames import literal_table
-from acequia.operators.ranks import group_medians, table_medians, values_at_ranks
+from acequia.operators.ranks import group_medians, medians_of, table_medians, values_at_ranks, with_group_medians
 
 RANDOM = Random(3)
 COLUMNS = {
@@ -44,3 +44,15 @@ def test_several_ranks_of_several_groups_at_once(all_columns):
 def test_group_medians_with_a_hot_group(all_columns, sliced):
     found = dict(group_medians(all_columns, ["kind"], ["x"]).collect())
     assert found == {kind: statistics.median(values) for kind, values in COLUMNS.items()}
+
+
+def test_medians_from_counted_values(all_columns):
+    found = medians_of(all_columns.groupBy("kind", "x").count(), F.col("kind"), F.col("x"), F.col("count"))
+    assert found == {kind: statistics.median(values) for kind, values in COLUMNS.items()}
+
+
+def test_every_row_gets_the_median_of_its_group_whether_that_is_hot_or_not(all_columns, sliced):
+    frame = all_columns.withColumn("empty", F.lit(None).cast("double"))
+    rows = with_group_medians(frame, "kind", ["x", "empty"], order=["x"])
+    found = {tuple(row) for row in rows.groupBy("kind", "median_x", "median_empty").count().collect()}
+    assert found == {(kind, statistics.median(values), None, len(values)) for kind, values in COLUMNS.items()}

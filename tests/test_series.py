@@ -34,6 +34,28 @@ def test_any_cuts_give_the_same_running_values(spark, keyed_values, places):
     assert tuples(series.scan(frame, step), "key", "place", *step) == sorted(by_hand(rows), key=lambda row: row[:2])
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(ROWS, st.lists(st.integers(-1, 41), max_size=12))
+def test_copies_count_once_and_later_steps_see_only_the_rows_kept(spark, keyed_values, places):
+    rows = [(key, place, value) for place, (key, value) in enumerate(keyed_values)]
+    frame = literal_table(spark, [*rows, *rows[::2], *rows[::3]], "key bigint, place bigint, value bigint")
+    series = Series(["key"], ["place"], [(1, place) for place in sorted(places)])
+    steps = {"number": total_before(F.lit(1))}, F.isnotnull("value"), {"next": following(F.col("number"))}
+    wanted = []
+    for key in (1, 2):
+        kept = [number for number, value in enumerate(v for k, _, v in rows if k == key) if value is not None]
+        wanted += [(key, number, after) for number, after in zip(kept, [*kept[1:], None])]
+    assert tuples(series.scan(frame, *steps, distinct=True), "key", "number", "next") == wanted
+
+
+@pytest.mark.parametrize(("n_copies", "shuffles_first"), [(2, False), (200_000, True)])
+def test_only_a_flood_of_copies_is_reduced_before_the_shuffle(spark, n_copies, shuffles_first):
+    frame = spark.range(400_000).select(F.lit(1).alias("key"), F.greatest("id", F.lit(n_copies - 1)).alias("id"))
+    scanned = Series.plan(frame, ["key"], ["id"]).scan(frame, {"before": previous(F.col("id"))}, distinct=True)
+    assert ("Deduplicate" in scanned._jdf.queryExecution().analyzed().toString()) == shuffles_first
+    assert scanned.where("before = id - 1").count() == 400_000 - n_copies
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     frame = spark.range(400_000).select((F.col("id") % 1000).alias("key"), "id")
     assert not Series.plan(frame, ["key"], ["id"]).cuts

@@ -14,7 +14,7 @@ from acequia.streaming import alerts, dashboard, live, readings, stations, tank
 from acequia.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import at, bundle, landed, leaf, split, station_body, tuples, write_rows, write_tables
+from tests.tables import bundle, landed, leaf, message, split, station_body, tuples, write_rows, write_tables
 
 DRAIN = Pace(drain=True)
 STREAMS = {
@@ -39,6 +39,7 @@ JOBS = {
     alerts.raise_alerts: ("alerts", "alerts_stream"),
     stations.ingest_stations: ("station_days", "station_ingest_stream"),
 }
+ONLY_CATEGORY_3 = bundle(1, [split("categorie", 2.5, leaf(-1), leaf(1))], [leaf(5)])
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
@@ -116,18 +117,12 @@ def test_a_batch_that_fails_is_neither_lost_nor_doubled(spark, awkward_dir, tmp_
     assert_final_table(rig.run(**{name: tables[STREAMS[name]][:20] for name in rig.inboxes}), job, awkward_dir)
 
 
-def message(id_name, message_id, minute, **content):
-    sent = at(minutes=minute)
-    return {id_name: message_id, "device_id": 1, "event_time": sent, "received_at": sent, **content}
-
-
 def tick(tick_id, minute):
     return message("tick_id", tick_id, minute, moisture_adc=2000, probe_temp=20.0)
 
 
 def test_a_late_category_revises_decisions_and_withdraws_a_command(spark, tmp_path):
-    only_category_3 = bundle(1, [split("categorie", 2.5, leaf(-1), leaf(1))], [leaf(5)])
-    rig = Rig(spark, live.issue_commands, tmp_path, write_tables(tmp_path, model_bundles=[only_category_3]))
+    rig = Rig(spark, live.issue_commands, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
     cereals = message("event_id", 1, 15, pin="V3", int_value=7)
     first = rig.run(ticks=[tick(1, 10), tick(2, 20), tick(3, 3000)], events=[cereals])
     assert tuples(first.read("commands"), "message_id", "is_on") == [(2, True)]
@@ -138,6 +133,40 @@ def test_a_late_category_revises_decisions_and_withdraws_a_command(spark, tmp_pa
     assert tuples(revised.tables["decisions"].changes(1), "tick_id") == [(1,)]
 
 
+def test_the_lines_stand_as_their_last_command_left_them(spark, tmp_path):
+    rig = Rig(spark, live.issue_commands, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
+    events = [message("event_id", 1, 5, pin="V3", int_value=7), message("event_id", 2, 6, pin="V7", int_value=1)]
+    lines = rig.run(ticks=[tick(1, 10)], events=events).read("lines")
+    assert tuples(lines, "actuator", "is_on") == [("manual", True), ("model", True)]
+    lines = rig.run(events=[message("event_id", 3, 8, pin="V3", int_value=0)]).read("lines")
+    assert tuples(lines, "actuator", "is_on") == [("manual", True), ("model", False)]
+
+
+def spoil_first_day(output, table):
+    """Damage made up for the test: a batch that opens the table's oldest files fails."""
+    files = list(output.glob(f"{table}/version=0/period=2025-06-23/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+def test_commands_go_on_without_reading_earlier_days(spark, tmp_path):
+    rig = Rig(spark, live.issue_commands, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
+    rig.run(ticks=[tick(1, 10)], events=[message("event_id", 1, 5, pin="V3", int_value=7)])
+    for table in ("decisions", "commands"):
+        spoil_first_day(tmp_path / "output", table)
+    later = rig.run(ticks=[tick(2, 5000), tick(3, 5020)], events=[message("event_id", 2, 5010, pin="V3", int_value=0)])
+    assert tuples(later.tables["commands"].changes(1), "message_id", "is_on") == [(3, False)]
+
+
+def test_pumps_go_on_without_reading_earlier_days(spark, tmp_path):
+    rig = Rig(spark, tank.control_pumps, tmp_path, "")
+    rig.run(levels=[message("tick_id", 1, 0, echo_us=900)])
+    spoil_first_day(tmp_path / "output", "pump_states")
+    later = rig.run(levels=[message("tick_id", 2, 9000, echo_us=200, cmd1=1)])
+    assert tuples(later.tables["pump_states"].changes(1), "tick_id", "m1_on") == [(2, True)]
+
+
 def test_a_late_level_tick_revises_commanded_ticks_days_later(spark, tmp_path):
     rig = Rig(spark, tank.control_pumps, tmp_path, "")
     rig.run(levels=[message("tick_id", 1, 0, echo_us=900)])
