@@ -20,7 +20,7 @@ from acequia import queries
 from acequia.errors import JobError
 from acequia.plans import chain, datasets, devices, landing, merging, scoring, training
 from acequia.plans.result import JobResult, finish
-from acequia.session import build_session
+from acequia.session import SINGLE_MACHINE, build_session
 from acequia.sources.writers import write_table
 from acequia.streaming import alerts, dashboard, live, readings, stations, tank
 from acequia.streaming.runner import StreamJob
@@ -92,6 +92,7 @@ JOBS = (
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
     parser = argparse.ArgumentParser(prog="acequia", description="Irrigation analytics on Spark.")
+    parser.add_argument("--single-machine", action="store_true", help="run here, with settings for small tables")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         text = inspect.getdoc(job)
@@ -105,8 +106,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a job. A batch job shows its first rows and its report; a stream runs until it ends."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    spark = build_session("local[*]", SINGLE_MACHINE) if options.single_machine else build_session()
     try:
-        outcome = options.job(build_session(), **_arguments(options.job, options))
+        outcome = options.job(spark, **_arguments(options.job, options))
     except JobError as error:
         print(f"acequia: {error}", file=sys.stderr)
         return 1

@@ -2,7 +2,8 @@
 
 import json
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 TASKS = ("status", "volume")
+REMEMBERED_TESTS = 1024
 
 Record = Mapping[str, Any]
 
@@ -77,18 +79,24 @@ class Tree(NamedTuple):
         splits = [split(node) for node in reversed(nodes) if not node["is_leaf"]]
         return cls(splits, np.array([node["leaf_value"] for node in nodes]))
 
-    def leaves(self, z: np.ndarray) -> np.ndarray:
-        """The id of the leaf that each row reaches; `z` holds one array per feature.
+    def leaves(self, at_least: Callable[[int, float], np.ndarray], n_rows: int) -> np.ndarray:
+        """The id of the leaf that each row reaches; `at_least` is 1 where a feature reaches a threshold.
 
         In preorder, all ids under a second child exceed those under the first. So choosing a
         child is a product and a maximum of small integers, far faster than following pointers.
         """
-        node_id = np.min_scalar_type(len(self.values)).type
-        reached = {}
+        id_type, reached = np.min_scalar_type(len(self.values)), {}
+
+        def under(node: int) -> np.ndarray:
+            return reached.pop(node) if node in reached else np.full(n_rows, node, id_type)
+
         for node, feature, threshold, left, right in self.splits:
-            first, second = reached.pop(left, node_id(left)), reached.pop(right, node_id(right))
-            reached[node] = np.maximum(first, (z[feature] >= threshold).view(np.uint8) * second)
-        return reached[0] if reached else np.zeros(z.shape[1], node_id)
+            reached[node] = np.maximum(under(left), at_least(feature, threshold) * under(right))
+        return under(0)
+
+    def values_at(self, leaves: np.ndarray) -> np.ndarray:
+        """The value of each leaf id. All are in range, and saying so halves the time."""
+        return self.values.take(leaves, mode="clip")
 
 
 class Model(NamedTuple):
@@ -126,11 +134,17 @@ class Model(NamedTuple):
     def walk(self, task: str, features: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
         """Each tree of a task with the leaves that the rows reach in it."""
         z = np.ascontiguousarray((features - self.means) / self.scales)
-        return ((tree, tree.leaves(z)) for tree in self.trees[task])
+
+        # Trees that were grown on binned features make the same few tests over and over.
+        @lru_cache(REMEMBERED_TESTS)
+        def at_least(feature: int, threshold: float) -> np.ndarray:
+            return (z[feature] >= threshold).view(np.uint8)
+
+        return ((tree, tree.leaves(at_least, z.shape[1])) for tree in self.trees[task])
 
     def value(self, task: str, features: np.ndarray) -> np.ndarray:
         """The base of a task plus the leaves that each row reaches."""
-        return self.bases[task] + sum(tree.values.take(leaves) for tree, leaves in self.walk(task, features))
+        return self.bases[task] + sum(tree.values_at(leaves) for tree, leaves in self.walk(task, features))
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

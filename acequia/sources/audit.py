@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acequia.operators.frames import union_all
-from acequia.sources.landing import VERDICT_COLUMNS
-from acequia.sources.station_responses import parse_station_files
-from acequia.sources.uploads import parse_uploads
-from acequia.sources.weather_responses import parse_weather_files
-
-PARSERS = {"weather": parse_weather_files, "station": parse_station_files, "dataset": parse_uploads}
+from acequia.sources.landing import OK, VERDICT_COLUMNS
+from acequia.sources.station_responses import station_format
+from acequia.sources.uploads import upload_format
+from acequia.sources.weather_responses import weather_format
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Each file with the verdict of the reader for its kind, and the `n_rows` that this yields."""
-    known = (parse(files).select(*VERDICT_COLUMNS, F.array_size("rows").alias("n_rows")) for parse in PARSERS.values())
-    unknown = files.where(~F.col("kind").isin(*PARSERS)).withColumn("verdict", F.lit("unknown_kind"))
-    return union_all([*known, unknown]).withColumn("n_rows", F.zeroifnull("n_rows").cast("bigint"))
+    """Each file with its verdict and the `n_rows` that it yields, from a single pass over the bodies."""
+    unjudged = {"verdict": F.lit("unknown_kind"), "detail": F.lit(None).cast("string"), "n_rows": F.lit(0)}
+    judged = files.withColumns(unjudged)
+    for form in (weather_format(), station_format(), upload_format()):
+        is_kind = F.col("kind") == form.kind
+        for step in form.steps:
+            judged = judged.withColumns({name: F.when(is_kind, value) for name, value in step.items()})
+        found = {"verdict": form.verdict, "detail": form.detail, "n_rows": form.n_rows}
+        outcome = (F.when(is_kind, value).otherwise(F.col(name)).alias(name) for name, value in found.items())
+        judged = judged.select(*files.columns, *outcome)
+    accepted = F.col("verdict") == OK
+    n_rows = F.when(accepted, F.col("n_rows")).otherwise(0).cast("bigint")
+    return judged.withColumn("body", F.when(~accepted, F.col("body"))).select(*VERDICT_COLUMNS, n_rows.alias("n_rows"))

@@ -1,10 +1,7 @@
-"""What the readers of landed files have in common: verdicts and the quarantine.
+"""What the readers of landed files have in common: formats, verdicts and the quarantine."""
 
-Each reader gives every file of its kind a `verdict`, a `detail` that says what is wrong, and its
-content as an array `rows`, which is null unless the verdict is ok.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +20,48 @@ QUARANTINE_SCHEMA = (
 FILE_PRECEDENCE = ("landed_at", "file_id")
 
 
-def responses(files: DataFrame, kind: str) -> DataFrame:
-    """The files of a kind, with the JSON `document` of each or the `failure` that prevents one."""
-    fetched = F.col("http_status").eqNullSafe(HTTP_OK)
-    failure = F.when(~fetched, "http_error").when(is_empty(), "empty").when(F.isnull("document"), "bad_json")
-    return (
-        files.where(F.col("kind") == kind)
-        .withColumn("document", F.when(fetched, json_object(F.col("body"))))
-        .withColumn("failure", failure)
+class Format(NamedTuple):
+    """How one kind of file is read.
+
+    `steps` add working columns in turn, so that nothing costly is computed twice. The other
+    expressions build on these: the `verdict`, a `detail` that names what a readable file lacks,
+    and for an accepted file its number of rows and its `contents` by name.
+    """
+
+    kind: str
+    steps: Sequence[Mapping[str, Column]]
+    verdict: Column
+    detail: Column
+    n_rows: Column
+    contents: Mapping[str, Column]
+
+
+def parse(files: DataFrame, form: Format) -> DataFrame:
+    """The files of a kind with their verdict. Accepted ones keep their contents, rejected ones their body."""
+    files = files.where(F.col("kind") == form.kind)
+    for step in (*form.steps, {"verdict": form.verdict}):
+        files = files.withColumns(dict(step))
+    accepted = F.col("verdict") == OK
+    return files.select(
+        *FILE_COLUMNS,
+        "verdict",
+        form.detail.alias("detail"),
+        F.when(~accepted, F.col("body")).alias("body"),
+        *(F.when(accepted, content).alias(name) for name, content in form.contents.items()),
     )
 
 
+def response_document() -> dict[str, Column]:
+    """The step that gives a fetched response its JSON `document`, if it has a valid one."""
+    return {"document": F.when(F.col("http_status") == HTTP_OK, json_object(F.col("body")))}
+
+
+def response_failure() -> Column:
+    """Why a response has no `document`; further `when` clauses may be added for those that have."""
+    failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
+    return F.when(failed, "http_error").when(is_empty(), "empty").when(F.isnull("document"), "bad_json")
+
+
 def is_empty() -> Column:
     """Whether a file has no body."""
     return F.isnull("body") | (F.col("body") == "")
@@ -44,18 +72,6 @@ def names_absent(found: Mapping[str, Column]) -> Column:
     return F.nullif(F.concat_ws(", ", *(F.when(value.isNull(), name) for name, value in found.items())), F.lit(""))
 
 
-def judged(files: DataFrame, verdict: Column, detail: Column, **contents: Column) -> DataFrame:
-    """Files with their verdict. Accepted ones keep their contents, rejected ones their body."""
-    accepted = F.col("verdict") == OK
-    return files.withColumn("verdict", F.coalesce(verdict, F.lit(OK))).select(
-        *FILE_COLUMNS,
-        "verdict",
-        F.when(F.col("verdict").isin("missing_fields", "bad_date"), detail).alias("detail"),
-        F.when(~accepted, F.col("body")).alias("body"),
-        *(F.when(accepted, content).alias(name) for name, content in contents.items()),
-    )
-
-
 def unpack(parsed: DataFrame, content: str, *kept: str) -> DataFrame:
     """One row for each element of an array of structs, beside the `kept` columns of its file."""
     # Given a bare column, Spark adds a filter for non-empty arrays that parses each file again.

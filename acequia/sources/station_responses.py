@@ -21,12 +21,23 @@ ITEMS = {
 _RECORD = ", ".join(["Date: string", "Station: string", *(f"{item}: struct<Value: string>" for item in ITEMS)])
 
 
+def station_format() -> landing.Format:
+    """A station file is accepted if its first provider has a list of records, be it empty."""
+    records = json_value(F.col("document"), f"$.{RECORDS_PATH}", f"array<struct<{_RECORD}>>")
+    lacks_records = F.isnotnull("document") & F.isnull("records")
+    return landing.Format(
+        "station",
+        steps=[landing.response_document(), {"records": records}],
+        verdict=landing.response_failure().when(lacks_records, "missing_fields").otherwise(landing.OK),
+        detail=F.when(lacks_records, RECORDS_PATH),
+        n_rows=F.array_size("records"),
+        contents={"rows": F.transform("records", _record)},
+    )
+
+
 def parse_station_files(files: DataFrame) -> DataFrame:
     """Judge each station file and type the records of its first provider."""
-    records = json_value(F.col("document"), f"$.{RECORDS_PATH}", f"array<struct<{_RECORD}>>")
-    parsed = landing.responses(files, "station").withColumn("records", records)
-    verdict = F.coalesce("failure", F.when(F.isnull("records"), "missing_fields"))
-    return landing.judged(parsed, verdict, F.lit(RECORDS_PATH), rows=F.transform("records", _record))
+    return landing.parse(files, station_format())
 
 
 def station_rows(parsed: DataFrame) -> DataFrame:

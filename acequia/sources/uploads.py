@@ -14,8 +14,8 @@ INTEGERS = ("categorie", "pump_status")
 LINE_END = r"\r?\n"
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
-    """Judge each uploaded dataset by its header and sort its lines.
+def upload_format() -> landing.Format:
+    """An upload is accepted if its header names all features and labels.
 
     `places` tells where each column stands, the first of equal names counting. `rows` are the
     non-empty lines that fit the header, and `overlong` those with more fields than it.
@@ -24,28 +24,30 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     places = (
         F.nullif(F.array_position("header", text), F.lit(0)).cast("int").alias(name) for name, text in headers.items()
     )
-    numbered = F.transform(
-        F.split("body", LINE_END), lambda line, index: F.struct((index + 1).alias("line_number"), line.alias("line"))
-    )
-    parsed = (
-        files.where(F.col("kind") == "dataset")
-        .withColumn("header", F.split(F.split("body", LINE_END, 2)[0], ","))
-        .withColumn("places", F.struct(*places))
-        .withColumn("absent", landing.names_absent({headers[name]: F.col("places")[name] for name in REQUIRED}))
-        .withColumn("lines", F.filter(numbered, lambda row: (row["line_number"] > 1) & (row["line"] != "")))
-    )
+    absent = landing.names_absent({headers[name]: F.col("places")[name] for name in REQUIRED})
 
-    def fits(row: Column) -> Column:
-        return F.array_size(F.split(row["line"], ",")) <= F.array_size("header")
+    def numbered(line: Column, index: Column) -> Column:
+        fits = F.array_size(F.split(line, ",")) <= F.array_size("header")
+        is_data = (index > 0) & (line != "")
+        return F.struct((index + 1).alias("line_number"), line.alias("line"), F.when(is_data, fits).alias("fits"))
 
-    return landing.judged(
-        parsed,
-        F.when(landing.is_empty(), "empty").when(F.isnotnull("absent"), "missing_fields"),
-        F.col("absent"),
-        places=F.col("places"),
-        rows=F.filter("lines", fits),
-        overlong=F.filter("lines", lambda row: ~fits(row)),
-    )
+    steps = [
+        {"header": F.split(F.split("body", LINE_END, 2)[0], ",")},
+        {"places": F.struct(*places), "lines": F.transform(F.split("body", LINE_END), numbered)},
+        {"absent": F.when(~landing.is_empty(), absent)},
+    ]
+    verdict = F.when(landing.is_empty(), "empty").when(F.isnotnull("absent"), "missing_fields").otherwise(landing.OK)
+    contents = {
+        "places": F.col("places"),
+        "rows": F.filter("lines", lambda line: line["fits"]),
+        "overlong": F.filter("lines", lambda line: ~line["fits"]),
+    }
+    return landing.Format("dataset", steps, verdict, F.col("absent"), F.array_size(contents["rows"]), contents)
+
+
+def parse_uploads(files: DataFrame) -> DataFrame:
+    """Judge each uploaded dataset by its header and sort its lines."""
+    return landing.parse(files, upload_format())
 
 
 def upload_rows(parsed: DataFrame) -> DataFrame:
@@ -62,6 +64,12 @@ def upload_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def overlong_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of accepted files whose fields cannot be matched to the header."""
-    return landing.unpack(parsed, "overlong", "file_id", "site_id")
+def upload_rejects(parsed: DataFrame) -> DataFrame:
+    """The rejected files and, with their `line_number`, the lines that do not fit their header."""
+    lines = parsed.select(*landing.VERDICT_COLUMNS, F.inline_outer("overlong"))
+    verdict = F.when(F.isnotnull("line"), "too_many_fields").otherwise(F.col("verdict"))
+    return (
+        lines.withColumns({"verdict": verdict, "body": F.coalesce("line", "body")})
+        .where(F.col("verdict") != landing.OK)
+        .select(*landing.VERDICT_COLUMNS, "line_number")
+    )

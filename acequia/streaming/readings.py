@@ -1,7 +1,8 @@
 """Soil readings as they arrive: the log of readings, hourly history, and reporting sessions."""
 
-from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
 from acequia.streaming.history import Reach, event_day
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Handler, Pace, StreamJob, start
 
 LATE_SECONDS = 600
 
@@ -24,6 +25,8 @@ READINGS = Layout(
     period=event_day,
     append_only=True,
 )
+# Sessions need to remember no more of a tick than that it came.
+SIGNS_OF_LIFE = replace(READINGS, schema="tick_id bigint, device_id bigint, event_time timestamp")
 HOURS = Layout(
     "device_id bigint, hour_start timestamp, n_ticks bigint, n_faults bigint, n_late bigint, min_moisture double, "
     "mean_moisture double, max_moisture double, mean_soil_temp double, n_moisture bigint, n_soil_temp bigint",
@@ -38,39 +41,38 @@ SESSIONS = Layout(
 def convert_readings(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
     """Append each sensor tick once, in physical units, to the table `readings`."""
     readings = KeyedTable(spark, inside(output, "readings"), READINGS)
-    stream = soil_readings(pace.read(spark, ticks, schemas.SENSOR_TICKS))
-    return StreamJob([start("readings", [stream], readings.append, output, pace)], {"readings": readings})
+    query = start("readings", [_readings(spark, ticks, pace)], readings.append, output, pace)
+    return StreamJob([query], {"readings": readings})
 
 
 def chart_hours(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the table `hours`: each device's readings, faults and late ticks by UTC hour."""
-    return _summarise(spark, ticks, output, pace, "hours", HOURS, _add_to_hours)
+    log = KeyedTable(spark, inside(output, "charted_readings"), READINGS)
+    hours = KeyedTable(spark, inside(output, "hours"), HOURS)
+    handle = _once_each(log, partial(_add_to_hours, hours))
+    return StreamJob([start("hours", [_readings(spark, ticks, pace)], handle, output, pace)], {"hours": hours})
 
 
 def track_sessions(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the table `sessions`: the periods in which each device reported without an outage."""
-    return _summarise(spark, ticks, output, pace, "sessions", SESSIONS, _add_to_sessions)
-
-
-def _summarise(
-    spark: SparkSession,
-    ticks: str,
-    output: str,
-    pace: Pace,
-    name: str,
-    layout: Layout,
-    add: Callable[[KeyedTable, int, DataFrame], None],
-) -> StreamJob:
-    """Add to a summary just the readings that the log has not seen, so that none counts twice."""
-    readings = KeyedTable(spark, inside(output, "readings"), READINGS)
-    summary = KeyedTable(spark, inside(output, name), layout)
+    log = KeyedTable(spark, inside(output, "signs_of_life"), SIGNS_OF_LIFE)
+    sessions = KeyedTable(spark, inside(output, "sessions"), SESSIONS)
+    handle = _once_each(log, partial(_add_to_sessions, sessions))
+    return StreamJob([start("sessions", [_readings(spark, ticks, pace)], handle, output, pace)], {"sessions": sessions})
+
+
+def _readings(spark: SparkSession, ticks: str, pace: Pace) -> DataFrame:
+    return soil_readings(pace.read(spark, ticks, schemas.SENSOR_TICKS))
+
+
+def _once_each(log: KeyedTable, add: Handler) -> Handler:
+    """A handler that passes on just the readings that the log has not seen, so that none counts twice."""
 
     def handle(commit: int, batch: DataFrame) -> None:
-        readings.append(commit, batch)
-        add(summary, commit, readings.changes(commit))
+        log.append(commit, batch)
+        add(commit, log.changes(commit))
 
-    stream = soil_readings(pace.read(spark, ticks, schemas.SENSOR_TICKS))
-    return StreamJob([start(name, [stream], handle, output, pace)], {name: summary, "readings": readings})
+    return handle
 
 
 def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:

@@ -12,6 +12,9 @@ from acequia.sources.keyed import KeyedTable
 from acequia.sources.readers import read_stream
 from acequia.sources.storage import inside
 
+# What a job does with a micro-batch, given its number and its rows.
+Handler = Callable[[int, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,7 +55,7 @@ class StreamJob:
         return self.tables[name].read()
 
 
-def cached(handle: Callable[[int, DataFrame], None]) -> Callable[[int, DataFrame], None]:
+def cached(handle: Handler) -> Handler:
     """Make a handler compute its batch exactly once, for streams that parse text or keep state.
 
     Batches that are plain scans of Parquet files are read again faster than they are cached.
