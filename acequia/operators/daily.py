@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from acequia.domain import MEASURES, SITE_DAY
 from acequia.functions import agronomy
 from acequia.functions.dates import iso_date
+from acequia.functions.numeric import finite
 from acequia.operators.frames import latest_per_key
 from acequia.operators.gaps import carry_fill
 from acequia.operators.moisture import as_percent, is_fraction
@@ -55,9 +56,8 @@ def with_radiation(days: DataFrame, sites: DataFrame) -> DataFrame:
 def with_evapotranspiration(days: DataFrame, sites: DataFrame) -> DataFrame:
     """Add `ra`, `eto` and `vpd` to daily temperatures and humidity."""
     tmean, tmin, tmax, humidity, ra = map(F.col, ("tmean", "tmin", "tmax", "humidite", "ra"))
-    return with_radiation(days, sites).withColumns(
-        {"eto": agronomy.hargreaves_eto(tmean, tmin, tmax, ra), "vpd": agronomy.pressure_deficit(tmean, humidity)}
-    )
+    eto, vpd = agronomy.hargreaves_eto(tmean, tmin, tmax, ra), agronomy.pressure_deficit(tmean, humidity)
+    return with_radiation(days, sites).withColumns({"eto": finite(eto), "vpd": finite(vpd)})
 
 
 def derived_weather(history: DataFrame, sites: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def derived_weather(history: DataFrame, sites: DataFrame) -> DataFrame:
 def enrich_stations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Add `vpd` and `ra` to station readings, which bring their own evapotranspiration."""
     vpd = agronomy.pressure_deficit(F.col("tmean"), F.col("humidite"))
-    return with_radiation(readings.withColumn("vpd", vpd), sites)
+    return with_radiation(readings.withColumn("vpd", finite(vpd)), sites)
 
 
 def weather_by_day(file_days: DataFrame, sites: DataFrame) -> DataFrame:

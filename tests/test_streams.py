@@ -15,6 +15,7 @@ from acequia.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import bundle, landed, leaf, message, split, station_body, tuples, write_rows, write_tables
+from tests.together import side_by_side
 
 DRAIN = Pace(drain=True)
 STREAMS = {
@@ -66,31 +67,59 @@ class Rig:
         return self.start().wait()
 
 
-def assert_final_table(finished, job, data_dir):
-    table, name = JOBS[job]
-    wanted = run_sql(statement(name), data_dir)
-    assert_same_rows(finished.read(table).select(*wanted.column_names).toArrow(), wanted)
+def main_table(started, job):
+    return started.read(JOBS[job][0]).toArrow()
+
+
+def assert_as_stated(rows, job, data_dir):
+    wanted = run_sql(statement(JOBS[job][1]), data_dir)
+    assert_same_rows(rows.select(wanted.column_names), wanted)
+
+
+def assert_final_table(started, job, data_dir):
+    assert_as_stated(main_table(started, job), job, data_dir)
+
+
+@pytest.fixture(scope="module")
+def shuffled(request, spark, awkward_dir, tmp_path_factory):
+    """Each job's main table after three runs over random thirds of the messages, with frequent folding."""
+
+    def run(job):
+        rig, tables = Rig(spark, job, tmp_path_factory.mktemp(job.__name__), awkward_dir), awkward_tables()
+        for part in range(3):
+            finished = rig.run(**{name: tables[STREAMS[name]][part::3] for name in rig.inboxes})
+        return main_table(finished, job)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keyed, "FOLD", 2)
+        return side_by_side(request, "job", run)
+
+
+@pytest.fixture(scope="module")
+def straggling(request, spark, awkward_dir, tmp_path_factory):
+    """Each job's main table after three batches in time order and a fourth of late messages."""
+
+    def run(job):
+        rig, tables = Rig(spark, job, tmp_path_factory.mktemp(job.__name__), awkward_dir), awkward_tables()
+        for name in rig.inboxes:
+            stragglers, others = tables[STREAMS[name]][:6], tables[STREAMS[name]][6:]
+            punctual = sorted(others, key=lambda row: row.get("event_time") or row["landed_at"])
+            third = len(punctual) // 3
+            for part in (punctual[:third], punctual[third : 2 * third], punctual[2 * third :], stragglers):
+                rig.deliver(**{name: part})
+        return main_table(rig.start(Pace(drain=True, max_files=1)).wait(), job)
+
+    return side_by_side(request, "job", run)
 
 
 @each_job
-def test_messages_in_random_order_over_several_runs(spark, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(keyed, "FOLD", 2)
-    rig, tables = Rig(spark, job, tmp_path, awkward_dir), awkward_tables()
-    for part in range(3):
-        finished = rig.run(**{name: tables[STREAMS[name]][part::3] for name in rig.inboxes})
-    assert_final_table(finished, job, awkward_dir)
+def test_messages_in_random_order_over_several_runs(shuffled, awkward_dir, job):
+    assert_as_stated(shuffled[job].result(), job, awkward_dir)
 
 
 @each_job
-def test_messages_in_time_order_with_a_few_stragglers(spark, awkward_dir, tmp_path, job):
-    rig, tables = Rig(spark, job, tmp_path, awkward_dir), awkward_tables()
-    for name in rig.inboxes:
-        rows = tables[STREAMS[name]]
-        stragglers, punctual = rows[:6], sorted(rows[6:], key=lambda row: row.get("event_time") or row["landed_at"])
-        third = len(punctual) // 3
-        for part in (punctual[:third], punctual[third : 2 * third], punctual[2 * third :], stragglers):
-            rig.deliver(**{name: part})
-    assert_final_table(rig.start(Pace(drain=True, max_files=1)).wait(), job, awkward_dir)
+def test_messages_in_time_order_with_a_few_stragglers(straggling, awkward_dir, job):
+    assert_as_stated(straggling[job].result(), job, awkward_dir)
 
 
 @pytest.mark.parametrize(
