@@ -1,12 +1,14 @@
 """Collecting landed files: verdicts, quarantines, periods and the weather history."""
 
-from datetime import date
+import time
+from datetime import date, timedelta
 
 from acequia.plans import landing
+from acequia.queries import landing as queries
 from acequia.sources.readers import location
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.tables import landed, station_body, tuples, weather_body, write_rows
+from tests.tables import landed, station_body, tuples, weather_body, write_rows, write_tables
 
 HEADER = "date,ETo,VPD,soil_moisture,soil_temp,categorie,pump_status,irrigation_volume"
 
@@ -96,3 +98,22 @@ def test_the_history_ends_the_same_however_files_are_applied(spark, awkward_dir,
         result = landing.upsert_weather_history(spark, history, landed_now, str(tmp_path / "out"))
     assert_matches_sql(result.table, "weather_history_upsert", awkward_dir)
     assert result.report == dict(result.table.groupBy("row_origin").count().collect())
+
+
+def test_very_long_files_are_read_whole_and_in_linear_time(spark, tmp_path):
+    days = [date(1900, 1, 1) + timedelta(days=offset) for offset in range(40_000)]
+    values = {f"{day:%Y%m%d}": 1.5 for day in days}
+    lines = [HEADER, *(f"{day},1,1,1,1,1,1,1" for day in days)]
+    files = [
+        landed(1, "weather", weather_body(values)),
+        landed(2, "weather", weather_body(values, TS={"19000101": "n/a"})),
+        landed(3, "station", station_body(*({"Date": str(day)} for day in days))),
+        landed(4, "dataset", "\n".join(lines)),
+    ]
+    data_dir, started = write_tables(tmp_path, landed_files=files), time.monotonic()
+    assert tuples(queries.landed_file_audit(spark, data_dir), "verdict", "n_rows") == [("ok", len(days))] * 4
+    assert queries.weather_response_parse(spark, data_dir).where("tmean = 1.5").count() == 2 * len(days)
+    assert queries.station_response_parse(spark, data_dir).count() == len(days)
+    assert queries.dataset_csv_ingest(spark, data_dir).count() == len(days)
+    # This takes seconds; work that grew with the square of a file's length would take an hour.
+    assert time.monotonic() - started < 300
