@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from acequia.domain import CROP_CATEGORIES, VOLUME_RANGE
-from acequia.functions.numeric import all_known, clip, lookup
+from acequia.functions.numeric import all_known, clip, finite, lookup
 
 SOLAR_CONSTANT = 0.082  # MJ/m²/min
 MINUTES_PER_DAY = 1440
@@ -41,7 +41,8 @@ def hargreaves_eto(tmean: Column, tmin: Column, tmax: Column, ra: Column) -> Col
     `ra` enters in MJ/m²/day without conversion to evaporated water, which is the scale that the
     valid ranges and the stored models are built on.
     """
-    return _not_negative(0.0023 * (tmean + 17.8) * F.sqrt(_not_negative(tmax - tmin)) * ra)
+    estimate = 0.0023 * (tmean + 17.8) * F.sqrt(_not_negative(tmax - tmin)) * ra
+    return finite(_not_negative(estimate))
 
 
 def saturation_pressure(temperature: Column) -> Column:
@@ -54,9 +55,14 @@ def actual_pressure(temperature: Column, humidity: Column) -> Column:
     return saturation_pressure(temperature) * humidity / 100
 
 
+def pressure_gap(temperature: Column, humidity: Column) -> Column:
+    """Saturation less actual pressure in kPa, unguarded: faulty input makes it negative or infinite."""
+    return saturation_pressure(temperature) * (1 - humidity / 100)
+
+
 def pressure_deficit(temperature: Column, humidity: Column) -> Column:
     """How much vapour pressure the air lacks to saturation, in kPa."""
-    return _not_negative(saturation_pressure(temperature) * (1 - humidity / 100))
+    return finite(_not_negative(pressure_gap(temperature, humidity)))
 
 
 def crop_coefficient(category: Column) -> Column:

@@ -24,14 +24,15 @@ class Reach:
     """
 
     def __init__(self, commit: int, *messages: DataFrame) -> None:
-        self._devices = union_all(messages).groupBy("device_id").agg(F.min("event_time").alias("_since"))
+        self._messages = union_all(messages)
+        self._devices = self._messages.groupBy("device_id").agg(F.min("event_time").alias("_since"))
         # All that a table holds after the first commit came with these messages.
         self._is_everything = commit == 0
 
     @cached_property
     def start(self) -> Column:
         """The earliest time reached for any device, as a constant; null without messages."""
-        micros = self._devices.agg(F.unix_micros(F.min("_since"))).first()[0]
+        micros = self._messages.agg(F.unix_micros(F.min("event_time"))).first()[0]
         return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
     def within(self, stored: DataFrame) -> DataFrame:

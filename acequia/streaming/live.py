@@ -41,7 +41,7 @@ def run_live_loop(
 def issue_commands(
     spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
-    """Keep the table `commands`: every switch of a device's model-driven or manual line."""
+    """Keep the tables `commands` and `lines`: every switch of a device's two lines, and their state."""
     return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), [CommandLog], output, pace)
 
 

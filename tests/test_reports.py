@@ -75,3 +75,9 @@ def test_the_labelling_rule_agrees_fully_with_a_dataset_that_it_labelled(spark,
     built = datasets.final_dataset_build(spark, awkward_dir).toArrow().to_pylist()
     agreement = datasets.label_rule_agreement(spark, write_tables(tmp_path, labelled_days=built))
     assert tuples(agreement, "categorie", "accuracy", "rmse") == [(1, 1, 0), (2, 1, 0), (3, 1, 0)]
+
+
+def test_a_deficit_that_overflows_is_repaired_to_its_upper_limit(spark, tmp_path):
+    ids = {"row_id": 1, "site_id": 1, "obs_date": date(2022, 1, 1), "categorie": 1}
+    data_dir = write_tables(tmp_path, field_days=[{**ids, "tmean": -240.0, "humidite": 50.0, "vpd": 1.0}])
+    assert tuples(datasets.physical_repair(spark, data_dir), "vpd", "vpd_repaired") == [(5, True)]
