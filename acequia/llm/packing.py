@@ -25,6 +25,7 @@ from acequia.sources.storage import stage
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 * 2**20
+MIN_BUNDLE_PIECES = 4
 PLACED = 0
 
 
@@ -79,25 +80,26 @@ def assemble(packed: DataFrame) -> DataFrame:
     """The sequences of packed pieces: `sequence_id`, `ids`, and the `doc_ids` and `offsets` of their pieces."""
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     ids = F.aggregate("members.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    sequences = packed.groupBy("sequence_id").agg(members)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("members.doc_id").alias("doc_ids"), F.col("members.offset").alias("offsets")
-    )
+    listed = (F.col(f"members.{name}").alias(f"{name}s") for name in ("doc_id", "offset"))
+    return packed.groupBy("sequence_id").agg(members).select("sequence_id", ids.alias("ids"), *listed)
 
 
-class Step(NamedTuple):
-    """What the sweeps of one step must know. The arrays are indexed by size.
+class Bundling(NamedTuple):
+    """Pieces of up to `longest` tokens go in bundles of about `tokens`, each of which claims a gap of `claim`."""
 
-    A gap takes one piece in a step. Where that would need many steps, pieces of up to `bundle_tokens`
-    go in bundles of about so many tokens, each of which claims a gap of `bundle_claim`.
-    """
+    longest: int = 0
+    tokens: int = 1
+    claim: int = 0
+
+
+class Step(NamedTuple):
+    """What the sweeps of one step must know. The arrays are indexed by size."""
 
     fresh: int
     shortest: int
     depth_above: np.ndarray
     gaps: np.ndarray
-    bundle_tokens: int
-    bundle_claim: int
+    bundling: Bundling
     first_bundle_depth: int
     bundled_before: np.ndarray
 
@@ -109,18 +111,31 @@ def plan_step(waiting: np.ndarray, gaps: np.ndarray) -> Step:
     fresh = _sequences_needed(waiting, gaps)
     gaps = gaps + fresh * (sizes == sizes[-1])
 
-    # Bundle the sizes that have tokens enough to fill every usable gap twice.
-    bundle_tokens = int(np.flatnonzero(np.cumsum(waiting * sizes) >= 2 * sizes * gaps[shortest:].sum())[-1])
-    bundled = np.where(sizes <= bundle_tokens, waiting, 0)
-    claims = waiting - bundled
-    bundles = int(bundled @ sizes - shortest) // bundle_tokens + 1 if bundle_tokens else 0
-    bundle_claim = bundle_tokens + int(np.flatnonzero(bundled)[-1]) - 1 if bundle_tokens else 0
+    bundling = _choose_bundling(waiting, gaps * (sizes >= shortest))
+    bundled = waiting * (sizes <= bundling.longest)
+    singles = waiting - bundled
+    bundles = int(bundled @ sizes - shortest) // bundling.tokens + 1 if bundled.any() else 0
 
-    balance = gaps - claims - bundles * (sizes == bundle_claim)
+    balance = gaps - singles - bundles * (sizes == bundling.claim)
     depth_above = _from_here_up(balance) - balance
-    first_bundle_depth = int((depth_above + gaps - claims)[bundle_claim])
+    first_bundle_depth = int((depth_above + gaps - singles)[bundling.claim])
     bundled_before = _from_here_up(bundled * sizes) - bundled * sizes
-    return Step(fresh, shortest, depth_above, gaps, bundle_tokens, bundle_claim, first_bundle_depth, bundled_before)
+    return Step(fresh, shortest, depth_above, gaps, bundling, first_bundle_depth, bundled_before)
+
+
+def _choose_bundling(waiting: np.ndarray, gaps: np.ndarray) -> Bundling:
+    """The bundles that place the most pieces in the gaps that longer pieces leave, if that beats one for each gap.
+
+    A gap takes one claim in a step, so without bundles a corpus of short texts would need hundreds of steps.
+    """
+    sizes = np.arange(len(waiting))
+    longest = np.maximum.accumulate(sizes * (waiting > 0))[sizes // MIN_BUNDLE_PIECES]
+    claims = sizes + longest - 1
+    pieces, tokens = np.cumsum(waiting)[longest], np.cumsum(waiting * sizes)[longest]
+    spare_gaps = np.append(_from_here_up(gaps), 0).take(claims, mode="clip") - (waiting.sum() - pieces)
+    placed = pieces * np.clip(sizes * spare_gaps / np.maximum(tokens, 1), 0, 1)
+    best = int(placed.argmax())
+    return Bundling(int(longest[best]), best, int(claims[best])) if placed[best] > gaps.sum() else Bundling()
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
@@ -139,14 +154,14 @@ def _sweep(ranked: DataFrame, step: Step, capacity: int) -> DataFrame:
     def at_size(values: np.ndarray) -> Column:
         return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[size]
 
-    in_bundle = ~is_gap & (size <= step.bundle_tokens)
-    bundle = F.floor((at_size(step.bundled_before) + rank * size) / max(step.bundle_tokens, 1))
+    in_bundle = ~is_gap & (size <= step.bundling.longest)
+    bundle = F.floor((at_size(step.bundled_before) + rank * size) / step.bundling.tokens)
     depth = (
         F.when(is_gap, at_size(step.depth_above) + rank + 1)
         .when(in_bundle, step.first_bundle_depth - bundle)
         .otherwise(at_size(step.depth_above + step.gaps) - rank)
     )
-    claim = F.when(in_bundle, _waiting(step.bundle_claim)).otherwise(F.col("run"))
+    claim = F.when(in_bundle, _waiting(step.bundling.claim)).otherwise(F.col("run"))
     order = F.desc("claim"), F.desc("run"), "rank"
     gap = F.last(F.when(is_gap, F.struct("key", size.alias("size"))), ignorenulls=True)
     matched = ranked.withColumns({"depth": depth, "claim": claim, "tokens": F.when(is_gap, 0).otherwise(size)})
