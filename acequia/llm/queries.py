@@ -120,7 +120,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Score documents by what the folder's labelled ones teach. Lacking URLs, `source` is their host and `lang` their path."""
+    """Score documents by what the folder's labelled ones teach. `source` stands for their host, `lang` for the path."""
     known, labels = (corpus_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, fit_quality(known, labels), host=F.col("source"), path=F.col("lang"))
 

@@ -6,7 +6,7 @@ travels with the scoring tasks and the corpus is scored in one pass without a sh
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,13 +41,13 @@ class Ftrl:
     At most `max_rows` labelled documents are learnt from, in shards of about `shard_bytes` of text.
     """
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 4.0
     l2: float = 0.0
     epochs: int = 8
     min_documents: int = 2
-    phrase_value: float = 0.5
+    phrase_value: float = 0.3
     max_rows: int = 50_000
     shard_bytes: int = 16 * 2**20
 
