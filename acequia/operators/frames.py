@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,11 @@ from acequia.errors import MissingColumnsError
 from acequia.functions.numeric import finite
 
 
+def by_name(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks, as a user's header may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def missing_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that the table lacks."""
     present = set(frame.columns)
@@ -27,7 +32,7 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
 
 def nullify_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinities into nulls, which aggregates skip and comparisons do not match."""
-    return frame.withColumns({name: finite(F.col(name)) for name, kind in frame.dtypes if kind == "double"})
+    return frame.withColumns({name: finite(by_name(name)) for name, kind in frame.dtypes if kind == "double"})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

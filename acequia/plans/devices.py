@@ -13,15 +13,17 @@ from acequia.operators.messages import setting_periods
 from acequia.plans.result import JobResult, finish
 from acequia.sources import schemas
 from acequia.sources.readers import read_days, read_parquet, read_sites
-from acequia.sources.writers import replace_days, write_table
+from acequia.sources.writers import replace_days, spares_inputs, write_table
 
 
+@spares_inputs
 def record_settings(spark: SparkSession, events: str, output: str) -> JobResult:
     """Write the periods for which each device's category, surface and manual override held."""
     written = write_table(setting_periods(read_parquet(spark, events, schemas.CONTROL_EVENTS)), output)
     return finish("record_settings", written.table, **written.figures)
 
 
+@spares_inputs
 def roll_up_days(
     spark: SparkSession,
     ticks: str,
@@ -31,15 +33,16 @@ def roll_up_days(
     start: date | None = None,
     end: date | None = None,
 ) -> JobResult:
-    """Roll device messages up into daily dataset rows. Days in the period replace those stored."""
+    """Roll device messages up into daily dataset rows. All stored days of the period are replaced."""
     days = daily_features(
         _between(read_parquet(spark, ticks, schemas.SENSOR_TICKS), start, end),
         _between(read_parquet(spark, polls, schemas.WEATHER_POLLS), start, end),
         read_sites(spark, sites),
     )
-    return finish("roll_up_days", replace_days(days, output), start=start, end=end)
+    return finish("roll_up_days", replace_days(days, output, start, end), start=start, end=end)
 
 
+@spares_inputs
 def calibrate_sensors(spark: SparkSession, ticks: str, soil: str, output: str) -> JobResult:
     """Learn a correction for each device's moisture probe from the soil logs of its site."""
     logs = read_days(spark, soil, schemas.SOIL_DAYS)

@@ -1,13 +1,12 @@
 """What a batch job hands back: its table and a report."""
 
 import json
-import logging
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-log = logging.getLogger("acequia")
+from acequia.session import log
 
 
 class JobResult(NamedTuple):

@@ -2,18 +2,22 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from acequia.errors import MissingInputError
 from acequia.functions.dates import iso_date
 from acequia.functions.parsing import decimal_number, integer_number, truncated_number
-from acequia.operators.frames import literal_table, nullify_non_finite, require_columns
-from acequia.session import apply_defaults
+from acequia.operators.frames import by_name, nullify_non_finite, require_columns
+from acequia.session import apply_defaults, log
 from acequia.sources import schemas, storage
 
 SINGLE_SITE_ID = 0
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
+# CSV is read line by line, so that files can be split and a stray quote spoils one line only. Quoted line
+# breaks are understood if this setting is true, or in an output of this library that carries the marker.
+MULTI_LINE_SETTING = "spark.acequia.csv.multiLine"
+MULTI_LINE_MARKER = "_MULTILINE"
 
 _FROM_TEXT = {"double": decimal_number, "int": truncated_number, "bigint": integer_number, "date": iso_date}
 
@@ -51,11 +55,13 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
     return nullify_non_finite(reader.parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str, keep_others: bool = False) -> DataFrame:
     """Those of the declared columns that a user's Parquet or CSV table has, in their declared types.
 
     Absent columns stay absent, so that a job can tell them from empty ones. Text that cannot be
     read as its column's type becomes null. Of a published table, the newest version is read.
+    Undeclared columns follow as stored with `keep_others`; otherwise the log names them.
+    A CSV line with an unclosed quote or too many fields fails the job, which names its file.
     """
     _require_path(spark, path)
     if (newest := storage.last_version(spark, path)) >= 0:
@@ -65,16 +71,24 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored = _read_csv(spark, path) if holds_csv else spark.read.parquet(path)
     kinds = dict(stored.dtypes)
     declared = [field for field in StructType.fromDDL(schema) if field.name in kinds]
-    return nullify_non_finite(stored.select(*(_conform(field, kinds[field.name]) for field in declared)))
+    others = stored.drop(*(field.name for field in declared)).columns
+    if others and not keep_others:
+        log.warning("%s: ignoring the columns %s", path, ", ".join(others))
+    conformed = (_conform(field, kinds[field.name]) for field in declared)
+    return nullify_non_finite(stored.select(*conformed, *map(by_name, others if keep_others else [])))
 
 
 def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """`read_table` for daily rows, with a `row_id` and a `site_id` even if the files have none.
+    """`read_table` for daily rows, `with_ids`."""
+    return with_ids(read_table(spark, path, schema))
+
+
+def with_ids(days: DataFrame) -> DataFrame:
+    """Daily rows with a `row_id` and a `site_id` even if their files have none.
 
     A file without site ids describes one site. Rows without ids are numbered in file order and
     staged, so that every later pass sees the same numbers.
     """
-    days = read_table(spark, path, schema)
     if "site_id" not in days.columns:
         days = days.select(F.lit(SINGLE_SITE_ID).cast("bigint").alias("site_id"), "*")
     if "row_id" not in days.columns:
@@ -82,13 +96,6 @@ def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return days
 
 
-def read_optional_days(spark: SparkSession, path: str | None, schema: str, when_absent: str) -> DataFrame:
-    """`read_days`, or an empty table of the layout `when_absent` if there is nothing at the path."""
-    if path is None or not storage.exists(spark, path):
-        return literal_table(spark, [], when_absent)
-    return read_days(spark, path, schema)
-
-
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """The table of sites, which must at least give their latitudes."""
     sites = read_table(spark, path, schemas.SITES)
@@ -101,19 +108,32 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted CSV field holds a line break. Only then must files be read unsplit."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as text columns under the tables' names. Of equally headed columns, the first counts."""
-    reader = spark.read.options(escape='"', multiLine=spans_lines(spark, path))
+    multi_line = storage.exists(spark, storage.inside(path, MULTI_LINE_MARKER))
+    reader = spark.read.options(escape='"', multiLine=multi_line or spark.conf.get(MULTI_LINE_SETTING, "false"))
     names = {header: name for name, header in schemas.CSV_HEADERS.items()}
-    headers = [names.get(header, header) for header in reader.csv(path).first() or []]
-    unique = (name if name and headers.index(name) == place else f"_{place}" for place, name in enumerate(headers))
+    written = [header or "" for header in reader.csv(path).first() or []]
+    if not (headers := [names.get(header, header) for header in written]):
+        return spark.range(0).select()
     # Spark can check that all files have the same header only if no name in it is repeated.
-    return reader.csv(path, header=True, enforceSchema=len(set(headers)) < len(headers)).toDF(*unique)
+    repeats = len(set(map(str.lower, written))) < len(written)
+    fields = [*(map(str, range(len(written))) if repeats else written), "_corrupt_record"]
+    layout = StructType([StructField(name, StringType()) for name in fields])
+    reader = reader.schema(layout).options(columnPruning=False, enforceSchema=repeats)
+    lines = reader.csv(path, header=True).toDF(*map(str, range(len(headers))), "odd_line")
+    folded = [name.lower() for name in headers]
+    firsts = (folded.index(name) for name in dict.fromkeys(folded) if name)
+    named = (F.col(str(place)).alias(headers[place]) for place in firsts)
+    return lines.where(_unless_malformed(F.col("odd_line"), F.col("0"), len(headers))).select(*named)
+
+
+def _unless_malformed(line: Column, first_field: Column, width: int) -> Column:
+    """True, or an error for a line that cannot be split as its writer meant. A short line just ends in nulls."""
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    malformed = unquoted.contains('"') | (F.regexp_count(unquoted, F.lit(",")) >= width)
+    complaint = F.format_string("%s has a malformed line, which begins with %.80s", F.input_file_name(), first_field)
+    return F.when(malformed, F.raise_error(complaint)).otherwise(True)
 
 
 def _conform(field: StructField, stored_kind: str) -> Column:

@@ -64,10 +64,11 @@ TABLES = {
     "labelled_days": LABELLED_DAYS,
     "model_bundles": MODEL_BUNDLES,
     "sensor_ticks": SENSOR_TICKS,
+    "calibration_ticks": SENSOR_TICKS,
     "level_ticks": LEVEL_TICKS,
     "control_events": CONTROL_EVENTS,
     "weather_polls": WEATHER_POLLS,
 }
 
 # Columns that CSV files head differently from the tables.
-CSV_HEADERS = {"obs_date": "date", "ra": "Ra", "eto": "ETo", "vpd": "VPD"}
+CSV_HEADERS = {"obs_date": "date", "ra": "Ra", "eto": "ETo", "vpd": "VPD", "kc": "Kc"}

@@ -3,8 +3,10 @@
 import hashlib
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acequia.errors import JobError
 
@@ -44,8 +46,47 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete that no single write fills."""
-    file_system, location = _resolve(spark, inside(folder, COMPLETE_MARKER))
-    file_system.create(location).close()
+    write_note(spark, inside(folder, COMPLETE_MARKER))
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which there is nothing yet."""
+    (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise JobError(f"cannot move {source} to {target}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names from the root of its file system to a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies in it, however the two are spelt."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _resolve(spark, name)
+        return inside(file_system.makeQualified(location).toString(), "")
+
+    return in_full(path).startswith(in_full(folder))
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -67,14 +108,13 @@ def last_version(spark: SparkSession, folder: str) -> int:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:
-    """A short name that changes when the files at the paths or the settings change."""
+    """A short name that changes with the settings, and with the name, size or time of any file at the paths."""
 
     def state(path: str) -> tuple | None:
-        file_system, location = _resolve(spark, path)
-        if not file_system.exists(location):
+        if not exists(spark, path):
             return None
-        content = file_system.getContentSummary(location)
-        return content.getLength(), content.getFileCount(), file_system.getFileStatus(location).getModificationTime()
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
     described = repr(([(path, state(path)) for path in paths], settings))
     return hashlib.sha256(described.encode()).hexdigest()[:16]

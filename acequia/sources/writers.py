@@ -1,15 +1,27 @@
-"""Writing outputs: replacing a table, replacing some of its days, and publishing a new version."""
+"""Writing outputs: replacing a table, replacing some of its days, and publishing a new version.
 
+An output is written beside its location and renamed into place once it is complete, so a failed job leaves
+the earlier one as it was. Only folders that carry this library's marker are replaced, and they are not
+deleted but kept in `_replaced` beside the output, for the storage's retention rules.
+"""
+
+import inspect
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from functools import wraps
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.errors import OccupiedOutputError
+from acequia.operators.frames import by_name
 from acequia.sources import schemas, storage
-from acequia.sources.readers import is_csv, spans_lines
+from acequia.sources.readers import MULTI_LINE_MARKER, is_csv
 
+OUTPUT_MARKER = "_ACEQUIA"
+DAY_PREFIX = "obs_date="
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -44,16 +56,41 @@ def write_csv(frame: DataFrame, path: str) -> Written:
 
 def write_json(frame: DataFrame, path: str) -> DataFrame:
     """Replace the output at `path` by UTF-8 JSON lines, and return them as read back."""
-    require_replaceable(frame.sparkSession, path)
-    frame.write.options(**storage.MARK_COMPLETE).json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    writer = frame.write.options(**storage.MARK_COMPLETE, encoding="UTF-8", ignoreNullFields=False)
+    replace_folder(frame.sparkSession, path, writer.json)
     return frame.sparkSession.read.schema(frame.schema).json(path)
 
 
-def replace_days(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the days that occur in `frame` in a table partitioned by `obs_date`; others stay."""
-    writer = frame.hint("rebalance", "obs_date").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="obs_date")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a new folder, and then put that in the place of the output at `path`."""
+    require_replaceable(spark, path)
+    draft = _aside(path, "_drafts")
+    write(draft)
+    storage.write_note(spark, storage.inside(draft, OUTPUT_MARKER))
+    if storage.exists(spark, path):
+        storage.move(spark, path, _aside(path, "_replaced"))
+    storage.move(spark, draft, path)
+
+
+def replace_days(frame: DataFrame, path: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Replace all days from `start` to `end` in a table partitioned by `obs_date`; others stay.
+
+    The period is by default that of the new rows, which must lie within it. A day without any ends up empty.
+    """
+    spark = frame.sparkSession
+    require_replaceable(spark, path)
+    draft, replaced = _aside(path, "_drafts"), _aside(path, "_replaced")
+    frame.hint("rebalance", "obs_date").write.parquet(draft, partitionBy="obs_date")
+    storage.write_note(spark, storage.inside(path, OUTPUT_MARKER))
+
+    stored, new = (storage.matching_names(spark, folder, f"{DAY_PREFIX}*") for folder in (path, draft))
+    bounds = [*new, *(f"{DAY_PREFIX}{day}" for day in (start, end) if day)]
+    for day in sorted({*stored, *new}):
+        if day in stored and bounds and min(bounds) <= day <= max(bounds):
+            storage.move(spark, storage.inside(path, day), storage.inside(replaced, day))
+        if day in new:
+            storage.move(spark, storage.inside(draft, day), storage.inside(path, day))
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def publish(
@@ -65,14 +102,35 @@ def publish(
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output location that holds anything but what an earlier write left there."""
-    if storage.is_complete(spark, path):
+    """Refuse an output location that holds anything but an earlier output of this library."""
+    if storage.exists(spark, storage.inside(path, OUTPUT_MARKER)):
         return
-    foreign = [name for name in storage.matching_names(spark, path, "*") if not name.startswith(("_", ".", "part-"))]
-    if foreign or storage.is_file(spark, path):
+    if storage.is_file(spark, path) or storage.matching_names(spark, path, "*"):
         raise OccupiedOutputError(f"{path} is not an earlier output and will not be replaced")
 
 
+def spares_inputs(job: Callable) -> Callable:
+    """Make a job refuse an `output` that is one of its other locations, lies in one, or would replace one."""
+
+    @wraps(job)
+    def checked(spark: SparkSession, *arguments: Any, **named: Any) -> Any:
+        given = inspect.signature(job).bind(spark, *arguments, **named).arguments
+        output = given.pop("output")
+        is_replaced = storage.exists(spark, storage.inside(output, OUTPUT_MARKER))
+        for source in (value for value in given.values() if isinstance(value, str)):
+            if storage.is_within(spark, output, source) or is_replaced and storage.is_within(spark, source, output):
+                raise OccupiedOutputError(f"the output {output} overlaps the input {source}")
+        return job(spark, *arguments, **named)
+
+    return checked
+
+
+def _aside(path: str, purpose: str) -> str:
+    """A new path near an output, under a name that readers of the parent folder skip."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{purpose}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def _write(
     frame: DataFrame,
     path: str,
@@ -80,8 +138,7 @@ def _write(
     columns: Sequence[str] | None,
     figures: Mapping[str, Column] | None,
 ) -> Written:
-    require_replaceable(frame.sparkSession, path)
-    columns = columns or frame.columns
+    columns = [by_name(name) for name in columns or frame.columns]
     # Spark prunes no columns below an observation, so drop them first if no figure needs them.
     frame = frame if figures else frame.select(*columns)
     counts = {"rows_written": F.count(F.lit(1)), **(figures or {})}
@@ -92,13 +149,22 @@ def _write(
 
 
 def _save_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**storage.MARK_COMPLETE).parquet(path, mode="overwrite")
+    replace_folder(rows.sparkSession, path, rows.write.options(**storage.MARK_COMPLETE).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _save_csv(rows: DataFrame, path: str) -> DataFrame:
-    headed = rows.withColumnsRenamed(schemas.CSV_HEADERS)
-    headed.write.options(**storage.MARK_COMPLETE, **CSV_OPTIONS).csv(path, mode="overwrite")
-    spark = rows.sparkSession
-    multi_line = any(kind == "string" for _, kind in rows.dtypes) and spans_lines(spark, path)
-    return spark.read.schema(headed.schema).options(**CSV_OPTIONS).csv(path, multiLine=multi_line).toDF(*rows.columns)
+    """Line breaks in texts are noticed during the write, and marked for readers, who must then not split files."""
+    spark, seen = rows.sparkSession, Observation()
+    texts = F.concat_ws("", *(by_name(name) for name, kind in rows.dtypes if kind == "string"))
+    breaks = F.count_if(texts.rlike("[\r\n]")).alias("breaks")
+    headed = rows.observe(seen, breaks).withColumnsRenamed(schemas.CSV_HEADERS)
+
+    def write(folder: str) -> None:
+        headed.write.options(**storage.MARK_COMPLETE, **CSV_OPTIONS).csv(folder)
+        if seen.get["breaks"]:
+            storage.write_note(spark, storage.inside(folder, MULTI_LINE_MARKER))
+
+    replace_folder(spark, path, write)
+    reader = spark.read.schema(headed.schema).options(**CSV_OPTIONS)
+    return reader.csv(path, multiLine=seen.get["breaks"] > 0).toDF(*rows.columns)

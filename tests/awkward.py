@@ -43,6 +43,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "level_ticks": maker.messages("tick_id", 400, maker.level_tick),
         "control_events": maker.messages("event_id", 160, maker.control_event),
         "weather_polls": maker.messages("poll_id", 160, maker.poll),
+        "calibration_ticks": maker.messages("tick_id", 100, maker.sensor_tick),
     }
 
 
