@@ -1,7 +1,7 @@
 """Tables of models, and loading them for scoring within a size limit."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -32,6 +32,8 @@ class Registry:
     sizes: Mapping[int, int]
     build: Callable[[Record], Model]
     max_bytes: int = MAX_SHIPPED_BYTES
+    # The last shipment, which narrower registries share, so that a stream loads its models once.
+    loaded: dict[tuple[int, ...], dict[int, Model]] = field(default_factory=dict)
 
     @property
     def ids(self) -> list[int]:
@@ -45,8 +47,12 @@ class Registry:
 
     def newest(self) -> "Registry":
         """The registry of the newest model alone."""
-        records = self.records.where(F.col("model_id") == self.newest_id)
-        return replace(self, records=records, sizes={self.newest_id: self.sizes[self.newest_id]})
+        return self.only([self.newest_id])
+
+    def only(self, ids: list[int]) -> "Registry":
+        """The registry of some of the models."""
+        records = self.records.where(F.col("model_id").isin(ids))
+        return replace(self, records=records, sizes={model_id: self.sizes[model_id] for model_id in ids})
 
     def newest_model(self) -> Model:
         """The newest model, ready to be used in tasks."""
@@ -75,8 +81,14 @@ class Registry:
         yield self._load(group)
 
     def _load(self, ids: list[int]) -> dict[int, Model]:
-        records = self.records.where(F.col("model_id").isin(ids)).collect()
-        return {record["model_id"]: self.build(record) for record in records}
+        if (models := self.loaded.get(tuple(ids))) is None:
+            models = {record["model_id"]: self.build(record) for record in self.only(ids).records.collect()}
+            for model_id, model in models.items():
+                if model.last_feature() >= len(FEATURES):
+                    raise ModelError(f"model {model_id} splits on f{model.last_feature()}, which is not a feature")
+            self.loaded.clear()
+            self.loaded[tuple(ids)] = models
+        return models
 
 
 def read_models(spark: SparkSession, path: str) -> Registry:

@@ -1,6 +1,7 @@
 """The part of scoring that runs inside tasks: stored trees as arrays, applied to a batch of rows."""
 
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
@@ -23,15 +24,16 @@ def flatten_tree(text: str, features: Sequence[str]) -> list[dict]:
 
     A split names its feature directly or as fN; an unknown name stands for the first feature.
     """
-    places = {alias: place for place, name in enumerate(features) for alias in (name, f"f{place}")}
+    places = {name: place for place, name in enumerate(features)}
     nodes = []
     pending = [(json.loads(text), {}, "", [])]
     while pending:
         stored, parent, link, path = pending.pop()
+        name = stored.get("split", "")
         node = {
             "node_id": len(nodes),
             "is_leaf": "leaf" in stored,
-            "feature": places.get(stored.get("split"), 0),
+            "feature": int(name[1:]) if re.fullmatch("f[0-9]+", name) else places.get(name, 0),
             "threshold": float(stored.get("split_condition", 0)),
             "leaf_value": float(stored.get("leaf", 0)),
             "left_id": 0,
@@ -131,6 +133,10 @@ class Model(NamedTuple):
             {task: [Tree.from_nodes(nodes) for nodes in flat[task]] for task in TASKS},
         )
 
+    def last_feature(self) -> int:
+        """The greatest feature number that a split tests."""
+        return max((split[1] for trees in self.trees.values() for tree in trees for split in tree.splits), default=0)
+
     def walk(self, task: str, features: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
         """Each tree of a task with the leaves that the rows reach in it."""
         z = np.ascontiguousarray((features - self.means) / self.scales)

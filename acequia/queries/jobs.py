@@ -11,9 +11,11 @@ from acequia.sources.storage import new_folder
 from acequia.streaming.runner import Pace, StreamJob
 
 
-def run(job: Callable[..., JobResult], spark: SparkSession, data_dir: str, **tables: str) -> DataFrame:
+def run(
+    job: Callable[..., JobResult], spark: SparkSession, data_dir: str, options: dict | None = None, **tables: str
+) -> DataFrame:
     """The table that a batch job writes. `tables` names the table to use for each of its inputs."""
-    return job(spark, **_locations(job, spark, data_dir, tables)).table
+    return job(spark, **_locations(job, spark, data_dir, tables), **(options or {})).table
 
 
 def drain(job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, **tables: str) -> StreamJob:

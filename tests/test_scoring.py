@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acequia.domain import FEATURES
-from acequia.errors import MissingInputError, ModelError
+from acequia.errors import MissingInputError, ModelError, ValidationError
 from acequia.models.registry import read_models
 from acequia.models.scoring import score
 from acequia.models.trees import Model, flatten_tree, nest_tree
@@ -18,7 +18,7 @@ from acequia.queries import scoring as queries
 from acequia.queries.sql import statement
 from acequia.sources.readers import location, table
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import bundle, leaf, split, tuples, write_rows
+from tests.tables import bundle, leaf, split, tuples, write_rows, write_tables
 
 STUMP = split("eto", 4.0, leaf(-1.0), leaf(1.0))
 
@@ -110,7 +110,34 @@ def test_an_export_holds_all_that_a_device_needs(spark, tmp_path):
     assert exported.report["scores_alike"]
 
 
-def test_an_export_that_rounding_spoils_is_noticed(spark, tmp_path):
+@pytest.mark.parametrize("task", ["status", "volume"])
+def test_an_export_that_rounding_spoils_fails_and_writes_nothing(spark, tmp_path, task):
+    trees = {"status": [leaf(1.0)], "volume": [STUMP], task: [split("categorie", 2.0000001, leaf(-1.0), leaf(1.0))]}
+    models = write_rows(tmp_path / "models", "model_bundles", [bundle(1, **trees)])
+    with pytest.raises(ValidationError, match="does not score like"):
+        scoring.export_models(spark, models, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert not scoring.export_models(spark, models, str(tmp_path / "out"), despite_mismatch=True).report["scores_alike"]
+
+
+def test_an_export_that_changes_a_single_standard_scenario_is_noticed(spark, tmp_path):
     fragile = bundle(1, [split("eto", 4.0000001, leaf(-1.0), leaf(1.0))], [STUMP])
-    exported = scoring.export_models(spark, write_rows(tmp_path / "models", "model_bundles", [fragile]), str(tmp_path))
-    assert not exported.report["scores_alike"]
+    with pytest.raises(ValidationError, match="does not score like"):
+        scoring.export_models(spark, write_rows(tmp_path / "models", "model_bundles", [fragile]), str(tmp_path))
+
+
+def test_a_spoiled_volume_leaf_fails_the_export(spark, tmp_path, monkeypatch):
+    rounded = scoring.nodes.device_nodes
+    # Damage made up for the test, in a leaf that no standard scenario reaches.
+    spoiled = F.expr("if(task = 'volume' AND node_id = 2, float(9), leaf_value)")
+    monkeypatch.setattr(scoring.nodes, "device_nodes", lambda nodes: rounded(nodes).withColumn("leaf_value", spoiled))
+    stored = bundle(1, [STUMP], [split("vpd", 3.0, leaf(1.0), leaf(2.0))])
+    with pytest.raises(ValidationError, match="does not score like"):
+        scoring.export_models(spark, write_rows(tmp_path / "models", "model_bundles", [stored]), str(tmp_path))
+
+
+def test_a_split_on_a_feature_beyond_the_list_is_exported_but_never_scored(spark, tmp_path):
+    data_dir = write_tables(tmp_path, model_bundles=[bundle(1, [split("f7", 0.5, leaf(1), leaf(2))], [leaf(1)])])
+    assert tuples(queries.model_export(spark, data_dir).where("NOT is_leaf"), "feature") == [(7,)]
+    with pytest.raises(ModelError, match="f7"):
+        scoring.try_scenarios(spark, location(data_dir, "model_bundles"))
