@@ -5,7 +5,7 @@ A redelivered message equals the original in every column, and counts once in ev
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions import sensors
@@ -45,16 +45,17 @@ def soil_readings(ticks: DataFrame) -> DataFrame:
     )
 
 
-def controller_readings(ticks: DataFrame) -> DataFrame:
+def controller_readings(ticks: DataFrame, *also: Column) -> DataFrame:
     """The ticks that a controller scores: those with both readings, a disconnected probe as its marker."""
     return ticks.where(all_known("moisture_adc", "probe_temp")).select(
         *TICK,
         sensors.moisture_percent(F.col("moisture_adc")).alias("soil_moisture"),
         sensors.displayed_temperature(F.col("probe_temp")).alias("soil_temp"),
+        *also,
     )
 
 
-def setting_events(events: DataFrame) -> DataFrame:
+def setting_events(events: DataFrame, *also: Column) -> DataFrame:
     """The app events that set something, as `setting` and `setting_value`."""
     setting, sent = F.col("setting"), F.col("int_value")
     value = (
@@ -65,7 +66,7 @@ def setting_events(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("pin").isin(*SETTING_PINS) & sent.isNotNull())
         .withColumn("setting", lookup(F.col("pin"), SETTING_PINS))
-        .select("event_id", "device_id", "event_time", "setting", value.alias("setting_value"))
+        .select("event_id", "device_id", "event_time", "setting", value.alias("setting_value"), *also)
     )
 
 

@@ -9,7 +9,7 @@ DECISION_TABLES = {"ticks": "sensor_ticks", "events": "control_events", "models"
 
 
 def live_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision log of the whole live loop, which also keeps commands, dashboard and alerts.
+    """The decision log of the whole live loop, which also keeps commands, usage, dashboard and alerts.
 
     Ticks are decided as a controller decides them: with assumed weather, and even on faulty input,
     which is marked `suspect`.

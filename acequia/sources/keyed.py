@@ -4,23 +4,32 @@ Each numbered commit writes only the rows it changes, into a folder of its own;
 winning version of every key. Nothing is rewritten in place, so a stopped run leaves the table
 readable, and repeating a commit, as a restarted stream does, has no effect.
 
-To keep the folders that a read needs few, every 16th commit also takes in the 15 before it,
-every 256th the 255 before it, and so on. Folders taken in are no longer read, but are left for
-the storage's retention rules to remove.
+To keep the folders that a read needs few, a period that 15 commits have changed is folded into the
+next one, 15 such folds likewise, and so on. Periods that no longer change are never rewritten. Each
+commit notes which folders then hold each period; `superseded` lists the others for retention.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.errors import MissingInputError
 from acequia.operators.frames import latest_per_key, literal_table
 from acequia.sources import schemas, storage
 
 FOLD = 16
 PERIOD = "period"
+HOLDINGS = "_holdings.json"
+LATEST = "_latest"
+# Small pages let a filter on the leading `cluster` column skip nearly all of a file.
+WRITE_OPTIONS = {"parquet.page.row.count.limit": "1024", **dict.fromkeys(storage.MARK_COMPLETE, "false")}
 
+# For the folder name of each period, the commits that hold its rows, oldest first, each with its level of folding.
+Holdings = dict[str, list[tuple[int, int]]]
 Scope = Callable[[DataFrame], DataFrame]
 
 
@@ -31,6 +40,7 @@ class Layout:
     `period` derives the date by which files are partitioned; it must never change for a key.
     Among a key's versions the greatest in `precedence` wins, and then the latest commit.
     Rows of an `append_only` table are never revised, so reading it needs no shuffle.
+    Files are sorted by the columns `cluster`, so that filters on these skip the other rows.
     """
 
     schema: str
@@ -38,34 +48,79 @@ class Layout:
     period: Callable[[], Column] | None = None
     precedence: Sequence[str] = ()
     append_only: bool = False
+    cluster: Sequence[str] = ()
 
 
-class KeyedTable:
-    """A table of some layout at a location. Commits are numbered from 0 without gaps."""
+class Commits:
+    """The folders of a keyed table at a location. Commits are numbered from 0 without gaps."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.layout = layout
-        self.columns = schemas.names(layout.schema)
 
     def last_commit(self) -> int:
-        """The number of the latest complete commit, -1 if there is none."""
-        return storage.last_version(self.spark, self.path)
+        """The number of the latest complete commit, -1 if there is none. It is probed from a hint, not listed."""
+        commit = int(storage.read_note(self.spark, storage.inside(self.path, LATEST)) or -1)
+        while commit >= 0 and not storage.is_complete(self.spark, self._folder(commit)):
+            commit -= 1
+        while storage.is_complete(self.spark, self._folder(commit + 1)):
+            commit += 1
+        return commit
+
+    def superseded(self) -> list[str]:
+        """The folders that neither of the last two commits needs. They may be removed while the stream runs."""
+        last = self.last_commit()
+        needed = {path for commit in (last - 1, last) for path in self._paths(self._holdings(commit))}
+        names = storage.matching_names(self.spark, self.path, f"{storage.VERSION_PREFIX}*")
+        folders = []
+        for commit in sorted(int(name.removeprefix(storage.VERSION_PREFIX)) for name in names):
+            if commit < last - 1:
+                paths = [storage.inside(self._folder(commit), period) for period in self._periods_in(commit)]
+                unneeded = [path for path in paths if path not in needed]
+                folders += [self._folder(commit)] if unneeded == paths else unneeded
+        return folders
+
+    def _holdings(self, commit: int) -> Holdings:
+        if commit < 0:
+            return {}
+        if (note := storage.read_note(self.spark, storage.inside(self._folder(commit), HOLDINGS))) is None:
+            raise MissingInputError(f"the table at {self.path} has no commit {commit}")
+        return json.loads(note)
+
+    def _periods_in(self, commit: int) -> list[str]:
+        """The folders that a commit has rows in. A table without periods has just the one without a name."""
+        names = storage.matching_names(self.spark, self._folder(commit), "[!_.]*")
+        return sorted({name if name.startswith(f"{PERIOD}=") else "" for name in names})
+
+    def _paths(self, holdings: Holdings) -> Iterator[str]:
+        return (storage.inside(self._folder(commit), period) for period, held in holdings.items() for commit, _ in held)
+
+    def _folder(self, commit: int) -> str:
+        return storage.version(self.path, commit)
+
+
+class KeyedTable(Commits):
+    """The rows of a keyed table of some layout."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        super().__init__(spark, path)
+        self.layout = layout
+        self.columns = schemas.names(layout.schema)
 
-    def read(self, as_of: int | None = None, scope: Scope | None = None) -> DataFrame:
-        """The table after a commit, by default the latest.
+    def read(self, as_of: int | None = None, scope: Scope | None = None, since: date | None = None) -> DataFrame:
+        """The table after a commit, by default the latest, without the periods before `since`.
 
         `scope` narrows the stored rows before versions are compared, so if it keeps any version
         of a key, it must keep the winning one. It may filter on the `period` column to skip files.
         """
-        as_of = self.last_commit() if as_of is None else as_of
-        if as_of < 0:
+        holdings = self._holdings(self.last_commit() if as_of is None else as_of)
+        if since and self.layout.period:
+            holdings = {period: held for period, held in holdings.items() if period >= f"{PERIOD}={since}"}
+        if not holdings:
             return literal_table(self.spark, [], self.layout.schema)
-        commits = _covering(as_of, 0)
-        stored = self._stored(commits)
+        stored = self._stored(holdings)
         rows = scope(stored) if scope else stored
-        current = rows if len(commits) == 1 else self._winners(rows)
+        current = self._winners(rows) if any(len(held) > 1 for held in holdings.values()) else rows
         return current.where(~F.col("_withdrawn")).select(*self.columns)
 
     def periods_of(self, rows: DataFrame) -> Scope:
@@ -79,20 +134,19 @@ class KeyedTable:
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that a commit added or revised."""
-        return self._stored([commit]).where((F.col("_commit") == commit) & ~F.col("_withdrawn")).select(*self.columns)
+        stored = self._scan([self._folder(commit)])
+        return stored.where((F.col("_commit") == commit) & ~F.col("_withdrawn")).select(*self.columns)
 
-    def append(self, commit: int, rows: DataFrame) -> None:
+    def append(self, commit: int, rows: DataFrame, nearby: DataFrame | None = None) -> None:
         """Add the rows whose keys are new. Rows with equal keys must be copies of each other.
 
-        Copies share their period, so only those periods are searched. The table is its own
-        memory of what was seen: a copy is recognised however late it comes.
+        The table is its own memory of what was seen: a copy is recognised however late it comes. Copies are
+        looked for among the stored rows `nearby`, by default in the whole periods of the new ones.
         """
         keys = list(self.layout.keys)
         arrived = rows.select(*self.columns).distinct()
-        stored = self.read(commit - 1, self.periods_of(rows))
-        # Finding the copies first keeps the stored side unshuffled while the arrivals are few.
-        seen = stored.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
-        self.upsert(commit, arrived.join(seen, keys, "left_anti"))
+        stored = self.read(commit - 1, self.periods_of(rows)) if nearby is None else nearby
+        self.upsert(commit, arrived.join(stored.select(*keys), keys, "left_anti"))
 
     def upsert(self, commit: int, rows: DataFrame) -> None:
         """Add or revise rows. Unless the layout has a precedence, each key may occur only once."""
@@ -114,19 +168,34 @@ class KeyedTable:
         folder = self._folder(commit)
         if storage.is_complete(self.spark, folder):
             return
+        holdings = self._holdings(commit - 1)
+        due = {period: taken for period, held in holdings.items() if (taken := _due_for_folding(held))}
         versions = versions.withColumn("_commit", F.lit(commit).cast("bigint"))
-        if taken_in := _covering(commit - 1, commit + 1 - _span(commit)):
-            versions = self._winners(versions.unionByName(self._stored(taken_in).select(*versions.columns)))
+        if due:
+            versions = self._winners(versions.unionByName(self._stored(due).select(*versions.columns)))
         partitions = {PERIOD: self.layout.period()} if self.layout.period else {}
         versions = versions.withColumns(partitions)
         # Only a folder that takes in others is read for long, and so worth a shuffle for fuller files.
-        writer = (versions.hint("rebalance", *partitions) if taken_in else versions).write
-        writer.options(**storage.MARK_COMPLETE).parquet(folder, mode="overwrite", partitionBy=list(partitions))
-
-    def _stored(self, commits: Sequence[int]) -> DataFrame:
+        versions = versions.hint("rebalance", *partitions) if due else versions
+        if order := [*partitions, *self.layout.cluster]:
+            versions = versions.sortWithinPartitions(*order)
+        versions.write.options(**WRITE_OPTIONS).parquet(folder, mode="overwrite", partitionBy=list(partitions))
+
+        for period in self._periods_in(commit):
+            taken = due.get(period, [])
+            staying = [entry for entry in holdings.get(period, []) if entry not in taken]
+            holdings[period] = [*staying, (commit, len(taken) // (FOLD - 1))]
+        storage.write_note(self.spark, storage.inside(folder, HOLDINGS), json.dumps(holdings))
+        storage.write_note(self.spark, storage.inside(self.path, LATEST), str(commit))
+        storage.mark_complete(self.spark, folder)
+
+    def _stored(self, holdings: Holdings) -> DataFrame:
+        return self._scan(self._paths(holdings))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         period = f", {PERIOD} date" if self.layout.period else ""
         schema = f"{self.layout.schema}, _withdrawn boolean, _commit bigint{period}"
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, commits))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         if self.layout.append_only:
@@ -134,22 +203,10 @@ class KeyedTable:
         versions = versions.select(*self.columns, "_withdrawn", "_commit")
         return latest_per_key(versions, self.layout.keys, [*self.layout.precedence, "_commit"])
 
-    def _folder(self, commit: int) -> str:
-        return storage.version(self.path, commit)
-
-
-def _span(commit: int) -> int:
-    """How many commits, ending with this one, its folder holds."""
-    span = 1
-    while (commit + 1) % (span * FOLD) == 0:
-        span *= FOLD
-    return span
-
 
-def _covering(last: int, first: int) -> list[int]:
-    """The commits whose folders together hold the commits from `first` to `last`."""
-    commits = []
-    while last >= first:
-        commits.append(last)
-        last -= _span(last)
-    return commits
+def _due_for_folding(held: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The newest folders of a period that one more would make a full set of, carrying over as in counting."""
+    levels, full = [level for _, level in held], 0
+    while levels.count(full) >= FOLD - 1:
+        full += 1
+    return [entry for entry in held if entry[1] < full]

@@ -1,5 +1,7 @@
 """One feed of the failures that devices report."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.landing import OK
 from acequia.sources.polls import parse_polls
 from acequia.sources.storage import inside
-from acequia.streaming.history import event_day
+from acequia.streaming.history import BY_DEVICE, append_once, event_day
 from acequia.streaming.runner import Pace, StreamJob, cached, start
 
 TANK_ALERTS = {"timeout": "echo_timeout", "out_of_range": "distance_out_of_range"}
@@ -21,6 +23,7 @@ ALERTS = Layout(
     keys=["alert_type", "message_id"],
     period=event_day,
     append_only=True,
+    cluster=BY_DEVICE,
 )
 
 
@@ -38,7 +41,8 @@ def raise_alerts(
         fault = lookup(tank_state(echo_distance(F.col("echo_us"))), TANK_ALERTS)
         feeds.append(_alerts(pace.read(spark, levels, schemas.LEVEL_TICKS), "tick_id", fault))
     alerts = KeyedTable(spark, inside(output, "alerts"), ALERTS)
-    return StreamJob([start("alerts", [union_all(feeds)], cached(alerts.append), output, pace)], {"alerts": alerts})
+    handle = cached(partial(append_once, alerts))
+    return start("raise_alerts", [union_all(feeds)], handle, {"alerts": alerts}, output, pace)
 
 
 def _alerts(messages: DataFrame, message_id: str, fault: Column) -> DataFrame:

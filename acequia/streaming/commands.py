@@ -7,10 +7,11 @@ from acequia.functions.numeric import holds
 from acequia.operators.frames import latest_per_key, union_all
 from acequia.operators.messages import one_setting
 from acequia.operators.series import Series, previous
+from acequia.session import run_together
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
 from acequia.streaming.decisions import DecisionLog
-from acequia.streaming.history import Reach, event_day, opening_states
+from acequia.streaming.history import BY_DEVICE, Reach, event_day, opening_states, read_once
 
 _LINE = ("device_id", "actuator")
 _ORDER = ("event_time", "message_id")
@@ -19,8 +20,9 @@ COMMANDS = Layout(
     "device_id bigint, actuator string, message_id bigint, event_time timestamp, is_on boolean",
     keys=["actuator", "message_id"],
     period=event_day,
+    cluster=BY_DEVICE,
 )
-LINES = Layout("device_id bigint, actuator string, is_on boolean", keys=_LINE)
+LINES = Layout("device_id bigint, actuator string, is_on boolean", keys=_LINE, cluster=_LINE)
 
 
 class CommandLog:
@@ -37,18 +39,24 @@ class CommandLog:
         A line is off at first. A late message may add commands and withdraw others.
         """
         reach = Reach(commit, _signals(log.decisions.changes(commit), log.settings.changes(commit)))
-        signals = _signals(log.decisions.read(commit, reach.within), log.settings.read(commit, reach.within))
-        stored = self.commands.read(commit - 1, reach.within)
-        # Every command is a switch, so before it the line stood the other way.
-        opening = opening_states(stored, ~F.col("is_on"), self.lines.read(commit - 1, reach.of_devices), _LINE, _ORDER)
-        switches = Series.plan(signals, _LINE, _ORDER).scan(
-            union_all([signals, opening]),
-            {"was_on": previous(F.col("is_on"))},
-            F.isnotnull("message_id") & (F.col("is_on") != holds(F.col("was_on"))),
-        )
-        self.commands.replace(commit, stored, switches)
-        replayed = union_all([self.commands.read(commit, reach.within), opening])
-        self.lines.upsert(commit, latest_per_key(replayed, _LINE, _ORDER))
+        signals = _signals(reach.read(log.decisions, commit), reach.read(log.settings, commit))
+        stored, standing = reach.read(self.commands, commit - 1), reach.read_devices(self.lines, commit - 1)
+        with read_once(commit, signals, stored):
+            # Every command is a switch, so before it the line stood the other way.
+            opening = opening_states(stored, ~F.col("is_on"), standing, _LINE, _ORDER)
+
+            def switches() -> DataFrame:
+                return Series.plan(signals, _LINE, _ORDER).scan(
+                    union_all([signals, opening]),
+                    {"was_on": previous(F.col("is_on"))},
+                    F.isnotnull("message_id") & (F.col("is_on") != holds(F.col("was_on"))),
+                )
+
+            run_together(
+                signals.sparkSession,
+                lambda: self.commands.replace(commit, stored, switches()),
+                lambda: self.lines.upsert(commit, latest_per_key(signals, _LINE, _ORDER)),
+            )
 
 
 def _signals(decisions: DataFrame, settings: DataFrame) -> DataFrame:

@@ -36,8 +36,7 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     weather = parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)).withColumnRenamed("poll_id", "message_id")
     newest = _newest_values(union_all([soil, weather]))
     dashboard = KeyedTable(spark, inside(output, "dashboard"), DASHBOARD)
-    query = start("dashboard", [newest], cached(dashboard.upsert), output, pace, "update")
-    return StreamJob([query], {"dashboard": dashboard})
+    return start("keep_dashboard", [newest], cached(dashboard.upsert), {"dashboard": dashboard}, output, pace, "update")
 
 
 def _newest_values(messages: DataFrame) -> DataFrame:

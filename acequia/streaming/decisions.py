@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.domain import SITE_DAY, UNKNOWN_CATEGORY
-from acequia.functions.dates import utc_day
 from acequia.functions.numeric import all_known
 from acequia.models.registry import Registry
 from acequia.models.replay import decide_as_controller
 from acequia.models.scoring import score
 from acequia.operators import daily
+from acequia.operators.frames import union_all
 from acequia.operators.joins import attach
 from acequia.operators.messages import (
     SOIL_VALUES,
@@ -22,17 +22,23 @@ from acequia.operators.messages import (
     one_setting,
     soil_readings,
 )
+from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.readers import read_parquet
 from acequia.sources.storage import inside
-from acequia.streaming.history import Reach, event_day
+from acequia.streaming.history import BY_DEVICE, Reach, append_once, event_day, read_once
 
 SETTINGS = Layout(
     "event_id bigint, device_id bigint, event_time timestamp, setting string, setting_value int",
     keys=["event_id"],
     period=event_day,
     append_only=True,
+    cluster=BY_DEVICE,
+)
+# The latest event of each of a device's settings.
+STANDING_SETTINGS = Layout(
+    SETTINGS.schema, keys=["device_id", "setting"], precedence=["event_time", "event_id"], cluster=["device_id"]
 )
 _TICK = "tick_id bigint, device_id bigint, event_time timestamp"
 _INPUTS = "soil_moisture double, soil_temp double, categorie int"
@@ -54,7 +60,9 @@ class Policy(Protocol):
 class DevicePolicy:
     """Decide as a controller does: with fixed weather, and even on faulty input, marked `suspect`."""
 
-    layout = Layout(f"{_TICK}, {_INPUTS}, suspect boolean, {_DECISION}", keys=["tick_id"], period=event_day)
+    layout = Layout(
+        f"{_TICK}, {_INPUTS}, suspect boolean, {_DECISION}", keys=["tick_id"], period=event_day, cluster=BY_DEVICE
+    )
 
     def __init__(self, registry: Registry) -> None:
         self._registry = registry
@@ -75,6 +83,7 @@ class WeatherPolicy:
         f"{_TICK}, site_id bigint, {_INPUTS}, eto double, vpd double, outcome string, model_id bigint, {_DECISION}",
         keys=["tick_id"],
         period=event_day,
+        cluster=BY_DEVICE,
     )
 
     def __init__(self, registry: Registry, weather: str, sites: str) -> None:
@@ -95,7 +104,7 @@ class WeatherPolicy:
         sites = read_parquet(spark, self._sites, schemas.SITES)
         history = read_parquet(spark, self._weather, schemas.WEATHER_DAYS)
         # Real dates sort like their text, and a filter on the stored text reaches the scan.
-        recent = history.where(F.col("obs_date") >= utc_day(reach.start).cast("string"))
+        recent = history.where(F.col("obs_date") >= reach.first_day.isoformat())
         weather = daily.derived_weather(recent, sites)
 
         outcome = (
@@ -115,28 +124,52 @@ class WeatherPolicy:
 
 
 class DecisionLog:
-    """The tables `settings` and `decisions`, which later steps of a batch build on."""
+    """The tables `settings`, `standing_settings` and `decisions`, which later steps of a batch build on."""
 
     def __init__(self, spark: SparkSession, output: str, policy: Policy) -> None:
         self.policy = policy
         self.settings = KeyedTable(spark, inside(output, "settings"), SETTINGS)
+        self.standing = KeyedTable(spark, inside(output, "standing_settings"), STANDING_SETTINGS)
         self.decisions = KeyedTable(spark, inside(output, "decisions"), policy.layout)
+        self.tables = {"settings": self.settings, "standing_settings": self.standing, "decisions": self.decisions}
 
     def apply(self, commit: int, readings: DataFrame, settings: DataFrame) -> None:
         """Decide the new readings, and again the stored ones whose category a new event changes."""
-        self.settings.append(commit, settings)
-        new_categories = _categories(self.settings.changes(commit))
-        recalled = self.decisions.read(commit - 1, Reach(commit, new_categories).within)
-        ticks = readings.unionByName(recalled.select(*readings.columns))
+        run_together(
+            readings.sparkSession,
+            lambda: append_once(self.settings, commit, settings),
+            lambda: self.standing.upsert(commit, settings),
+            lambda: self._decide(commit, readings, _categories(settings)),
+        )
+
+    def earlier_settings(self, commit: int, reach: Reach, name: str) -> DataFrame:
+        """Of the events before a commit, those of a setting that hold at any time within reach; some come twice.
 
+        For most devices that is the standing one. History is read only of those that set it within reach.
+        """
+        of_setting = F.col("setting") == name
+        standing = reach.read_devices(self.standing, commit - 1).where(of_setting)
+        if commit == 0:
+            return standing
+        history = Reach(commit, reach.within(standing)).read_devices(self.settings, commit - 1)
+        return union_all([standing, history.where(of_setting)])
+
+    def _decide(self, commit: int, readings: DataFrame, new_categories: DataFrame) -> None:
         reach = Reach(commit, readings, new_categories)
-        categories = _categories(self.settings.read(commit, reach.of_devices))
-        undecided = (
-            as_of(ticks, [categories], message_series(ticks, categories), ["categorie"])
-            .fillna(UNKNOWN_CATEGORY, ["categorie"])
-            .join(recalled, ["tick_id", "categorie"], "left_anti")
+        recalled, earlier = run_together(
+            readings.sparkSession,
+            lambda: Reach(commit, new_categories).read(self.decisions, commit - 1),
+            lambda: _categories(self.earlier_settings(commit, reach, "categorie")),
         )
-        self.decisions.upsert(commit, self.policy.decide(undecided, reach))
+        with read_once(commit, recalled, earlier):
+            ticks = readings.unionByName(recalled.select(*readings.columns))
+            categories = new_categories.unionByName(earlier)
+            undecided = (
+                as_of(ticks, [categories], message_series(ticks, categories), ["categorie"])
+                .fillna(UNKNOWN_CATEGORY, ["categorie"])
+                .join(recalled, ["tick_id", "categorie"], "left_anti")
+            )
+            self.decisions.upsert(commit, self.policy.decide(undecided, reach))
 
 
 def _categories(settings: DataFrame) -> DataFrame:

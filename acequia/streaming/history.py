@@ -1,15 +1,25 @@
 """Finding the part of a stored history that new messages can change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acequia.functions.dates import SECONDS_PER_DAY, slot_start, utc_day
+from acequia.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, slot_start, utc_day
 from acequia.operators.frames import union_all
 from acequia.operators.joins import attach
-from acequia.sources.keyed import PERIOD
+from acequia.sources.keyed import KeyedTable
+
+# The order of the rows in files of messages, in which a filter finds one device's recent ones.
+BY_DEVICE = ("device_id", "event_time")
+# A filter names at most this many devices, and gives at most this many a time of their own.
+MAX_NAMED_DEVICES = 4096
+MAX_OWN_TIMES = 256
+# Devices whose messages begin this close to the last one's share a time.
+PUNCTUAL_SECONDS = 900
 
 
 def event_day() -> Column:
@@ -18,38 +28,87 @@ def event_day() -> Column:
 
 
 class Reach:
-    """For each device that has new messages, the time from its earliest one onwards.
+    """For each device that has new messages, a time no later than its earliest one, and all after it.
 
-    The methods narrow a table of messages, and serve as scopes for reading keyed tables.
+    The bounds become constants in a filter, so the scan skips other days, other devices and earlier times:
+    a late message reaches back for its own device only. If the devices are too many to name, the filter
+    names those that reach back furthest, and a join picks the others from the recent rows.
     """
 
     def __init__(self, commit: int, *messages: DataFrame) -> None:
-        self._messages = union_all(messages)
-        self._devices = self._messages.groupBy("device_id").agg(F.min("event_time").alias("_since"))
+        arrivals = union_all(frame.select(*BY_DEVICE) for frame in messages)
+        self._devices = arrivals.groupBy("device_id").agg(F.min("event_time").alias("_since"))
         # All that a table holds after the first commit came with these messages.
         self._is_everything = commit == 0
 
-    @cached_property
-    def start(self) -> Column:
-        """The earliest time reached for any device, as a constant; null without messages."""
-        micros = self._messages.agg(F.unix_micros(F.min("event_time"))).first()[0]
-        return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    @property
+    def first_day(self) -> date:
+        """The earliest UTC day reached for any device; without messages, the last there is."""
+        return date(1970, 1, 1) + timedelta(microseconds=min(self._bounds.values())) if self._bounds else date.max
 
-    def within(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that are reached. Files of earlier days and times are skipped."""
+    def read(self, table: KeyedTable, as_of: int, time: str = "event_time") -> DataFrame:
+        """The rows of a table whose column `time` is reached."""
         if self._is_everything:
-            return stored
-        recent = stored.where((F.col(PERIOD) >= utc_day(self.start)) & (F.col("event_time") >= self.start))
-        return self._where(recent, F.col("event_time") >= F.col("_since"))
-
-    def of_devices(self, rows: DataFrame) -> DataFrame:
-        """All rows of the same devices."""
-        return rows if self._is_everything else self._where(rows, F.isnotnull("_since"))
+            return table.read(as_of)
+        return table.read(as_of, lambda stored: self.within(stored, time), self.first_day)
+
+    def read_devices(self, table: KeyedTable, as_of: int) -> DataFrame:
+        """All rows that a table has of these devices."""
+
+        def of_devices(stored: DataFrame) -> DataFrame:
+            if self._names_all:
+                return stored.where(_one_of(self._bounds))
+            return self._joined(stored, F.isnotnull("_since"))
+
+        return table.read(as_of, None if self._is_everything else of_devices)
+
+    def within(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
+        """The rows whose column `time` is reached."""
+        by_time = {}
+        for device, since in self._bounds.items():
+            by_time.setdefault(since, []).append(device)
+        terms = {since: _one_of(devices) for since, devices in by_time.items()}
+        if not self._names_all:
+            terms[max(terms)] = "true"
+        reached = " OR ".join(f"{devices} AND {time} >= timestamp_micros({since})" for since, devices in terms.items())
+        rows = rows.where(reached or "false")
+        return rows if self._names_all else self._joined(rows, F.col(time) >= F.col("_since"))
 
-    def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
+    @cached_property
+    def _bounds(self) -> dict[int, int]:
+        """The microsecond from which each of the earliest devices is reached."""
+        earliest = self._devices.select(F.unix_micros("_since").alias("micros"), "device_id")
+        found = earliest.orderBy("micros").limit(MAX_NAMED_DEVICES + 1).collect()
+        if not found:
+            return {}
+        punctual = found[-1]["micros"] - PUNCTUAL_SECONDS * MICROS_PER_SECOND
+        shared = found[min(sum(since < punctual for since, _ in found), MAX_OWN_TIMES)]["micros"]
+        return {device: min(since, shared) for since, device in found}
+
+    @property
+    def _names_all(self) -> bool:
+        return len(self._bounds) <= MAX_NAMED_DEVICES
+
+    def _joined(self, rows: DataFrame, condition: Column) -> DataFrame:
         return attach(rows, self._devices, ["device_id"]).where(condition).drop("_since")
 
 
+def append_once(table: KeyedTable, commit: int, messages: DataFrame) -> None:
+    """Append the messages that are new. A copy has its original's device and time, so only these are searched."""
+    table.append(commit, messages, Reach(commit, messages).read(table, commit - 1))
+
+
+@contextmanager
+def read_once(commit: int, *frames: DataFrame) -> Iterator[None]:
+    """Keep reached rows while a batch uses them several times. The first batch's are plain scans, and cheaper so."""
+    kept = [frame.persist() for frame in frames] if commit else []
+    try:
+        yield
+    finally:
+        for frame in kept:
+            frame.unpersist()
+
+
 def opening_states(
     reached: DataFrame, was_on: Column, standing: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -58,10 +117,16 @@ def opening_states(
     If the replay reaches stored rows, `was_on` of the first tells. Otherwise the replay begins
     after all of them, in the state that the table `standing` holds.
     """
-    first = reached.groupBy(*keys).agg(F.min_by(was_on, F.struct(*order)).alias("was_on"))
-    return first.join(standing, list(keys), "full").select(*keys, F.coalesce("was_on", "is_on").alias("is_on"))
+    places = reached.select(*keys, was_on.alias("was_on"), F.struct(*order).alias("place"))
+    both = union_all([places, standing.select(*keys, "is_on")])
+    return both.groupBy(*keys).agg(F.coalesce(F.min_by("was_on", "place"), F.max("is_on")).alias("is_on"))
 
 
 def from_midnight(messages: DataFrame) -> DataFrame:
     """Messages moved to the beginning of their UTC day, so that they reach all of it."""
     return messages.withColumn("event_time", slot_start(F.col("event_time"), SECONDS_PER_DAY))
+
+
+def _one_of(devices: Iterable[int]) -> str:
+    listed = ", ".join(f"{device}L" for device in devices)
+    return f"device_id IN ({listed})" if listed else "false"

@@ -1,11 +1,13 @@
 """The streams that decide on watering, alone or together with all that follows from the decisions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acequia.models.registry import read_models
 from acequia.operators.messages import setting_events
+from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.streaming.alerts import raise_alerts
 from acequia.streaming.commands import CommandLog
@@ -21,9 +23,10 @@ Follower = type[CommandLog] | type[UsageLog]
 def run_live_loop(
     spark: SparkSession, ticks: str, events: str, polls: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
-    """Run the loop of every controller, keeping `decisions`, `commands`, `dashboard` and `alerts`."""
+    """Run the loop of every controller, keeping `decisions`, `commands`, `usage`, `dashboard` and `alerts`."""
+    policy = DevicePolicy(read_models(spark, models))
     starters = (
-        lambda: issue_commands(spark, ticks, events, models, output, pace),
+        lambda: _decide(spark, "run_live_loop", ticks, events, policy, [CommandLog, UsageLog], output, pace),
         lambda: keep_dashboard(spark, ticks, polls, output, pace),
         lambda: raise_alerts(spark, ticks, polls, output, pace=pace),
     )
@@ -42,14 +45,16 @@ def issue_commands(
     spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
     """Keep the tables `commands` and `lines`: every switch of a device's two lines, and their state."""
-    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), [CommandLog], output, pace)
+    policy = DevicePolicy(read_models(spark, models))
+    return _decide(spark, "issue_commands", ticks, events, policy, [CommandLog], output, pace)
 
 
 def total_usage(
     spark: SparkSession, ticks: str, events: str, models: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
     """Keep the table `usage`: each device's decisions, depth and litres by day."""
-    return _decide(spark, ticks, events, DevicePolicy(read_models(spark, models)), [UsageLog], output, pace)
+    policy = DevicePolicy(read_models(spark, models))
+    return _decide(spark, "total_usage", ticks, events, policy, [UsageLog], output, pace)
 
 
 def decide_with_weather(
@@ -63,23 +68,30 @@ def decide_with_weather(
     pace: Pace = Pace(),
 ) -> StreamJob:
     """Keep the table `decisions`, made with real weather and each site's deployed model."""
-    return _decide(spark, ticks, events, WeatherPolicy(read_models(spark, models), weather, sites), [], output, pace)
+    policy = WeatherPolicy(read_models(spark, models), weather, sites)
+    return _decide(spark, "decide_with_weather", ticks, events, policy, [], output, pace)
 
 
 def _decide(
-    spark: SparkSession, ticks: str, events: str, policy: Policy, kinds: Sequence[Follower], output: str, pace: Pace
+    spark: SparkSession,
+    job: str,
+    ticks: str,
+    events: str,
+    policy: Policy,
+    kinds: Sequence[Follower],
+    output: str,
+    pace: Pace,
 ) -> StreamJob:
     log = DecisionLog(spark, output, policy)
     followers = [kind(spark, output) for kind in kinds]
 
     def handle(commit: int, readings: DataFrame, settings: DataFrame) -> None:
         log.apply(commit, readings, settings)
-        for follower in followers:
-            follower.follow(log, commit)
+        run_together(spark, *(partial(follower.follow, log, commit) for follower in followers))
 
     streams = [
         policy.readings(pace.read(spark, ticks, schemas.SENSOR_TICKS)),
         setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS)),
     ]
-    tables = {name: table for follower in followers for name, table in follower.tables.items()}
-    return StreamJob([start("decisions", streams, handle, output, pace)], {"decisions": log.decisions, **tables})
+    tables = {name: table for keeper in (log, *followers) for name, table in keeper.tables.items()}
+    return start(job, streams, handle, tables, output, pace)

@@ -13,7 +13,7 @@ from acequia.operators.messages import soil_readings
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
-from acequia.streaming.history import Reach, event_day
+from acequia.streaming.history import BY_DEVICE, Reach, append_once, event_day
 from acequia.streaming.runner import Handler, Pace, StreamJob, start
 
 LATE_SECONDS = 600
@@ -24,6 +24,7 @@ READINGS = Layout(
     keys=["tick_id"],
     period=event_day,
     append_only=True,
+    cluster=BY_DEVICE,
 )
 # Sessions need to remember no more of a tick than that it came.
 SIGNS_OF_LIFE = replace(READINGS, schema="tick_id bigint, device_id bigint, event_time timestamp")
@@ -32,17 +33,20 @@ HOURS = Layout(
     "mean_moisture double, max_moisture double, mean_soil_temp double, n_moisture bigint, n_soil_temp bigint",
     keys=["device_id", "hour_start"],
     period=lambda: utc_day(F.col("hour_start")),
+    cluster=["device_id", "hour_start"],
 )
 SESSIONS = Layout(
-    "device_id bigint, first_time timestamp, last_time timestamp, n_ticks bigint", keys=["device_id", "first_time"]
+    "device_id bigint, first_time timestamp, last_time timestamp, n_ticks bigint",
+    keys=["device_id", "first_time"],
+    cluster=["device_id", "last_time"],
 )
 
 
 def convert_readings(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
     """Append each sensor tick once, in physical units, to the table `readings`."""
     readings = KeyedTable(spark, inside(output, "readings"), READINGS)
-    query = start("readings", [_readings(spark, ticks, pace)], readings.append, output, pace)
-    return StreamJob([query], {"readings": readings})
+    handle = partial(append_once, readings)
+    return start("convert_readings", [_readings(spark, ticks, pace)], handle, {"readings": readings}, output, pace)
 
 
 def chart_hours(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -50,7 +54,8 @@ def chart_hours(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace(
     log = KeyedTable(spark, inside(output, "charted_readings"), READINGS)
     hours = KeyedTable(spark, inside(output, "hours"), HOURS)
     handle = _once_each(log, partial(_add_to_hours, hours))
-    return StreamJob([start("hours", [_readings(spark, ticks, pace)], handle, output, pace)], {"hours": hours})
+    tables = {"hours": hours, "charted_readings": log}
+    return start("chart_hours", [_readings(spark, ticks, pace)], handle, tables, output, pace)
 
 
 def track_sessions(spark: SparkSession, ticks: str, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -58,7 +63,8 @@ def track_sessions(spark: SparkSession, ticks: str, output: str, pace: Pace = Pa
     log = KeyedTable(spark, inside(output, "signs_of_life"), SIGNS_OF_LIFE)
     sessions = KeyedTable(spark, inside(output, "sessions"), SESSIONS)
     handle = _once_each(log, partial(_add_to_sessions, sessions))
-    return StreamJob([start("sessions", [_readings(spark, ticks, pace)], handle, output, pace)], {"sessions": sessions})
+    tables = {"sessions": sessions, "signs_of_life": log}
+    return start("track_sessions", [_readings(spark, ticks, pace)], handle, tables, output, pace)
 
 
 def _readings(spark: SparkSession, ticks: str, pace: Pace) -> DataFrame:
@@ -69,7 +75,7 @@ def _once_each(log: KeyedTable, add: Handler) -> Handler:
     """A handler that passes on just the readings that the log has not seen, so that none counts twice."""
 
     def handle(commit: int, batch: DataFrame) -> None:
-        log.append(commit, batch)
+        append_once(log, commit, batch)
         add(commit, log.changes(commit))
 
     return handle
@@ -92,8 +98,9 @@ def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:
         *(F.col("soil_moisture").alias(f"{statistic}_moisture") for statistic in ("min", "mean", "max")),
         F.col("soil_temp").alias("mean_soil_temp"),
     )
+    reach = Reach(commit, singles.withColumnRenamed("hour_start", "event_time"))
     touched = singles.select(*HOURS.keys).distinct()
-    stored = hours.read(commit - 1, lambda rows: hours.periods_of(singles)(rows).join(touched, HOURS.keys, "left_semi"))
+    stored = reach.read(hours, commit - 1, "hour_start").join(touched, HOURS.keys, "semi")
     means = (
         F.try_divide(F.sum(F.col(f"mean_{name}") * F.col(f"n_{name}")), F.sum(f"n_{name}")).alias(f"mean_{name}")
         for name in ("moisture", "soil_temp")
@@ -113,12 +120,7 @@ def _add_to_hours(hours: KeyedTable, commit: int, fresh: DataFrame) -> None:
 
 def _add_to_sessions(sessions: KeyedTable, commit: int, fresh: DataFrame) -> None:
     """New ticks open, extend or unite sessions; the ticks of stored sessions are not read again."""
-    reach = Reach(commit, fresh)
-
-    def within_reach(rows: DataFrame) -> DataFrame:
-        # A session's end only ever moves on, so this never keeps an old version without the newest.
-        earliest_end = reach.start - F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
-        return reach.of_devices(rows.where(F.col("last_time") >= earliest_end))
-
-    stored = sessions.read(commit - 1, within_reach)
+    earliest_end = F.col("event_time") - F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
+    # A session's end only ever moves on, so this never finds an old version without the newest.
+    stored = Reach(commit, fresh.withColumn("event_time", earliest_end)).read(sessions, commit - 1, "last_time")
     sessions.replace(commit, stored, merge_sessions(activity_spans(fresh).unionByName(stored)))

@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from acequia.errors import OccupiedOutputError
 from acequia.operators.frames import union_all
+from acequia.sources import storage
 from acequia.sources.keyed import KeyedTable
 from acequia.sources.readers import read_stream
-from acequia.sources.storage import inside
+
+OWNER = "_owner"
 
 # What a job does with a micro-batch, given its number and its rows.
 Handler = Callable[[int, DataFrame], None]
@@ -73,24 +77,52 @@ def cached(handle: Handler) -> Handler:
 
 
 def start(
-    name: str, streams: Sequence[DataFrame], handle: Callable[..., None], output: str, pace: Pace, mode: str = "append"
-) -> StreamingQuery:
+    job: str,
+    streams: Sequence[DataFrame],
+    handle: Callable[..., None],
+    tables: Mapping[str, KeyedTable],
+    output: str,
+    pace: Pace,
+    mode: str = "append",
+) -> StreamJob:
     """Call `handle(commit, *batches)` for each micro-batch, with the new rows of every stream.
 
-    The streams form one query, so they advance together. The checkpoint lies with the tables in
+    The streams form one query, so they advance together. The checkpoint lies with the `tables` in
     `output`, since their commits are numbered by its batch ids.
     """
+    checkpoint = storage.inside(output, "_checkpoints", job)
+    _claim(streams[0].sparkSession, job, checkpoint, list(tables.values()))
     layouts = dict(enumerate(stream.columns for stream in streams))
 
     def on_batch(batch: DataFrame, commit: int) -> None:
         handle(commit, *(batch.where(F.col("_stream") == index).select(*columns) for index, columns in layouts.items()))
 
     trigger = {"availableNow": True} if pace.drain else {"processingTime": f"{pace.cycle_seconds} seconds"}
-    return (
+    query = (
         union_all(stream.withColumn("_stream", F.lit(index)) for index, stream in enumerate(streams))
         .writeStream.outputMode(mode)
-        .option("checkpointLocation", inside(output, "_checkpoints", name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(on_batch)
         .start()
     )
+    return StreamJob([query], tables)
+
+
+def _claim(spark: SparkSession, job: str, checkpoint: str, tables: Sequence[KeyedTable]) -> None:
+    """Tie the tables to one checkpoint. The batch ids of any other would be taken for commits already made."""
+    notes = [storage.inside(table.path, OWNER) for table in tables]
+    owner = storage.read_note(spark, storage.inside(checkpoint, OWNER))
+    has_run = bool(storage.matching_names(spark, checkpoint, "offsets/*"))
+    for table, note in zip(tables, notes):
+        found = storage.read_note(spark, note)
+        is_new = not found and not has_run and table.last_commit() < 0
+        if not is_new and not (owner and found == owner):
+            raise OccupiedOutputError(
+                f"{table.path} is kept by {found or 'no stream'}, not by the checkpoint at {checkpoint}; "
+                f"restore what is missing, or give {job} an output of its own"
+            )
+    if not has_run:
+        owner = owner or f"{job} {uuid.uuid4()}"
+        for note in (storage.inside(checkpoint, OWNER), *notes):
+            storage.write_note(spark, note, owner)

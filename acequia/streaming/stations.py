@@ -45,4 +45,4 @@ def ingest_stations(spark: SparkSession, files: str, sites: str, output: str, pa
         )
 
     stream = parse_station_files(pace.read(spark, files, schemas.LANDED_FILES))
-    return StreamJob([start("station_days", [stream], cached(handle), output, pace)], tables)
+    return start("ingest_stations", [stream], cached(handle), tables, output, pace)

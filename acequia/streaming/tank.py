@@ -9,7 +9,7 @@ from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
-from acequia.streaming.history import Reach, event_day, opening_states
+from acequia.streaming.history import BY_DEVICE, Reach, event_day, opening_states, read_once
 from acequia.streaming.runner import Pace, StreamJob, start
 
 _TICK = "tick_id bigint, device_id bigint, event_time timestamp"
@@ -19,9 +19,10 @@ PUMP_STATES = Layout(
     f"{_TICK}, distance_cm double, reason string, m1_on boolean, m2_on boolean, m1_was_on boolean",
     keys=["tick_id"],
     period=event_day,
+    cluster=BY_DEVICE,
 )
 # How each device's refill pump stands now, and the tick that last set it.
-REFILL_PUMPS = Layout(f"{_TICK}, is_on boolean", keys=["device_id"], precedence=_ORDER)
+REFILL_PUMPS = Layout(f"{_TICK}, is_on boolean", keys=["device_id"], precedence=_ORDER, cluster=["device_id"])
 
 
 def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -31,16 +32,15 @@ def control_pumps(spark: SparkSession, levels: str, output: str, pace: Pace = Pa
 
     def replay(commit: int, readings: DataFrame) -> None:
         reach = Reach(commit, readings)
-        stored = states.read(commit - 1, reach.within)
-        standing = pumps.read(commit - 1, reach.of_devices)
-        opening = opening_states(stored, F.col("m1_was_on"), standing, ["device_id"], _ORDER)
-        ticks = readings.unionByName(stored.select(*readings.columns))
-        states.replace(commit, stored, pump_states(ticks, message_series(ticks), opening))
+        stored, standing = reach.read(states, commit - 1), reach.read_devices(pumps, commit - 1)
+        with read_once(commit, stored):
+            opening = opening_states(stored, F.col("m1_was_on"), standing, ["device_id"], _ORDER)
+            ticks = readings.unionByName(stored.select(*readings.columns))
+            states.replace(commit, stored, pump_states(ticks, message_series(ticks), opening))
 
     def handle(commit: int, readings: DataFrame) -> None:
         demands = readings.withColumn("is_on", refill_demand()).where(F.isnotnull("is_on"))
         run_together(spark, lambda: replay(commit, readings), lambda: pumps.upsert(commit, demands))
 
     stream = tank_readings(pace.read(spark, levels, schemas.LEVEL_TICKS))
-    query = start("pump_states", [stream], handle, output, pace)
-    return StreamJob([query], {"pump_states": states, "refill_pumps": pumps})
+    return start("control_pumps", [stream], handle, {"pump_states": states, "refill_pumps": pumps}, output, pace)

@@ -28,10 +28,10 @@ class UsageLog:
 
     def follow(self, log: DecisionLog, commit: int) -> None:
         """Total again the days whose decisions or surface a commit of the log may have changed."""
-        new_surfaces = one_setting(log.settings.changes(commit), "surface", "surface_m2")
+        new_surfaces = _surfaces(log.settings.changes(commit))
         reach = Reach(commit, from_midnight(log.decisions.changes(commit)), from_midnight(new_surfaces))
-        surfaces = one_setting(log.settings.read(commit, reach.of_devices), "surface", "surface_m2")
-        self.usage.upsert(commit, daily_usage(log.decisions.read(commit, reach.within), surfaces))
+        surfaces = new_surfaces.unionByName(_surfaces(log.earlier_settings(commit, reach, "surface")))
+        self.usage.upsert(commit, daily_usage(reach.read(log.decisions, commit), surfaces))
 
 
 def daily_usage(decisions: DataFrame, surfaces: DataFrame) -> DataFrame:
@@ -52,3 +52,7 @@ def daily_usage(decisions: DataFrame, surfaces: DataFrame) -> DataFrame:
         .where(F.isnotnull("n_decisions"))
         .withColumn("litres", F.when(surface > 0, F.col("depth_mm") * surface))
     )
+
+
+def _surfaces(settings: DataFrame) -> DataFrame:
+    return one_setting(settings, "surface", "surface_m2")

@@ -1,5 +1,6 @@
 """Keyed tables keep the right version of each key through commits, folds and stops."""
 
+import shutil
 from datetime import date
 from random import Random
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acequia.operators.frames import literal_table
+from acequia.plans.retention import list_superseded
 from acequia.sources import keyed
 from acequia.sources.keyed import KeyedTable, Layout
 from tests.tables import tuples
@@ -74,3 +76,20 @@ def test_appending_skips_copies_and_searches_only_their_periods(spark, tmp_path)
     even.write_bytes(b"not parquet")
     table.append(1, rows(spark, [(1, 1), (3, 3)]))
     assert content(table.changes(1)) == [(3, 3)]
+
+
+def test_folding_leaves_unchanged_periods_alone_and_superseded_folders_can_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD", 2)
+    table = KeyedTable(spark, str(tmp_path), Layout(SCHEMA, ["key"], by_key))
+    table.upsert(0, rows(spark, {1: 0, 2: 0}))
+    for commit in range(1, 19):
+        table.upsert(commit, rows(spark, {1: commit}))
+    assert {path.parent.name for path in tmp_path.glob("*/period=2025-01-01")} == {"version=0", "version=1"}
+
+    for (folder,) in list_superseded(spark, str(tmp_path)).table.collect():
+        shutil.rmtree(folder)
+    assert {path.name for path in tmp_path.glob("version=*")} == {f"version={commit}" for commit in (1, 15, 17, 18)}
+    table.upsert(19, rows(spark, {3: 19}))
+    # Listing a folder would now fail.
+    monkeypatch.delattr(keyed.storage, "matching_names")
+    assert content(table.read()) == [(1, 18), (2, 0), (3, 19)]

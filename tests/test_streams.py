@@ -1,20 +1,23 @@
 """Streams reach the same result for any arrival order, batch boundaries and restarts."""
 
 import inspect
+import shutil
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from acequia.errors import OccupiedOutputError
 from acequia.queries.sql import statement
 from acequia.sources import keyed
 from acequia.sources.keyed import KeyedTable
 from acequia.sources.readers import location
-from acequia.streaming import alerts, dashboard, live, readings, stations, tank
+from acequia.streaming import alerts, dashboard, history, live, readings, revisions, stations, tank
 from acequia.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import bundle, landed, leaf, message, split, station_body, tuples, write_rows, write_tables
+from tests.tables import at, bundle, landed, leaf, message, split, station_body, tuples, write_rows, write_tables
 from tests.together import side_by_side
 
 DRAIN = Pace(drain=True)
@@ -82,7 +85,10 @@ def assert_final_table(started, job, data_dir):
 
 @pytest.fixture(scope="module")
 def shuffled(request, spark, awkward_dir, tmp_path_factory):
-    """Each job's main table after three runs over random thirds of the messages, with frequent folding."""
+    """Each job's main table after three runs over random thirds of the messages, with frequent folding.
+
+    The devices are taken for too many to name in a filter.
+    """
 
     def run(job):
         rig, tables = Rig(spark, job, tmp_path_factory.mktemp(job.__name__), awkward_dir), awkward_tables()
@@ -92,6 +98,8 @@ def shuffled(request, spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(keyed, "FOLD", 2)
+        patch.setattr(history, "MAX_NAMED_DEVICES", 2)
+        patch.setattr(history, "MAX_OWN_TIMES", 1)
         return side_by_side(request, "job", run)
 
 
@@ -228,9 +236,84 @@ def test_the_live_loop_keeps_all_its_tables_while_it_runs(spark, awkward_dir, tm
         for query in running.queries:
             query.processAllAvailable()
         assert all(query.isActive for query in running.queries)
-        for job in (live.run_live_loop, live.issue_commands, dashboard.keep_dashboard):
+        for job in (live.run_live_loop, live.issue_commands, live.total_usage, dashboard.keep_dashboard):
             assert_final_table(running, job, awkward_dir)
         raised = {row["alert_type"] for row in running.read("alerts").collect()}
         assert raised == {"probe_disconnected", "wifi_down", "http_error", "json_error"}
     finally:
         running.stop()
+
+
+def rows_read(spark, work):
+    """How many rows the tasks of some work take from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next(by_stage()).stageId()
+    work()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last, by_stage()))
+
+
+@pytest.mark.parametrize(
+    "job", [live.run_live_loop, tank.control_pumps, readings.chart_hours], ids=lambda job: job.__name__
+)
+def test_a_two_day_late_tick_reads_no_more_when_other_devices_have_more_history(spark, tmp_path, job):
+    def sent(device, minute):
+        return {**tick(device * 10_000 + minute, minute), "device_id": device, "echo_us": 900}
+
+    def cost(minutes_apart):
+        (folder := tmp_path / str(minutes_apart)).mkdir()
+        rig = Rig(spark, job, folder, write_tables(folder, model_bundles=[ONLY_CATEGORY_3]))
+        inbox = next(iter(rig.inboxes))
+        others = [sent(device, minute) for device in range(2, 30) for minute in range(0, 4000, minutes_apart)]
+        rig.run(**{inbox: [*others, *(sent(1, minute) for minute in range(0, 4000, 10))]})
+        return rows_read(spark, lambda: rig.run(**{inbox: [sent(1, 1125), sent(1, 4005)]}))
+
+    assert 0 < cost(minutes_apart=1) <= 1.1 * cost(minutes_apart=10)
+
+
+def test_tables_are_kept_by_one_job_and_checkpoint_only(spark, tmp_path):
+    static = write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3])
+    rig = Rig(spark, live.issue_commands, tmp_path, static)
+    rig.run(ticks=[tick(1, 10)])
+    inputs = *map(str, rig.inboxes.values()), location(static, "model_bundles")
+    with pytest.raises(OccupiedOutputError, match="kept by issue_commands"):
+        live.total_usage(spark, *inputs, f"{tmp_path}/output")
+    shutil.rmtree(tmp_path / "output" / "_checkpoints")
+    with pytest.raises(OccupiedOutputError, match="not by the checkpoint"):
+        rig.run(ticks=[tick(2, 20)])
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4]], [[0], [1], [2], [3], [4], [4]]], ids=["at once", "one by one"])
+def test_revisions_record_each_day_whose_end_changes_a_decision(spark, tmp_path, batches):
+    def on_day(day, row):
+        return {**row, "received_at": at(days=day, hours=23)}
+
+    def crop(event_id, minute, code):
+        return message("event_id", event_id, minute, pin="V3", int_value=code)
+
+    deliveries = [
+        {"ticks": [on_day(0, tick(1, 10))], "events": [on_day(0, crop(1, 30, 4))]},
+        {"ticks": [on_day(1, tick(2, 20))], "events": [on_day(1, crop(2, 5, 7))]},
+        # The third day changes the crop and changes it back, which is no revision.
+        {"ticks": [], "events": [on_day(2, crop(3, 6, 0))]},
+        {"ticks": [], "events": [on_day(2, crop(4, 6, 8))]},
+        {"ticks": [on_day(4, tick(3, 40))], "events": [on_day(4, crop(5, 20, 0))]},
+    ]
+    rig = Rig(spark, revisions.log_revisions, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
+    for batch in batches:
+        job = rig.run(**{name: [row for part in batch for row in deliveries[part][name]] for name in rig.inboxes})
+    logged = job.read("revisions").selectExpr("*", "day(published_on) AS day")
+    assert tuples(logged, "tick_id", "revision", "day", "categorie", "predicted_volume") == [
+        (1, 0, 23, 0, 0),
+        (1, 1, 24, 3, 5),
+        (2, 0, 24, 3, 5),
+        (2, 1, 27, 1, 0),
+        (3, 0, 27, 2, 0),
+    ]
