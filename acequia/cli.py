@@ -17,12 +17,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from acequia import queries
-from acequia.errors import JobError
-from acequia.plans import chain, datasets, devices, landing, merging, scoring, training
+from acequia.errors import JobError, OccupiedOutputError
+from acequia.plans import chain, datasets, devices, landing, merging, retention, scoring, training, tuning
 from acequia.plans.result import JobResult, finish
 from acequia.session import SINGLE_MACHINE, build_session
+from acequia.sources.readers import location
+from acequia.sources.schemas import TABLES
+from acequia.sources.storage import is_within
 from acequia.sources.writers import write_table
-from acequia.streaming import alerts, dashboard, live, readings, stations, tank
+from acequia.streaming import alerts, dashboard, live, readings, revisions, stations, tank
 from acequia.streaming.runner import StreamJob
 
 SHOWN_ROWS = 20
@@ -33,6 +36,8 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     known = queries.by_name()
     if name not in known:
         raise JobError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+    if output and any(is_within(spark, output, location(data_dir, table)) for table in TABLES):
+        raise OccupiedOutputError(f"the output {output} overlaps a table of {data_dir}")
     result = known[name](spark, data_dir)
     if output is None:
         return finish(name, result)
@@ -44,6 +49,7 @@ JOBS = (
     landing.unpack_weather,
     landing.unpack_stations,
     landing.collect_weather,
+    landing.collect_weather_folder,
     landing.collect_stations,
     landing.collect_soil,
     landing.ingest_uploads,
@@ -65,6 +71,7 @@ JOBS = (
     training.check_export,
     training.backtest_classifier,
     training.backtest_regressor,
+    tuning.tune_depth,
     scoring.score_table,
     scoring.try_scenarios,
     scoring.spot_check,
@@ -78,6 +85,7 @@ JOBS = (
     live.issue_commands,
     live.total_usage,
     live.decide_with_weather,
+    revisions.log_revisions,
     tank.control_pumps,
     readings.convert_readings,
     readings.chart_hours,
@@ -85,6 +93,7 @@ JOBS = (
     dashboard.keep_dashboard,
     alerts.raise_alerts,
     stations.ingest_stations,
+    retention.list_superseded,
     run_query,
 )
 
@@ -137,7 +146,8 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             command.add_argument(flag, type=kind, required=True)
         else:
             convert = date.fromisoformat if kind is date else kind
-            command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+            many = "+" if isinstance(parameter.default, tuple) else None
+            command.add_argument(flag, type=convert, nargs=many, default=parameter.default, help="default: %(default)s")
 
 
 def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acequia.domain import MEASURES, SITE_DAY
+from acequia.domain import MEASURES, SITE_DAY, WEATHER_MEASURES
 from acequia.functions import agronomy
 from acequia.functions.dates import iso_date
 from acequia.operators.frames import latest_per_key
-from acequia.operators.gaps import carry_fill
+from acequia.operators.gaps import carry_along
 from acequia.operators.moisture import as_percent, is_fraction
-from acequia.operators.series import Series
-from acequia.sources.landing import FILE_PRECEDENCE
+from acequia.sources.landing import unpack
 
 
 def with_dates(source: DataFrame) -> DataFrame:
@@ -71,15 +71,26 @@ def enrich_stations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return with_radiation(readings.withColumn("vpd", vpd), sites)
 
 
-def weather_by_day(file_days: DataFrame, sites: DataFrame) -> DataFrame:
-    """One gap-filled row per site and day from the days of landed weather files.
+def weather_by_day(files: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """One gap-filled row per site and day from weather files that have a `latitude` and an array of `days`.
 
-    Measures are derived first and filled afterwards, within each file; a file is a single stored
-    value, so its days always fit one task. Where files overlap, the newest gives the whole row.
+    Measures are derived first and filled afterwards, within each file's array, so the only shuffle is the
+    last. Where files overlap, the last in the order of the columns `precedence` gives the whole row.
     """
-    filled = carry_fill(with_evapotranspiration(file_days, sites), Series(["file_id"], ["obs_date"]), MEASURES)
-    rows = filled.select(*SITE_DAY, *FILE_PRECEDENCE, *MEASURES)
-    return latest_per_key(rows, SITE_DAY, FILE_PRECEDENCE).drop("landed_at")
+    tmean, tmin, tmax, humidity, ra = map(F.col, ("tmean", "tmin", "tmax", "humidite", "ra"))
+    steps = [
+        {"days": F.sort_array("days")},
+        {name: F.col(f"days.{name}") for name in ("obs_date", *WEATHER_MEASURES)},
+        {"ra": F.transform("obs_date", lambda day: agronomy.extraterrestrial_radiation(F.col("latitude"), day))},
+        {
+            "eto": F.transform(ra, lambda value, day: agronomy.hargreaves_eto(tmean[day], tmin[day], tmax[day], value)),
+            "vpd": F.zip_with(tmean, humidity, agronomy.pressure_deficit),
+        },
+        {name: carry_along(F.col(name)) for name in MEASURES},
+        {"days": F.arrays_zip("obs_date", *MEASURES)},
+    ]
+    rows = unpack(reduce(lambda frame, step: frame.withColumns(step), steps, files), "days", "site_id", *precedence)
+    return latest_per_key(rows.select(*SITE_DAY, *precedence, *MEASURES), SITE_DAY, precedence)
 
 
 def radiation_by_day(sites: DataFrame, start: date, end: date) -> DataFrame:

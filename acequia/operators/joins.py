@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acequia.operators.frames import union_all
 from acequia.operators.skew import MAX_SLICES, min_slice_rows
+from acequia.sources.storage import stage
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def full_join_with_repeats(tables: Mapping[str, DataFrame], keys: Sequence[str])
     table that has most of its rows is dealt out over them, and the others are copied into each.
     There are never more copies than result rows.
     """
-    crowded = _crowded_keys(list(tables.values()), keys)
+    crowded = stage(_crowded_keys(list(tables.values()), keys), "crowded-keys")
     if crowded.isEmpty():
         return full_join(list(tables.values()), keys)
 

@@ -5,9 +5,8 @@ operators that use them give the same result whichever keys they are told are ov
 """
 
 from collections.abc import Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.acequia.minSliceRows"
@@ -38,10 +37,11 @@ def cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
         return []
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = frame.select(*keys, *order).sample(step / slice_rows, seed=0).collect()
-    points = sorted(map(tuple, sample), key=lambda point: [(value is not None, value) for value in point])
-    by_key = groupby(points, key=lambda point: point[: len(keys)])
-    return [cut for _, of_key in by_key for cut in list(of_key)[step::step]]
+    sample = frame.select(*keys, *order).sample(step / slice_rows, seed=0)
+    # Points are counted off in Spark, so that the driver gets only the cuts of the keys that have any.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sample.columns)) - 1
+    cuts = sample.withColumn("_is_cut", (place > 0) & (place % step == 0)).where("_is_cut").drop("_is_cut")
+    return sorted(map(tuple, cuts.collect()), key=lambda point: [(value is not None, value) for value in point])
 
 
 def oversized_keys(frame: DataFrame, key: str) -> list:

@@ -1,5 +1,8 @@
 """Jobs that merge the three daily sources. Weather is required; soil and stations are optional."""
 
+from collections.abc import Iterable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +10,20 @@ from acequia.domain import CROP_CATEGORIES, DEFAULT_SEED, SITE_DAY, WEATHER_MEAS
 from acequia.errors import MissingInputError
 from acequia.functions.draws import Draws
 from acequia.operators import daily, merge
-from acequia.operators.frames import missing_columns, require_columns, union_all
-from acequia.plans.result import JobResult, finish, log
+from acequia.operators.frames import literal_table, require_columns
+from acequia.plans.result import JobResult, finish
+from acequia.session import log
 from acequia.sources import schemas
-from acequia.sources.readers import read_days, read_optional_days
-from acequia.sources.storage import stage
-from acequia.sources.writers import write_table
+from acequia.sources.readers import read_table, with_ids
+from acequia.sources.storage import exists, stage
+from acequia.sources.writers import spares_inputs, write_table
 
 EXPECTED_MEASURES = (*WEATHER_MEASURES, "eto")
+EXPECTED_COLUMNS = {**dict.fromkeys(EXPECTED_MEASURES, "double"), "categorie": "int"}
+SOURCES = {"weather": schemas.COLLECTED_WEATHER, "soil": schemas.COLLECTED_SOIL, "station": schemas.COLLECTED_STATIONS}
 
 
+@spares_inputs
 def merge_by_priority(
     spark: SparkSession,
     weather: str,
@@ -25,8 +32,13 @@ def merge_by_priority(
     stations: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
-    """Merge the sources row by row, assign categories by quota, and fill gaps with site medians."""
-    sources = {name: daily.with_dates(rows) for name, rows in _read_sources(spark, weather, soil, stations).items()}
+    """Merge the sources row by row, assign categories by quota, and fill gaps with site medians.
+
+    Every column of every source is kept. The report names those that are not declared, and absent sources.
+    """
+    sources, notes = _read_sources(spark, weather, soil, stations)
+    sources = _with_empty(sources, (name for name in notes["missing_columns"] if name in WEATHER_MEASURES))
+    sources = {name: daily.with_dates(rows) for name, rows in sources.items()}
     row_ids = [f"{name}_row_id" for name in sources]
     combined = stage(merge.combine_rows(sources), "combined-sources")
     merged = merge.complete_merge(combined, Draws(row_ids, seed))
@@ -36,33 +48,47 @@ def merge_by_priority(
         **{f"category_{code}_pct": 100 * F.avg((F.col("categorie") == code).cast("int")) for code in CROP_CATEGORIES},
     }
     written = write_table(merged, output, figures=figures)
-    return finish("merge_by_priority", written.table, **written.figures)
+    return finish("merge_by_priority", written.table, **written.figures, **notes)
 
 
+@spares_inputs
 def merge_harmonised(
     spark: SparkSession, weather: str, output: str, soil: str | None = None, stations: str | None = None
 ) -> JobResult:
     """Merge the latest rows to one per site and day, in common units and with nothing invented."""
-    sources = _read_sources(spark, weather, soil, stations)
+    sources, notes = _read_sources(spark, weather, soil, stations)
+    sources = _with_empty(sources, notes["missing_columns"])
     merged = merge.combine_days({name: daily.dated(rows) for name, rows in sources.items()})
     written = write_table(merged, output, [*SITE_DAY, *EXPECTED_MEASURES, "categorie", *merge.PROVENANCE])
-    return finish("merge_harmonised", written.table, **written.figures)
+    return finish("merge_harmonised", written.table, **written.figures, **notes)
 
 
-def _read_sources(spark: SparkSession, weather: str, soil: str | None, stations: str | None) -> dict[str, DataFrame]:
-    """The sources in order of priority. An expected column that none of them has is added, empty."""
-    sources = {
-        "weather": read_days(spark, weather, schemas.COLLECTED_WEATHER),
-        "soil": read_optional_days(spark, soil, schemas.COLLECTED_SOIL, when_absent=schemas.SOIL_DAYS),
-        "station": read_optional_days(spark, stations, schemas.COLLECTED_STATIONS, when_absent=schemas.STATION_DAYS),
-    }
+def _read_sources(
+    spark: SparkSession, weather: str, soil: str | None, stations: str | None
+) -> tuple[dict[str, DataFrame], dict[str, Any]]:
+    """The sources in order of priority, absent ones without rows or values, and what to report about them."""
+    sources, absent, undeclared = {}, {}, {}
+    for (name, schema), path in zip(SOURCES.items(), (weather, soil, stations)):
+        if name != "weather" and not (path and exists(spark, path)):
+            absent[name], sources[name] = path, literal_table(spark, [], schema).select("row_id", *SITE_DAY)
+            log.warning("going on without the %s source (%s)", name, f"nothing at {path}" if path else "none given")
+            continue
+        # A source may head its ids with the name that they have in the merged table.
+        own_id = f"{name}_row_id"
+        rows = read_table(spark, path, f"{schema}, {own_id} bigint", keep_others=True)
+        require_columns(rows, ["obs_date"])
+        if own_id in rows.columns:
+            rows = rows.drop("row_id").withColumnRenamed(own_id, "row_id")
+        sources[name] = with_ids(rows)
+        if others := sources[name].drop(*schemas.names(schema)).columns:
+            undeclared[name] = others
     if sources["weather"].isEmpty():
         raise MissingInputError(f"the weather source at {weather} is empty")
-    for rows in sources.values():
-        require_columns(rows, ["obs_date"])
-
-    kinds = {**dict.fromkeys(EXPECTED_MEASURES, "double"), "categorie": "int"}
-    if missing := missing_columns(union_all(sources.values()), kinds):
+    if missing := [name for name in EXPECTED_COLUMNS if all(name not in rows.columns for rows in sources.values())]:
         log.warning("no source has the columns %s", ", ".join(missing))
-        sources["weather"] = sources["weather"].withColumns({name: F.lit(None).cast(kinds[name]) for name in missing})
-    return sources
+    return sources, {"absent_sources": absent, "undeclared_columns": undeclared, "missing_columns": missing}
+
+
+def _with_empty(sources: dict[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
+    empty = {name: F.lit(None).cast(EXPECTED_COLUMNS[name]) for name in names}
+    return {**sources, "weather": sources["weather"].withColumns(empty)}

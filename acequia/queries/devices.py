@@ -77,6 +77,14 @@ def sensor_auto_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(devices.calibrate_sensors, spark, data_dir, ticks="sensor_ticks", soil="soil_days")
 
 
+def logger_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A correction for each long-running logger's moisture probe, learnt from the soil logs of its site.
+
+    Loggers report for months rather than days, which is long enough to tell a probe's gain from its offset.
+    """
+    return run(devices.calibrate_sensors, spark, data_dir, ticks="calibration_ticks", soil="soil_days")
+
+
 def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than half an hour between a device's sensor ticks, with its likely cause.
 

@@ -36,14 +36,18 @@ class Format(NamedTuple):
     contents: Mapping[str, Column]
 
 
-def parse(files: DataFrame, form: Format) -> DataFrame:
-    """The files of a kind with their verdict. Accepted ones keep their contents, rejected ones their body."""
+def parse(files: DataFrame, form: Format, also: Sequence[str] = ()) -> DataFrame:
+    """The files of a kind with their verdict, and the columns `also` beside the usual ones.
+
+    Accepted files keep their contents, rejected ones their body.
+    """
     files = files.where(F.col("kind") == form.kind)
     for step in (*form.steps, {"verdict": form.verdict}):
         files = files.withColumns(dict(step))
     accepted = F.col("verdict") == OK
     return files.select(
         *FILE_COLUMNS,
+        *also,
         "verdict",
         form.detail.alias("detail"),
         F.when(~accepted, F.col("body")).alias("body"),

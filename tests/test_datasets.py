@@ -134,3 +134,14 @@ def test_exported_files_are_headed_and_sorted_and_never_doubled(spark, altered,
         header, *lines = csv.reader(file.read_text().splitlines())
         days = [(int(line[0]), line[1]) for line in lines]
         assert (",".join(header), days) == (DATASET_HEADER, sorted(days))
+
+
+def test_a_csv_merge_keeps_every_column_and_reports_what_is_absent(spark, tmp_path, output, caplog):
+    (tmp_path / "weather.csv").write_text("date,tmean,origin\n2024-03-01,20,\n2024-03-02,21,sky\n")
+    (tmp_path / "soil.csv").write_text("date,Kc,origin,depth (cm.)\n2024-03-01,1.1,log,30\n2024-03-02,,log,\n")
+    weather, soil, stations = (f"{tmp_path}/{name}.csv" for name in ("weather", "soil", "staitons"))
+    merged = merging.merge_by_priority(spark, weather, output, soil, stations)
+    rows = tuples(merged.table, "tmean", "kc", "origin", "`depth (cm.)`")
+    assert rows == [(20, 1.1, "log", "30"), (21, None, "sky", None)]
+    assert merged.report["undeclared_columns"] == {"weather": ["origin"], "soil": ["origin", "depth (cm.)"]}
+    assert merged.report["absent_sources"] == {"station": stations} and stations in caplog.text

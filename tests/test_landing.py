@@ -117,3 +117,21 @@ def test_very_long_files_are_read_whole_and_in_linear_time(spark, tmp_path):
     assert queries.dataset_csv_ingest(spark, data_dir).count() == len(days)
     # This takes seconds; work that grew with the square of a file's length would take an hour.
     assert time.monotonic() - started < 300
+
+
+def test_a_folder_of_responses_gives_the_table_that_landed_files_give(spark, tmp_path):
+    bodies = [weather_body({"20250601": 20, "20250602": -999}), weather_body({"20250602": 22}), "", '{"cut']
+    (tmp_path / "json files" / "1").mkdir(parents=True)
+    for number, body in enumerate(bodies):
+        (tmp_path / "json files" / "1" / f"a+b {number}.json").write_text(body.replace(", ", ",\n"))
+    files = [landed(number, "weather", body) for number, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, landed_files=files, sites=[{"site_id": 1, "latitude": 36.8}])
+    inputs = (location(data_dir, name) for name in ("landed_files", "sites"))
+    wanted = landing.collect_weather(spark, *inputs, f"{tmp_path}/landed").table.drop("file_id")
+
+    collected = landing.collect_weather_folder(spark, f"{tmp_path}/json files", 36.8, f"{tmp_path}/out").table
+    assert sorted(collected.drop("file_name").collect()) == sorted(wanted.collect())
+    rejects = tuples(spark.read.parquet(f"{tmp_path}/out_quarantine"), "file_name", "verdict")
+    assert rejects == [("a+b 2.json", "empty"), ("a+b 3.json", "bad_json")]
+    one_site = landing.collect_weather_folder(spark, f"{tmp_path}/json files/1", 36.8, f"{tmp_path}/out").table
+    assert tuples(one_site, "site_id", "file_name", "tmean") == [(0, "a+b 0.json", 20), (0, "a+b 1.json", 22)]
