@@ -4,7 +4,7 @@ A step range-sorts the waiting pieces and the gaps of the open sequences togethe
 down that order, each piece takes its successor: the tightest gap before it that is still free. That is
 how brackets pair up, so a piece and its gap have the same depth, and every depth can be swept on its
 own. Equal pieces that want the same gap get successive depths by their rank. The gaps shrink by what
-they took, and the steps repeat until nothing waits. The driver sees only counts by size.
+they took, and the steps repeat until nothing waits. Only counts by size are collected.
 """
 
 from collections.abc import Iterator

@@ -63,7 +63,7 @@ class Ranked(NamedTuple):
 def rank_in_groups(stored: DataFrame, group: str, position: str) -> Ranked:
     """Turn the positions of a written `range_sort` into ranks from 0 within each group, without a shuffle.
 
-    `group` is an integer column that leads the order. The driver sees one row for each stretch of a
+    `group` is an integer column that leads the order. One row is collected for each stretch of a
     group in a partition, which are fewer than the groups and the partitions together.
     """
     partition = F.shiftright(stored[position], ROW_BITS)

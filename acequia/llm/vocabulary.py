@@ -1,4 +1,4 @@
-"""Published tokenizers behind one interface. Their files are read on the driver and sent with the job."""
+"""Published tokenizers behind one interface. Their files are read once and sent with the job."""
 
 import os
 from itertools import pairwise
