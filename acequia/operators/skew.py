@@ -38,7 +38,7 @@ def cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = frame.select(*keys, *order).sample(step / slice_rows, seed=0)
-    # Points are counted off in Spark, so that the driver gets only the cuts of the keys that have any.
+    # Points are counted off in Spark, so that only the cuts of oversized keys are collected.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sample.columns)) - 1
     cuts = sample.withColumn("_is_cut", (place > 0) & (place % step == 0)).where("_is_cut").drop("_is_cut")
     return sorted(map(tuple, cuts.collect()), key=lambda point: [(value is not None, value) for value in point])

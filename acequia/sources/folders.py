@@ -21,7 +21,7 @@ def read_response_folder(spark: SparkSession, folder: str, kind: str) -> DataFra
     reader = apply_defaults(spark).read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     stored = reader.text(folder, wholetext=True)
     bodies = stored.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    # A file without bytes gives no row, so it is known only from the listing, which the driver holds anyway.
+    # A file without bytes gives no row, so it is known only from the listing, which Spark has made anyway.
     listed = literal_table(spark, ([path] for path in stored.inputFiles()), "path string")
     sized = reader.load(folder, format="binaryFile").select(F.col("_metadata.file_path").alias("path"))
     depth = storage.depth(spark, folder)
