@@ -36,13 +36,12 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
     unsigned 32-bit integers. A null or empty text gives a piece of `end_id` alone. Every row gives its own
     pieces, also those with null or repeated ids.
     """
+    encoder = vocabulary.per_worker(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or vocabulary.encoder()
             for part in by_bytes(batch, ENCODE_BYTES):
-                yield _pieces(part["doc_id"], encoder.ids(part["text"]), capacity, end_id)
+                yield _pieces(part["doc_id"], encoder().ids(part["text"]), capacity, end_id)
 
     return texts_of(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
 

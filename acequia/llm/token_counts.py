@@ -22,9 +22,10 @@ def count_tokens(
 
     A null text counts as empty. Rows are counted one by one, also those with null or repeated ids.
     """
+    worker_encoder = vocabulary.per_worker(docs.sparkSession)
 
     def start_task() -> Measure:
-        encoder = vocabulary.encoder()
+        encoder = worker_encoder()
 
         def count(texts: pa.Array) -> list[np.ndarray]:
             cut = (signed_parts(text, encoder.always_parts, part_chars) for text in texts.to_pylist())

@@ -1,6 +1,9 @@
 """Published tokenizers behind one interface. Their files are read once and sent with the job."""
 
 import os
+import re
+import string
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -10,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from acequia.llm.batches import Words, offsets_of
 
@@ -17,6 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 WORDS_PER_CALL = 256
 REMEMBERED_BYTES = 32 * 2**20
+# A plain word is Latin letters and then some of this punctuation.
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", "!#$%&*,.:;?"
 
 
 class Vocabulary(NamedTuple):
@@ -37,6 +43,17 @@ class Vocabulary(NamedTuple):
         """A new encoder that adds no special tokens, and neither truncates nor pads."""
         return PieceEncoder(self.content) if self.suffix == ".model" else JsonEncoder(self.content)
 
+    def per_worker(self, spark: SparkSession) -> Callable[[], "PieceEncoder | JsonEncoder"]:
+        """What tasks call to get an encoder. A worker builds it once, and keeps it in its copy of a broadcast."""
+        sent = spark.sparkContext.broadcast({"file": tuple(self)})
+
+        def encoder() -> PieceEncoder | JsonEncoder:
+            if "encoder" not in sent.value:
+                sent.value["encoder"] = Vocabulary(*sent.value["file"]).encoder()
+            return sent.value["encoder"]
+
+        return encoder
+
 
 class PieceEncoder:
     """A sentencepiece model."""
@@ -63,7 +80,11 @@ class PieceEncoder:
 
 
 class JsonEncoder:
-    """A tokenizer of the tokenizers library. If it drops white space, it encodes each different word once."""
+    """A tokenizer of the tokenizers library.
+
+    If it drops white space, each different word is encoded once. If it also ignores case and sets
+    punctuation apart, "Word," and "word" are one such word.
+    """
 
     def __init__(self, content: bytes):
         # A task has one core.
@@ -72,11 +93,14 @@ class JsonEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         splitter = self.tokenizer.pre_tokenizer
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.splits_at_spaces = bool(splitter) and len(splitter.pre_tokenize_str("a b")) > 1
         self.splits_at_spaces &= all(token.split() == [token] for token in added)
         spaced, first, second = self._whole([" a\t\n\v\f\r b ", "a", "b"])
         self.drops_spaces = self.splits_at_spaces and spaced == first + second
+        plain = pa.array([f"a{letter}{mark}{mark}" for letter in string.ascii_uppercase for mark in PUNCTUATION])
+        self.may_simplify = self._whole(plain.to_pylist()) == self._whole(_simplified(plain).to_pylist())
+        self.may_simplify &= not any(re.fullmatch(f"[{LETTERS}{PUNCTUATION}]+", token) for token in added)
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -89,8 +113,9 @@ class JsonEncoder:
         if not self.drops_spaces:
             return pa.array(self._whole(texts.to_pylist()), pa.list_(pa.uint32()))
         words = Words.of(texts)
-        of_words = self._recall(words.vocabulary.cast(pa.string())).take(words.places)
-        return pa.ListArray.from_arrays(of_words.offsets.take(offsets_of(words.counts)), of_words.values)
+        spellings = words.vocabulary.cast(pa.string())
+        parts = Words.of(_simplified(spellings) if self.may_simplify else spellings)
+        return _strung_together(words, _strung_together(parts, self._recall(parts.vocabulary)))
 
     def always_parts(self, left: str, right: str) -> bool:
         """Whether no token can span two neighbouring characters, because a word ends between them."""
@@ -115,3 +140,15 @@ class JsonEncoder:
         encoded = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         starts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(encoded.ids, pa.uint32()))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words with A to Z in lower case and a space before their punctuation; others as they are."""
+    parts = pc.extract_regex(words, f"^(?P<letters>[{LETTERS}]+)(?P<marks>[{PUNCTUATION}]*)$").flatten()
+    return pc.coalesce(pc.ascii_lower(pc.binary_join_element_wise(*parts, " ")), words)
+
+
+def _strung_together(words: Words, of_entries: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of each entry of its vocabulary."""
+    of_words = of_entries.take(words.places)
+    return pa.ListArray.from_arrays(of_words.offsets.take(offsets_of(words.counts)), of_words.values)

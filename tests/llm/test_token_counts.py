@@ -19,6 +19,7 @@ from tests.llm.texts import documents, in_any_order, odd_rows
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [*" \n\r\t\v\x1f\xa0▁.'sΣİ漢字😀7", "  ", "the", "Ing", "é", "́", "</s>", "<|endoftext|>"]
+FRAGMENTS += ["<|ENDOFTEXT|>", "Éß", "ǅ", ",", "!!", "$"]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
