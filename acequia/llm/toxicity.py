@@ -38,6 +38,8 @@ class Ftrl:
     A coordinate learns at `alpha / (beta + root of its summed squared gradients)`. It takes part if
     `min_documents` of a shard have it. A word that is present has the value 1, and a feature of several
     words `phrase_value`, so that it is picked only where single words do not explain the labels.
+    Only the few features that `common_share` of the documents have may speak against toxicity, or a long
+    harmless text would hide any toxic passage in it.
     At most `max_rows` labelled documents are learnt from, in shards of about `shard_bytes` of text.
     """
 
@@ -48,6 +50,7 @@ class Ftrl:
     epochs: int = 8
     min_documents: int = 2
     phrase_value: float = 0.3
+    common_share: float = 0.05
     max_rows: int = 50_000
     shard_bytes: int = 16 * 2**20
 
@@ -93,13 +96,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def follow_the_leader(
-    examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, settings: Ftrl
+    examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, signed: np.ndarray, settings: Ftrl
 ) -> np.ndarray:
-    """The FTRL-proximal weights. An example lists the coordinates at which it has `values`; elsewhere it is 0."""
+    """The FTRL-proximal weights, of which only the `signed` may be negative.
+
+    An example lists the coordinates at which it has `values`; elsewhere it is 0.
+    """
     pull, squares = np.zeros(len(values)), np.zeros(len(values))
 
-    def weights_at(pulled: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        beyond_l1 = pulled - np.clip(pulled, -settings.l1, settings.l1)
+    def weights_at(pulled: np.ndarray, roots: np.ndarray, may_be_negative: np.ndarray) -> np.ndarray:
+        beyond_l1 = np.minimum(pulled + settings.l1, 0) + np.maximum(pulled - settings.l1, 0) * may_be_negative
         return -beyond_l1 / ((settings.beta + roots) / settings.alpha + settings.l2)
 
     for epoch in range(settings.epochs):
@@ -107,12 +113,12 @@ def follow_the_leader(
             present = examples[number].astype(np.intp)
             value, pulled, squared = values[present], pull[present], squares[present]
             roots = np.sqrt(squared)
-            weights = weights_at(pulled, roots)
+            weights = weights_at(pulled, roots, signed[present])
             gradient = (sigmoid(weights @ value) - labels[number]) * value
             squared += gradient**2
             pull[present] = pulled + gradient - (np.sqrt(squared) - roots) / settings.alpha * weights
             squares[present] = squared
-    return weights_at(pull, np.sqrt(squares))
+    return weights_at(pull, np.sqrt(squares), signed)
 
 
 def _learn_shard(examples: pa.Table, settings: Ftrl) -> pa.Table:
@@ -122,12 +128,13 @@ def _learn_shard(examples: pa.Table, settings: Ftrl) -> pa.Table:
         for part in by_bytes(batch):
             coordinates, owners = _once_per_text(*_features(part["text"]))
             features += np.split(coordinates, np.searchsorted(owners, np.arange(1, len(part))))
-    frequent = _frequent(np.concatenate(features), settings.min_documents)
+    frequent, common = _frequent(features, settings.min_documents, math.ceil(settings.common_share * len(features)))
     for number, coordinates in enumerate(features):
         places, found = _find(frequent, coordinates)
         features[number] = np.append(places[found], len(frequent)).astype(np.int32)
     values = np.append(np.where(frequent & 1, settings.phrase_value, 1.0), 1.0)
-    weights = follow_the_leader(features, examples["label"].to_numpy(), values, settings)
+    signed = np.append(np.isin(frequent, common), True)
+    weights = follow_the_leader(features, examples["label"].to_numpy(), values, signed, settings)
     coordinates = np.append(frequent.astype(np.int64), INTERCEPT)
     return pa.table({"coordinate": coordinates[weights != 0], "weight": weights[weights != 0]})
 
@@ -166,10 +173,12 @@ def _once_per_text(coordinates: np.ndarray, owners: np.ndarray) -> tuple[np.ndar
     return both.astype(np.uint32), both >> COORDINATE_BITS
 
 
-def _frequent(coordinates: np.ndarray, times: int) -> np.ndarray:
+def _frequent(features: Sequence[np.ndarray], *times: int) -> list[np.ndarray]:
+    """For each number, the coordinates that at least so many examples have."""
+    coordinates = np.concatenate(features)
     coordinates.sort()
-    later = coordinates[times - 1 :]
-    return distinct(later[later == coordinates[: len(later)]])
+    shifted = (coordinates[number - 1 :] for number in times)
+    return [distinct(later[later == coordinates[: len(later)]]) for later in shifted]
 
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

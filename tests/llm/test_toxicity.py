@@ -58,7 +58,7 @@ def test_the_update_is_the_published_one():
     examples = [np.flatnonzero(random.random(12) < 0.4) for _ in range(80)]
     labels, values = np.array([3 in example for example in examples]), random.choice([0.5, 1.0], 12)
     settings = Ftrl(l1=1.5, l2=0.3, epochs=2)
-    weights = follow_the_leader(examples, labels, values, settings)
+    weights = follow_the_leader(examples, labels, values, np.ones(12, bool), settings)
     assert list(weights) == pytest.approx(one_by_one(examples, labels, values, settings))
     assert weights.argmax() == 3 and (weights == 0).any()
 
