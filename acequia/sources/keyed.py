@@ -146,7 +146,7 @@ class KeyedTable(Commits):
         keys = list(self.layout.keys)
         arrived = rows.select(*self.columns).distinct()
         stored = self.read(commit - 1, self.periods_of(rows)) if nearby is None else nearby
-        self.upsert(commit, arrived.join(stored.select(*keys), keys, "left_anti"))
+        self.upsert(commit, self._gathered(arrived.join(stored.select(*keys), keys, "left_anti")))
 
     def upsert(self, commit: int, rows: DataFrame) -> None:
         """Add or revise rows. Unless the layout has a precedence, each key may occur only once."""
@@ -172,11 +172,9 @@ class KeyedTable(Commits):
         due = {period: taken for period, held in holdings.items() if (taken := _due_for_folding(held))}
         versions = versions.withColumn("_commit", F.lit(commit).cast("bigint"))
         if due:
-            versions = self._winners(versions.unionByName(self._stored(due).select(*versions.columns)))
+            versions = self._gathered(self._winners(versions.unionByName(self._stored(due).select(*versions.columns))))
         partitions = {PERIOD: self.layout.period()} if self.layout.period else {}
         versions = versions.withColumns(partitions)
-        # Only a folder that takes in others is read for long, and so worth a shuffle for fuller files.
-        versions = versions.hint("rebalance", *partitions) if due else versions
         if order := [*partitions, *self.layout.cluster]:
             versions = versions.sortWithinPartitions(*order)
         versions.write.options(**WRITE_OPTIONS).parquet(folder, mode="overwrite", partitionBy=list(partitions))
@@ -189,6 +187,10 @@ class KeyedTable(Commits):
         storage.write_note(self.spark, storage.inside(self.path, LATEST), str(commit))
         storage.mark_complete(self.spark, folder)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows that a shuffle by key has scattered, brought into few files for each value of the leading cluster."""
+        return rows.hint("rebalance", *self.layout.cluster[:1])
+
     def _stored(self, holdings: Holdings) -> DataFrame:
         return self._scan(self._paths(holdings))
 
