@@ -19,7 +19,10 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state grows with the fleet, so it is kept off the heap.
+}
+
+# For streams whose state grows with their input, and must be kept off the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,6 +51,15 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the caller's settings and these on top, which leaves the caller's as it is."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs; without `master`, the launcher decides where it runs."""
     builder = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from acequia.functions.sensors import displayed_temperature, moisture_percent
 from acequia.operators.frames import union_all
+from acequia.session import STATE_ON_DISK, private_session
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.polls import parse_polls
@@ -26,16 +27,17 @@ def keep_dashboard(spark: SparkSession, ticks: str, polls: str, output: str, pac
     Five values per device are little enough for Spark's own state. A late or repeated message
     loses against the value held there, and a failed poll offers none.
     """
-    soil = pace.read(spark, ticks, schemas.SENSOR_TICKS).select(
+    session = private_session(spark, STATE_ON_DISK)
+    soil = pace.read(session, ticks, schemas.SENSOR_TICKS).select(
         "device_id",
         "event_time",
         F.col("tick_id").alias("message_id"),
         moisture_percent(F.col("moisture_adc")).alias("soil_moisture"),
         displayed_temperature(F.col("probe_temp")).alias("soil_temp"),
     )
-    weather = parse_polls(pace.read(spark, polls, schemas.WEATHER_POLLS)).withColumnRenamed("poll_id", "message_id")
+    weather = parse_polls(pace.read(session, polls, schemas.WEATHER_POLLS)).withColumnRenamed("poll_id", "message_id")
     newest = _newest_values(union_all([soil, weather]))
-    dashboard = KeyedTable(spark, inside(output, "dashboard"), DASHBOARD)
+    dashboard = KeyedTable(session, inside(output, "dashboard"), DASHBOARD)
     return start("keep_dashboard", [newest], cached(dashboard.upsert), {"dashboard": dashboard}, output, pace, "update")
 
 
