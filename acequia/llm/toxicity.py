@@ -36,19 +36,23 @@ class Ftrl:
     """Settings of the learner.
 
     A coordinate learns at `alpha / (beta + root of its summed squared gradients)`. It takes part if
-    `min_documents` of a shard have it. A word that is present has the value 1, and a feature of several
-    words `phrase_value`, so that it is picked only where single words do not explain the labels.
+    `min_documents` of a shard have it. Its value is the log of how much more frequent it is in toxic texts
+    (Wang and Manning, 2012), with `smoothing` occurrences added on both sides, and at least `least_value`.
+    So a rare insult gets past L1 before a frequent neutral word does. The value of several words is scaled
+    by `phrase_value`, so that they are picked only where single words do not explain the labels.
     Only the few features that `common_share` of the documents have may speak against toxicity, or a long
     harmless text would hide any toxic passage in it.
     At most `max_rows` labelled documents are learnt from, in shards of about `shard_bytes` of text.
     """
 
-    alpha: float = 3.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 1.0
     l2: float = 0.0
     epochs: int = 8
     min_documents: int = 2
+    smoothing: float = 10.0
+    least_value: float = 0.1
     phrase_value: float = 0.3
     common_share: float = 0.05
     max_rows: int = 50_000
@@ -56,7 +60,7 @@ class Ftrl:
 
 
 class ToxicityModel(NamedTuple):
-    """The weights that are not zero, in the order of their coordinates."""
+    """What each feature adds to the log-odds of a text, if not zero, in the order of the coordinates."""
 
     intercept: float
     coordinates: np.ndarray
@@ -132,13 +136,26 @@ def _learn_shard(examples: pa.Table, settings: Ftrl) -> pa.Table:
     for number, coordinates in enumerate(features):
         places, found = _find(frequent, coordinates)
         features[number] = np.append(places[found], len(frequent)).astype(np.int32)
-    values = np.append(np.where(frequent & 1, settings.phrase_value, 1.0), 1.0)
+    labels = examples["label"].to_numpy()
+    values = _values(features, labels, frequent, settings)
     signed = np.append(np.isin(frequent, common), True)
-    weights = follow_the_leader(features, examples["label"].to_numpy(), values, signed, settings)
+    weights = values * follow_the_leader(features, labels, values, signed, settings)
     coordinates = np.append(frequent.astype(np.int64), INTERCEPT)
     return pa.table({"coordinate": coordinates[weights != 0], "weight": weights[weights != 0]})
 
 
+def _values(examples: Sequence[np.ndarray], labels: np.ndarray, coordinates: np.ndarray, settings: Ftrl) -> np.ndarray:
+    """The value that each of the coordinates has where it is present, and then the intercept's 1."""
+    counts = np.zeros((2, len(coordinates) + 1))
+    for present, label in zip(examples, labels):
+        counts[label, present] += 1
+    harmless, toxic = counts[:, :-1]
+    share = (toxic.sum() + 1) / (harmless.sum() + toxic.sum() + 2)
+    ratios = np.log((toxic / share + settings.smoothing) / (harmless / (1 - share) + settings.smoothing))
+    scales = np.where(coordinates & 1, settings.phrase_value, 1.0)
+    return np.append(np.maximum(ratios, settings.least_value) * scales, 1.0)
+
+
 class _Scorer:
     """Scores batches of texts. A table of the model's leading hash bits rules out most features at once."""
 

@@ -100,3 +100,19 @@ def test_odd_rows_are_all_scored(spark, model):
 def test_without_labels_every_score_is_a_half(spark, training):
     untrained = fit_toxicity(training[0], training[1].limit(0))
     assert {row.score for row in score_toxicity(documents(spark, odd_rows()), untrained).collect()} == {0.5}
+
+
+def test_a_phrase_scores_as_often_as_it_was_labelled_toxic(spark):
+    # Made up for the test: the words are the same, so only their order tells three in four from one in four.
+    docs = documents(spark, {number: "go away" if number % 2 else "away go" for number in range(2000)})
+    labels = [(number, int(number % 8 in (0, 1, 3, 5))) for number in range(2000)]
+    model = fit_toxicity(docs, literal_table(spark, labels, "doc_id bigint, toxic int"))
+    scores = {row.doc_id: row.score for row in score_toxicity(docs, model).collect()}
+    assert [scores[0], scores[1]] == pytest.approx([0.25, 0.75], abs=0.08)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_give_that_class(training, label):
+    docs, labels = training
+    model = fit_toxicity(docs, labels.withColumn("toxic", F.lit(label)))
+    assert {row.predicted for row in score_toxicity(docs, model).collect()} == {label}
