@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from acequia.llm.corpus import or_empty
 from acequia.llm.spread import key_list, lookup
-from acequia.operators.frames import literal_table
+from acequia.session import STATE_ON_DISK, private_session
 from acequia.sources import storage
 from acequia.sources.readers import read_stream
 
@@ -27,9 +27,7 @@ SIGHTINGS = f"{ARRIVALS}, first_id bigint, first_locator {LOCATOR}, variant stri
 MAX_NAMED_FILES = 10_000
 
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_ON_DISK,
     # An executor holds many stores. They share one memory budget, and reserve no disk ahead of need.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
@@ -61,7 +59,7 @@ class CopyLedger:
 
     def catch_up(self) -> "CopyLedger":
         """Take in the files that have arrived since the last call. After a failure, call it again."""
-        session = _stream_session(self.spark)
+        session = private_session(self.spark, STATE_SETTINGS)
         arrived = _located(read_stream(session, self.source, TEXTS))
         digested = arrived.select(self.digest(_body()).alias("digest"), "doc_id", "n_chars", "locator")
         self._drain(digested.writeStream.format("parquet").option("path", self._path("arrivals")), "digests")
@@ -79,9 +77,9 @@ class CopyLedger:
         Of equal texts, the one with the most characters stays, then that with the smallest id, a null id
         last. Repeated rows each count in `group_size`, and just one of them is `kept`.
         """
-        sightings = literal_table(self.spark, [], SIGHTINGS)
-        if storage.exists(self.spark, self._path("sightings")):
-            sightings = self.spark.read.schema(SIGHTINGS).parquet(self._path("sightings"))
+        folder = self._path("sightings")
+        written = [folder] if storage.exists(self.spark, folder) else []
+        sightings = self.spark.read.schema(SIGHTINGS).parquet(*written)
         same_text = ["first_locator", "variant"]
         preference = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "locator")
         groups = sightings.groupBy(*same_text).agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
@@ -147,15 +145,6 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", text.alias("text"), F.length(text).alias("n_chars"), _locator(rows).alias("locator"))
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings and those of the state store, which leaves the caller's as it is."""
-    session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
-    for key, value in {**inherited, **STATE_SETTINGS}.items():
-        session.conf.set(key, value)
-    return session
-
-
 def _parquet_folder(docs: DataFrame) -> str:
     spark, files = docs.sparkSession, docs.inputFiles()
     typed = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})

@@ -5,11 +5,12 @@ so a data loader in any language can work out a key's shard. It needs no ring or
 are appended, rows move only into the new ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from acequia.llm.spread import range_sort, rank_in_groups, unused_name
+from acequia.llm.spread import ROW_BITS, key_list, range_sort, unused_name
+from acequia.operators.frames import by_name
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -57,7 +58,7 @@ def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id")
     ordered = range_sort(origins, ["shard", key, position], position)
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     stored = rows.sparkSession.read.schema(ordered.schema).parquet(folder)
-    return rank_in_groups(stored, "shard", position).rows.withColumnRenamed(position, "slot")
+    return _without_gaps(stored.withColumnRenamed(position, "slot"))
 
 
 def rows_to_move(sharded: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -65,6 +66,17 @@ def rows_to_move(sharded: DataFrame, shards: int, key: str = "doc_id") -> DataFr
     return sharded.withColumn("new_shard", shard_of(sharded, shards, key)).where(F.col("new_shard") != F.col("shard"))
 
 
+def _without_gaps(stored: DataFrame) -> DataFrame:
+    """Shift the slots of each stretch of a shard that one task wrote, so that it follows on the stretch before."""
+    task, shift = unused_name(stored, "task"), unused_name(stored, "shift")
+    rows = stored.withColumn(task, F.shiftright("slot", ROW_BITS))
+    stretches = rows.groupBy("shard", task).agg(F.max("slot").alias("last"), F.count("*").alias("length"))
+    filled = F.sum("length").over(Window.partitionBy("shard").orderBy(task))
+    shifts = key_list(stretches.select("shard", task, (filled - 1 - F.col("last")).alias(shift)))
+    shifted = rows.join(shifts, ["shard", task]).withColumn("slot", F.col("slot") + F.col(shift))
+    return shifted.select(*map(by_name, stored.columns))
+
+
 def _next_seed(seed: Column) -> Column:
     """`seed * MULTIPLIER + 1` modulo 2**64, in halves small enough never to overflow under ANSI rules."""
     high_factor, low_factor = (MULTIPLIER >> 32) + 1, (MULTIPLIER & LOW_HALF) - 2**32
