@@ -1,19 +1,35 @@
 """Working on texts inside tasks, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**20
 
 Measure = Callable[[pa.Array], Sequence]
+Built = TypeVar("Built")
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Built], *plain_values: object) -> Callable[[], Built]:
+    """What tasks call to get `build(*plain_values)`, whose size the caller must bound.
+
+    Only the values are broadcast. A worker builds the result once, and keeps it in its copy of the broadcast.
+    """
+    sent = spark.sparkContext.broadcast({"values": plain_values})
+
+    def built() -> Built:
+        if "built" not in sent.value:
+            sent.value["built"] = build(*sent.value["values"])
+        return sent.value["built"]
+
+    return built
 
 
 def measure_texts(

@@ -1,11 +1,12 @@
 """Finding the documents that hold passages of a benchmark, also with small edits."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acequia.llm.batches import measure_texts
+from acequia.llm.batches import measure_texts, per_worker
 from acequia.llm.corpus import or_empty, texts_of
 from acequia.llm.qgrams import PassageIndex, Search
 from acequia.operators.frames import union_all
@@ -22,8 +23,8 @@ def find_leaks(
     A leak has the `item_id` of the benchmark, `start` and `end` (exclusive) in code points of the text,
     and the `edits` of its closest window. `Search` says what counts as one.
 
-    The benchmark is indexed in blocks of about `block_chars` characters, which bounds what the tasks are
-    sent. Each block takes one pass over the whole texts, and no text is ever shuffled.
+    The benchmark is sent to the workers in blocks of about `block_chars` characters, and indexed there.
+    Each block takes one pass over the whole texts, and no text is ever shuffled.
 
     Null and empty texts hold no leaks, and such items are found nowhere. Repeated items count once. Rows
     are searched one by one, also those with null or repeated ids.
@@ -33,8 +34,8 @@ def find_leaks(
 
     def search_block(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        index = PassageIndex(block.collect(), search)
-        return measure_texts(texts_of(docs), lambda: index, LEAKS)
+        index = per_worker(docs.sparkSession, partial(PassageIndex, search=search), list(map(tuple, block.collect())))
+        return measure_texts(texts_of(docs), index, LEAKS)
 
     has_leaks = F.size("leaks") > 0
     searched = search_block(0)

@@ -15,7 +15,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from acequia.llm.batches import Words, offsets_of
+from acequia.llm.batches import Words, offsets_of, per_worker
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -44,15 +44,8 @@ class Vocabulary(NamedTuple):
         return PieceEncoder(self.content) if self.suffix == ".model" else JsonEncoder(self.content)
 
     def per_worker(self, spark: SparkSession) -> Callable[[], "PieceEncoder | JsonEncoder"]:
-        """What tasks call to get an encoder. A worker builds it once, and keeps it in its copy of a broadcast."""
-        sent = spark.sparkContext.broadcast({"file": tuple(self)})
-
-        def encoder() -> PieceEncoder | JsonEncoder:
-            if "encoder" not in sent.value:
-                sent.value["encoder"] = Vocabulary(*sent.value["file"]).encoder()
-            return sent.value["encoder"]
-
-        return encoder
+        """What tasks call to get an encoder. A worker builds it once."""
+        return per_worker(spark, lambda *file: Vocabulary(*file).encoder(), *self)
 
 
 class PieceEncoder:
