@@ -15,21 +15,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     become more, long chains halve, and the joins are salted, so a component may hold any share of the nodes.
     Every step is written to the shared folder.
     """
+    ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    edges = ordered.where(F.col("node") != F.col("root"))
+    while not _are_stars(edges):
+        edges = stage(_hook_and_jump(edges), "components")
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link, to a root that has none. Finding out takes one aggregation."""
+    ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
+    roles = ends.groupBy("end").agg((F.count_if(F.col("is_root") == 0) + F.max("is_root")).alias("roles"))
+    return roles.where(F.col("roles") > 1).isEmpty()
+
+
+def _hook_and_jump(edges: DataFrame) -> DataFrame:
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = lookup(edges, parents, ["node"], "root")
-        hooked = lookup(hooked, parents.toDF("root", "beyond"), ["root"], "node", "left")
-        target = F.coalesce("beyond", "root")
-        holder = F.when(root == parent, node).otherwise(parent)
-        moved = hooked.select(
-            F.greatest(holder, target).alias("node"),
-            F.least(holder, target).alias("root"),
-            ((root != parent) | (root != target)).alias("changed"),
-        )
-        merged = moved.where(node != root).groupBy("node", "root").agg(F.max("changed").alias("changed"))
-        step = stage(merged, "components")
-        edges = step.select("node", "root")
-        if not step.where("changed").count():
-            return edges
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    hooked = lookup(edges, parents, ["node"], "root")
+    hooked = lookup(hooked, parents.toDF("root", "beyond"), ["root"], "node", "left")
+    target = F.coalesce("beyond", "root")
+    holder = F.when(root == parent, node).otherwise(parent)
+    moved = hooked.select(F.greatest(holder, target).alias("node"), F.least(holder, target).alias("root"))
+    return moved.where(node != root).distinct()

@@ -100,3 +100,14 @@ def test_components_of_chains_hubs_and_random_links(spark):
     wanted = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(literal_table(spark, links, "a bigint, b bigint"))
     assert in_any_order(found) == in_any_order((node, root) for node, root in wanted.items() if node != root)
+
+
+@pytest.mark.parametrize(
+    "links",
+    [[], [(4, 4)], [(1, 2), (3, 1), (7, 8)], [(1, 2), (2, 1)], [(3, 1), (3, 2)]],
+    ids=["none", "loop", "stars", "repeated", "two_roots"],
+)
+def test_components_of_links_that_are_stars_or_nearly_so(spark, links):
+    wanted = smallest_reachable({node for link in links for node in link}, links)
+    found = connected_components(literal_table(spark, links, "a bigint, b bigint"))
+    assert in_any_order(found) == in_any_order((node, root) for node, root in wanted.items() if node != root)
