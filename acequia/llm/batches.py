@@ -12,8 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 * 2**20
 
 Measure = Callable[[pa.Array], Sequence]
+Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
 
@@ -32,6 +35,23 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *plain_values:
     return built
 
 
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts, with little memory outside the executor's heap.
+
+    A batch is buffered several times on its way to a worker, so the session's limit on it is set to
+    `TRANSFER_BYTES`, unless its owner has set one. Workers outlive their tasks, and give back what these freed.
+    """
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def measure_texts(
     rows: DataFrame, start_task: Callable[[], Measure], added: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -44,7 +64,7 @@ def measure_texts(
     names, kinds = carried.names, to_arrow_schema(measured).types
     schema = StructType(carried.fields + measured.fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         measure = None
         for batch in batches:
             measure = measure or start_task()
@@ -52,7 +72,7 @@ def measure_texts(
                 columns = [pa.array(values, kind) for values, kind in zip(measure(part["text"]), kinds, strict=True)]
                 yield pa.record_batch([*(part[name] for name in names), *columns], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_texts(rows, run, schema)
 
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acequia.llm.batches import measure_texts
+from acequia.llm.batches import map_texts, measure_texts
 from acequia.llm.components import connected_components
 from acequia.llm.corpus import texts_of
 from acequia.llm.shingles import Resemblance
@@ -99,7 +99,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
 
     encoded = texts.select("node", F.col("text").cast("binary"))
     with_texts = lookup(pairs, encoded.toDF("other", "other_text"), ["other"], "node").join(encoded, "node")
-    return stage(with_texts.mapInArrow(confirm, "node bigint, other bigint"), "links")
+    return stage(map_texts(with_texts, confirm, "node bigint, other bigint"), "links")
 
 
 def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acequia.llm.batches import by_bytes, offsets_of
+from acequia.llm.batches import BATCH_BYTES, TRANSFER_BYTES, by_bytes, map_texts, offsets_of
 from acequia.llm.corpus import texts_of
 from acequia.llm.spread import range_sort, rank_in_groups, unused_name
 from acequia.llm.vocabulary import Vocabulary
@@ -24,7 +24,8 @@ from acequia.sources.storage import stage
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 4 * 2**20
+# Enough for a transferred batch together with the row that took it past its limit.
+ENCODE_BYTES = TRANSFER_BYTES + BATCH_BYTES
 MIN_BUNDLE_PIECES = 4
 PLACED = 0
 
@@ -43,7 +44,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
             for part in by_bytes(batch, ENCODE_BYTES):
                 yield _pieces(part["doc_id"], encoder().ids(part["text"]), capacity, end_id)
 
-    return texts_of(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
+    return map_texts(texts_of(docs).select("doc_id", "text"), cut, PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
