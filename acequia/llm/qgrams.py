@@ -21,9 +21,8 @@ from acequia.llm.batches import balanced_slices, distinct, offsets_of
 FOLDED_CODE_POINTS = 0x40000
 SPACE, OUTSIDE = ord(" "), 0
 HASH_FACTOR = np.uint32(0x9E3779B1)
-DIAGONAL_BITS = 36
 HITS_AT_ONCE = 2**20
-BANDS_AT_ONCE = 2**13
+ALIGNMENTS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,7 @@ class Search:
     """What counts as an occurrence.
 
     Texts are compared in lower case, with each run of anything but letters and digits as one space.
-    A passage is looked for in windows of `window` characters, about 13 words, that overlap by half;
+    A passage is looked for in windows of `window` characters, about 13 words, one at every offset;
     a shorter passage is one window. A window occurs where at most `edit_rate` of its characters need
     an edit, but no more than leave one of its q-grams of `gram` characters intact. Passages under
     `min_chars` characters would occur by chance and are not looked for.
@@ -50,11 +49,6 @@ class Search:
         """The edits allowed in a window of this length."""
         return min(int(self.edit_rate * length), length // self.gram - 1)
 
-    def window_starts(self, length: int) -> list[int]:
-        """Where the windows of a passage of this length begin."""
-        last = max(length - self.window, 0)
-        return [*range(0, last, self.window // 2), last] if length >= self.min_chars else []
-
 
 class Leak(NamedTuple):
     """A stretch of a text, in code points, that holds windows of a passage; `edits` is that of the closest."""
@@ -65,26 +59,35 @@ class Leak(NamedTuple):
     edits: int
 
 
+class Stretches(NamedTuple):
+    """Stretches of the joined passages, each with the lowest diagonal of the band in which it may occur."""
+
+    passages: np.ndarray
+    diagonals: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Stretches":
+        """Those that some positions or a mask select."""
+        return Stretches(*(column[chosen] for column in self))
+
+
 class PassageIndex:
-    """The windows of some passages, and where each q-gram occurs in them."""
+    """Some passages, joined one after the other, and where each q-gram occurs in them."""
 
     def __init__(self, passages: Sequence[tuple[int | None, str]], search: Search):
         self.search = search
         self.folding = np.array([_folded(chr(code)) for code in range(FOLDED_CODE_POINTS)], np.uint32)
-        self.item_ids = [item_id for item_id, _ in passages]
-        normalised = (self._normalise(text)[0] for _, text in passages)
-        windows = [
-            (number, chars[start : start + search.window])
-            for number, chars in enumerate(normalised)
-            for start in search.window_starts(len(chars))
-        ]
-        self.passages = np.array([number for number, _ in windows], np.int64)
-        self.lengths = np.array([len(chars) for _, chars in windows], np.int64)
-        self.budgets = np.array([search.budget(length) for length in self.lengths], np.int64)
-        self.needed_hits = self.lengths + 1 - (self.budgets + 1) * search.gram
-        self.chars = np.zeros((len(windows), search.window), np.uint32)
-        for row, (_, chars) in zip(self.chars, windows):
-            row[: len(chars)] = chars
+        normalised = ((item_id, self._normalise(text)[0]) for item_id, text in passages)
+        sought = [(item_id, chars) for item_id, chars in normalised if len(chars) >= search.min_chars]
+        self.item_ids = [item_id for item_id, _ in sought]
+        self.chars = np.concatenate([np.empty(0, np.uint32), *(chars for _, chars in sought)])
+        self.bounds = offsets_of([len(chars) for _, chars in sought])
+        self.window_lengths = np.minimum(np.diff(self.bounds), search.window)
+        self.budgets = np.array([search.budget(length) for length in self.window_lengths], np.int64)
+        self.needed_hits = self.window_lengths + 1 - (self.budgets + 1) * search.gram
+        # A hit holds its band above these bits, so hits of different bands are more than a window apart.
+        self.place_bits = (len(self.chars) + search.window).bit_length()
         self.max_edits = search.budget(search.window)
         # A band is two cells of diagonals, so that any `max_edits + 1` neighbouring ones lie in one band.
         self.cell_bits = max(self.max_edits - 1, 0).bit_length()
@@ -93,13 +96,13 @@ class PassageIndex:
     def __call__(self, texts: pa.Array) -> list[list[list[Leak]]]:
         """The leaks in each text, by passage and then by start."""
         texts = texts.to_pylist()
-        # No alignment within the budget can cross this divider from one text into the next.
-        divider = np.full(self.max_edits + 1, OUTSIDE, np.uint32)
+        # Alignments within the budget can neither cross this divider nor meet in it from two texts.
+        divider = np.full(2 * self.max_edits + 1, OUTSIDE, np.uint32)
         normalised = [self._normalise(text)[0] for text in texts]
         stream = np.concatenate([divider, *(part for chars in normalised for part in (chars, divider))])
         starts = len(divider) + offsets_of([len(chars) + len(divider) for chars in normalised])
 
-        aligned = [self._align(stream, bands) for bands in self._promising_bands(stream)]
+        aligned = [found for stretches in self._promising(stream) for found in self._matches(stream, stretches)]
         matches = np.concatenate([np.empty((0, 4), np.int64), *aligned])
         middles = (matches[:, 1] + matches[:, 2]) // 2
         matches, bounds = matches[np.argsort(middles)], np.searchsorted(np.sort(middles), starts)
@@ -124,17 +127,17 @@ class PassageIndex:
         return hashes >> (32 - self.slot_bits)
 
     def _index_grams(self) -> None:
-        """List the q-grams by slot. Adding a place in the text to an entry gives its window and diagonal."""
-        width = self.search.window
-        windows, places = np.nonzero(np.arange(width) <= self.lengths[:, None] - self.search.gram)
-        self.slot_bits = min(len(windows).bit_length() + 4, 22)
-        slots = self._slots(self.chars.ravel())[windows * width + places]
-        self.entries = ((windows << DIAGONAL_BITS) + width - places)[np.argsort(slots)]
+        """List by slot the places of the q-grams that lie within one passage."""
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        places = np.flatnonzero(np.arange(len(self.chars)) + self.search.gram <= ends)
+        self.slot_bits = min(len(places).bit_length() + 4, 22)
+        slots = self._slots(self.chars)[places]
+        self.entries = places[np.argsort(slots)]
         self.slot_sizes = np.bincount(slots, minlength=2**self.slot_bits).astype(np.int32)
         self.slot_starts = offsets_of(self.slot_sizes).astype(np.int32)
 
-    def _promising_bands(self, stream: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands that meet the lemma's bound. Hits are counted in stretches that overlap by a whole match."""
+    def _promising(self, stream: np.ndarray) -> Iterator[Stretches]:
+        """The stretches worth aligning. Hits are counted in parts of the texts that overlap by a whole match."""
         slots = self._slots(stream)
         places = np.flatnonzero(self.slot_sizes.take(slots) > 0)
         slots = slots[places]
@@ -143,39 +146,91 @@ class PassageIndex:
             run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + self.search.window + self.max_edits))
             firsts = offsets_of(sizes[run])
             listed = np.arange(firsts[-1]) + np.repeat(self.slot_starts.take(slots[run]) - firsts[:-1], sizes[run])
-            cells = np.sort((self.entries[listed] + np.repeat(places[run], sizes[run])) >> self.cell_bits)
-            ahead = cells[self.needed_hits.min() - 1 :]
-            bands = distinct(cells[: len(ahead)][ahead - cells[: len(ahead)] <= 1])
-            hits = np.searchsorted(cells, bands + 2) - np.searchsorted(cells, bands)
-            bands <<= self.cell_bits
-            bands = bands[hits >= self.needed_hits[bands >> DIAGONAL_BITS]]
-            yield from (bands[start : start + BANDS_AT_ONCE] for start in range(0, len(bands), BANDS_AT_ONCE))
-
-    def _align(self, stream: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the best alignment in each band that has one within the budget.
-
-        All bands advance together, a character of their windows at a time. A cost holds the edits times
-        the band's width, plus the diagonal on which its alignment began.
+            in_passages = self.entries[listed]
+            diagonals = np.repeat(places[run], sizes[run]) - in_passages
+            for shift in (0, 1 << self.cell_bits):
+                yield self._dense_stretches(in_passages, diagonals, shift)
+
+    def _dense_stretches(self, places: np.ndarray, diagonals: np.ndarray, shift: int) -> Stretches:
+        """The stretches in which every window meets the lemma's bound, in bands laid end to end from `shift`."""
+        band_bits = self.cell_bits + 1
+        hits = ((diagonals - shift) >> band_bits << self.place_bits) + places
+        hits.sort()
+        ahead = hits[self.needed_hits.min() - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] <= self.search.window - self.search.gram)
+        bands = hits[firsts] >> self.place_bits
+        origins = bands << self.place_bits
+        passages = np.searchsorted(self.bounds, hits[firsts] - origins, side="right") - 1
+        lengths, lasts = self.window_lengths[passages], firsts + self.needed_hits[passages] - 1
+
+        # The windows that start from `earliest` to `latest` hold all hits from a first to its last.
+        reach = hits.take(lasts, mode="clip") - origins + self.search.gram
+        earliest = np.maximum(reach - lengths, self.bounds[passages])
+        latest = np.minimum(hits[firsts] - origins, self.bounds[passages + 1] - lengths)
+        dense = np.flatnonzero((lasts < len(hits)) & (earliest <= latest))
+        opens = np.ones(len(dense), bool)
+        opens[1:] = (np.diff(bands[dense]) != 0) | (earliest[dense[1:]] > latest[dense[:-1]] + 1)
+        heads, tails = dense[opens], dense[np.roll(opens, -1)]
+        starts, ends = earliest[heads], latest[tails] + lengths[tails]
+        return Stretches(passages[heads], (bands[heads] << band_bits) + shift, starts, ends - starts)
+
+    def _matches(self, stream: np.ndarray, stretches: Stretches) -> Iterator[np.ndarray]:
+        """Passage, start, end and edits of the places where windows of some stretches occur.
+
+        Neighbouring windows share a core, which needs no more edits than any of them. So one alignment
+        of the core can refute them all, and only those that it does not refute are aligned one by one.
+        """
+        for groups in self._split(stretches, self.search.window // 2):
+            slack = groups.lengths - self.window_lengths[groups.passages]
+            cores = groups._replace(starts=groups.starts + slack, lengths=groups.lengths - 2 * slack)
+            for windows in self._split(groups.take(self._align(stream, cores)[:, 0]), 1):
+                found = self._align(stream, windows)
+                found[:, 0] = windows.passages[found[:, 0]]
+                yield _joined(found, len(stream))
+
+    def _split(self, stretches: Stretches, windows: int) -> Iterator[Stretches]:
+        """All windows of some stretches, in batches of stretches that hold at most so many of them each."""
+        lengths = self.window_lengths[stretches.passages]
+        counts = (stretches.lengths - lengths) // windows + 1
+        firsts = offsets_of(counts)
+        for start in range(0, firsts[-1], ALIGNMENTS_AT_ONCE):
+            numbers = np.arange(start, min(start + ALIGNMENTS_AT_ONCE, firsts[-1]))
+            owners = np.searchsorted(firsts, numbers, side="right") - 1
+            whole, skipped = stretches.take(owners), (numbers - firsts[owners]) * windows
+            shortened = np.minimum(whole.lengths - skipped, lengths[owners] + windows - 1)
+            yield whole._replace(starts=whole.starts + skipped, lengths=shortened)
+
+    def _align(self, stream: np.ndarray, stretches: Stretches) -> np.ndarray:
+        """Number, start, end and edits of the best alignment of each stretch that has one within the budget.
+
+        All stretches advance together, a character at a time. A cost holds the edits times the band's
+        width, plus the diagonal on which its alignment began.
         """
         width = (2 << self.cell_bits) + 2 * self.max_edits
-        across = np.arange(width, dtype=np.int32)
-        windows = bands >> DIAGONAL_BITS
-        lowest = bands % 2**DIAGONAL_BITS - self.search.window - self.max_edits
-        costs = np.tile(across, (len(bands), 1))
+        across = np.arange(width, dtype=np.int32)[:, None]
+        numbers = np.arange(len(stretches.starts))
+        lowest = stretches.starts + stretches.diagonals - self.max_edits
+        costs, facing = np.tile(across, len(numbers)), stream.take(lowest + across, mode="clip")
+        # Insertions of these sizes add up to every number of them that the budget allows.
+        gaps = [2**power for power in range(self.max_edits.bit_length())]
         matches, row = [], 0
-        while len(windows):
-            differs = stream.take(lowest[:, None] + row + across, mode="clip") != self.chars[windows, row, None]
-            reached = costs + differs * np.int32(width)
-            np.minimum(reached[:, :-1], costs[:, 1:] + width, out=reached[:, :-1])
-            costs = np.minimum.accumulate(reached - across * width, axis=1) + across * width
-            row += 1
-            edits, began = np.divmod(costs.min(axis=1), width)
-            alive, ended = edits <= self.budgets[windows], self.lengths[windows] == row
-            if ended.any():
-                found = self.passages[windows], lowest + began, lowest + costs.argmin(axis=1) + row, edits
-                matches.append(np.column_stack(found)[alive & ended])
+        while len(numbers):
+            reached = costs + (facing != self.chars[stretches.starts + row]) * np.int32(width)
+            np.minimum(reached[:-1], costs[1:] + width, out=reached[:-1])
+            for gap in gaps:
+                np.minimum(reached[gap:], reached[:-gap] + gap * width, out=reached[gap:])
+            facing[:-1], facing[-1] = facing[1:], stream.take(lowest + row + width, mode="clip")
+            costs, row = reached, row + 1
+            least = costs.min(axis=0)
+            alive, ended = least // width <= self.budgets[stretches.passages], stretches.lengths == row
+            if (found := alive & ended).any():
+                edits, began = np.divmod(least[found], width)
+                ends = lowest[found] + costs[:, found].argmin(axis=0) + row
+                matches.append(np.column_stack([numbers[found], lowest[found] + began, ends, edits]))
             alive &= ~ended
-            windows, lowest, costs = windows[alive], lowest[alive], costs[alive]
+            if not alive.all():
+                stretches, numbers, lowest = stretches.take(alive), numbers[alive], lowest[alive]
+                costs, facing = costs.compress(alive, axis=1), facing.compress(alive, axis=1)
         return np.concatenate([np.empty((0, 4), np.int64), *matches])
 
     def _leaks(self, text: str, text_start: int, matches: np.ndarray) -> list[Leak]:
@@ -192,5 +247,16 @@ class PassageIndex:
         return leaks
 
 
+def _joined(matches: np.ndarray, stream_length: int) -> np.ndarray:
+    """Matches of one passage that touch as a single one, with the edits of the closest."""
+    passages, starts, ends, edits = matches[np.lexsort((matches[:, 1], matches[:, 0]))].T
+    apart = passages * stream_length
+    opens = np.ones(len(matches), bool)
+    opens[1:] = (apart + starts)[1:] > np.maximum.accumulate(apart + ends)[:-1]
+    heads = np.flatnonzero(opens)
+    ends, edits = np.maximum.reduceat(ends, heads), np.minimum.reduceat(edits, heads)
+    return np.column_stack([passages[heads], starts[heads], ends, edits])
+
+
 def _folded(char: str) -> int:
     return ord(char.lower()[0]) if unicodedata.category(char)[0] in "LMN" else SPACE

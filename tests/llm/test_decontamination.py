@@ -31,7 +31,8 @@ def least_edits(pattern, text):
 def by_full_alignment(passages, text, search):
     closest = {}
     for item_id, passage in passages:
-        windows = [passage[start : start + search.window] for start in search.window_starts(len(passage))]
+        starts = range(max(len(passage) - search.window, 0) + 1) if len(passage) >= search.min_chars else []
+        windows = [passage[start : start + search.window] for start in starts]
         edits = min((least_edits(window, text) for window in windows), default=None)
         if windows and edits <= search.budget(len(windows[0])):
             closest[item_id] = edits
@@ -64,6 +65,25 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, hits_at
     assert 50 < sum(map(bool, closest)) < 150
 
 
+@pytest.mark.parametrize("length, edits", [(71, None), (72, 8), (79, 1), (80, 0), (95, 0), (102, 0)])
+def test_an_excerpt_counts_alike_wherever_it_starts_in_the_item(length, edits):
+    item = "".join(Random(length).choices("abcdefghijklmnop", k=250))
+    texts = [f"{'x' * 20}{item[start : start + length]}{'y' * 21}" for start in range(len(item) - length + 1)]
+    (found,) = PassageIndex([(1, item)], Search())(pa.array(texts))
+    assert [[leak.edits for leak in leaks] for leaks in found] == [[] if edits is None else [edits]] * len(texts)
+    assert all(leak.start <= 20 and leak.end >= 20 + length for leaks in found for leak in leaks)
+
+
+@pytest.mark.parametrize("error", ["z", "", "{}z"], ids=["replaced", "deleted", "inserted"])
+def test_a_window_that_uses_the_whole_budget_is_found_at_every_offset(error):
+    item = "".join(Random(1).choices("abcdefghijklmnop", k=250))
+    windows = [item[start : start + 80] for start in range(len(item) - 79)]
+    # Errors made up for the test, one in every ninth character.
+    texts = ["".join(char if at % 9 else error.format(char) for at, char in enumerate(part, 1)) for part in windows]
+    (found,) = PassageIndex([(1, item)], Search())(pa.array(texts))
+    assert [[leak.edits for leak in leaks] for leaks in found] == [[8]] * len(texts)
+
+
 def test_a_corpus_is_flagged_where_it_holds_an_item_and_nowhere_far_from_one(spark, sample_dir):
     items = [normalised(row.text) for row in corpus_table(spark, sample_dir, "benchmark").collect()]
     stretches = {item[start : start + 30] for item in items for start in range(len(item) - 30)}
