@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from acequia.errors import MissingInputError
 from acequia.functions.parsing import integer_number
-from acequia.operators.frames import literal_table, union_all
+from acequia.operators.frames import union_all
 from acequia.session import apply_defaults
 from acequia.sources import landing, storage
 from acequia.sources.readers import SINGLE_SITE_ID
@@ -22,7 +22,7 @@ def read_response_folder(spark: SparkSession, folder: str, kind: str) -> DataFra
     stored = reader.text(folder, wholetext=True)
     bodies = stored.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     # A file without bytes gives no row, so it is known only from the listing, which Spark has made anyway.
-    listed = literal_table(spark, ([path] for path in stored.inputFiles()), "path string")
+    listed = storage.scanned_files(stored)
     sized = reader.load(folder, format="binaryFile").select(F.col("_metadata.file_path").alias("path"))
     depth = storage.depth(spark, folder)
     empty = _named(listed, depth).join(_named(sized, depth), ["site_id", "file_name"], "anti")

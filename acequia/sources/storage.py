@@ -13,6 +13,7 @@ from acequia.errors import JobError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 VERSION_PREFIX = "version="
 COMPLETE_MARKER = "_SUCCESS"
+PATHS_PER_TASK = 5_000
 # Clusters may turn the marker off, but resuming and atomic publishing rely on it.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -95,6 +96,18 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def scanned_files(frame: DataFrame) -> DataFrame:
+    """The URL `path` of every file that a table is read from, also of those without bytes.
+
+    Spark's own listing is dealt out to tasks within the JVM, so it enters neither Python nor the query plan.
+    """
+    spark = frame.sparkSession
+    files = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(frame._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    paths = spark._jsc.sc().parallelize(files, files.size() // PATHS_PER_TASK + 1, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def version(folder: str, number: int) -> str:
     """The path of a numbered version in a folder."""
     return inside(folder, f"{VERSION_PREFIX}{number}")

@@ -3,8 +3,11 @@
 import time
 from datetime import date, timedelta
 
+import pytest
+
 from acequia.plans import landing
 from acequia.queries import landing as queries
+from acequia.sources.folders import read_response_folder
 from acequia.sources.readers import location
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
@@ -135,3 +138,20 @@ def test_a_folder_of_responses_gives_the_table_that_landed_files_give(spark, tmp
     assert rejects == [("a+b 2.json", "empty"), ("a+b 3.json", "bad_json")]
     one_site = landing.collect_weather_folder(spark, f"{tmp_path}/json files/1", 36.8, f"{tmp_path}/out").table
     assert tuples(one_site, "site_id", "file_name", "tmean") == [(0, "a+b 0.json", 20), (0, "a+b 1.json", 22)]
+
+
+def test_empty_responses_are_found_without_a_local_list_of_all_files(spark, tmp_path, monkeypatch):
+    bodies = {"top.json": "", "1/full.json": "{}", "1/a+b %20.json": "", "2/june/deep.json": "", "2/notes.txt": ""}
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(body)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("the listing was fetched"))
+
+    files = read_response_folder(spark, str(tmp_path), "weather")
+    assert "LocalRelation" not in files._jdf.queryExecution().analyzed().toString()
+    assert tuples(files, "site_id", "file_name", "body") == [
+        (0, "top.json", None),
+        (1, "a+b %20.json", None),
+        (1, "full.json", "{}"),
+        (2, "deep.json", None),
+    ]
