@@ -155,6 +155,10 @@ class KeyedTable(Commits):
             rows = latest_per_key(rows, self.layout.keys, self.layout.precedence)
         self._write(commit, rows.withColumn("_withdrawn", F.lit(False)))
 
+    def amend(self, commit: int, rows: DataFrame, withdrawn: Column) -> None:
+        """Add or revise rows, but take out the keys of those that are `withdrawn`. Each key may occur only once."""
+        self._write(commit, rows.select(*self.columns, withdrawn.alias("_withdrawn")))
+
     def replace(self, commit: int, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
         keys = list(self.layout.keys)

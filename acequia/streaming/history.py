@@ -64,12 +64,15 @@ class Reach:
 
     def within(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
         """The rows whose column `time` is reached."""
-        by_time = {}
+        by_time, shared = {}, max(self._bounds.values(), default=0)
         for device, since in self._bounds.items():
+            # Every row is tested against every time. Ahead of the exact join, whole days are close enough.
+            if since < shared and not self._names_all:
+                since -= since % (SECONDS_PER_DAY * MICROS_PER_SECOND)
             by_time.setdefault(since, []).append(device)
         terms = {since: _one_of(devices) for since, devices in by_time.items()}
         if not self._names_all:
-            terms[max(terms)] = "true"
+            terms[shared] = "true"
         reached = " OR ".join(f"{devices} AND {time} >= timestamp_micros({since})" for since, devices in terms.items())
         rows = rows.where(reached or "false")
         return rows if self._names_all else self._joined(rows, F.col(time) >= F.col("_since"))

@@ -4,14 +4,14 @@ from dataclasses import replace
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.domain import UNKNOWN_CATEGORY
 from acequia.functions.dates import utc_day
 from acequia.models.registry import Registry, read_models
 from acequia.models.replay import decide_as_controller
-from acequia.operators.frames import union_all
+from acequia.operators.frames import literal_table, union_all
 from acequia.operators.messages import as_of, controller_readings, message_series, one_setting, setting_events
 from acequia.session import run_together
 from acequia.sources import schemas
@@ -47,21 +47,30 @@ def log_revisions(
 
     def revise(commit: int, readings: DataFrame, new_categories: DataFrame) -> None:
         arrivals = union_all([readings, new_categories])
-        days = sorted(day for (day,) in arrivals.select("received_on").distinct().collect())
-        reach = Reach(commit, arrivals)
-        stored = reach.read(revisions, commit - 1)
-        categories = new_categories.unionByName(reach.read_devices(settings, commit - 1))
-        with read_once(commit, stored, categories):
-            logged = stored
-            if days:
-                views = _changed_views(readings.unionByName(stored.select(*readings.columns)), categories, days)
-                logged = _continued(stored.where(F.col("published_on") < days[0]), views, registry)
-            revisions.replace(commit, stored, logged)
+        # Only crop settings revise stored ticks. A late tick adds its own rows, and a copy writes them again.
+        days, stored, earlier = run_together(
+            spark,
+            lambda: sorted(day for (day,) in arrivals.select("received_on").distinct().collect()),
+            lambda: Reach(commit, new_categories).read(revisions, commit - 1),
+            lambda: Reach(commit, arrivals).read_devices(settings, commit - 1),
+        )
+        if not days:
+            revisions.upsert(commit, literal_table(spark, [], REVISIONS.schema))
+            return
+        recalled = stored.groupBy(*readings.columns).agg(
+            F.count_if(F.col("published_on") < days[0]).cast("int").alias("n_published"),
+            F.max("published_on").alias("last_published_on"),
+        )
+        with read_once(commit, recalled, earlier):
+            views = _changed_views(union_all([readings, recalled]), new_categories.unionByName(earlier), days)
+            revisions.amend(commit, decide_as_controller(views, registry), F.col("withdrawn"))
 
     def handle(commit: int, readings: DataFrame, categories: DataFrame) -> None:
-        run_together(
-            spark, lambda: append_once(settings, commit, categories), lambda: revise(commit, readings, categories)
-        )
+        # Once cached, the settings are read without the batch's ticks, and joins know how few they are.
+        with read_once(commit, categories):
+            run_together(
+                spark, lambda: append_once(settings, commit, categories), lambda: revise(commit, readings, categories)
+            )
 
     received_on = utc_day(F.col("received_at")).alias("received_on")
     all_settings = setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS), received_on)
@@ -73,21 +82,30 @@ def log_revisions(
 
 
 def _changed_views(ticks: DataFrame, categories: DataFrame, days: list[date]) -> DataFrame:
-    """Each tick with its `categorie` on those of the days that receive it or change that, as `published_on`."""
+    """Each tick with its `categorie` on those of the days that receive it or change that, as `published_on`.
+
+    Revisions count on from the tick's `n_published` rows of earlier days. If the day `last_published_on` has
+    since undone its change, that day's row comes too, as `withdrawn`.
+    """
     received_on = F.col("received_on")
     views = {day: f"view_{number}" for number, day in enumerate([days[0] - timedelta(days=1), *days])}
     known = {name: F.when(received_on <= day, F.col("categorie")) for day, name in views.items()}
     viewed = as_of(ticks, [categories.withColumns(known)], message_series(ticks, categories), list(known))
 
-    def entry(before: date, day: date) -> Column:
-        is_news = (received_on == day) | ((received_on < day) & (F.col(views[day]) != F.col(views[before])))
-        return F.when(is_news, F.struct(F.lit(day).alias("published_on"), F.col(views[day]).alias("categorie")))
-
-    entries = F.array_compact(F.array(*(entry(*neighbours) for neighbours in pairwise(views))))
-    return viewed.fillna(UNKNOWN_CATEGORY, list(known)).select(*ticks.columns, F.inline(entries))
-
-
-def _continued(published: DataFrame, views: DataFrame, registry: Registry) -> DataFrame:
-    """The published rows, and after them the decided views, numbered for each tick. A tick has a row a day at most."""
-    revision = F.row_number().over(Window.partitionBy("tick_id").orderBy("published_on")) - 1
-    return union_all([published, decide_as_controller(views, registry)]).withColumn("revision", revision)
+    def is_news(before: date, day: date) -> Column:
+        return (received_on == day) | ((received_on < day) & (F.col(views[day]) != F.col(views[before])))
+
+    news, place = F.array(*(is_news(*neighbours) for neighbours in pairwise(views))), F.col("place")
+    entries = F.array(*(F.struct(F.lit(day).alias("day"), F.col(views[day]).alias("categorie")) for day in days))
+    by_day = viewed.fillna(UNKNOWN_CATEGORY, list(known)).withColumn("news", news)
+    return (
+        by_day.select(*ticks.columns, "news", F.posexplode(entries).alias("place", "entry"))
+        .where(F.get("news", place) | (F.col("entry.day") == F.col("last_published_on")))
+        .select(
+            *ticks.columns,
+            "entry.categorie",
+            F.col("entry.day").alias("published_on"),
+            (F.zeroifnull("n_published") + F.size(F.array_remove(F.slice("news", 1, place), False))).alias("revision"),
+            (~F.get("news", place)).alias("withdrawn"),
+        )
+    )

@@ -317,3 +317,43 @@ def test_revisions_record_each_day_whose_end_changes_a_decision(spark, tmp_path,
         (2, 1, 27, 1, 0),
         (3, 0, 27, 2, 0),
     ]
+
+
+def received(day, row):
+    return {**row, "received_at": at(days=day, hours=23)}
+
+
+def test_a_late_tick_is_logged_without_reading_the_log(spark, tmp_path):
+    rig = Rig(spark, revisions.log_revisions, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
+    rig.run(ticks=[tick(1, 20)], events=[message("event_id", 1, 5, pin="V3", int_value=7)])
+    spoil_first_day(tmp_path / "output", "revisions")
+    later = rig.run(ticks=[received(1, tick(2, 10))])
+    assert tuples(later.tables["revisions"].changes(1), "tick_id", "revision", "categorie") == [(2, 0, 3)]
+
+
+@pytest.mark.parametrize("n_named", [0, history.MAX_NAMED_DEVICES], ids=["joined", "named"])
+def test_revisions_count_on_across_batches_and_copies(spark, tmp_path, sliced, monkeypatch, n_named):
+    def crop(event_id, day, code):
+        return received(day, message("event_id", event_id, event_id, pin="V3", int_value=code))
+
+    monkeypatch.setattr(history, "MAX_NAMED_DEVICES", n_named)
+    rig = Rig(spark, revisions.log_revisions, tmp_path, write_tables(tmp_path, model_bundles=[ONLY_CATEGORY_3]))
+    # The second tick comes from a clock that is days ahead.
+    ticks = [received(0, tick(1, 10)), received(0, tick(2, 9000))]
+    rig.run(ticks=ticks * 3)
+    rig.run(ticks=ticks, events=[crop(1, 0, 7), crop(2, 1, 0)])
+    rig.run(events=[received(1, message("event_id", 9, 1, pin="V7", int_value=1))])
+    job = rig.run(events=[crop(3, 1, 8), crop(4, 2, 4), crop(5, 3, 5), crop(6, 4, 0)])
+    logged = job.read("revisions").selectExpr("*", "day(published_on) AS day")
+    expected = [(tick_id, *row) for tick_id in (1, 2) for row in [(0, 23, 3), (1, 25, 2), (2, 27, 1)]]
+    assert tuples(logged, "tick_id", "revision", "day", "categorie") == expected
+
+
+def test_many_late_devices_are_reached_exactly_with_a_short_filter(spark, monkeypatch):
+    monkeypatch.setattr(history, "MAX_NAMED_DEVICES", 40)
+    late = spark.range(48).selectExpr("id AS device_id", "timestamp_seconds(3600 * id) AS event_time")
+    stored = spark.range(2500).selectExpr("id % 50 AS device_id", "timestamp_seconds(3600 * (id DIV 50)) AS event_time")
+    reached = history.Reach(1, late).within(stored)
+    hours = reached.selectExpr("device_id", "unix_seconds(event_time) DIV 3600 AS hour")
+    assert tuples(hours, "device_id", "hour") == [(device, hour) for device in range(48) for hour in range(device, 50)]
+    assert reached._jdf.queryExecution().analyzed().toString().count("timestamp_micros(") == 3
