@@ -21,8 +21,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 WORDS_PER_CALL = 256
 REMEMBERED_BYTES = 32 * 2**20
-# A plain word is Latin letters and then some of this punctuation.
-LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", "!#$%&*,.:;?"
+# A plain word is Latin letters and then some of this punctuation. İ is left out: in lower case it ends in
+# a combining dot, which joins the punctuation after it.
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-įı-ɏ", "!#$%&*,.:;?"
 
 
 class Vocabulary(NamedTuple):

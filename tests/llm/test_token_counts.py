@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from acequia.llm import queries
@@ -48,6 +48,7 @@ def test_cuts_never_change_the_count(name, text, part_chars):
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=200, deadline=None)
 @given(batch=st.lists(texts, min_size=1, max_size=3))
+@example(batch=["İ."])
 def test_ids_are_those_of_the_library_also_from_remembered_words(name, batch):
     assert encoder(name).ids(pa.array(batch)).to_pylist() == [library(name)(text) for text in batch]
 
