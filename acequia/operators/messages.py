@@ -24,11 +24,14 @@ TICK = ("tick_id", "device_id", "event_time")
 SOIL_VALUES = ("soil_moisture", "soil_temp")
 
 
-def message_series(*tables: DataFrame) -> Series:
-    """Each device's messages from one or more tables, by the device's clock and then by id."""
+def message_series(*tables: DataFrame, share: float = 1.0) -> Series:
+    """Each device's messages from one or more tables, by the device's clock and then by id.
+
+    The tables may hold just a random `share` of the messages.
+    """
     messages = union_all(tables)
     ids = [name for name in MESSAGE_IDS if name in messages.columns]
-    return Series.plan(messages, ["device_id"], ["event_time", *ids])
+    return Series.plan(messages, ["device_id"], ["event_time", *ids], share)
 
 
 def soil_readings(ticks: DataFrame) -> DataFrame:
@@ -80,7 +83,10 @@ def as_of(ticks: DataFrame, others: Sequence[DataFrame], series: Series, columns
 
     All messages are laid on one timeline and scanned once, so no tick is paired with any event.
     """
-    known = series.scan(union_all([ticks, *others]), {name: latest(F.col(name)) for name in columns}, distinct=True)
+    values = {name: latest(F.col(name)) for name in columns}
+    # Ticks that hold none of the values need not be read again for what one slice hands to the next.
+    sources = union_all([ticks.limit(0), *others]) if values.keys().isdisjoint(ticks.columns) else None
+    known = series.scan(union_all([ticks, *others]), values, distinct=True, sources=sources)
     return known.where(F.isnotnull("tick_id")).select(*dict.fromkeys([*ticks.columns, *columns]))
 
 

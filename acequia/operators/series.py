@@ -8,12 +8,14 @@ and what a slice inherits from the others is worked out on one summary row per s
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from acequia.functions.numeric import all_known
+from acequia.operators.frames import literal_table, union_all
 from acequia.operators.skew import cut_points, set_apart
 
 SLICE = "_slice"
@@ -82,15 +84,23 @@ class Series:
     cuts: Sequence[tuple] = ()
 
     @classmethod
-    def plan(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Find where to cut the oversized keys of `frame`, which need only resemble the rows to scan."""
-        return cls(keys, order, cut_points(frame, keys, _as_numbers(frame, order)))
-
-    def scan(self, frame: DataFrame, *steps: Step, within: Sequence[str] = (), distinct: bool = False) -> DataFrame:
+    def plan(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], share: float = 1.0) -> "Series":
+        """Find where to cut the oversized keys of `frame`, which need only resemble a `share` of the rows to scan."""
+        return cls(keys, order, cut_points(frame, keys, _as_numbers(frame, order), share))
+
+    def scan(
+        self,
+        frame: DataFrame,
+        *steps: Step,
+        within: Sequence[str] = (),
+        distinct: bool = False,
+        sources: DataFrame | None = None,
+    ) -> DataFrame:
         """Apply the steps in turn, all behind one shuffle. A step may use the columns of earlier ones.
 
         `within` names further non-null columns that divide a key's rows into separate series.
-        With `distinct`, copies of a row count once.
+        With `distinct`, copies of a row count once. A single step without sums or `within` may be given
+        `sources`, the only rows of `frame` that hold its values: slices are then summarised from these alone.
         """
         groups = [*self.keys, *within]
 
@@ -109,20 +119,23 @@ class Series:
         # Spark would infer this filter for the summaries alone, which could then not share the shuffle.
         numbered = oversized.where(all_known(*groups)).withColumn(SLICE, self._slice_number(frame))
         sliced = numbered.repartition(*groups, SLICE)
+        scan_slices = partial(self._scan_slices, placed=None if sources is None else self._placed(sources))
         return apply_steps(ordinary, groups, self._scan_whole).unionByName(
-            apply_steps(sliced, [*groups, SLICE], self._scan_slices).drop(SLICE)
+            apply_steps(sliced, [*groups, SLICE], scan_slices).drop(SLICE)
         )
 
     def _scan_whole(self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str]) -> DataFrame:
         return frame.withColumns(_windowed(step, groups, self.order))
 
-    def _scan_slices(self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str]) -> DataFrame:
+    def _scan_slices(
+        self, frame: DataFrame, step: Mapping[str, Running], groups: Sequence[str], placed: DataFrame | None
+    ) -> DataFrame:
         slices = [*groups, SLICE]
         carried = {name: f"_inherited_{name}" for name in step}
-        summaries = (
-            frame.withColumn("_place", F.row_number().over(Window.partitionBy(*slices).orderBy(*self.order)))
-            .groupBy(*slices)
-            .agg(*(running.summary(F.col("_place")).alias(carried[name]) for name, running in step.items()))
+        if placed is None:
+            placed = frame.withColumn("_place", F.row_number().over(Window.partitionBy(*slices).orderBy(*self.order)))
+        summaries = placed.groupBy(*slices).agg(
+            *(running.summary(F.col("_place")).alias(carried[name]) for name, running in step.items())
         )
         across = {carried[name]: replace(step[name], value=F.col(carried[name]), inclusive=False) for name in step}
         inherited = summaries.withColumns(_windowed(across, groups, [SLICE]))
@@ -134,6 +147,14 @@ class Series:
             .select(*own.columns)
         )
 
+    def _placed(self, sources: DataFrame) -> DataFrame:
+        """The sources of oversized keys with slice and place, and blank rows, so that no slice lacks a summary."""
+        _, oversized = set_apart(sources, self.keys[0], sorted({cut[0] for cut in self.cuts}))
+        placed = oversized.withColumns({SLICE: self._slice_number(sources), "_place": F.struct(*self.order)})
+        blanks = [(*cut[: len(self.keys)], number + side) for number, cut in enumerate(self.cuts) for side in (0, 1)]
+        schema = placed.select(*self.keys, SLICE).schema.toDDL()
+        return union_all([placed, literal_table(sources.sparkSession, blanks, schema)])
+
     def _slice_number(self, frame: DataFrame) -> Column:
         """The number of cuts at or before a row, by binary search."""
         coordinates = [*map(F.col, self.keys), *_as_numbers(frame, self.order)]

@@ -24,20 +24,26 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[tuple]:
+def sufficient_share(spark: SparkSession) -> float:
+    """The share of a table's rows, drawn at random, in which its cut points can be found whatever its size."""
+    return min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
+
+
+def cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], share: float = 1.0) -> list[tuple]:
     """Ascending points `(*keys, *order)` that cut each oversized key into slices of about equal size.
 
     Only these columns are read, so pass a stored table rather than something costly to compute.
+    Failing that, pass a random `share` of the rows.
     """
     spark = frame.sparkSession
-    n_rows = frame.count()
+    n_rows = round(frame.count() / share)
     n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     slice_rows = max(min_slice_rows(spark), n_rows // n_slices)
     if n_rows <= slice_rows:
         return []
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = frame.select(*keys, *order).sample(step / slice_rows, seed=0)
+    sample = frame.select(*keys, *order).sample(min(1.0, step / slice_rows / share), seed=0)
     # Points are counted off in Spark, so that only the cuts of oversized keys are collected.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sample.columns)) - 1
     cuts = sample.withColumn("_is_cut", (place > 0) & (place % step == 0)).where("_is_cut").drop("_is_cut")

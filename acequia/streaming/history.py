@@ -96,9 +96,12 @@ class Reach:
         return attach(rows, self._devices, ["device_id"]).where(condition).drop("_since")
 
 
-def append_once(table: KeyedTable, commit: int, messages: DataFrame) -> None:
-    """Append the messages that are new. A copy has its original's device and time, so only these are searched."""
-    table.append(commit, messages, Reach(commit, messages).read(table, commit - 1))
+def append_once(table: KeyedTable, commit: int, messages: DataFrame, reach: Reach | None = None) -> None:
+    """Append the messages that are new. A copy has its original's device and time, so only these are searched.
+
+    A caller that has the `reach` of the messages passes it, so that it is not worked out again.
+    """
+    table.append(commit, messages, (reach or Reach(commit, messages)).read(table, commit - 1))
 
 
 @contextmanager

@@ -12,14 +12,16 @@ from acequia.functions.dates import utc_day
 from acequia.models.registry import Registry, read_models
 from acequia.models.replay import decide_as_controller
 from acequia.operators.frames import literal_table, union_all
-from acequia.operators.messages import as_of, controller_readings, message_series, one_setting, setting_events
+from acequia.operators.messages import as_of, controller_readings, one_setting, setting_events
+from acequia.operators.series import Series
 from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
+from acequia.streaming.arrivals import Arrivals, start_outlined
 from acequia.streaming.decisions import SETTINGS
 from acequia.streaming.history import BY_DEVICE, Reach, append_once, event_day, read_once
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Pace, StreamJob
 
 CROP_SETTINGS = replace(
     SETTINGS, schema="event_id bigint, device_id bigint, event_time timestamp, categorie int, received_on date"
@@ -45,32 +47,30 @@ def log_revisions(
     settings = KeyedTable(spark, inside(output, "crop_settings"), CROP_SETTINGS)
     revisions = KeyedTable(spark, inside(output, "revisions"), REVISIONS)
 
-    def revise(commit: int, readings: DataFrame, new_categories: DataFrame) -> None:
-        arrivals = union_all([readings, new_categories])
-        # Only crop settings revise stored ticks. A late tick adds its own rows, and a copy writes them again.
-        days, stored, earlier = run_together(
-            spark,
-            lambda: sorted(day for (day,) in arrivals.select("received_on").distinct().collect()),
-            lambda: Reach(commit, new_categories).read(revisions, commit - 1),
-            lambda: Reach(commit, arrivals).read_devices(settings, commit - 1),
-        )
+    def revise(commit: int, arrivals: Arrivals, days: list[date], stored: DataFrame) -> None:
         if not days:
             revisions.upsert(commit, literal_table(spark, [], REVISIONS.schema))
             return
-        recalled = stored.groupBy(*readings.columns).agg(
+        earlier = Reach(commit, arrivals.earliest).read_devices(settings, commit - 1)
+        recalled = stored.groupBy(*arrivals.readings.columns).agg(
             F.count_if(F.col("published_on") < days[0]).cast("int").alias("n_published"),
             F.max("published_on").alias("last_published_on"),
         )
         with read_once(commit, recalled, earlier):
-            views = _changed_views(union_all([readings, recalled]), new_categories.unionByName(earlier), days)
+            ticks, categories = union_all([arrivals.readings, recalled]), arrivals.settings.unionByName(earlier)
+            views = _changed_views(ticks, categories, arrivals.series(recalled, categories), days)
             revisions.amend(commit, decide_as_controller(views, registry), F.col("withdrawn"))
 
-    def handle(commit: int, readings: DataFrame, categories: DataFrame) -> None:
-        # Once cached, the settings are read without the batch's ticks, and joins know how few they are.
-        with read_once(commit, categories):
-            run_together(
-                spark, lambda: append_once(settings, commit, categories), lambda: revise(commit, readings, categories)
-            )
+    def handle(commit: int, arrivals: Arrivals) -> None:
+        days = sorted(day for (day,) in arrivals.earliest.select("received_on").distinct().collect())
+        # Only crop settings revise stored ticks. A late tick adds its own rows, and a copy writes them again.
+        reach = Reach(commit, arrivals.settings)
+        stored = reach.read(revisions, commit - 1)
+        run_together(
+            spark,
+            lambda: append_once(settings, commit, arrivals.settings, reach),
+            lambda: revise(commit, arrivals, days, stored),
+        )
 
     received_on = utc_day(F.col("received_at")).alias("received_on")
     all_settings = setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS), received_on)
@@ -78,10 +78,11 @@ def log_revisions(
         controller_readings(pace.read(spark, ticks, schemas.SENSOR_TICKS), received_on),
         one_setting(all_settings, "categorie", "categorie"),
     ]
-    return start("log_revisions", streams, handle, {"revisions": revisions, "crop_settings": settings}, output, pace)
+    tables = {"revisions": revisions, "crop_settings": settings}
+    return start_outlined("log_revisions", streams, handle, tables, output, pace)
 
 
-def _changed_views(ticks: DataFrame, categories: DataFrame, days: list[date]) -> DataFrame:
+def _changed_views(ticks: DataFrame, categories: DataFrame, series: Series, days: list[date]) -> DataFrame:
     """Each tick with its `categorie` on those of the days that receive it or change that, as `published_on`.
 
     Revisions count on from the tick's `n_published` rows of earlier days. If the day `last_published_on` has
@@ -90,7 +91,7 @@ def _changed_views(ticks: DataFrame, categories: DataFrame, days: list[date]) ->
     received_on = F.col("received_on")
     views = {day: f"view_{number}" for number, day in enumerate([days[0] - timedelta(days=1), *days])}
     known = {name: F.when(received_on <= day, F.col("categorie")) for day, name in views.items()}
-    viewed = as_of(ticks, [categories.withColumns(known)], message_series(ticks, categories), list(known))
+    viewed = as_of(ticks, [categories.withColumns(known)], series, list(known))
 
     def is_news(before: date, day: date) -> Column:
         return (received_on == day) | ((received_on < day) & (F.col(views[day]) != F.col(views[before])))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acequia.operators import gaps
 from acequia.operators.frames import literal_table
 from acequia.operators.series import Series, following, latest, previous, total_after, total_before
+from acequia.operators.skew import sufficient_share
 from tests import tables
 from tests.tables import tuples
 
@@ -48,6 +49,26 @@ def test_copies_count_once_and_later_steps_see_only_the_rows_kept(spark, keyed_v
     assert tuples(series.scan(frame, *steps, distinct=True), "key", "number", "next") == wanted
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(ROWS, st.lists(st.tuples(st.sampled_from([1, 1, 2]), st.integers(-1, 41)), min_size=1, max_size=12))
+def test_slices_inherit_the_same_from_just_the_rows_that_hold_values(spark, keyed_values, cuts):
+    rows = [(key, place, value) for place, (key, value) in enumerate(keyed_values)]
+    frame = literal_table(spark, [*rows, *rows[::2]], "key bigint, place bigint, value bigint")
+    series = Series(["key"], ["place"], sorted(cuts))
+    step = {kind.__name__: kind(F.col("value")) for kind in (latest, previous, following)}
+    scanned = series.scan(frame, step, distinct=True, sources=frame.where(F.isnotnull("value")))
+    assert tuples(scanned, "key", "place", *step) == sorted(row[:5] for row in by_hand(rows))
+
+
+def test_a_share_of_the_rows_is_enough_to_cut_a_hot_key(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
+    share = sufficient_share(spark)
+    sample = spark.range(2_000_000).select(key.alias("key"), "id").sample(share, seed=1)
+    cuts = Series.plan(sample, ["key"], ["id"], share).cuts
+    assert {key for key, _ in cuts} == {0}
+    assert len(cuts) == pytest.approx(20, abs=5)
+
+
 @pytest.mark.parametrize(("n_copies", "shuffles_first"), [(2, False), (200_000, True)])
 def test_only_a_flood_of_copies_is_reduced_before_the_shuffle(spark, n_copies, shuffles_first):
     frame = spark.range(400_000).select(F.lit(1).alias("key"), F.greatest("id", F.lit(n_copies - 1)).alias("id"))

@@ -9,15 +9,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from acequia.errors import OccupiedOutputError
+from acequia.operators.messages import controller_readings, setting_events
+from acequia.operators.skew import MIN_SLICE_ROWS_SETTING
 from acequia.queries.sql import statement
-from acequia.sources import keyed
+from acequia.sources import keyed, schemas
 from acequia.sources.keyed import KeyedTable
 from acequia.sources.readers import location
 from acequia.streaming import alerts, dashboard, history, live, readings, revisions, stations, tank
+from acequia.streaming.arrivals import start_outlined
 from acequia.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import at, bundle, landed, leaf, message, split, station_body, tuples, write_rows, write_tables
+from tests.tables import (
+    at,
+    bundle,
+    landed,
+    leaf,
+    message,
+    settings,
+    split,
+    station_body,
+    tuples,
+    write_rows,
+    write_tables,
+)
 from tests.together import side_by_side
 
 DRAIN = Pace(drain=True)
@@ -255,7 +270,7 @@ def rows_read(spark, work):
         while stages.hasNext():
             yield stages.next()
 
-    last = next(by_stage()).stageId()
+    last = next((stage.stageId() for stage in by_stage()), -1)
     work()
     return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last, by_stage()))
 
@@ -349,6 +364,81 @@ def test_revisions_count_on_across_batches_and_copies(spark, tmp_path, sliced, m
     assert tuples(logged, "tick_id", "revision", "day", "categorie") == expected
 
 
+def deciding_rig(spark, job, folder):
+    return Rig(spark, job, folder, write_tables(folder, model_bundles=[ONLY_CATEGORY_3]))
+
+
+@pytest.mark.parametrize("job", [revisions.log_revisions], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(("slice_rows", "scans"), [("50000", 2), ("500", 3)], ids=["ordinary", "oversized"])
+def test_a_batch_is_scanned_once_for_planning_and_then_only_to_decide(spark, tmp_path, job, slice_rows, scans):
+    rig = deciding_rig(spark, job, tmp_path)
+    for first in (0, 5000):
+        ticks = [tick(minute, minute) for minute in range(first, first + 3000)]
+        rig.deliver(ticks=ticks, events=[message("event_id", first, first, pin="V3", int_value=7)])
+        with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+            assert rows_read(spark, rig.run) / len(ticks) == pytest.approx(scans, abs=0.1)
+
+
+def odd_deliveries():
+    """Messages made up for the test: none at all, then copies and gaps, then a late crop setting."""
+    gaps = [{**tick(2, 20), "moisture_adc": None}, {**tick(3, 30), "probe_temp": float("nan")}, tick(None, 40)]
+    unusable = [message("event_id", 1, 1, pin=None, int_value=7), message("event_id", 2, 6, pin="V3", int_value=None)]
+    cereals = message("event_id", 3, 5, pin="V3", int_value=7)
+    return [
+        {"ticks": [], "events": []},
+        {"ticks": [tick(1, 10), *gaps] * 2, "events": unusable},
+        {"ticks": [], "events": [received(1, cereals)] * 2},
+    ]
+
+
+def test_revisions_pass_over_empty_files_gaps_and_copies(spark, tmp_path):
+    rig = deciding_rig(spark, revisions.log_revisions, tmp_path)
+    for delivery in odd_deliveries():
+        job = rig.run(**delivery)
+    assert tuples(job.read("revisions"), "tick_id", "revision", "categorie") == [(1, 0, 0), (1, 1, 3)]
+    assert tuples(job.read("crop_settings"), "event_id") == [(3,)]
+
+
+def test_an_outline_is_kept_out_of_memory_and_released_even_if_its_batch_fails(spark, tmp_path, monkeypatch):
+    def kept():
+        return {key: rdd.getStorageLevel().useMemory() for key, rdd in spark._jsc.getPersistentRDDs().items()}
+
+    def failing(table, commit, versions):
+        during.update(kept())
+        raise OSError("an outage made up for the test")
+
+    before, during = kept(), {}
+    monkeypatch.setattr(KeyedTable, "_write", failing)
+    with pytest.raises(StreamingQueryException):
+        deciding_rig(spark, revisions.log_revisions, tmp_path).run(ticks=[tick(1, 10)])
+    assert {in_memory for key, in_memory in during.items() if key not in before} == {False}
+    assert kept().keys() <= before.keys()
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", None) is None
+
+
+def test_an_outline_is_small_and_still_shows_a_flood_of_one_tick(spark, tmp_path):
+    found = {}
+
+    def note(commit, arrivals):
+        found["outline"] = tuple(arrivals.earliest.selectExpr("count(*)", "unix_seconds(min(event_time))").first())
+        found["settings"] = tuples(arrivals.settings, "event_id")
+        found["cuts"] = arrivals.series(arrivals.settings).cuts
+
+    def job(spark, ticks, events, output, pace):
+        streams = [
+            controller_readings(pace.read(spark, ticks, schemas.SENSOR_TICKS)),
+            setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS)),
+        ]
+        return start_outlined("note", streams, note, {}, output, pace)
+
+    events = [message("event_id", event_id, 30, pin="V3", int_value=7) for event_id in (None, 1, 1, 2)]
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000"}):
+        Rig(spark, job, tmp_path, "").run(ticks=[tick(1, 10), *[tick(2, 20)] * 10_000], events=events)
+    assert found["outline"] == (pytest.approx(200, abs=70), at(minutes=10).timestamp())
+    assert found["settings"] == [(None,), (1,), (2,)]
+    assert len(found["cuts"]) > len(set(found["cuts"]))
+
+
 def test_many_late_devices_are_reached_exactly_with_a_short_filter(spark, monkeypatch):
     monkeypatch.setattr(history, "MAX_NAMED_DEVICES", 40)
     late = spark.range(48).selectExpr("id AS device_id", "timestamp_seconds(3600 * id) AS event_time")
