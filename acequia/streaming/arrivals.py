Plan each batch of weather_decisions_stream from one scan

Symptom: weather_decisions_stream read 43.2 million rows for 3.5 million rows of input at ten times sf0.1.
Evidence: The decision log scanned ticks and events 14 times: for both settings tables, the row count, the skew sample, the first weather day and three shuffles.
Fix: The decision log takes settings, reach and cuts from the batch's outline and reads the ticks only to decide them; the live, command and usage streams share it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 581 s, shuffle 1.58 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 1.77 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 743 -> 743 MB; at 6 GB of input CPU 2294 -> 2038 s, shuffle 9.46 -> 9.56 GB, spill 0.09 -> 0.08 GB, read 28.37 -> 10.68 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 1067 -> 1067 MB; with hot keys, at 1 GB of input CPU 684 -> 566 s, shuffle 0.93 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 1.76 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 784 -> 817 MB.

@@ -24,13 +24,16 @@ from acequia.streaming.runner import Pace, StreamJob, start
 class Arrivals:
     """The messages of a micro-batch. Every use of `readings` scans its files; the rest comes from the outline.
 
-    `earliest` includes each device's earliest `event_time`, by the other columns that ticks and settings share.
+    `earliest` includes each device's earliest `event_time`, by the other columns that ticks and settings share;
+    `earliest_ticks` is its part for the ticks.
+
     The first action computes the outline, so it should run alone: several side by side would each do that.
     """
 
     readings: DataFrame
     settings: DataFrame
     earliest: DataFrame
+    earliest_ticks: DataFrame
     sampled_ticks: DataFrame
 
     def series(self, *others: DataFrame) -> Series:
@@ -50,6 +53,7 @@ def start_outlined(
     """`start` for a stream of readings and one of settings, whose batches reach `handle` as `Arrivals`."""
     readings, settings = streams
     is_tick = F.col("_is_tick")
+    shared = [name for name in settings.columns if name in readings.columns]
 
     def on_batch(commit: int, batch: DataFrame) -> None:
         # Lets Spark merge the outline's small partitions. A batch's session is the stream's own, not the caller's.
@@ -59,7 +63,8 @@ def start_outlined(
         arrivals = Arrivals(
             readings=batch.where(is_tick).select(*readings.columns),
             settings=outline.where(~is_tick).select(*settings.columns),
-            earliest=outline.select(*(name for name in settings.columns if name in readings.columns)),
+            earliest=outline.select(*shared),
+            earliest_ticks=outline.where(is_tick).select(*shared),
             sampled_ticks=outline.where(F.isnotnull("_draw")).select(*TICK),
         )
         try:

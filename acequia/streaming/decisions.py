@@ -13,20 +13,13 @@ from acequia.models.scoring import score
 from acequia.operators import daily
 from acequia.operators.frames import union_all
 from acequia.operators.joins import attach
-from acequia.operators.messages import (
-    SOIL_VALUES,
-    TICK,
-    as_of,
-    controller_readings,
-    message_series,
-    one_setting,
-    soil_readings,
-)
+from acequia.operators.messages import SOIL_VALUES, TICK, as_of, controller_readings, one_setting, soil_readings
 from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.readers import read_parquet
 from acequia.sources.storage import inside
+from acequia.streaming.arrivals import Arrivals
 from acequia.streaming.history import BY_DEVICE, Reach, append_once, event_day, read_once
 
 SETTINGS = Layout(
@@ -133,13 +126,14 @@ class DecisionLog:
         self.decisions = KeyedTable(spark, inside(output, "decisions"), policy.layout)
         self.tables = {"settings": self.settings, "standing_settings": self.standing, "decisions": self.decisions}
 
-    def apply(self, commit: int, readings: DataFrame, settings: DataFrame) -> None:
+    def apply(self, commit: int, arrivals: Arrivals) -> None:
         """Decide the new readings, and again the stored ones whose category a new event changes."""
+        # First and alone, as it computes the outline that the other steps share.
+        self.standing.upsert(commit, arrivals.settings)
         run_together(
-            readings.sparkSession,
-            lambda: append_once(self.settings, commit, settings),
-            lambda: self.standing.upsert(commit, settings),
-            lambda: self._decide(commit, readings, _categories(settings)),
+            arrivals.readings.sparkSession,
+            lambda: append_once(self.settings, commit, arrivals.settings),
+            lambda: self._decide(commit, arrivals),
         )
 
     def earlier_settings(self, commit: int, reach: Reach, name: str) -> DataFrame:
@@ -154,8 +148,9 @@ class DecisionLog:
         history = Reach(commit, reach.within(standing)).read_devices(self.settings, commit - 1)
         return union_all([standing, history.where(of_setting)])
 
-    def _decide(self, commit: int, readings: DataFrame, new_categories: DataFrame) -> None:
-        reach = Reach(commit, readings, new_categories)
+    def _decide(self, commit: int, arrivals: Arrivals) -> None:
+        readings, new_categories = arrivals.readings, _categories(arrivals.settings)
+        reach = Reach(commit, arrivals.earliest_ticks, new_categories)
         recalled, earlier = run_together(
             readings.sparkSession,
             lambda: Reach(commit, new_categories).read(self.decisions, commit - 1),
@@ -165,7 +160,7 @@ class DecisionLog:
             ticks = readings.unionByName(recalled.select(*readings.columns))
             categories = new_categories.unionByName(earlier)
             undecided = (
-                as_of(ticks, [categories], message_series(ticks, categories), ["categorie"])
+                as_of(ticks, [categories], arrivals.series(recalled, categories), ["categorie"])
                 .fillna(UNKNOWN_CATEGORY, ["categorie"])
                 .join(recalled, ["tick_id", "categorie"], "left_anti")
             )

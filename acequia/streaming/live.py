@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from acequia.models.registry import read_models
 from acequia.operators.messages import setting_events
 from acequia.session import run_together
 from acequia.sources import schemas
 from acequia.streaming.alerts import raise_alerts
+from acequia.streaming.arrivals import Arrivals, start_outlined
 from acequia.streaming.commands import CommandLog
 from acequia.streaming.dashboard import keep_dashboard
 from acequia.streaming.decisions import DecisionLog, DevicePolicy, Policy, WeatherPolicy
-from acequia.streaming.runner import Pace, StreamJob, start
+from acequia.streaming.runner import Pace, StreamJob
 from acequia.streaming.usage import UsageLog
 
 # What can be kept behind the decision log, and is brought up to date after it in every batch.
@@ -85,8 +86,8 @@ def _decide(
     log = DecisionLog(spark, output, policy)
     followers = [kind(spark, output) for kind in kinds]
 
-    def handle(commit: int, readings: DataFrame, settings: DataFrame) -> None:
-        log.apply(commit, readings, settings)
+    def handle(commit: int, arrivals: Arrivals) -> None:
+        log.apply(commit, arrivals)
         run_together(spark, *(partial(follower.follow, log, commit) for follower in followers))
 
     streams = [
@@ -94,4 +95,4 @@ def _decide(
         setting_events(pace.read(spark, events, schemas.CONTROL_EVENTS)),
     ]
     tables = {name: table for keeper in (log, *followers) for name, table in keeper.tables.items()}
-    return start(job, streams, handle, tables, output, pace)
+    return start_outlined(job, streams, handle, tables, output, pace)

@@ -365,10 +365,10 @@ def test_revisions_count_on_across_batches_and_copies(spark, tmp_path, sliced, m
 
 
 def deciding_rig(spark, job, folder):
-    return Rig(spark, job, folder, write_tables(folder, model_bundles=[ONLY_CATEGORY_3]))
+    return Rig(spark, job, folder, write_tables(folder, model_bundles=[ONLY_CATEGORY_3], sites=[], weather_days=[]))
 
 
-@pytest.mark.parametrize("job", [revisions.log_revisions], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [revisions.log_revisions, live.decide_with_weather], ids=lambda job: job.__name__)
 @pytest.mark.parametrize(("slice_rows", "scans"), [("50000", 2), ("500", 3)], ids=["ordinary", "oversized"])
 def test_a_batch_is_scanned_once_for_planning_and_then_only_to_decide(spark, tmp_path, job, slice_rows, scans):
     rig = deciding_rig(spark, job, tmp_path)
@@ -399,6 +399,15 @@ def test_revisions_pass_over_empty_files_gaps_and_copies(spark, tmp_path):
     assert tuples(job.read("crop_settings"), "event_id") == [(3,)]
 
 
+def test_weather_decisions_pass_over_empty_files_and_copies_but_keep_gaps(spark, tmp_path):
+    rig = deciding_rig(spark, live.decide_with_weather, tmp_path)
+    for delivery in odd_deliveries():
+        job = rig.run(**delivery)
+    outcomes = tuples(job.read("decisions"), "tick_id", "categorie", "outcome")
+    assert outcomes == [(1, 3, "no_weather"), (2, 3, "sensor_fault"), (3, 3, "sensor_fault")]
+    assert tuples(job.read("settings"), "event_id") == tuples(job.read("standing_settings"), "event_id") == [(3,)]
+
+
 def test_an_outline_is_kept_out_of_memory_and_released_even_if_its_batch_fails(spark, tmp_path, monkeypatch):
     def kept():
         return {key: rdd.getStorageLevel().useMemory() for key, rdd in spark._jsc.getPersistentRDDs().items()}
