Plan the first commands of live_decisions_stream from the outline

Symptom: live_decisions_stream read 56.8 million rows for 3.2 million rows of input at ten times sf0.1.
Evidence: Besides 14 scans of the batch, the command log read all stored decisions and settings twice, 5,562,840 rows, only to count and sample them for oversized devices.
Fix: The first commit finds its cuts in the batch's outline; later commits already cache their signals and stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 877 s, shuffle 1.23 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.27 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3068 -> 2610 s, shuffle 7.37 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 32.99 -> 19.51 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1044 -> 794 s, shuffle 1.24 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.19 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -7,9 +7,11 @@ from acequia.functions.numeric import holds
 from acequia.operators.frames import latest_per_key, union_all
 from acequia.operators.messages import one_setting
 from acequia.operators.series import Series, previous
+from acequia.operators.skew import sufficient_share
 from acequia.session import run_together
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
+from acequia.streaming.arrivals import Arrivals
 from acequia.streaming.decisions import DecisionLog
 from acequia.streaming.history import BY_DEVICE, Reach, event_day, opening_states, read_once
 
@@ -33,7 +35,7 @@ class CommandLog:
         self.lines = KeyedTable(spark, inside(output, "lines"), LINES)
         self.tables = {"commands": self.commands, "lines": self.lines}
 
-    def follow(self, log: DecisionLog, commit: int) -> None:
+    def follow(self, log: DecisionLog, commit: int, arrivals: Arrivals) -> None:
         """Replay each line from the first signal that a commit changed, and keep those that switch it.
 
         A line is off at first. A late message may add commands and withdraw others.
@@ -46,7 +48,8 @@ class CommandLog:
             opening = opening_states(stored, ~F.col("is_on"), standing, _LINE, _ORDER)
 
             def switches() -> DataFrame:
-                return Series.plan(signals, _LINE, _ORDER).scan(
+                series = Series.plan(signals, _LINE, _ORDER) if commit else _first_series(arrivals)
+                return series.scan(
                     union_all([signals, opening]),
                     {"was_on": previous(F.col("is_on"))},
                     F.isnotnull("message_id") & (F.col("is_on") != holds(F.col("was_on"))),
@@ -59,6 +62,13 @@ class CommandLog:
             )
 
 
+def _first_series(arrivals: Arrivals) -> Series:
+    """The first commit's signals are not cached. They all came with one batch, whose outline shows where to cut."""
+    share = sufficient_share(arrivals.readings.sparkSession)
+    undecided = arrivals.sampled_ticks.withColumn("predicted_status", F.lit(None))
+    return Series.plan(_signals(undecided, arrivals.settings.sample(share, seed=1)), _LINE, _ORDER, share)
+
+
 def _signals(decisions: DataFrame, settings: DataFrame) -> DataFrame:
     """The state that each decision and each press of the manual button asks for."""
 

@@ -88,7 +88,7 @@ def _decide(
 
     def handle(commit: int, arrivals: Arrivals) -> None:
         log.apply(commit, arrivals)
-        run_together(spark, *(partial(follower.follow, log, commit) for follower in followers))
+        run_together(spark, *(partial(follower.follow, log, commit, arrivals) for follower in followers))
 
     streams = [
         policy.readings(pace.read(spark, ticks, schemas.SENSOR_TICKS)),

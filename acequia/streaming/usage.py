@@ -8,6 +8,7 @@ from acequia.operators.messages import one_setting
 from acequia.operators.series import Series, latest
 from acequia.sources.keyed import KeyedTable, Layout
 from acequia.sources.storage import inside
+from acequia.streaming.arrivals import Arrivals
 from acequia.streaming.decisions import DecisionLog
 from acequia.streaming.history import Reach, event_day, from_midnight
 
@@ -26,7 +27,7 @@ class UsageLog:
         self.usage = KeyedTable(spark, inside(output, "usage"), USAGE)
         self.tables = {"usage": self.usage}
 
-    def follow(self, log: DecisionLog, commit: int) -> None:
+    def follow(self, log: DecisionLog, commit: int, arrivals: Arrivals) -> None:
         """Total again the days whose decisions or surface a commit of the log may have changed."""
         new_surfaces = _surfaces(log.settings.changes(commit))
         reach = Reach(commit, from_midnight(log.decisions.changes(commit)), from_midnight(new_surfaces))

@@ -379,6 +379,20 @@ def test_a_batch_is_scanned_once_for_planning_and_then_only_to_decide(spark, tmp
             assert rows_read(spark, rig.run) / len(ticks) == pytest.approx(scans, abs=0.1)
 
 
+def test_the_live_loop_reads_its_first_decisions_once_for_each_table_they_feed(spark, tmp_path):
+    rig, ticks = deciding_rig(spark, live.run_live_loop, tmp_path), [tick(minute, minute) for minute in range(3000)]
+    rig.deliver(ticks=ticks, events=[message("event_id", 1, 0, pin="V3", int_value=7)])
+    readers = ["outline", "decisions", "dashboard", "alerts", "commands", "lines", "usage"]
+    assert rows_read(spark, rig.run) / len(ticks) == pytest.approx(len(readers), abs=0.1)
+
+
+def test_a_backlog_of_oversized_devices_gives_the_same_tables(spark, awkward_dir, tmp_path, sliced):
+    rig, tables = Rig(spark, live.run_live_loop, tmp_path, awkward_dir), awkward_tables()
+    finished = rig.run(**{name: tables[STREAMS[name]] for name in rig.inboxes})
+    for job in (live.run_live_loop, live.issue_commands, live.total_usage):
+        assert_final_table(finished, job, awkward_dir)
+
+
 def odd_deliveries():
     """Messages made up for the test: none at all, then copies and gaps, then a late crop setting."""
     gaps = [{**tick(2, 20), "moisture_adc": None}, {**tick(3, 30), "probe_temp": float("nan")}, tick(None, 40)]
